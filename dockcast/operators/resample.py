@@ -35,7 +35,7 @@ class Measures:
         place = ", ".join(order)
         figures = [
             *[f"min(if({c} IS NULL, NULL, struct({place}, {c} AS value))) AS {c}" for c in self.firsts],
-            *[f"coalesce(sum({c}), 0) AS {c}" for c in self.sums + self.means],
+            *[f"sum({c}) AS {c}" for c in self.sums + self.means],
             *[f"count({c}) AS {c}_count" for c in self.means],
         ]
         return rows.groupBy(*keys).agg(*map(F.expr, figures))
@@ -55,8 +55,9 @@ class Measures:
 
     def _finish(self, partials: DataFrame) -> DataFrame:
         firsts = {name: F.col(f"{name}.value") for name in self.firsts}
+        sums = {name: F.expr(f"coalesce({name}, 0)") for name in self.sums}
         means = {name: F.try_divide(name, f"{name}_count") for name in self.means}
-        return partials.withColumns(firsts | means).drop(*self._counts)
+        return partials.withColumns(firsts | sums | means).drop(*self._counts)
 
 
 def with_spans(hours: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -41,8 +41,8 @@ def join_nearest(
     located = _locate(rows, row_time, _instants(observations, observed, order, by, F.min), by)
     ahead = F.expr(f"named_struct('gap', _after.at - {row_time}, 'place', _after.place)")
     behind = F.expr(f"named_struct('gap', {row_time} - _before.at, 'place', _before.place)")
-    nearest = F.when(F.col("_before").isNull() | (ahead < behind), F.col("_after.readings"))
-    chosen = located.withColumn("_chosen", nearest.otherwise(F.col("_before.readings")))
+    later = F.when(F.col("_before").isNull() | (ahead < behind), F.col("_after.readings"))
+    chosen = located.withColumn("_chosen", F.coalesce(later, F.col("_before.readings")))
     return chosen.select(*rows.columns, "_chosen.*")
 
 

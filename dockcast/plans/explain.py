@@ -38,9 +38,9 @@ def _explain_stored_tree(spark: SparkSession, data_dir: str) -> tuple[TreeModel,
         partial(newest_runs, read_table(spark, data_dir, "model_runs")),
     ]
     data, runs = concurrently(spark, steps)
-    if TREE not in runs or not data.train_size:
+    tree = model_from_row(runs[TREE]) if TREE in runs else None
+    if not (tree and tree.tested_features and data.train_size):
         return None
-    tree = model_from_row(runs[TREE])
     return tree, _explain_test_rows(data, tree, background_rows(data))
 
 
