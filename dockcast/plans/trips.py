@@ -29,7 +29,7 @@ from dockcast.schemas import (
     ddl,
 )
 from dockcast.session import output_folder
-from dockcast.sources.csv_files import read_csv, write_csv
+from dockcast.sources.csv_files import read_csv, read_ragged_csv, write_csv
 from dockcast.sources.store import PartitionedTable
 from dockcast.sources.tables import read_raw_trips, read_table
 
@@ -102,6 +102,11 @@ def export_complete_trips(
     return read_csv(spark, path, TABLES["trips_raw"])
 
 
+def scan_ragged_trips(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read loose trip CSV files as raw trips, skipping over-long lines and padding short ones."""
+    return read_ragged_csv(spark, input_dir, TRIP_FIELDS)
+
+
 def station_mapping_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.text import missing_to_null
+from dockcast.frames import compute_once
+from dockcast.functions.text import csv_fields, missing_to_null
 from dockcast.schemas import ddl
 
 # A file whose values may span lines is read by a single task, so no file may grow without bound.
@@ -26,9 +27,26 @@ def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataF
         .options(**_DIALECT, multiLine=True, enforceSchema=False)
         .csv(path)
     )
-    return text.select(
-        *[missing_to_null(F.col(name)).try_cast(kind).alias(name) for name, kind in fields.items()]
+    return text.select(*[_typed(F.col(name), name, kind) for name, kind in fields.items()])
+
+
+def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """Read files that hold one record per line, with each row's file name as ``source_file``.
+
+    Header lines, empty lines and lines with too many fields are skipped; short lines are padded
+    with nulls. Spark's own modes cannot tell those two faults apart. Large files are split.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("source_file"))
+    without_mark = F.ltrim("value", F.lit("\ufeff"))
+    records = compute_once(lines.where("value != ''"), cells=csv_fields(without_mark)).where(
+        (F.size("cells") <= len(fields)) & (F.col("cells") != F.lit(list(fields)))
     )
+    values = [_typed(F.get("cells", at), *field) for at, field in enumerate(fields.items())]
+    return records.select(*values, "source_file")
+
+
+def _typed(text: Column, name: str, kind: str) -> Column:
+    return missing_to_null(text).try_cast(kind).alias(name)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

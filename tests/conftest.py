@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from dockcast.session import CHECKPOINT_SETTING, build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import write_tables
+from tests.support import configured, write_tables
 
 # Every example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -64,3 +64,10 @@ def data_dir(request) -> str:
 def filled_dir(request) -> str:
     """Like ``data_dir``, without the empty tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles apart, as large ones would be."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
