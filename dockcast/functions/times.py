@@ -1,7 +1,7 @@
 """Parsing and arithmetic for zone-less times.
 
-``date_trunc``, ``date_format``, ``timestamp_diff`` and ``to_timestamp`` all pass through the session
-time zone, which shifts times inside a daylight-saving gap. These functions avoid them.
+``date_trunc``, ``date_format``, ``timestamp_diff`` and ``to_timestamp`` all pass through the
+session time zone, which shifts times inside a daylight-saving gap. These functions avoid them.
 """
 
 from __future__ import annotations

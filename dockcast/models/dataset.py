@@ -1,47 +1,54 @@
-"""Station-hour demand, prepared once for the several passes that modelling needs."""
+"""Station-hour demand, prepared once for the several passes that modelling needs.
+
+Models work on stretches: rows that stand for ``hours`` equal station-hours. Fitting, scoring and
+explaining thus cost in proportion to the busy hours, however many empty ones lie between them.
+Only results that list every hour are expanded, by ``each_hour``, as their last step.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, materialize
+from dockcast.models import splits
 from dockcast.models.features import CATEGORIES, FeatureEncoder
-from dockcast.models.splits import fold_number, hashed_split, ordered_split, train_size
-from dockcast.operators.demand import TRAINER_MEASURES
+from dockcast.operators.demand import HOUR_KEY, TRAINER_MEASURES
 from dockcast.operators.ordering import with_running_total
-from dockcast.operators.resample import expand_spans, with_spans
+from dockcast.operators.resample import as_stretches, cut_stretches, expand_stretches, with_spans
 from dockcast.schemas import HOUR_START, STATION
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows with ``label``, ``split`` and ``position``; train rows come first."""
+    """Encoded stretches with ``label``, ``split`` and ``position``; none spans two folds."""
 
-    rows: DataFrame
+    stretches: DataFrame
     encoder: FeatureEncoder
     train_size: int
 
+    @classmethod
+    def from_train_stretches(cls, stretches: DataFrame, encoder: FeatureEncoder) -> TrainingSet:
+        """Number the hours of unencoded train stretches by station, then time."""
+        placed, total = with_running_total(stretches, HOUR_KEY, "hours", "position")
+        folded = cut_stretches(placed, HOUR_START, "position", splits.fold_borders(total))
+        return cls(encoder.encode(folded), encoder, total)
+
     def split(self, *names: str) -> DataFrame:
-        """The rows of the named splits."""
-        return self.rows.where(F.col("split").isin(*names))
+        """The stretches of the named splits."""
+        return self.stretches.where(F.col("split").isin(*names))
 
     def train(self) -> DataFrame:
-        """The train rows, each with its cross-validation ``fold``."""
-        rows = self.rows.where(F.col("position") < self.train_size)
-        return rows.withColumn("fold", fold_number(self.train_size))
+        """The train stretches, each with its cross-validation ``fold``."""
+        return self.split(splits.TRAIN).withColumn("fold", splits.fold_number(self.train_size))
 
 
 @dataclass(frozen=True)
 class DemandSeries:
-    """Gap-free hourly series of which only the busy hours are stored.
-
-    Most station-hours are empty. Each pass generates them again from the stored spans, which costs
-    less than reading them and needs no shuffle.
-    """
+    """Gap-free hourly series of which only the busy hours are stored."""
 
     busy: DataFrame
 
@@ -70,35 +77,44 @@ class DemandSeries:
         """Flags for the category values of all hours."""
         return FeatureEncoder.fit(self.busy, categories)
 
-    def hours(self) -> DataFrame:
-        """Every hour, with its demand as ``label``."""
-        return _every_hour(self.busy).drop("position")
+    def stretches(self) -> DataFrame:
+        """All hours as stretches, with their demand as ``label``."""
+        return _stretches(self.busy).drop("position")
 
     def split_at_random(self) -> DataFrame:
-        """Every hour with its hashed ``split``."""
-        return self.hours().withColumn("split", hashed_split())
+        """The train part and the test part of every stretch. Each hour is drawn only once."""
+        return splits.divide_stretches(materialize(splits.with_test_hours(self.stretches())))
 
     def split_in_order(self) -> tuple[DataFrame, int]:
-        """Every hour with ``position`` and ``split`` by station, then time; and their number.
+        """Runs with ``position`` and ``split`` by station, then time; and the number of hours.
 
         A position is the station's offset plus the place in its series, so only the stations are
         sorted, never the hours.
         """
         starts, total = with_running_total(self.stations(), [STATION], "station_freq", "start")
-        placed = (
+        placed = materialize(
             self.busy.join(starts.select(STATION, "start"), STATION)
             .withColumn("position", F.col("position") + F.col("start"))
             .drop("start")
         )
-        return _every_hour(materialize(placed)).withColumn("split", ordered_split(total)), total
+        stretches = cut_stretches(
+            _stretches(placed), HOUR_START, "position", splits.ordered_borders(total)
+        )
+        return stretches.withColumn("split", splits.ordered_split(total)), total
 
     def training_set(self) -> TrainingSet:
-        """The encoded rows of ``split_in_order``."""
+        """The encoded stretches of ``split_in_order``."""
         steps = [self.split_in_order, self.encoder]
-        (rows, total), encoder = concurrently(self.busy.sparkSession, steps)
-        return TrainingSet(encoder.encode(rows), encoder, train_size(total))
+        (stretches, total), encoder = concurrently(self.busy.sparkSession, steps)
+        return TrainingSet(encoder.encode(stretches), encoder, splits.train_size(total))
+
+
+def each_hour(stretches: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per station-hour with the given columns, which are computed once per stretch."""
+    selected = stretches.select(*HOUR_KEY, *columns, "hours")
+    return expand_stretches(selected, HOUR_START, [c for c in selected.columns if c == "position"])
 
 
-def _every_hour(busy: DataFrame) -> DataFrame:
-    hours = expand_spans(busy, HOUR_START, TRAINER_MEASURES, counters=["position"])
-    return hours.withColumnRenamed("bike_undocked", "label")
+def _stretches(busy: DataFrame) -> DataFrame:
+    stretches = as_stretches(busy, HOUR_START, TRAINER_MEASURES, counters=["position"])
+    return stretches.withColumnRenamed("bike_undocked", "label")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import collect_bounded, constant, small_table
-from dockcast.operators.profiling import melt, number_summary
+from dockcast.functions.numbers import deviation
+from dockcast.operators.profiling import figures_by_name, melt
 from dockcast.sources.store import save_table
 
 NUMBER_FEATURES = (
@@ -122,10 +123,16 @@ class Standardizer:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Learn each column's mean, 0 without values, and its deviation, 1 if it is constant."""
         scales = dict.fromkeys(columns, (0.0, 1.0))
-        for row in number_summary(rows, [], columns).where("present > 0").collect():
-            # Filled gaps lie exactly on the mean, so they only dilute the variance.
-            spread = row.stddev * (row.present / (row.present + row.missing)) ** 0.5
-            scales[row.column_name] = (row.mean, spread or 1.0)
+        # Filled gaps lie exactly on the mean, so they only dilute the variance.
+        figures = {
+            name: {
+                "center": F.avg(name),
+                "spread": deviation(name) * F.sqrt(F.try_divide(F.count(name), F.count("*"))),
+            }
+            for name in columns
+        }
+        for name, center, spread in figures_by_name(rows, [], "name", figures).dropna().collect():
+            scales[name] = (center, spread or 1.0)
         return cls(scales)
 
     def columns(self) -> list[Column]:

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.frames import constant
 from dockcast.models.model import Inputs, Model
-from dockcast.operators.profiling import figures_by_name
 
 SCORE_PLACES = 3
 
@@ -23,28 +23,31 @@ def r2_score(error: float, variance: float) -> float:
 
 
 def error_sums(
-    rows: DataFrame, keys: Sequence[str], models: Mapping[str, Model | None], inputs: Inputs
+    stretches: DataFrame, keys: Sequence[str], models: Mapping[str, Model | None], inputs: Inputs
 ) -> DataFrame:
-    """Per group and ``model``, the sums from which ``fit_scores`` computes.
+    """Per group of encoded stretches and ``model``, the sums from which ``fit_scores`` computes.
 
     A model that could not be fitted is given as None; its rows are counted but get no scores.
     """
-    label = F.col("label").cast("double")
-    labels = {
-        "row_count": F.count("*"),
-        "label_sum": F.sum("label"),
-        "label_squares": F.sum(label * label),
-        "label_min": F.min("label"),
-        "label_max": F.max("label"),
-    }
-    predictions = {n: model.prediction(inputs) if model else F.lit(None) for n, model in models.items()}
-    if not predictions:
-        rows, predictions = rows.limit(0), {"": label}
-    figures = {
-        name: {**labels, "squared_error": F.sum(F.pow(label - prediction, 2))}
-        for name, prediction in predictions.items()
-    }
-    return figures_by_name(rows, keys, "model", figures).where("row_count > 0")
+    labels = [
+        "sum(hours) AS row_count",
+        "sum(hours * label) AS label_sum",
+        "sum(hours * pow(label, 2)) AS label_squares",
+        "min(label) AS label_min",
+        "max(label) AS label_max",
+    ]
+    errors = [
+        F.sum(F.col("hours") * F.pow(F.col("label") - model.prediction(inputs), 2))
+        if model
+        else F.lit(None)
+        for model in models.values()
+    ]
+    by_model = F.map_from_arrays(
+        constant(list(models), "array<string>"), F.array(*errors).cast("array<double>")
+    )
+    sums = stretches.groupBy(*keys).agg(*map(F.expr, labels), by_model.alias("errors"))
+    per_model = sums.select("*", F.explode("errors").alias("model", "squared_error"))
+    return per_model.where("row_count > 0").drop("errors")
 
 
 def fit_scores(sums: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ class Moments:
 
 
 def gather_moments(
-    rows: DataFrame, encoder: FeatureEncoder, group: str, weight: str = "1"
+    rows: DataFrame, encoder: FeatureEncoder, group: str, weight: str = "hours"
 ) -> dict[Hashable, Moments]:
     """The moments of encoded rows per ``group``, each counting ``weight`` times. Both are SQL.
 
@@ -91,7 +91,9 @@ def gather_moments(
     return {key: _assemble(sorted(found), encoder) for key, found in by_group.items()}
 
 
-def pooled_moments(rows: DataFrame, encoder: FeatureEncoder, weight: str = "1") -> Moments | None:
+def pooled_moments(
+    rows: DataFrame, encoder: FeatureEncoder, weight: str = "hours"
+) -> Moments | None:
     """The moments of all rows together, or None without rows."""
     return gather_moments(rows, encoder, "true", weight).get(True)
 

@@ -48,10 +48,10 @@ class Scorecard:
 
 
 def scorecards(
-    rows: DataFrame, models: Mapping[str, Model], inputs: Inputs
+    stretches: DataFrame, models: Mapping[str, Model], inputs: Inputs
 ) -> dict[str, Scorecard]:
-    """Score all models on all splits and both station cohorts in one pass over the rows."""
-    sums = materialize(error_sums(rows, [STATION, "split"], models, inputs))
+    """Score all models on all splits and both station cohorts in one pass over the stretches."""
+    sums = materialize(error_sums(stretches, [STATION, "split"], models, inputs))
     is_test = F.col("split") == TEST
     test_sizes = sums.where(is_test & (F.col("model") == next(iter(models))))
     cohorts = cohort_members(test_sizes, STATION, "row_count", BIAS_COHORT_SIZE)

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from dockcast.frames import small_table
 from dockcast.models.dataset import TrainingSet
 from dockcast.models.model import Inputs, TreeModel
+from dockcast.operators.resample import expand_stretches
+from dockcast.schemas import HOUR_START
 
 # Tasks receive the NumPy code by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,8 +46,10 @@ class _Leaf(NamedTuple):
 def background_rows(data: TrainingSet, size: int = BACKGROUND_ROWS) -> DataFrame:
     """``size`` evenly spaced train rows; with fewer train rows than that, some repeat."""
     positions = [{"position": step * data.train_size // size} for step in range(size)]
-    wanted = small_table(data.rows.sparkSession, positions, "position bigint")
-    return data.rows.join(F.broadcast(wanted), "position")
+    wanted = small_table(data.stretches.sparkSession, positions, "position bigint")
+    return expand_stretches(
+        data.train(), HOUR_START, ["position"]
+    ).join(F.broadcast(wanted), "position")
 
 
 class Explainer:
@@ -66,7 +70,7 @@ class Explainer:
         @F.arrow_udf("array<double>")
         def shapley_values(rows: pa.Array) -> pa.Array:
             values = rows.flatten().to_numpy().reshape(len(rows), width)
-            # The empty hours of a station are all alike, so few rows of a batch are distinct.
+            # The empty stretches of a station are all alike, and need explaining only once.
             distinct, original = np.unique(values, axis=0, return_inverse=True)
             result = _attribute(leaves, distinct.T.copy()).T[original]
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, result.ravel())
@@ -120,12 +124,12 @@ def _attribute(leaves: Sequence[_Leaf], values: np.ndarray) -> np.ndarray:
 
 
 def mean_attributions(explained: DataFrame, tree: TreeModel) -> dict[str, tuple[float, float]]:
-    """Per model feature, the mean absolute and the mean signed value of ``attributions``."""
+    """Per model feature, the mean absolute and mean signed attribution over all explained hours."""
     means = (
-        explained.select(F.posexplode_outer("attributions").alias("slot", "value"))
+        explained.select("hours", F.posexplode_outer("attributions").alias("slot", "value"))
         .where(F.col("slot").isNotNull())
         .groupBy("slot")
-        .agg(F.avg(F.abs("value")), F.avg("value"))
+        .agg(*[F.expr(f"sum(hours * {value}) / sum(hours)") for value in ("abs(value)", "value")])
     )
     tested = {tree.tested_features[slot]: (size, signed) for slot, size, signed in means.collect()}
     return {name: tested.get(name, (0.0, 0.0)) for name in tree.features}

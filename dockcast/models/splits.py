@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import lookup_side, materialize
+from dockcast.frames import compute_once, lookup_side, materialize
+from dockcast.functions.times import add_hours
 from dockcast.schemas import HOUR_START, STATION
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -24,21 +26,48 @@ def train_size(total: int) -> int:
     return int(TRAIN_SHARE * total)
 
 
+def ordered_borders(total: int) -> list[int]:
+    """The positions at which a fold of the train rows, or the validation split, ends."""
+    train_end = train_size(total)
+    return [*fold_borders(train_end), train_end + int(VALIDATION_SHARE * total)]
+
+
 def ordered_split(total: int) -> Column:
     """The split of a row by its ``position``: train first, then validation, then test."""
-    position, train_end = F.col("position"), train_size(total)
+    *_, train_end, validation_end = ordered_borders(total)
+    position = F.col("position")
     return (
         F.when(position < train_end, TRAIN)
-        .when(position < train_end + int(VALIDATION_SHARE * total), VALIDATION)
+        .when(position < validation_end, VALIDATION)
         .otherwise(TEST)
     )
 
 
-def hashed_split(test_share: float = RANDOM_TEST_SHARE, seed: int = SEED) -> Column:
+def hashed_split(seed: int = SEED) -> Column:
     """A random split that depends on nothing but the seed and the row's own station and hour."""
-    text = F.concat_ws("|", F.lit(str(seed)), STATION, F.col(HOUR_START).cast("string"))
-    draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return F.when(draw < test_share * 2**32, TEST).otherwise(TRAIN)
+    return F.when(_drawn_for_test(F.col(HOUR_START), seed), TEST).otherwise(TRAIN)
+
+
+def _drawn_for_test(hour: Column, seed: int) -> Column:
+    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), STATION, hour.cast("string")))
+    # The draw is the digest's first eight digits, and hexadecimal text sorts like its number.
+    return digest < f"{math.ceil(RANDOM_TEST_SHARE * 2**32):08x}"
+
+
+def with_test_hours(stretches: DataFrame) -> DataFrame:
+    """Add ``test_hours``: how many of a stretch's hours ``hashed_split`` makes test rows."""
+    drawn = F.filter(
+        F.expr("sequence(0, hours - 1)"),
+        lambda skip: _drawn_for_test(add_hours(F.col(HOUR_START), skip), SEED),
+    )
+    return compute_once(stretches, test_hours=F.size(drawn).cast("bigint"))
+
+
+def divide_stretches(stretches: DataFrame) -> DataFrame:
+    """Runs that know their ``test_hours``, as a train and a test part with ``split``."""
+    kept = [name for name in stretches.columns if name not in ("hours", "test_hours")]
+    parts = f"stack(2, '{TRAIN}', hours - test_hours, '{TEST}', test_hours) AS (split, hours)"
+    return stretches.selectExpr(*kept, parts).where("hours > 0")
 
 
 def fold_sizes(total: int) -> dict[int, int]:
@@ -47,26 +76,32 @@ def fold_sizes(total: int) -> dict[int, int]:
     return {fold: size + (fold <= remainder) for fold in range(1, FOLDS + 1)}
 
 
+def fold_borders(total: int) -> list[int]:
+    """The position at which each fold ends."""
+    return list(accumulate(fold_sizes(total).values()))
+
+
 def fold_number(total: int) -> Column:
     """The fold of a row by its ``position`` among ``total`` rows."""
-    ends = enumerate(accumulate(fold_sizes(total).values()), start=1)
+    ends = enumerate(fold_borders(total), start=1)
     cases = " ".join(f"WHEN position < {end} THEN {fold}" for fold, end in ends)
     return F.expr(f"CASE {cases} END")
 
 
-def with_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copies``: how often each row must count to lift its station to the median size.
-
-    Only train rows are raised.
-    """
-    is_train = F.col("split") == TRAIN
-    sizes = materialize(rows.where(is_train).groupBy(STATION).agg(F.count("*").alias("size")))
+def oversampling_factors(stretches: DataFrame) -> DataFrame:
+    """Per rare station, the ``copies`` of its train hours that lift it to the median size."""
+    train = stretches.where(F.col("split") == TRAIN)
+    sizes = materialize(train.groupBy(STATION).agg(F.sum("hours").alias("size")))
     # A size is a number of hours, so the distinct sizes that this aggregate keeps are few.
     median = sizes.selectExpr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY size))").scalar()
-    rare = (
+    return lookup_side(
         sizes.withColumn("median", median)
         .where("size < median")
         .selectExpr(STATION, "int((median + size - 1) div size) AS copies")
     )
-    copies = F.coalesce(F.when(is_train, F.col("copies")), F.lit(1))
-    return rows.join(lookup_side(rare), STATION, "left").withColumn("copies", copies)
+
+
+def with_copies(rows: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add how often each row counts: its station's factor if it is a train row, else once."""
+    copies = F.coalesce(F.when(F.col("split") == TRAIN, F.col("copies")), F.lit(1))
+    return rows.join(factors, STATION, "left").withColumn("copies", copies)

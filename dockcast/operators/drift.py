@@ -68,7 +68,9 @@ def largest_count_changes(
         melt(both, ["is_new"], features)
         .where(F.col("value").isNotNull())
         .groupBy(F.col("column_name").alias("feature"), "value")
-        .agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count")
+        )
         .withColumn("count_change", F.abs(F.col("new_count") - F.col("old_count")))
     )
     ranked = top_per_group(counts, ["feature"], [F.desc("count_change"), "value"], count)

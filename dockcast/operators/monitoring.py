@@ -55,7 +55,8 @@ def window_means(points: DataFrame, periods: Sequence[int] = PERIOD_SECONDS) ->
     """The mean per deployment, metric and tumbling window. A redelivered point counts once."""
     windows = [
         F.struct(
-            F.lit(seconds).alias("period_seconds"), period_start("ts", seconds).alias("window_start")
+            F.lit(seconds).alias("period_seconds"),
+            period_start("ts", seconds).alias("window_start"),
         )
         for seconds in periods
     ]

@@ -72,7 +72,9 @@ def _search_grid(positions: DataFrame, sites: DataFrame) -> DataFrame:
     for width in CELL_WIDTHS:
         around = sites.withColumn("step", F.explode(steps)).select(
             "site",
-            F.zip_with(_cell("site.lat", "site.lng", width), "step", lambda a, b: a + b).alias("cell"),
+            F.zip_with(
+                _cell("site.lat", "site.lng", width), "step", lambda a, b: a + b
+            ).alias("cell"),
         )
         best = (
             positions.withColumn("cell", _cell("lat", "lng", width))

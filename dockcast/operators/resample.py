@@ -1,4 +1,8 @@
-"""Aggregating keyed time series to periods and filling the hours in between."""
+"""Aggregating keyed time series to periods and filling the hours in between.
+
+Most hours of a series are empty, and consecutive empty hours are all alike. A series is therefore
+handled as stretches: rows that stand for ``hours`` equal hours, starting at their own time.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.times import add_hours, hour_number
 
-# Long gaps are generated in pieces, so that one stray date never builds a huge array.
-HOURS_PER_PIECE = 4096
+# A long gap becomes several stretches, so that one stray date never builds a huge array.
+MAX_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,10 @@ class Measures:
         """One row per key, in a form that ``combine`` can merge with those of other batches."""
         place = ", ".join(order)
         figures = [
-            *[f"min(if({c} IS NULL, NULL, struct({place}, {c} AS value))) AS {c}" for c in self.firsts],
+            *[
+                f"min(if({c} IS NULL, NULL, struct({place}, {c} AS value))) AS {c}"
+                for c in self.firsts
+            ],
             *[f"sum({c}) AS {c}" for c in self.sums + self.means],
             *[f"count({c}) AS {c}_count" for c in self.means],
         ]
@@ -63,7 +70,7 @@ class Measures:
 def with_spans(hours: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``span``: the hours from each row up to the key's next row, and 1 for its last.
 
-    The window runs over aggregated hours, so however many rides a key has, it holds at most one
+    The window goes over aggregated hours, so however many rides a key has, it holds at most one
     row per hour of the calendar.
     """
     following = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
@@ -72,27 +79,58 @@ def with_spans(hours: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
 
 
-def expand_spans(
+def as_stretches(
     spanned: DataFrame, time: str, measures: Measures, counters: Sequence[str] = ()
 ) -> DataFrame:
-    """Follow each row by the empty hours of its span, without a join or a shuffle.
+    """Each row as a stretch of one hour, followed by the empty rest of its span.
 
-    In those hours sums are 0, firsts and means are null, ``counters`` go up by one per hour, and
-    all other columns repeat.
+    In an empty stretch sums are 0, firsts and means are null, and other columns repeat.
+    ``counters`` go up by one per hour, like the time.
     """
-    piece = f"explode(sequence(0, span - 1, {HOURS_PER_PIECE})) AS piece"
-    step = f"explode(sequence(piece, least(piece + {HOURS_PER_PIECE}, span) - 1)) AS step"
+    # The first edge lies before the span, which leaves the row's own hour as a stretch by itself.
+    edges = f"explode(sequence({1 - MAX_STRETCH}, span - 1, {MAX_STRETCH})) AS edge"
     values = {
-        **{name: f"if(step = 0, {name}, NULL)" for name in measures.firsts + measures.means},
-        **{name: f"if(step = 0, {name}, 0)" for name in measures.sums},
-        **{name: f"{name} + step" for name in counters},
+        **{name: f"if(edge < 0, {name}, NULL)" for name in measures.firsts + measures.means},
+        **{name: f"if(edge < 0, {name}, 0)" for name in measures.sums},
     }
-    hours = spanned.selectExpr("*", piece).selectExpr("*", step)
-    return hours.withColumn(time, add_hours(F.col(time), F.col("step"))).selectExpr(
-        *[f"{values.get(name, name)} AS {name}" for name in spanned.columns if name != "span"]
+    stretches = spanned.selectExpr("*", edges).selectExpr(
+        *[f"{values.get(name, name)} AS {name}" for name in spanned.columns if name != "span"],
+        "greatest(edge, 0) AS skip",
+        f"least(edge + {MAX_STRETCH}, span) - greatest(edge, 0) AS hours",
     )
+    return _skip_ahead(stretches, time, counters)
+
+
+def cut_stretches(
+    stretches: DataFrame, time: str, counter: str, borders: Sequence[int]
+) -> DataFrame:
+    """Divide stretches so that a new one starts wherever ``counter`` reaches one of the borders."""
+    limits = [0, *sorted(set(borders)), 2**62]
+    listed = f"array({', '.join(f'{limit}L' for limit in limits)})"
+
+    def section(count: str) -> str:
+        return " + ".join(f"int({count} >= {limit})" for limit in limits[1:])
+
+    sections = f"sequence({section(counter)}, {section(f'{counter} + hours - 1')})"
+    skip = f"greatest({listed}[section] - {counter}, 0)"
+    hours = f"least({listed}[section + 1] - {counter}, hours) - {skip}"
+    parts = stretches.selectExpr("*", f"explode({sections}) AS section")
+    parts = parts.withColumns({"skip": F.expr(skip), "hours": F.expr(hours)}).drop("section")
+    return _skip_ahead(parts, time, [counter])
+
+
+def expand_stretches(stretches: DataFrame, time: str, counters: Sequence[str] = ()) -> DataFrame:
+    """One row per hour of each stretch, without a join or a shuffle."""
+    steps = stretches.selectExpr("*", "explode(sequence(0, hours - 1)) AS skip").drop("hours")
+    return _skip_ahead(steps, time, counters)
+
+
+def _skip_ahead(stretches: DataFrame, time: str, counters: Sequence[str]) -> DataFrame:
+    skip = F.col("skip")
+    moved = {time: add_hours(F.col(time), skip), **{name: F.col(name) + skip for name in counters}}
+    return stretches.withColumns(moved).drop("skip")
 
 
 def fill_gaps(hours: DataFrame, keys: Sequence[str], time: str, measures: Measures) -> DataFrame:
     """Add every missing hour between each key's own first and last hour."""
-    return expand_spans(with_spans(hours, keys, time), time, measures)
+    return expand_stretches(as_stretches(with_spans(hours, keys, time), time, measures), time)

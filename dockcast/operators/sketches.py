@@ -28,7 +28,9 @@ def deciles(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
         _also_overall(melt(rows, [period], columns), period)
         .groupBy("period", "column_name")
         .agg(values.alias("values"), F.count("value").alias("row_count"))
-        .select("period", "column_name", F.posexplode("values").alias("decile", "value"), "row_count")
+        .select(
+            "period", "column_name", F.posexplode("values").alias("decile", "value"), "row_count"
+        )
     )
 
 

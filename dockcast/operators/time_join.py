@@ -2,8 +2,8 @@
 
 Every instant lies in exactly one gap between consecutive observations, so the join is a lookup of
 that gap: an equi-join on a time bucket with a range test. The rows themselves are never sorted or
-grouped. Spark broadcasts the gaps while they are small, and otherwise shuffles both sides and splits
-hot buckets.
+grouped. Spark broadcasts the gaps while they are small, and otherwise shuffles both sides and
+splits hot buckets.
 
 Time is cut into blocks of 32 days. Gaps inside a block are short and indexed by fine buckets. Gaps
 between blocks, and the two open ends, are few but may be of any length, so they are indexed by

@@ -158,7 +158,10 @@ def find_anomalies(rows: DataFrame, contract: DataFrame) -> DataFrame:
     """Apply a derived contract: gaps in required columns, and values outside a domain."""
     # Only the presence of other values matters, so they all count as one placeholder.
     cells = only_finite(rows).selectExpr(
-        *[name if kind == "string" else f"nvl2({name}, '', NULL) AS {name}" for name, kind in rows.dtypes]
+        *[
+            name if kind == "string" else f"nvl2({name}, '', NULL) AS {name}"
+            for name, kind in rows.dtypes
+        ]
     )
     counts = value_counts(cells, [], rows.columns, with_nulls=True)
     anomaly = F.when(F.col("value").isNull() & F.col("required"), "missing").when(

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, small_table
 from dockcast.models.dataset import DemandSeries, TrainingSet
-from dockcast.models.features import CATEGORIES
+from dockcast.models.features import CATEGORIES, NUMBER_FEATURES
 from dockcast.models.linear import fit_linear, tune_linear
 from dockcast.models.metrics import confusion_by_level, error_sums, fit_scores, in_slices
 from dockcast.models.model import LINEAR, save_model
 from dockcast.models.moments import pooled_moments
-from dockcast.models.splits import FOLDS, TEST, TRAIN, with_copies
-from dockcast.operators.demand import HOUR_KEY
-from dockcast.operators.ordering import COHORTS, cohort_members, rank_cohorts, with_position
+from dockcast.models.splits import FOLDS, TEST, TRAIN, oversampling_factors, with_copies
+from dockcast.operators.ordering import COHORTS, cohort_members, rank_cohorts
 from dockcast.plans.features import demand_series
 from dockcast.schemas import BIKE_TYPES, STATION
 from dockcast.session import output_folder
@@ -47,8 +46,9 @@ def slice_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [
         partial(series.encoder, [*CATEGORIES, "rideable_type"]),
         rank_cohorts(series.stations(), STATION, "station_freq", 1).collect,
+        series.split_at_random,
     ]
-    encoder, extremes = concurrently(spark, steps)
+    encoder, extremes, stretches = concurrently(spark, steps)
     stations = dict.fromkeys(f"{cohort}_frequent_station" for cohort in COHORTS)
     stations |= {f"{row.cohort}_frequent_station": row[STATION] for row in extremes}
     slices = {
@@ -56,11 +56,12 @@ def slice_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         **{name: F.col(STATION) == F.lit(station) for name, station in stations.items()},
         **{bike: F.col("rideable_type") == bike for bike in BIKE_TYPES},
     }
-    train, test = _train_and_test(encoder.encode(series.split_at_random()))
+    train, test = _train_and_test(encoder.encode(stretches))
     moments = pooled_moments(train, encoder)
     model = moments and fit_linear(moments, encoder.features)
     sums = error_sums(test, [STATION, "rideable_type"], {LINEAR: model}, encoder.inputs)
-    scores = {row.slice: row.asDict() for row in fit_scores(in_slices(sums, slices), ["slice"]).collect()}
+    scored = fit_scores(in_slices(sums, slices), ["slice"])
+    scores = {row.slice: row.asDict() for row in scored.collect()}
     rows = [
         {"slice": name, "station": stations.get(name), "row_count": 0} | scores.get(name, {})
         for name in slices
@@ -75,11 +76,10 @@ def rare_station_retrain(spark: SparkSession, data_dir: str, cohort_size: int =
     A repeated row is not copied but weighted, which gives the same fit.
     """
     series = demand_series(spark, data_dir)
-    hours = series.split_at_random()
-    encoder, copied = concurrently(spark, [series.encoder, partial(with_copies, hours)])
-    train, _ = _train_and_test(encoder.encode(copied))
-    _, test = _train_and_test(encoder.encode(hours))
-    weights = {"plain": "1", "oversampled": "copies"}
+    encoder, stretches = concurrently(spark, [series.encoder, series.split_at_random])
+    train, test = _train_and_test(encoder.encode(stretches))
+    train = with_copies(train, oversampling_factors(train))
+    weights = {"plain": "hours", "oversampled": "hours * copies"}
     passes = [partial(pooled_moments, train, encoder, weight) for weight in weights.values()]
     fits = dict(zip(weights, concurrently(spark, passes)))
     models = {name: fit and fit_linear(fit, encoder.features) for name, fit in fits.items()}
@@ -87,7 +87,8 @@ def rare_station_retrain(spark: SparkSession, data_dir: str, cohort_size: int =
     cohorts = cohort_members(series.stations(), STATION, "station_freq", cohort_size)
     sums = error_sums(test, [STATION], models, encoder.inputs).join(cohorts, STATION, "left")
     slices = {"overall": F.lit(True), **{name: F.col(f"in_{name}") for name in COHORTS}}
-    scored = fit_scores(in_slices(sums, slices), ["slice"]).withColumnRenamed("row_count", "test_rows")
+    scored = fit_scores(in_slices(sums, slices), ["slice"])
+    scored = scored.withColumnRenamed("row_count", "test_rows")
     scores = {(row.model, row.slice): row.asDict() for row in scored.collect()}
     rows = [
         {"variant": variant, "slice": name, "train_rows": int(fit.count) if fit else 0}
@@ -127,22 +128,22 @@ def cohort_models(
 
 def _tune_cohort(series: DemandSeries, folder: str) -> dict[str, Any]:
     spark = series.busy.sparkSession
-    train, test = _train_and_test(series.split_at_random())
-    steps = [
-        series.encoder,
-        series.stations().selectExpr("count(*)", "coalesce(sum(station_freq), 0)").first,
-        partial(with_position, train, HOUR_KEY),
-    ]
-    encoder, (stations, hours), (train, train_rows) = concurrently(spark, steps)
-    sizes = {"station_count": stations, "train_rows": train_rows, "test_rows": hours - train_rows}
-    if train_rows < FOLDS or train_rows == hours:
+    extent = series.stations().selectExpr("count(*)", "coalesce(sum(station_freq), 0)")
+    steps = [series.encoder, series.split_at_random, extent.first]
+    encoder, stretches, (stations, hours) = concurrently(spark, steps)
+    train, test = _train_and_test(stretches)
+    data = TrainingSet.from_train_stretches(train, encoder)
+    test_rows = hours - data.train_size
+    sizes = {"station_count": stations, "train_rows": data.train_size, "test_rows": test_rows}
+    if data.train_size < FOLDS or not test_rows:
         return sizes
-    search = tune_linear(TrainingSet(encoder.encode(train), encoder, train_rows))
+    search = tune_linear(data)
     sums = error_sums(encoder.encode(test), [], {LINEAR: search.model}, encoder.inputs)
+    example = train.select(*NUMBER_FEATURES, *CATEGORIES).limit(1)
     steps = [
         fit_scores(sums, []).first,
         partial(save_model, spark, search.model, f"{folder}/model"),
-        partial(save_table, train.where("position = 0"), f"{folder}/example_input"),
+        partial(save_table, example, f"{folder}/example_input"),
     ]
     score = concurrently(spark, steps)[0]
     return {**sizes, **search.best.params, "mse": score.mse, "r2": score.r2}

@@ -45,7 +45,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [partial(step, spark, data_dir) for step in (training_set, _newest_runs)]
     data, runs = concurrently(spark, steps)
     run_ids = constant({name: run.run_id for name, run in runs.items()}, "map<string,string>")
-    sums = error_sums(data.rows, ["split"], _models(runs), data.encoder.inputs)
+    sums = error_sums(data.stretches, ["split"], _models(runs), data.encoder.inputs)
     return fit_scores(sums, ["split"]).select(
         F.col("model").alias("algorithm"),
         "split",
@@ -62,8 +62,8 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [partial(step, spark, data_dir) for step in (demand_series, _newest_runs)]
     series, runs = concurrently(spark, steps)
     encoder = series.encoder()
-    rows = encoder.encode(series.hours())
-    sums = error_sums(rows, [STATION, "rideable_type"], _models(runs), encoder.inputs)
+    hours = encoder.encode(series.stretches())
+    sums = error_sums(hours, [STATION, "rideable_type"], _models(runs), encoder.inputs)
     cohorts = cohort_members(series.stations(), STATION, "station_freq", BIAS_COHORT_SIZE)
     slices = f"""stack(5,
         'overall', 'all',

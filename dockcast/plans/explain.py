@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import concurrently, constant, small_table
-from dockcast.models.dataset import TrainingSet
+from dockcast.frames import concurrently, constant, materialize, small_table
+from dockcast.models.dataset import TrainingSet, each_hour
 from dockcast.models.model import TREE, TreeModel, model_from_row, save_model
 from dockcast.models.registry import newest_runs
 from dockcast.models.shapley import Explainer, background_rows, mean_attributions
@@ -25,6 +25,7 @@ def _explain_test_rows(data: TrainingSet, tree: TreeModel, background: DataFrame
     explainer = Explainer(tree, data.encoder.inputs, background)
     return data.split(TEST).select(
         *HOUR_KEY,
+        "hours",
         "label",
         explainer.attributions().alias("attributions"),
         F.lit(explainer.base_value).alias("base_value"),
@@ -59,7 +60,8 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tree, explained = found
     names = constant(tree.tested_features, "array<string>")
     pairs = F.inline(F.arrays_zip(names, "attributions")).alias("feature", "attribution")
-    return explained.select(*HOUR_KEY, pairs, "base_value", "prediction")
+    hours = each_hour(explained, "attributions", "base_value", "prediction")
+    return hours.select(*HOUR_KEY, pairs, "base_value", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,18 +99,20 @@ def model_sensitivity(
     ]
     grown, background = concurrently(spark, steps)
     tree = grown.to_model(data.encoder.features)
-    explained = save_table(_explain_test_rows(data, tree, background), f"{output}/attributions")
+    explained = materialize(_explain_test_rows(data, tree, background))
+    by_hour = each_hour(explained, "label", "attributions", "base_value", "prediction")
     overall = explained.selectExpr(
-        "avg(pow(label - prediction, 2)) AS test_mse",
-        "avg(prediction) AS mean_prediction",
+        "sum(hours * pow(label - prediction, 2)) / sum(hours) AS test_mse",
+        "sum(hours * prediction) / sum(hours) AS mean_prediction",
         "max(base_value) AS base_value",
     )
     steps = [
         partial(mean_attributions, explained, tree),
         overall.first,
+        partial(save_table, by_hour, f"{output}/attributions"),
         partial(save_model, spark, tree, f"{output}/model"),
     ]
-    means, figures, _ = concurrently(spark, steps)
+    means, figures, *_ = concurrently(spark, steps)
     shared = {"train_mse": grown.squared_error() / data.train_size, **figures.asDict()}
     ranked = sorted(means.items(), key=lambda entry: (-entry[1][0], entry[0]))
     rows = [

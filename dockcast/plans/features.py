@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, lookup_side, small_table
 from dockcast.functions.times import calendar_fields
-from dockcast.models.dataset import DemandSeries, TrainingSet
+from dockcast.models import splits
+from dockcast.models.dataset import DemandSeries, TrainingSet, each_hour
 from dockcast.models.features import CATEGORIES, NUMBER_FEATURES, FeatureEncoder, Standardizer
-from dockcast.models.splits import SEED, TRAIN, hashed_split, ordered_split, with_copies
+from dockcast.models.splits import SEED, TRAIN
 from dockcast.operators.demand import CALENDAR, HOUR_KEY, trainer_busy_hours
 from dockcast.operators.ordering import with_position
 from dockcast.plans.demand import trainer_rides, training_station_hours
@@ -47,8 +48,8 @@ def demand_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     series = demand_series(spark, data_dir)
     data = series.training_set()
     save_encoding(series, data.encoder, output_folder(spark, output_dir))
-    return data.rows.select(
-        *HOUR_KEY,
+    return each_hour(
+        data.stretches,
         "position",
         "split",
         *NUMBER_FEATURES,
@@ -66,7 +67,7 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hours = training_station_hours(spark, data_dir).selectExpr(*HOUR_KEY, "bike_undocked AS label")
     placed, total = with_position(hours, [HOUR_START, STATION])
-    rows = placed.withColumn("split", ordered_split(total))
+    rows = placed.withColumn("split", splits.ordered_split(total))
     counts = rows.groupBy(STATION).agg(F.count_if(F.col("split") == TRAIN).alias("station_freq"))
     return (
         rows.join(lookup_side(counts), STATION)
@@ -76,39 +77,47 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Divide the station-hours 80/20 at random, the same way on every run and at any size."""
+    """Divide the station-hours 80/20 at random, the same way every time and at any size."""
     return training_station_hours(spark, data_dir).select(
-        *HOUR_KEY, hashed_split(seed=seed).alias("split"), F.col("bike_undocked").alias("label")
+        *HOUR_KEY, splits.hashed_split(seed).alias("split"), F.col("bike_undocked").alias("label")
     )
 
 
 def oversample_rare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the train rows of rare stations until each has as many as the median station."""
-    rows = with_copies(demand_series(spark, data_dir).split_at_random())
-    return rows.selectExpr(*HOUR_KEY, "explode(sequence(1, copies)) AS copy_no", "split", "label")
+    busy = trainer_busy_hours(trainer_rides(spark, data_dir)).select(*HOUR_KEY, "bike_undocked")
+    stretches = DemandSeries.from_busy_hours(busy).stretches()
+    factors = splits.oversampling_factors(
+        splits.divide_stretches(splits.with_test_hours(stretches))
+    )
+    hours = each_hour(stretches, "label").withColumn("split", splits.hashed_split())
+    return splits.with_copies(hours, factors).selectExpr(
+        *HOUR_KEY, "explode(sequence(1, copies)) AS copy_no", "split", "label"
+    )
 
 
 def impute_and_scale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill numeric gaps with the train mean and standardize; the fitted figures are saved."""
-    rows, _ = demand_series(spark, data_dir).split_in_order()
+    stretches, _ = demand_series(spark, data_dir).split_in_order()
     columns = [name for name in NUMBER_FEATURES if name != "station_freq"]
-    standardizer = Standardizer.fit(rows.where(F.col("split") == TRAIN), columns)
+    train_hours = each_hour(stretches.where(F.col("split") == TRAIN), *columns)
+    standardizer = Standardizer.fit(train_hours, columns)
     standardizer.save(spark, f"{output_folder(spark, output_dir)}/scaling")
-    return rows.select(*HOUR_KEY, "split", *standardizer.columns())
+    return each_hour(stretches, "split", *standardizer.columns())
 
 
 def impute_and_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill text gaps with a constant and one-hot encode; the train vocabularies are saved."""
-    rows, _ = demand_series(spark, data_dir).split_in_order()
-    filled = rows.fillna(MISSING_CATEGORY, list(CATEGORIES))
+    stretches, _ = demand_series(spark, data_dir).split_in_order()
+    filled = stretches.fillna(MISSING_CATEGORY, list(CATEGORIES))
     encoder = FeatureEncoder.fit(filled.where(F.col("split") == TRAIN), drop_first=False)
     encoder.save(spark, f"{output_folder(spark, output_dir)}/vocabularies")
-    return encoder.encode(filled).select(
-        *HOUR_KEY,
+    return each_hour(
+        encoder.encode(filled),
         "split",
         *CATEGORIES,
         encoder.flags("day_name").alias("day_flags"),

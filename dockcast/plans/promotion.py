@@ -86,7 +86,9 @@ def run_training(
     ]
     linear, tree, incumbent = concurrently(spark, steps)
     searches = {LINEAR: linear, TREE: tree}
-    cards = scorecards(data.rows, {LINEAR: linear.model, TREE: tree.model}, data.encoder.inputs)
+    cards = scorecards(
+        data.stretches, {LINEAR: linear.model, TREE: tree.model}, data.encoder.inputs
+    )
     runs = {key: _describe_run(run_ids[key], searches[key], cards[key]) for key in searches}
     selected = choose_algorithm(cards)
 
@@ -122,7 +124,9 @@ def _describe_run(run_id: str, search: Search, card: Scorecard) -> dict[str, Any
 
 
 def _metric_points(run: DataFrame) -> DataFrame:
-    return run.selectExpr("*", "stack(2, 'r2', val_r2, 'mse', val_mse) AS (metric, value)").selectExpr(
+    return run.selectExpr(
+        "*", "stack(2, 'r2', val_r2, 'mse', val_mse) AS (metric, value)"
+    ).selectExpr(
         "xxhash64(run_id, metric) AS point_id",
         "model_name AS deployment",
         "metric",
@@ -165,7 +169,7 @@ def drift_triggered_retrain(
     output_dir: str | None = None,
     threshold: float = DRIFT_PERCENT,
 ) -> DataFrame:
-    """Check incoming rides for drift, retrain only on drift, and serve the result only if better."""
+    """Check incoming rides for drift, retrain only on drift, and serve only a better model."""
     output = output_folder(spark, output_dir)
     old, new = (read_dataset(spark, data_dir, name) for name in (TRAINING, INCOMING))
     retrain = check_drift(old, new, output, threshold).retrain

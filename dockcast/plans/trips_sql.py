@@ -35,7 +35,8 @@ def seconds(start: str, end: str) -> str:
 def haversine(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
     """Kilometres between two finite positions."""
     term = f"""least(1, greatest(0, pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+          * pow(sin(radians({lng2} - {lng1}) / 2), 2)))"""
     return f"""CASE WHEN isfinite({lat1} + {lng1} + {lat2} + {lng2})
         THEN 2 * 6371 * atan2(sqrt({term}), sqrt(1 - {term})) END"""
 

@@ -82,7 +82,9 @@ def line_counts(deliveries: DataFrame) -> DataFrame:
     excess, members = F.col("excess"), F.max("csv_members")
     kinds = {"blank": blank, "short": excess < 0, "full": excess == 0, "long": excess > 0}
     return lines.groupBy(*carried).agg(
-        F.when(members > 0, "ok").when(members == 0, "no_csv").otherwise("unreadable").alias("status"),
+        F.when(members > 0, "ok").when(
+            members == 0, "no_csv"
+        ).otherwise("unreadable").alias("status"),
         members.alias("csv_members"),
         F.max("other_members").alias("other_members"),
         *[
@@ -100,10 +102,14 @@ def trip_texts(deliveries: DataFrame) -> DataFrame:
     """
     carried = [*_carried(deliveries), "member_no"]
     blocks = _unpack(deliveries, "lines").withColumn("columns", _header_columns())
-    places = F.transform(F.lit(list(TRIP_FIELDS)), lambda name: F.array_position("columns", name) - 1)
+    places = F.transform(
+        F.lit(list(TRIP_FIELDS)), lambda name: F.array_position("columns", name) - 1
+    )
     lines = (
         blocks.withColumns({"width": F.size("columns"), "places": places.cast("array<int>")})
-        .select(*carried, "first_line_no", "width", "places", F.posexplode("lines").alias("at", "line"))
+        .select(
+            *carried, "first_line_no", "width", "places", F.posexplode("lines").alias("at", "line")
+        )
         .where(F.col("line") != "")
     )
     lines = compute_once(lines, fields=csv_fields("line")).where("size(fields) <= width")

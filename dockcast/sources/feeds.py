@@ -42,7 +42,9 @@ def parse_fetches(fetches: DataFrame, fields: Sequence[str] = tuple(ELEMENT_FIEL
     """
     element = element_type(fields)
     # One element that is no object spoils a typed array; only then is each parsed by itself.
-    one_by_one = F.transform(_stations("string"), lambda text: F.from_json(text, element, STRICT_JSON))
+    one_by_one = F.transform(
+        _stations("string"), lambda text: F.from_json(text, element, STRICT_JSON)
+    )
     stations = F.when(F.col("http_status") == 200, F.coalesce(_stations(element), one_by_one))
     return compute_once(fetches, stations=stations).drop("body")
 

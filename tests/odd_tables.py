@@ -33,7 +33,14 @@ NAN, INF = math.nan, math.inf
 # The last two sort differently by code point than by UTF-16 unit.
 STATION_NAMES = ["Mill Lane", "mill lane ", "", 'Quay, "Old"', "Ørn Café", "a\r\nb", "～", "🚲"]
 CONDITIONS = ["Clear", "Fog", "fog", "Rain / Windy", "it's ${odd} \\", "", None]
-FEATURES = [*NUMBER_FEATURES, "day_name_Monday", "condition_Fog", "condition_fog", "condition_", "x.y"]
+FEATURES = [
+    *NUMBER_FEATURES,
+    "day_name_Monday",
+    "condition_Fog",
+    "condition_fog",
+    "condition_",
+    "x.y",
+]
 
 
 def write_odd_tables(folder: Path) -> str:
@@ -58,7 +65,9 @@ def trips() -> list[Record]:
     def timed(start: str, seconds: float = 600, **changes) -> Record:
         end = at(start) + timedelta(seconds=seconds)
         filed = {"source_file": f"{end:%Y%m}-tripdata.csv"}
-        return trip(f"{start}+{seconds}", started_at=str(at(start)), ended_at=str(end), **filed | changes)
+        return trip(
+            f"{start}+{seconds}", started_at=str(at(start)), ended_at=str(end), **filed | changes
+        )
 
     bad_times = [
         "2024-01-10T08:10:00",
@@ -80,7 +89,10 @@ def trips() -> list[Record]:
         trip(started_at="2024-01-10 08:10:00.000"),
         trip(end_station_id="Q2"),
         *[trip("zero", end_lng=zero) for zero in (0.0, -0.0)],
-        *[trip("month", source_file=name) for name in ("", "junk", "202413-x", "a/b:c%.csv", "202407")],
+        *[
+            trip("month", source_file=name)
+            for name in ("", "junk", "202413-x", "a/b:c%.csv", "202407")
+        ],
         *[trip(**{name: None}) for name in TRIP_FIELDS],
         *[trip("coordinate", start_lat=value) for value in (NAN, NAN, INF, 0.0, 91.0)],
         *[trip("end", end_lng=value) for value in (NAN, -INF, 181.0)],
@@ -175,7 +187,9 @@ def rides() -> list[Record]:
         *rows[:5],
         *[ride(when, dataset="incoming") | {name: None} for name in TRAINER_FIELDS],
         *[ride(when, start_station_name=f"Stall {n:02d}") for n in range(14)],
-        ride(when, start_station_name="A", day_name="monday", condition="Only here", bike_undocked=3),
+        ride(
+            when, start_station_name="A", day_name="monday", condition="Only here", bike_undocked=3
+        ),
         ride(when, month=13, hour=-1, duration=-12.0, distance_km=INF, bike_undocked=-1),
         ride(when, dataset="incoming", member_casual="guest", precip=-0.03, humidity=101.0),
         ride(when, dataset="other", temperature_f=NAN),
@@ -259,7 +273,18 @@ def pages() -> list[Record]:
         stamps = {"page_date": date.fromisoformat(day), "fetched_at": at(day)}
         return {"site_id": site_id, **stamps, "html": f"<html><body>{table}{more}</body></html>"}
 
-    full = ["<b>-3</b>&nbsp;&deg;F", "1", "2 %", "N", "3", "4", "5", "6", "Rain &amp; Snow", "extra"]
+    full = [
+        "<b>-3</b>&nbsp;&deg;F",
+        "1",
+        "2 %",
+        "N",
+        "3",
+        "4",
+        "5",
+        "6",
+        "Rain &amp; Snow",
+        "extra",
+    ]
     summary = (
         "<table><tr><th>High Temp</th><td>1</td><td>1</td><td>1</td></tr>"
         "<tr><th>Low Temp</th><td>9</td><td>9</td></tr>"
@@ -278,7 +303,9 @@ def pages() -> list[Record]:
     )
     return [
         page("2024-01-10", row("11:00 AM", *full), row(), row("", "&nbsp;"), more=summary),
-        page("2024-01-10", row("10:00 AM", "7"), f"<!-- {row('8:10 AM')} -->", row("11:00 AM", "8")),
+        page(
+            "2024-01-10", row("10:00 AM", "7"), f"<!-- {row('8:10 AM')} -->", row("11:00 AM", "8")
+        ),
         page("2024-01-09", row("11:00 PM", "&amp;nbsp;")),
         page("2024-02-20", row("1:00 PM", *full)),
         page("2024-03-10") | {"html": decoy},
@@ -317,7 +344,9 @@ def tree_run(run_id: str, **changes) -> Record:
         (4, "temperature_f", 10.0, 12, 13),
         (5, "x.y", 0.5, 14, 15),
     ]
-    nodes = [dict(zip(("node_no", "feature", "threshold", "left_no", "right_no"), t)) for t in tests]
+    nodes = [
+        dict(zip(("node_no", "feature", "threshold", "left_no", "right_no"), t)) for t in tests
+    ]
     leaves = [{"node_no": 10 + n, "leaf_value": v} for n, v in enumerate((0, 1, 2.5, 1.5, 2, -9))]
     return linear_run(run_id, algorithm="tree", terms=[], nodes=leaves + nodes) | changes
 
@@ -325,7 +354,9 @@ def tree_run(run_id: str, **changes) -> Record:
 def runs() -> list[Record]:
     def waiting(name: str, *scores: float | None) -> list[Record]:
         return [
-            linear_run(f"{name}{n}", model_name=name, val_r2=r2, finished_at=at(f"2024-02-0{n // 2 + 1}"))
+            linear_run(
+                f"{name}{n}", model_name=name, val_r2=r2, finished_at=at(f"2024-02-0{n // 2 + 1}")
+            )
             for n, r2 in enumerate(scores)
         ]
 

@@ -43,7 +43,9 @@ def station_hours(data_dir: str) -> pd.DataFrame:
 
 def feature_matrix(hours: pd.DataFrame, categories=("day_name", "condition")) -> pd.DataFrame:
     columns = hours[[*NUMBER_FEATURES, *categories]]
-    return pd.get_dummies(columns, columns=list(categories), drop_first=True).astype(float).fillna(0)
+    return pd.get_dummies(
+        columns, columns=list(categories), drop_first=True
+    ).astype(float).fillna(0)
 
 
 def cohort(hours: pd.DataFrame, name: str, size: int) -> list[str]:
@@ -110,7 +112,9 @@ def predict(run: Record, x: pd.DataFrame) -> pd.Series:
     if run["algorithm"] == "linear":
         return predict_one(run, x)
     nodes = {node["node_no"]: node for node in run["nodes"]}
-    columns = {name: x[name].to_numpy() if name in x else np.zeros(len(x)) for name in run["features"]}
+    columns = {
+        name: x[name].to_numpy() if name in x else np.zeros(len(x)) for name in run["features"]
+    }
     result = np.zeros(len(x))
 
     def descend(node: Record, rows: np.ndarray) -> None:
@@ -146,7 +150,9 @@ def shapley_values(run: Record, row: pd.Series, background: pd.DataFrame) -> dic
 
 
 def demand_runs(data_dir: str) -> list[Record]:
-    return [run for run in read_rows(data_dir, "model_runs") if run["model_name"] == "station_demand"]
+    return [
+        run for run in read_rows(data_dir, "model_runs") if run["model_name"] == "station_demand"
+    ]
 
 
 def served_run(data_dir: str) -> Record | None:
@@ -186,8 +192,16 @@ def scorecard(hours: pd.DataFrame, predictions: pd.Series) -> Record:
         **{name: test[test[STATION].isin(cohort(test, name, 10))] for name in ("most", "least")},
     }
     found = {name: scores(rows.label, predictions) for name, rows in parts.items()}
-    card = {f"{part}_{metric}": found[part][metric] for part in ("val", "test") for metric in ("mse", "r2")}
-    card |= {"train_mse": found["train"]["mse"], "r2_most": found["most"]["r2"], "r2_least": found["least"]["r2"]}
+    card = {
+        f"{part}_{metric}": found[part][metric]
+        for part in ("val", "test")
+        for metric in ("mse", "r2")
+    }
+    card |= {
+        "train_mse": found["train"]["mse"],
+        "r2_most": found["most"]["r2"],
+        "r2_least": found["least"]["r2"],
+    }
     return {name: value and round(value, 3) for name, value in card.items()}
 
 

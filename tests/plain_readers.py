@@ -53,7 +53,8 @@ def archive_texts(delivery: Record) -> list[Record]:
 
 def archive_rows(delivery: Record) -> list[Record]:
     return [
-        row | {n: float(row[n]) if DECIMAL.fullmatch(row[n] or "") else None for n in TRIP_COORDINATES}
+        row
+        | {n: float(row[n]) if DECIMAL.fullmatch(row[n] or "") else None for n in TRIP_COORDINATES}
         for row in archive_texts(delivery)
     ]
 
@@ -95,7 +96,9 @@ def cell_texts(row: list, tag: str = "td") -> list[str | None]:
 
 def page_rows(page: Record) -> list[Record]:
     tables = PageTables(page["html"]).tables
-    found = [rows for attrs, rows in tables if attrs.get("aria-labelledby") == "History observation"]
+    found = [
+        rows for attrs, rows in tables if attrs.get("aria-labelledby") == "History observation"
+    ]
     return [
         {"page_id": page["page_id"], "row_no": row_no}
         | {"site_id": page["site_id"], "page_date": page["page_date"]}

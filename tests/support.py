@@ -96,13 +96,17 @@ def assert_same_rows(
 def _sort_key(row: Record) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [value for value in values if not isinstance(value, float)]
-    numbers = [value if value == value else math.inf for value in values if isinstance(value, float)]
+    numbers = [
+        value if value == value else math.inf for value in values if isinstance(value, float)
+    ]
     return repr(exact), [round(value, 6) for value in numbers]
 
 
 def _close(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, dict):
-        return left.keys() == right.keys() and all(_close(left[k], right[k], tolerance) for k in left)
+        return left.keys() == right.keys() and all(
+            _close(left[k], right[k], tolerance) for k in left
+        )
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
@@ -205,7 +209,10 @@ def fetch(feed: str, stations: Any, snapshot: str = "2024-05-01 10:00", **change
 
 
 def csv_text(*trips: Record) -> str:
-    lines = [",".join(TRIP_FIELDS), *(",".join(str(t[name]) for name in TRIP_FIELDS) for t in trips)]
+    lines = [
+        ",".join(TRIP_FIELDS),
+        *(",".join(str(t[name]) for name in TRIP_FIELDS) for t in trips),
+    ]
     return "\n".join(lines) + "\n"
 
 

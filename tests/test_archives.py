@@ -32,7 +32,9 @@ from tests.support import (
 
 
 def cleaned(deliveries, folder):
-    raw = [row | {"source_file": d["file_name"]} for d in deliveries for row in plain.archive_rows(d)]
+    raw = [
+        row | {"source_file": d["file_name"]} for d in deliveries for row in plain.archive_rows(d)
+    ]
     return run_sql(write_tables(folder, trips_raw=raw), CLEAN_TRIPS).to_pylist()
 
 
@@ -63,7 +65,14 @@ def test_scan_reads_every_line_and_reports_unreadable_archives(spark, data_dir,
 
 
 def test_audit_accounts_for_every_line(spark, data_dir):
-    counted = ("csv_members", "other_members", "blank_lines", "short_lines", "full_lines", "long_lines")
+    counted = (
+        "csv_members",
+        "other_members",
+        "blank_lines",
+        "short_lines",
+        "full_lines",
+        "long_lines",
+    )
     expected = []
     for d in read_rows(data_dir, "trip_archives"):
         row = {"status": "unreadable", **dict.fromkeys(counted)}
@@ -130,7 +139,9 @@ def test_values_of_the_wrong_type_are_counted(spark, data_dir):
 def test_large_members_are_inflated_in_bounded_batches_without_losing_a_line():
     lines = [f"{number},é{'x' * 200}" for number in range(100_000)]
     content = zipped({"big.csv": "\r\n".join(["id,text", *lines])})
-    batches = list(unzip.unpack_batches([pa.record_batch({"id": [1], "content": [content]})], "lines"))
+    batches = list(
+        unzip.unpack_batches([pa.record_batch({"id": [1], "content": [content]})], "lines")
+    )
     assert len(batches) > 1
     assert max(batch.nbytes for batch in batches) < 2 * unzip.BATCH_BYTES
     blocks = [part for batch in batches for part in batch.to_pylist() if part["lines"]]
@@ -148,9 +159,15 @@ def test_monthly_load_stores_due_months_and_can_be_repeated(spark, data_dir, tmp
 
 
 def test_monthly_load_replaces_only_its_own_months_even_by_nothing(spark, tmp_path):
-    first = [delivery(f"{month}-a.zip", "2025-01-02", trip(month)) for month in ("202410", "202411", "202412")]
+    first = [
+        delivery(f"{month}-a.zip", "2025-01-02", trip(month))
+        for month in ("202410", "202411", "202412")
+    ]
     correction = [delivery("202411-a.zip", "2025-01-09", trip("incomplete", member_casual=""))]
-    for name, deliveries, months in [("a", first, {"202410", "202411"}), ("b", correction, {"202410"})]:
+    for name, deliveries, months in [
+        ("a", first, {"202410", "202411"}),
+        ("b", correction, {"202410"}),
+    ]:
         landing = land(numbered(deliveries, "archive_id"), tmp_path / name)
         stored = ingest.load_landed_archives(spark, landing, f"{tmp_path}/out", date(2025, 1, 15))
         assert {row["year_month"] for row in records(stored)} == months
@@ -158,7 +175,9 @@ def test_monthly_load_replaces_only_its_own_months_even_by_nothing(spark, tmp_pa
 
 def test_plainly_named_files_are_loaded_too(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/202401-trips.zip").write_bytes(delivery("", "2024-02-01", trip())["content"])
+    (tmp_path / "landing/202401-trips.zip").write_bytes(
+        delivery("", "2024-02-01", trip())["content"]
+    )
     stored = ingest.load_landed_archives(spark, f"{tmp_path}/landing")
     assert [(row.year_month, row.ride_id) for row in stored.collect()] == [("202401", "r1")]
 
@@ -168,7 +187,9 @@ def test_each_month_is_loaded_by_the_first_run_that_may(spark, data_dir, tmp_pat
     last_months = ("202311", "202312", "202402", "202402", "202405")
     ledger, used = {}, []
     for run_no, (run_date, last_month) in enumerate(zip(ingest.SCHEDULED_RUNS, last_months), 1):
-        visible = plain.newest_readable([d for d in deliveries if d["fetched_at"].date() < run_date])
+        visible = plain.newest_readable(
+            [d for d in deliveries if d["fetched_at"].date() < run_date]
+        )
         due = {d["file_name"][:6] for d in visible if is_due(d["file_name"], last_month)}
         for month in due - set(ledger):
             files = [d for d in visible if d["file_name"][:6] == month]
@@ -186,9 +207,15 @@ def test_each_month_is_loaded_by_the_first_run_that_may(spark, data_dir, tmp_pat
     assert_same_rows(ingest.clean_trips_table(spark, output).read(), cleaned(used, tmp_path))
 
 
-def test_a_month_that_missed_the_ledger_is_loaded_again_without_doubling(spark, tmp_path, monkeypatch):
+def test_a_month_that_missed_the_ledger_is_loaded_again_without_doubling(
+    spark, tmp_path, monkeypatch
+):
     archives = numbered([delivery("202401-a.zip", "2024-02-01", trip())], "archive_id")
-    arguments = (write_tables(tmp_path, trip_archives=archives), f"{tmp_path}/out", [date(2024, 4, 1)])
+    arguments = (
+        write_tables(tmp_path, trip_archives=archives),
+        f"{tmp_path}/out",
+        [date(2024, 4, 1)],
+    )
     replace = PartitionedTable.replace
 
     def stop_before_ledger(table, *rows):
@@ -199,7 +226,9 @@ def test_a_month_that_missed_the_ledger_is_loaded_again_without_doubling(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "replace", stop_before_ledger)
         ingest.incremental_month_load(spark, *arguments)
-    assert [row.clean_rows for row in ingest.incremental_month_load(spark, *arguments).collect()] == [1]
+    assert [
+        row.clean_rows for row in ingest.incremental_month_load(spark, *arguments).collect()
+    ] == [1]
 
 
 def test_corrections_replace_their_file(spark, data_dir):
@@ -210,6 +239,10 @@ def test_corrections_replace_their_file(spark, data_dir):
 def test_batches_of_deliveries_may_repeat_and_come_in_any_order(spark, odd_dir, tmp_path):
     deliveries = read_table(spark, odd_dir, "trip_archives")
     table = DeliveredTrips(spark, str(tmp_path))
-    for batch in ("fetched_at >= '2024-05-01'", "fetched_at < '2024-05-01'", "archive_id IN (1, 7, 8, 10)"):
+    for batch in (
+        "fetched_at >= '2024-05-01'",
+        "fetched_at < '2024-05-01'",
+        "archive_id IN (1, 7, 8, 10)",
+    ):
         table.apply(deliveries.where(batch))
     assert_same_rows(table.read(), current_rows(read_rows(odd_dir, "trip_archives")))

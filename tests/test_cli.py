@@ -22,7 +22,9 @@ MODEL_JOBS = [
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    assert parse(["incremental_month_load", "--data-dir", "d", "--run-dates", "2024-02-15"]).run_dates == [date(2024, 2, 15)]
+    assert parse(
+        ["incremental_month_load", "--data-dir", "d", "--run-dates", "2024-02-15"]
+    ).run_dates == [date(2024, 2, 15)]
     assert parse(["drift_report", "--data-dir", "d", "--threshold", "12.5"]).threshold == 12.5
     assert parse(["weather_observations", "--data-dir", "d", "--no-signed"]).signed is False
     with pytest.raises(SystemExit):
@@ -30,13 +32,31 @@ def test_options_take_the_types_of_the_parameters():
 
 
 def test_a_job_saves_its_result(spark, odd_dir, tmp_path):
-    cli.main(["latest_month_scan", "--data-dir", odd_dir, "--run-date", "2024-04-30", "--save-to", f"{tmp_path}/out"])
+    cli.main(
+        [
+            "latest_month_scan",
+            "--data-dir",
+            odd_dir,
+            "--run-date",
+            "2024-04-30",
+            "--save-to",
+            f"{tmp_path}/out",
+        ]
+    )
     assert {row.year_month for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {"202403"}
 
 
 def test_a_stream_shows_its_result(spark, tmp_path, capsys):
     write_rows(tmp_path / "landing/a.parquet", "trips_raw", [trip("from the landing")])
-    cli.main(["clean_trips_stream", "--landing-dir", f"{tmp_path}/landing", "--output-dir", f"{tmp_path}/out"])
+    cli.main(
+        [
+            "clean_trips_stream",
+            "--landing-dir",
+            f"{tmp_path}/landing",
+            "--output-dir",
+            f"{tmp_path}/out",
+        ]
+    )
     assert "from the landing" in capsys.readouterr().out
 
 
@@ -45,13 +65,17 @@ def test_strict_checks_stop_a_schedule(spark, odd_dir, tmp_path):
     assert quality.check_latest_month(spark, good, date(2024, 3, 1)).passed
     assert not quality.check_latest_month(spark, good, date(2023, 12, 31)).passed
     with pytest.raises(ValueError, match="failed"):
-        cli.main(["latest_month_checks", "--data-dir", odd_dir, "--run-date", "2024-01-31", "--strict"])
+        cli.main(
+            ["latest_month_checks", "--data-dir", odd_dir, "--run-date", "2024-01-31", "--strict"]
+        )
 
 
 def test_wrong_columns_are_named_before_any_work(spark, tmp_path):
     folder = write_tables(tmp_path, trips_raw=[trip()], training_input=numbered([ride()]))
     trips, rides = (tmp_path / f"{name}.parquet" for name in ("trips_raw", "training_input"))
-    pq.write_table(pq.read_table(trips).drop_columns("end_lat").append_column("end_lat", [["north"]]), trips)
+    pq.write_table(
+        pq.read_table(trips).drop_columns("end_lat").append_column("end_lat", [["north"]]), trips
+    )
     pq.write_table(pq.read_table(rides).drop_columns("precip"), rides)
     check = quality.check_latest_month(spark, folder, date(2024, 3, 1))
     assert (check.passed, check.type_problems) == (False, ["end_lat is string, not double"])
@@ -70,7 +94,9 @@ def test_model_jobs_without_rides_give_only_their_fixed_rows(spark, tmp_path, na
         "latest_model_versions": 1,
     }
     runs = [odd_tables.linear_run("l", model_version=1), odd_tables.tree_run("t")]
-    assert len(cli.JOBS[name](spark, write_tables(tmp_path, model_runs=runs)).collect()) == fixed.get(name, 0)
+    assert len(
+        cli.JOBS[name](spark, write_tables(tmp_path, model_runs=runs)).collect()
+    ) == fixed.get(name, 0)
 
 
 @pytest.mark.parametrize(
@@ -88,4 +114,6 @@ def test_model_jobs_without_rides_give_only_their_fixed_rows(spark, tmp_path, na
 )
 def test_models_fit_a_handful_of_identical_hours(spark, tmp_path, name, hours, rows):
     rides = numbered(ride(f"2023-02-01 0{hour}:10") for hour in range(hours))
-    assert len(cli.JOBS[name](spark, write_tables(tmp_path, training_input=rides)).collect()) == rows
+    assert len(
+        cli.JOBS[name](spark, write_tables(tmp_path, training_input=rides)).collect()
+    ) == rows

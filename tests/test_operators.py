@@ -27,8 +27,15 @@ seeds = st.integers(0, 2**32)
 
 def scattered_times(draw: random.Random, count: int) -> list[datetime]:
     """Times on grids from microseconds to centuries, so that ties and long gaps are common."""
-    steps = [timedelta(microseconds=1), timedelta(minutes=90), timedelta(days=16), timedelta(days=30_000)]
-    return [at("2024-03-10 02:00") + draw.choice(steps) * draw.randint(-12, 12) for _ in range(count)]
+    steps = [
+        timedelta(microseconds=1),
+        timedelta(minutes=90),
+        timedelta(days=16),
+        timedelta(days=30_000),
+    ]
+    return [
+        at("2024-03-10 02:00") + draw.choice(steps) * draw.randint(-12, 12) for _ in range(count)
+    ]
 
 
 @given(seed=seeds)
@@ -39,10 +46,18 @@ def test_time_joins_equal_a_search_of_all_observations(spark, join, seed):
         {"site": draw.choice(["a", "a", "b", None]), "seen": time}
         for time in [*scattered_times(draw, draw.choice([1, 8, 60])), None]
     )
-    rows = [{"site": site, "time": time} for time in [*scattered_times(draw, 120), None] for site in ("a", "b", "c", None)]
+    rows = [
+        {"site": site, "time": time}
+        for time in [*scattered_times(draw, 120), None]
+        for site in ("a", "b", "c", None)
+    ]
 
     def match(row):
-        own = [o for o in observations if o["seen"] and row["time"] and o["site"] and o["site"] == row["site"]]
+        own = [
+            o
+            for o in observations
+            if o["seen"] and row["time"] and o["site"] and o["site"] == row["site"]
+        ]
         if join is join_nearest:
             best = min(own, key=lambda o: (abs(o["seen"] - row["time"]), o["line_no"]), default={})
         else:
@@ -52,7 +67,9 @@ def test_time_joins_equal_a_search_of_all_observations(spark, join, seed):
 
     joined = join(
         small_table(spark, rows, "site string, time timestamp_ntz"),
-        small_table(spark, observations, "site string, seen timestamp_ntz, line_no int").repartition(3),
+        small_table(
+            spark, observations, "site string, seen timestamp_ntz, line_no int"
+        ).repartition(3),
         row_time="time",
         observed="seen",
         order=["line_no"],
@@ -62,8 +79,12 @@ def test_time_joins_equal_a_search_of_all_observations(spark, join, seed):
 
 
 def great_circle(point, site):
-    lat1, lng1, lat2, lng2 = map(math.radians, (point["lat"], point["lng"], site["lat"], site["lng"]))
-    term = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    lat1, lng1, lat2, lng2 = map(
+        math.radians, (point["lat"], point["lng"], site["lat"], site["lng"])
+    )
+    term = math.sin(
+        (lat2 - lat1) / 2
+    ) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(min(term, 1)))
 
 
@@ -72,11 +93,18 @@ def test_both_ways_of_finding_the_nearest_site_are_exact(spark, max_inline_sites
     draw = random.Random(5)
 
     def around(lat, lng, reach, count):
-        return [{"lat": lat + draw.uniform(-reach, reach), "lng": lng + draw.uniform(-reach, reach)} for _ in range(count)]
+        return [
+            {"lat": lat + draw.uniform(-reach, reach), "lng": lng + draw.uniform(-reach, reach)}
+            for _ in range(count)
+        ]
 
     places = around(44.6, -96.3, 0.02, 60) + around(44, -96, 3, 30) + around(89.5, 179.9, 0.4, 10)
-    sites = [s | {"site_id": str(s["line_no"]), "name": "n"} for s in numbered(places + places[:20])]
-    points = places[:5] + around(44.6, -96.3, 0.05, 150) + around(0, 0, 90, 40) + around(89.5, -179.9, 0.4, 10)
+    sites = [
+        s | {"site_id": str(s["line_no"]), "name": "n"} for s in numbered(places + places[:20])
+    ]
+    points = places[:5] + around(
+        44.6, -96.3, 0.05, 150
+    ) + around(0, 0, 90, 40) + around(89.5, -179.9, 0.4, 10)
     points.append({"lat": -44.6, "lng": 83.7})
     nowhere = [{"lat": None, "lng": 1.0}, {"lat": math.inf, "lng": 1.0}]
     expected = [point | dict.fromkeys(("site_id", "site_name", "site_km")) for point in nowhere]
@@ -85,7 +113,11 @@ def test_both_ways_of_finding_the_nearest_site_are_exact(spark, max_inline_sites
         expected.append(point | {"site_id": str(line_no), "site_name": "n", "site_km": km})
     found = with_nearest_site(
         small_table(spark, points + nowhere, "lat double, lng double"),
-        small_table(spark, sites + nowhere, "line_no bigint, site_id string, name string, lat double, lng double"),
+        small_table(
+            spark,
+            sites + nowhere,
+            "line_no bigint, site_id string, name string, lat double, lng double",
+        ),
         max_inline_sites=max_inline_sites,
     )
     assert_same_rows(found, expected)
@@ -104,14 +136,26 @@ def test_hourly_resampling_equals_that_of_pandas(spark, seed):
         }
         for _ in range(50)
     )
-    schema = "key string, time timestamp_ntz, label string, amount double, level double, line_no int"
+    schema = (
+        "key string, time timestamp_ntz, label string, amount double, level double, line_no int"
+    )
     measures = Measures(firsts=("label",), sums=("amount",), means=("level",))
-    source = small_table(spark, rows, schema).repartition(4).withColumn("hour", period_start("time", 3600))
-    hours = fill_gaps(measures.aggregate(source, ["key", "hour"], ["time", "line_no"]), ["key"], "hour", measures)
+    source = small_table(spark, rows, schema).repartition(4).withColumn(
+        "hour", period_start("time", 3600)
+    )
+    hours = fill_gaps(
+        measures.aggregate(source, ["key", "hour"], ["time", "line_no"]), ["key"], "hour", measures
+    )
 
-    ordered = pd.DataFrame(rows).sort_values(["time", "line_no"]).set_index("time").rename_axis("hour")
-    expected = ordered.groupby("key").resample("h").agg({"label": "first", "amount": "sum", "level": "mean"})
-    expected = expected.astype(object).where(expected.notna(), None).reset_index().to_dict("records")
+    ordered = pd.DataFrame(rows).sort_values(
+        ["time", "line_no"]
+    ).set_index("time").rename_axis("hour")
+    expected = ordered.groupby("key").resample("h").agg(
+        {"label": "first", "amount": "sum", "level": "mean"}
+    )
+    expected = expected.astype(object).where(
+        expected.notna(), None
+    ).reset_index().to_dict("records")
     assert_same_rows(hours, [row | {"hour": row["hour"].to_pydatetime()} for row in expected])
 
 
@@ -120,7 +164,9 @@ def test_a_stray_date_is_filled_in_whole(spark):
     source = small_table(spark, ends, "key string, hour timestamp_ntz, amount int")
     filled = fill_gaps(source, ["key"], "hour", Measures(sums=("amount",)))
     hours = (ends[1]["hour"] - ends[0]["hour"]) // timedelta(hours=1) + 1
-    assert filled.selectExpr("count(*)", "count(DISTINCT hour)", "sum(amount)").first() == (hours, hours, 2)
+    assert filled.selectExpr(
+        "count(*)", "count(DISTINCT hour)", "sum(amount)"
+    ).first() == (hours, hours, 2)
 
 
 def test_positions_and_running_totals_continue_across_ranges(spark, many_partitions):
@@ -135,12 +181,18 @@ def test_positions_and_running_totals_continue_across_ranges(spark, many_partiti
 
 
 def test_middle_values_are_exact(spark, many_partitions):
-    rows = spark.range(3001).selectExpr("nullif(id % 4, 0) AS key", "nullif(id * id % 977, 1) AS value")
+    rows = spark.range(3001).selectExpr(
+        "nullif(id % 4, 0) AS key", "nullif(id * id % 977, 1) AS value"
+    )
     values = {}
     for row in records(rows.where(F.col("value").isNotNull())):
         values.setdefault(row["key"], []).append(row["value"])
     expected = [
-        {"key": key, "lower_middle": statistics.median_low(own), "upper_middle": statistics.median_high(own)}
+        {
+            "key": key,
+            "lower_middle": statistics.median_low(own),
+            "upper_middle": statistics.median_high(own),
+        }
         for key, own in values.items()
     ]
     assert_same_rows(ordering.middle_values(rows, ["key"], "value"), expected)

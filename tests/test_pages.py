@@ -18,7 +18,9 @@ WHERE observed_at IS NOT NULL"""
 
 
 def test_rows_equal_those_of_an_html_parser(spark, data_dir):
-    expected = [row for page in read_rows(data_dir, "weather_pages") for row in plain.page_rows(page)]
+    expected = [
+        row for page in read_rows(data_dir, "weather_pages") for row in plain.page_rows(page)
+    ]
     assert_same_rows(weather.html_table_rows(spark, data_dir), expected)
 
 

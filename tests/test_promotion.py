@@ -30,7 +30,10 @@ def tables_with_incumbent(folder, *val_r2, rides=None):
 
 
 def test_saved_models_reproduce_the_reported_scores(spark, filled_dir, tmp_path):
-    result = {r["algorithm"]: r for r in records(promotion.train_and_promote(spark, filled_dir, str(tmp_path), "a"))}
+    result = {
+        r["algorithm"]: r
+        for r in records(promotion.train_and_promote(spark, filled_dir, str(tmp_path), "a"))
+    }
     hours = plain.station_hours(filled_dir)
     x, train = plain.feature_matrix(hours), hours.split == "train"
     for algorithm, row in result.items():
@@ -43,12 +46,16 @@ def test_saved_models_reproduce_the_reported_scores(spark, filled_dir, tmp_path)
     assert tuple(json.loads(result["linear"]["params"]).values()) == options
 
     winner = result[plain.chosen(result)]
-    points = dict(spark.read.parquet(f"{tmp_path}/metric_points").select("metric", "value").collect())
+    points = dict(
+        spark.read.parquet(f"{tmp_path}/metric_points").select("metric", "value").collect()
+    )
     assert points == {"r2": winner["val_r2"], "mse": winner["val_mse"]}
     assert spark.read.parquet(f"{tmp_path}/runs").count() == 2
 
 
-@pytest.mark.parametrize(("scores", "version"), [((), 1), ((-5.0,), 8), ((2.0,), None), ((math.nan,), None)])
+@pytest.mark.parametrize(
+    ("scores", "version"), [((), 1), ((-5.0,), 8), ((2.0,), None), ((math.nan,), None)]
+)
 def test_only_a_better_model_is_registered_and_then_served(spark, tmp_path, scores, version):
     folder, output = tables_with_incumbent(tmp_path, *scores), f"{tmp_path}/out"
     winner = promotion.train_and_promote(spark, folder, output).where("selected").first()
@@ -57,7 +64,9 @@ def test_only_a_better_model_is_registered_and_then_served(spark, tmp_path, scor
     assert {row.model_version for row in answers.collect()} == {version or 7}
 
 
-def test_a_stopped_job_keeps_the_served_model_and_restarts_register_once(spark, tmp_path, monkeypatch):
+def test_a_stopped_job_keeps_the_served_model_and_restarts_register_once(
+    spark, tmp_path, monkeypatch
+):
     folder, output = tables_with_incumbent(tmp_path, -5.0), f"{tmp_path}/out"
 
     def stop(*_):
@@ -68,17 +77,34 @@ def test_a_stopped_job_keeps_the_served_model_and_restarts_register_once(spark,
         promotion.drift_triggered_retrain(spark, folder, output)
     assert served(spark, output).run_id == "old"
 
-    first, second = (records(promotion.drift_triggered_retrain(spark, folder, output)) for _ in "12")
+    first, second = (
+        records(promotion.drift_triggered_retrain(spark, folder, output)) for _ in "12"
+    )
     assert first == second
-    assert {"retrained": True, "old_version": 7, "promoted": True, "served_version": 8}.items() <= first[0].items()
-    assert sorted(row.model_version for row in spark.read.parquet(f"{output}/registry").collect()) == [7, 8]
+    assert {
+        "retrained": True,
+        "old_version": 7,
+        "promoted": True,
+        "served_version": 8,
+    }.items() <= first[0].items()
+    assert sorted(
+        row.model_version for row in spark.read.parquet(f"{output}/registry").collect()
+    ) == [7, 8]
     assert spark.read.parquet(f"{output}/runs").count() == 2
 
 
 def test_nothing_is_trained_without_drift(spark, tmp_path):
-    same = [ride | {"dataset": name} for ride in odd_tables.rides() for name in ("training", "incoming")]
+    same = [
+        ride | {"dataset": name} for ride in odd_tables.rides() for name in ("training", "incoming")
+    ]
     folder, output = tables_with_incumbent(tmp_path, 0.25, rides=same), tmp_path / "out"
-    expected = {"retrained": False, "old_version": 7, "old_r2": 0.25, "algorithm": None, "new_r2": None}
+    expected = {
+        "retrained": False,
+        "old_version": 7,
+        "old_r2": 0.25,
+        "algorithm": None,
+        "new_r2": None,
+    }
     outcome = promotion.drift_triggered_retrain(spark, folder, str(output))
     assert_same_rows(outcome, [expected | {"promoted": False, "served_version": 7}])
     assert not (output / "models").exists()

@@ -19,7 +19,10 @@ def trips_dir(request, spark, tmp_path_factory):
         return request.getfixturevalue(request.param)
     varying = {
         "ride_id": "string(id)",
-        "start_station_name": "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 130 = 1 THEN -2 WHEN id % 170 = 2 THEN -3 ELSE id END)",
+        "start_station_name": (
+            "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 130 = 1 THEN 'just frequent'"
+            " WHEN id % 170 = 2 THEN 'just rare' ELSE string(id) END"
+        ),
         "start_lat": "44 + sin(id)",
     }
     columns = {name: F.lit(value) for name, value in trip().items()}
@@ -61,8 +64,12 @@ def test_frequent_values_are_all_found_and_rare_ones_left_out(spark, trips_dir):
     result = profiles.approx_frequent_values(spark, trips_dir).toPandas()
     rows = periods(read_raw_trips(spark, trips_dir))["all"]
     for column in profiles.CATEGORY_COLUMNS:
-        counts, found = rows[column].value_counts(), result[result.column_name == column].set_index("value")
+        counts, found = rows[column].value_counts(), result[
+            result.column_name == column
+        ].set_index("value")
         share = counts / counts.sum()
-        assert set(share[share >= 0.005].index) <= set(found.index) <= set(share[share >= 0.004].index)
+        assert set(
+            share[share >= 0.005].index
+        ) <= set(found.index) <= set(share[share >= 0.004].index)
         assert (abs(found.count_estimate - counts[found.index]) <= 0.001 * counts.sum()).all()
         assert set(found.present) == {counts.sum()}

@@ -57,7 +57,9 @@ def test_availability_history(spark, odd_dir, run_shuffled):
 
 
 def test_current_availability(spark, odd_dir, run_shuffled):
-    readings = availability.status_readings(parse_fetches(read_table(spark, odd_dir, "station_feeds")))
+    readings = availability.status_readings(
+        parse_fetches(read_table(spark, odd_dir, "station_feeds"))
+    )
     latest = availability.latest_readings(readings).drop("element_no")
     expected = latest.withColumn("num_cl_bikes_available", availability.classic_bikes())
     assert_same_rows(run_shuffled(CurrentAvailabilityStream), expected)
@@ -67,7 +69,9 @@ def test_hourly_demand(spark, odd_dir, run_shuffled):
     result = run_shuffled(HourlyDemandStream)
     hours = demand.training_station_hours(spark, odd_dir).where("month IS NOT NULL")
     assert_same_rows(result.drop("rides"), hours.select(result.drop("rides").columns))
-    placed = read_table(spark, odd_dir, "training_input").dropna(subset=["started_at", "start_station_name"])
+    placed = read_table(spark, odd_dir, "training_input").dropna(
+        subset=["started_at", "start_station_name"]
+    )
     assert result.agg(F.sum("rides")).first()[0] == placed.count()
 
 
@@ -79,7 +83,9 @@ def test_daily_drift(spark, odd_dir, run_shuffled):
         drift.feature_moments(old, [], drift.WATCHED_FEATURES),
         drift.feature_moments(dated, ["ride_date"], drift.WATCHED_FEATURES),
     )
-    assert_same_rows(result, compared.withColumnRenamed("moment_drift", "drifted").select(result.columns))
+    assert_same_rows(
+        result, compared.withColumnRenamed("moment_drift", "drifted").select(result.columns)
+    )
 
 
 def test_metric_windows(spark, odd_dir, run_shuffled):
@@ -109,7 +115,13 @@ def test_late_points_join_split_and_cancel_alerts_across_midnight(spark, tmp_pat
     ]
     for step, (values, lengths) in enumerate(steps):
         points = [
-            {"point_id": 10 * step + n, "deployment": "a", "metric": "r2", "ts": at(ts), "value": value}
+            {
+                "point_id": 10 * step + n,
+                "deployment": "a",
+                "metric": "r2",
+                "ts": at(ts),
+                "value": value,
+            }
             for n, (ts, value) in enumerate(values.items())
         ]
         write_rows(tmp_path / f"landing/{step}.parquet", "metric_points", points)
@@ -119,7 +131,13 @@ def test_late_points_join_split_and_cancel_alerts_across_midnight(spark, tmp_pat
 
 def test_a_newer_empty_fetch_withdraws_a_snapshot(spark, tmp_path):
     job, elements = AvailabilityStream(spark, f"{tmp_path}/out"), [{"station_id": "a"}]
-    steps = [(fetch("status", elements), 0), (fetch("information", elements), 1), (fetch("status", []), 0)]
+    steps = [
+        (fetch("status", elements), 0),
+        (fetch("information", elements), 1),
+        (fetch("status", []), 0),
+    ]
     for step, (row, stations) in enumerate(steps):
-        write_rows(tmp_path / f"landing/{step}.parquet", "station_feeds", [row | {"fetch_id": step}])
+        write_rows(
+            tmp_path / f"landing/{step}.parquet", "station_feeds", [row | {"fetch_id": step}]
+        )
         assert job.run(f"{tmp_path}/landing").count() == stations

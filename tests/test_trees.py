@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from dockcast.models import model as model_module
+from dockcast.models.dataset import each_hour
 from dockcast.models.features import FeatureEncoder
 from dockcast.models.forest import Forest
 from dockcast.models.model import load_model
@@ -42,7 +43,9 @@ def test_tree_predicts_the_mean_of_each_leaf_within_its_limits(spark, filled_dir
     sizes = leaves.size()
     assert max(map(len, sizes.index)) <= 10
     assert all(sizes[sizes.index.str.startswith(path[:-1])].sum() >= 5 for path in sizes.index)
-    assert plain.scores(train.label, train.prediction)["mse"] <= two_means_error(hours.loc[train.index])
+    assert plain.scores(
+        train.label, train.prediction
+    )["mse"] <= two_means_error(hours.loc[train.index])
     saved = load_model(spark, f"{tmp_path}/model").as_row()
     np.testing.assert_allclose(result.prediction, plain.predict(saved, plain.feature_matrix(hours)))
 
@@ -50,6 +53,7 @@ def test_tree_predicts_the_mean_of_each_leaf_within_its_limits(spark, filled_dir
 def test_tree_finds_a_planted_rule_on_negative_values_and_a_flag(spark):
     rows = spark.range(2000).selectExpr(
         *[f"0 AS {name}" for name in plain.NUMBER_FEATURES if name != "temperature_f"],
+        "1 AS hours",
         "id % 21 - 10 AS temperature_f",
         "if(id % 2 = 0, 'Fog', 'Clear') AS condition",
         "if(temperature_f <= -4, 5, 0) + if(condition = 'Fog', 1, 0) AS label",
@@ -64,9 +68,13 @@ def test_tree_finds_a_planted_rule_on_negative_values_and_a_flag(spark):
 def test_small_and_large_trees_are_walked_alike(spark, sample_dir, monkeypatch, compiled_nodes):
     monkeypatch.setattr(model_module, "MAX_COMPILED_NODES", compiled_nodes)
     run = plain.newest_runs(sample_dir)["tree"]
-    tree = model_module.TreeModel(run["features"], [model_module.Node(**n) for n in run["nodes"][::-1]])
+    tree = model_module.TreeModel(
+        run["features"], [model_module.Node(**n) for n in run["nodes"][::-1]]
+    )
     data = training_set(spark, sample_dir)
-    result = frame(data.rows.withColumn("prediction", tree.prediction(data.encoder.inputs)))
+    result = frame(
+        each_hour(data.stretches, tree.prediction(data.encoder.inputs).alias("prediction"))
+    )
     expected = plain.predict(run, plain.feature_matrix(plain.station_hours(sample_dir)))
     assert list(result.prediction) == list(expected)
 
@@ -84,14 +92,18 @@ def test_grid_search_reports_what_separately_fitted_trees_score(spark, filled_di
     np.testing.assert_allclose(result.mean_r2, candidates.r2.transform("mean"))
     best = candidates.mean_r2.first().idxmax()
     assert list(result.best) == [pair == best for pair in zip(result.max_depth, result.min_split)]
-    assert max(len(route) for _, route in load_model(spark, f"{tmp_path}/model").routes()) <= best[0]
+    assert max(
+        len(route) for _, route in load_model(spark, f"{tmp_path}/model").routes()
+    ) <= best[0]
 
     data = training_set(spark, filled_dir)
     alone = grow_tree(collapse(data.train().where("fold != 2"), data.encoder), data.encoder, 5)
     predictions = plain.predict(alone.to_model(data.encoder.features).as_row(), x)
     reported = result.query("max_depth == 5 and min_split == 2 and fold == 2").iloc[0]
     assert reported.r2 == pytest.approx(plain.scores(train.label[folds[1]], predictions)["r2"])
-    assert reported.fit_mse == pytest.approx(plain.scores(train.label.drop(folds[1]), predictions)["mse"])
+    assert reported.fit_mse == pytest.approx(
+        plain.scores(train.label.drop(folds[1]), predictions)["mse"]
+    )
 
 
 def test_forest_generalizes_and_is_reloaded_whole(spark, filled_dir, tmp_path):
@@ -122,7 +134,9 @@ def test_attributions_are_the_shapley_values_by_definition(spark, filled_dir):
 
     ranking = explain.feature_importance(spark, filled_dir).toPandas().sort_values("rank")
     importance = values.abs().mean().reindex(run["features"], fill_value=0)
-    assert list(ranking.feature) == sorted(importance.index, key=lambda n: (-round(importance[n], 9), n))
+    assert list(ranking.feature) == sorted(
+        importance.index, key=lambda n: (-round(importance[n], 9), n)
+    )
     np.testing.assert_allclose(ranking.importance, importance[ranking.feature], atol=1e-12)
 
 
@@ -136,7 +150,9 @@ def test_a_tree_that_is_one_leaf_attributes_nothing(spark, tmp_path):
 def test_sensitivity_figures_follow_from_what_is_saved(spark, filled_dir, tmp_path):
     hours = plain.station_hours(filled_dir)
     x, train, test = plain.feature_matrix(hours), hours.split == "train", hours.split == "test"
-    result = explain.model_sensitivity(spark, filled_dir, str(tmp_path)).toPandas().set_index("feature")
+    result = explain.model_sensitivity(
+        spark, filled_dir, str(tmp_path)
+    ).toPandas().set_index("feature")
     tree = load_model(spark, f"{tmp_path}/model")
     predictions = plain.predict(tree.as_row(), x)
     figures = result.iloc[0]
@@ -145,11 +161,19 @@ def test_sensitivity_figures_follow_from_what_is_saved(spark, filled_dir, tmp_pa
     assert figures.test_mse == pytest.approx(plain.scores(hours.label[test], predictions)["mse"])
     assert figures.mean_prediction == pytest.approx(predictions[test].mean())
     assert figures.base_value == pytest.approx(predictions[background(hours).index].mean())
-    assert result.mean_attribution.sum() == pytest.approx(figures.mean_prediction - figures.base_value)
+    assert result.mean_attribution.sum() == pytest.approx(
+        figures.mean_prediction - figures.base_value
+    )
 
     saved = np.stack(frame(spark.read.parquet(f"{tmp_path}/attributions")).attributions)
-    np.testing.assert_allclose(saved.sum(axis=1), predictions[test] - figures.base_value, atol=1e-10)
+    np.testing.assert_allclose(
+        saved.sum(axis=1), predictions[test] - figures.base_value, atol=1e-10
+    )
     importance = pd.Series(np.abs(saved).mean(axis=0), tree.tested_features)
-    np.testing.assert_allclose(result.importance[x.columns], importance.reindex(x.columns, fill_value=0))
-    assert list(result.sort_values("rank").index) == sorted(x, key=lambda n: (-result.importance[n], n))
+    np.testing.assert_allclose(
+        result.importance[x.columns], importance.reindex(x.columns, fill_value=0)
+    )
+    assert list(result.sort_values("rank").index) == sorted(
+        x, key=lambda n: (-result.importance[n], n)
+    )
     assert spark.read.parquet(f"{tmp_path}/background").count() == 100
