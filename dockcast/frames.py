@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from dockcast.session import shared_folder
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 Result = TypeVar("Result")
 
@@ -32,16 +33,33 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose other side may have hot keys.
 
     The rows are stored and measured, and broadcast only if they are small. Otherwise both sides
     reach the join straight from a shuffle, which is the shape that lets adaptive execution split
     hot partitions; it cannot do so for a side that is still an aggregate on the join key.
     """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored.hint("merge")
+    return broadcast_if_small(materialize(rows))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure stored rows, and mark them for a broadcast join or else for a sort-merge join."""
+    size = stored.selectExpr(f"sum({' + '.join(_field_sizes(stored.schema))})").first()[0]
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored.hint("merge")
+
+
+def _field_sizes(layout: StructType, prefix: str = "") -> Iterator[str]:
+    """SQL for the bytes that each field of a row takes up in memory."""
+    for field in layout:
+        name = f"{prefix}`{field.name}`"
+        yield "8"
+        if isinstance(field.dataType, StructType):
+            yield from _field_sizes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, StringType | BinaryType):
+            yield f"coalesce(octet_length({name}), 0)"
+        elif isinstance(field.dataType, ArrayType | MapType):
+            yield f"coalesce(octet_length(to_json({name})), 0)"
 
 
 def spread(scan: DataFrame) -> DataFrame:

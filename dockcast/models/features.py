@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import collect_bounded, constant, small_table
 from dockcast.functions.numbers import deviation
+from dockcast.models.model import Flag, Inputs
 from dockcast.operators.profiling import figures_by_name, melt
 from dockcast.sources.store import save_table
 
@@ -62,11 +63,11 @@ class FeatureEncoder:
         )
 
     @property
-    def inputs(self) -> dict[str, str]:
+    def inputs(self) -> Inputs:
         """Each feature's name, in order, with the SQL that reads it from an encoded row."""
         numbers = {name: f"double({name})" for name in NUMBER_FEATURES}
         return numbers | {
-            f"{column}_{value}": f"if({column}_code = {code}, 1D, 0D)"
+            f"{column}_{value}": Flag(f"{column}_code", code)
             for column, values in self.vocabularies.items()
             for code, value in enumerate(values, start=1)
         }
@@ -94,8 +95,9 @@ class FeatureEncoder:
     def flags(self, column: str) -> Column:
         """All flags of one category of an encoded row, as an array."""
         size = len(self.vocabularies[column])
-        flags = ", ".join(f"if({column}_code = {code}, 1, 0)" for code in range(1, size + 1))
-        return F.expr(f"array({flags})").cast("array<int>")
+        # A window that slides over a single 1 has it at the place of the code, or misses it.
+        lone_one = constant([0] * size + [1] + [0] * size, "array<int>")
+        return F.slice(lone_one, F.expr(f"int({size + 2} - {column}_code)"), size)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the vocabularies as a table with one row per category."""

@@ -7,6 +7,7 @@ feature that the rows do not have counts as 0.
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,7 +25,19 @@ LINEAR, TREE = "linear", "tree"
 # Larger trees would compile to methods too long for the JVM to optimize.
 MAX_COMPILED_NODES = 200
 
-Inputs = Mapping[str, str]
+
+@dataclass(frozen=True)
+class Flag:
+    """A 0/1 input that is set where an integer column holds one particular code."""
+
+    column: str
+    code: int
+
+    def __str__(self) -> str:
+        return f"if({self.column} = {self.code}, 1D, 0D)"
+
+
+Inputs = Mapping[str, str | Flag]
 
 
 class Term(NamedTuple):
@@ -56,13 +69,21 @@ class LinearModel:
     terms: Sequence[Term]
 
     def prediction(self, inputs: Inputs) -> Column:
-        """The predicted demand."""
-        parts = [
-            f"{weight / spread!r}D * ({inputs.get(feature, '0D')} - {center!r}D)"
-            for feature, center, spread, weight in self.terms
-            if weight
-        ]
-        return F.expr(_sum_of([f"{self.intercept!r}D", *parts]))
+        """The predicted demand. All flags of one column cost a single lookup."""
+        offset, parts = self.intercept, []
+        slopes: dict[str, Counter[int]] = defaultdict(Counter)
+        for feature, center, spread, weight in self.terms:
+            source, slope = inputs.get(feature), weight / spread
+            if isinstance(source, str):
+                parts.append(f"{slope!r}D * ({source} - {center!r}D)")
+                continue
+            offset -= slope * center
+            if source:
+                slopes[source.column][source.code] += slope
+        for column, by_code in slopes.items():
+            listed = ", ".join(f"{by_code[code]!r}D" for code in range(max(by_code) + 1))
+            parts.append(f"coalesce(get(array({listed}), int({column})), 0D)")
+        return F.expr(" + ".join([f"{offset!r}D", *parts]))
 
     def as_row(self) -> dict[str, Any]:
         """The model as the fields of a run table."""
@@ -106,7 +127,7 @@ class TreeModel:
 
     def tested_values(self, inputs: Inputs) -> str:
         """SQL for the array of a row's values of ``tested_features``."""
-        return f"array({', '.join(inputs.get(name, '0D') for name in self.tested_features)})"
+        return f"array({', '.join(str(inputs.get(name, '0D')) for name in self.tested_features)})"
 
     def as_row(self) -> dict[str, Any]:
         """The model as the fields of a run table."""
@@ -172,11 +193,3 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read back what ``save_model`` stored."""
     return model_from_row(spark.read.schema(ddl(MODEL_FIELDS)).parquet(path).first())
-
-
-def _sum_of(parts: Sequence[str]) -> str:
-    """A balanced sum: a chain of thousands of additions would overflow Spark's analyzer."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return f"({_sum_of(parts[:middle])} + {_sum_of(parts[middle:])})"

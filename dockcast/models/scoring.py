@@ -102,7 +102,7 @@ def answer_forms(requests: DataFrame, run: Row | None) -> DataFrame:
         )
         .withColumn("valid", F.expr(f"({' AND '.join(tests)}) IS TRUE"))
     )
-    values = F.expr(f"array({', '.join(inputs.get(name, '0D') for name in model.features)})")
+    values = F.expr(f"array({', '.join(str(inputs.get(name, '0D')) for name in model.features)})")
     answers = encoder.encode(entries).select(
         "request_id",
         "valid",

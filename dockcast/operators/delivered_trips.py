@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import lookup_side, materialize
+from dockcast.frames import broadcast_if_small, materialize
 from dockcast.functions.times import file_month
 from dockcast.schemas import TRIP_FIELDS, ddl
 from dockcast.sources import archives
@@ -51,13 +51,14 @@ class DeliveredTrips:
 def _upsert(batch: DataFrame, chosen: DataFrame, stored: DataFrame) -> DataFrame:
     version = F.struct("fetched_at", "archive_id")
     held = stored.where(F.col("line_no").isNull()).select("file_name", version.alias("held"))
-    newer = lookup_side(
+    newer = materialize(
         chosen.join(held, "file_name", "left")
         .where(F.isnull("held") | (version > F.col("held")))
         .drop("held")
     )
+    lookup = broadcast_if_small(newer)
     return (
-        stored.join(newer, "file_name", "anti")
+        stored.join(lookup, "file_name", "anti")
         .unionByName(newer, allowMissingColumns=True)
-        .unionByName(archives.trip_rows(batch.join(newer, "archive_id", "semi")))
+        .unionByName(archives.trip_rows(batch.join(lookup, "archive_id", "semi")))
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import finite
-from dockcast.functions.times import calendar_fields, hour_number, period_start
-from dockcast.operators.resample import Measures, fill_gaps
+from dockcast.functions.times import add_hours, calendar_fields, hour_number, period_start
+from dockcast.operators.resample import Measures, as_stretches, fill_gaps, with_spans
 from dockcast.schemas import HOUR_START, STATION
 
 HOUR_KEY = (STATION, HOUR_START)
@@ -60,6 +61,26 @@ def with_empty_hours(hours: DataFrame) -> DataFrame:
     return fill_gaps(hours, [STATION], HOUR_START, TRAINER_MEASURES)
 
 
+def in_periods(hours: DataFrame, frequencies: Mapping[str, int]) -> DataFrame:
+    """Busy hours as gap-free series of longer periods, whose lengths are given in seconds."""
+    stretches = as_stretches(with_spans(hours, [STATION], HOUR_START), HOUR_START, HOUR_MEASURES)
+    last_hour = add_hours(F.col(HOUR_START), F.col("hours") - 1)
+    touched = [
+        F.struct(
+            F.lit(name).alias("frequency"),
+            F.sequence(
+                period_start(HOUR_START, seconds), last_hour, F.expr(f"INTERVAL {seconds} SECONDS")
+            ).alias("periods"),
+        )
+        for name, seconds in frequencies.items()
+    ]
+    # A busy hour lies in one period. An empty stretch only makes sure that its periods exist.
+    placed = stretches.select("*", F.inline(F.array(*touched)))
+    placed = placed.withColumn("period_start", F.explode("periods"))
+    keys = ["frequency", STATION, "period_start"]
+    return HOUR_MEASURES.aggregate(placed, keys, [HOUR_START]).select(*keys, *HOUR_VALUES)
+
+
 def station_activity(rides: DataFrame) -> DataFrame:
     """Per station, ``station_freq`` (the length of its hourly series) and its number of rides."""
     hours = hour_number(F.max("started_at")) - hour_number(F.min("started_at")) + 1

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import constant, materialize
+from dockcast.frames import constant, lookup_side, materialize
 
 COHORTS = ("most", "least")
 
@@ -91,7 +91,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     middle = F.min("start") + (F.sum("copies") - 1) / 2
     middles = placed.groupBy("group").agg(middle.alias("middle"))
     return (
-        placed.join(middles, "group")
+        placed.join(lookup_side(middles), "group")
         .groupBy(*keys)
         .agg(
             F.max(F.when(F.col("start") <= F.floor("middle"), F.col(value))).alias("lower_middle"),

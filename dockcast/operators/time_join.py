@@ -1,13 +1,12 @@
 """Joining rows to the nearest, or the latest earlier, observation in time.
 
-Every instant lies in exactly one gap between consecutive observations, so the join is a lookup of
-that gap: an equi-join on a time bucket with a range test. The rows themselves are never sorted or
-grouped. Spark broadcasts the gaps while they are small, and otherwise shuffles both sides and
-splits hot buckets.
-
-Time is cut into blocks of 32 days. Gaps inside a block are short and indexed by fine buckets. Gaps
-between blocks, and the two open ends, are few but may be of any length, so they are indexed by
-century. No task therefore sorts more than one block, and a stray date cannot inflate the index.
+The observations divide time into periods, in each of which one of them is the answer. The join
+looks that period up: an equi-join on a time bucket with a range test. The rows themselves are never
+sorted or grouped, and are not even shuffled while the index of periods is small.
+
+Consecutive observations are linked within blocks of 32 days, and the blocks by their ends, so no
+task sorts more than one block. Short periods are indexed by fine buckets. Long and open-ended ones
+are few and are indexed by century, so a stray date cannot inflate the index.
 """
 
 from __future__ import annotations
@@ -17,12 +16,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.frames import lookup_side
 from dockcast.functions.times import hour_number
 
 BLOCK_HOURS = 32 * 24
 BUCKET_HOURS = 3
 LAST_CENTURY = 99
 
+# Centuries are numbered from here, beyond any fine bucket, so that both fit in one index.
+_FIRST_CENTURY_BUCKET = 2**40
+
 
 def join_nearest(
     rows: DataFrame,
@@ -38,12 +41,12 @@ def join_nearest(
     The distance has no limit, and all ties go to the observation that is first in ``order``.
     Every row is kept once; without a time or an observation its new columns are null.
     """
-    located = _locate(rows, row_time, _instants(observations, observed, order, by, F.min), by)
-    ahead = F.expr(f"named_struct('gap', _after.at - {row_time}, 'place', _after.place)")
-    behind = F.expr(f"named_struct('gap', {row_time} - _before.at, 'place', _before.place)")
-    later = F.when(F.col("_before").isNull() | (ahead < behind), F.col("_after.readings"))
-    chosen = located.withColumn("_chosen", F.coalesce(later, F.col("_before.readings")))
-    return chosen.select(*rows.columns, "_chosen.*")
+    # Halving goes up to a whole microsecond; one more keeps the exact middle with the earlier side.
+    tie = "int(before.place < after.place) * INTERVAL '0.000001' SECOND"
+    handover = f"before.at + (after.at - before.at + {tie}) / 2"
+    gaps = _gaps(observations, observed, order, by, F.min)
+    periods = _periods(gaps, by, ("before", "before.at", handover), ("after", handover, "after.at"))
+    return _look_up(rows, row_time, periods, by)
 
 
 def join_backward(
@@ -59,87 +62,76 @@ def join_backward(
 
     Of several observations at one instant, the last in ``order`` counts. Every row is kept once.
     """
-    located = _locate(rows, row_time, _instants(observations, observed, order, by, F.max), by)
-    return located.select(*rows.columns, "_before.readings.*")
+    gaps = _gaps(observations, observed, order, by, F.max)
+    return _look_up(rows, row_time, _periods(gaps, by, ("before", "before.at", "after.at")), by)
 
 
-def _instants(
+def _gaps(
     observations: DataFrame,
     observed: str,
     order: Sequence[str],
     by: Sequence[str],
     pick: Callable[[Column], Column],
 ) -> DataFrame:
-    """One observation per key and instant, packed into ``point``, with its ``block``."""
-    readings = [name for name in observations.columns if name not in by]
+    """Each pair of consecutive instants as ``before`` and ``after``; one is null at either end."""
     point = F.struct(
         F.col(observed).alias("at"),
         F.struct(*order).alias("place"),
-        F.struct(*readings).alias("readings"),
+        F.struct(*[name for name in observations.columns if name not in by]).alias("readings"),
     )
-    return (
+    in_block = Window.partitionBy(*by, "block").orderBy("before.at")
+    linked = (
         observations.dropna(subset=[*by, observed])
         .groupBy(*by, observed)
-        .agg(pick(point).alias("point"))
-        .select(*by, "point", F.floor(hour_number(observed) / BLOCK_HOURS).alias("block"))
+        .agg(pick(point).alias("before"))
+        .select(*by, "before", F.floor(hour_number(observed) / BLOCK_HOURS).alias("block"))
+        .withColumn("after", F.lead("before").over(in_block))
     )
-
-
-def _locate(rows: DataFrame, row_time: str, instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``_before`` and ``_after``, the observations on either side of each row's time."""
-    time = F.col(row_time)
-    rows = _look_up(rows, time, _fine_bucket(time), _gaps_in_blocks(instants, by), by, "_short")
-    century = F.when(F.col("_short").isNull(), _century(time))
-    rows = _look_up(rows, time, century, _gaps_between_blocks(instants, by), by, "_long")
-    gap = F.coalesce("_short", "_long")
-    return rows.withColumns({"_before": gap["before"], "_after": gap["after"]})
-
-
-def _gaps_in_blocks(instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    following = F.lead("point").over(Window.partitionBy(*by, "block").orderBy("point.at"))
-    gaps = instants.select(*by, _gap(F.col("point"), following).alias("gap"))
-    buckets = F.sequence(_fine_bucket("gap.before.at"), _fine_bucket("gap.after.at"))
-    return gaps.withColumn("bucket", F.explode(buckets))
-
-
-def _gaps_between_blocks(instants: DataFrame, by: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*by).orderBy("block")
-    blocks = (
-        instants.groupBy(*by, "block")
-        .agg(F.min("point").alias("head"), F.max("point").alias("tail"))
+    across_blocks = Window.partitionBy(*by).orderBy("block")
+    between_blocks = (
+        linked.groupBy(*by, "block")
+        .agg(F.min("before").alias("head"), F.max("before").alias("tail"))
         .withColumns(
-            {"previous": F.lag("tail").over(in_order), "next": F.lead("block").over(in_order)}
+            {"next": F.lead("head").over(across_blocks), "n": F.row_number().over(across_blocks)}
         )
+        .selectExpr(*by, "stack(2, tail, next, NULL, if(n = 1, head, NULL)) AS (before, after)")
     )
-    leading_in = _gap(F.col("previous"), F.col("head"))
-    open_end = F.when(F.col("next").isNull(), _gap(F.col("tail"), F.lit(None)))
-    gaps = blocks.select(*by, F.explode(F.array(leading_in, open_end)).alias("gap"))
-    first = F.when(F.col("gap.before").isNull(), 0).otherwise(_century("gap.before.at"))
-    last = F.when(F.col("gap.after").isNull(), LAST_CENTURY).otherwise(_century("gap.after.at"))
-    return gaps.where("gap IS NOT NULL").withColumn("bucket", F.explode(F.sequence(first, last)))
+    return linked.where("after IS NOT NULL").drop("block").unionByName(between_blocks)
 
 
-def _look_up(
-    rows: DataFrame, time: Column, bucket: Column, gaps: DataFrame, by: Sequence[str], name: str
-) -> DataFrame:
-    keys = [f"_by_{key}" for key in by]
-    start, end = F.col(f"{name}.before.at"), F.col(f"{name}.after.at")
-    conditions = [
-        *[F.col(key) == F.col(renamed) for key, renamed in zip(by, keys)],
-        bucket == F.col("_bucket"),
-        start.isNull() | (start <= time),
-        end.isNull() | (time < end),
-    ]
-    return rows.join(gaps.toDF(*keys, name, "_bucket"), conditions, "left").drop(*keys, "_bucket")
+def _periods(gaps: DataFrame, by: Sequence[str], *parts: tuple[str, str, str]) -> DataFrame:
+    """Cut each gap into parts, each given as SQL for its observation, its start and its end."""
+    listed = ", ".join(f"{owner}.readings, {start}, {end}" for owner, start, end in parts)
+    periods = gaps.selectExpr(*by, f"stack({len(parts)}, {listed}) AS (_readings, _start, _end)")
+    return periods.where("_readings IS NOT NULL")
 
 
-def _gap(before: Column, after: Column) -> Column:
-    return F.struct(before.alias("before"), after.alias("after"))
+def _look_up(rows: DataFrame, row_time: str, periods: DataFrame, by: Sequence[str]) -> DataFrame:
+    is_short = F.expr(f"_end - _start <= INTERVAL {BLOCK_HOURS} HOURS")
+    buckets = F.when(is_short, F.sequence(_fine_bucket("_start"), _fine_bucket("_end"))).otherwise(
+        F.sequence(_century_bucket("_start"), _century_bucket("_end", if_null=LAST_CENTURY))
+    )
+    keys = {name: f"_by_{name}" for name in by}
+    index = lookup_side(periods.withColumn("_bucket", F.explode(buckets)).withColumnsRenamed(keys))
+    tests = [
+        *(f"{name} = {renamed}" for name, renamed in keys.items()),
+        f"(_start IS NULL OR _start <= {row_time})",
+        f"(_end IS NULL OR {row_time} < _end)",
+    ]
+    within = F.expr(" AND ".join(tests))
+    found = rows
+    for name, bucket in (("_short", _fine_bucket(row_time)), ("_long", _century_bucket(row_time))):
+        joined = found.join(index, (bucket == F.col("_bucket")) & within, "left")
+        found = joined.withColumnRenamed("_readings", name).drop(*index.columns)
+    return found.withColumn(
+        "_found", F.coalesce("_short", "_long")
+    ).select(*rows.columns, "_found.*")
 
 
-def _fine_bucket(time: Column | str) -> Column:
+def _fine_bucket(time: str) -> Column:
     return F.floor(hour_number(time) / BUCKET_HOURS)
 
 
-def _century(time: Column | str) -> Column:
-    return F.least(F.greatest(F.floor(F.year(time) / 100), F.lit(0)), F.lit(LAST_CENTURY))
+def _century_bucket(time: str, if_null: int = 0) -> Column:
+    century = f"least(greatest(coalesce(year({time}) div 100, {if_null}), 0), {LAST_CENTURY})"
+    return F.expr(f"{_FIRST_CENTURY_BUCKET} + {century}")

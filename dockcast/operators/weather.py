@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import compute_once
+from dockcast.frames import compute_once, lookup_side
 from dockcast.functions.text import first_number, name_key
 from dockcast.functions.times import parse_clock_time
 from dockcast.operators.nearest_site import with_nearest_site
@@ -71,8 +71,7 @@ def with_unit_demand(rides: DataFrame) -> DataFrame:
 def with_dock_site(trips: DataFrame, docks: DataFrame, sites: DataFrame) -> DataFrame:
     """Match trips to the dock list by name, and add the weather site closest to each dock.
 
-    A name that is listed twice doubles its trips; an unlisted one keeps them with nulls. The dock
-    list grows with the network, so it is left to Spark to broadcast it or to split hot stations.
+    A name that is listed twice doubles its trips; an unlisted one keeps them with nulls.
     """
     listed = with_nearest_site(docks, sites).select(
         name_key("name").alias("station_key"),
@@ -80,4 +79,5 @@ def with_dock_site(trips: DataFrame, docks: DataFrame, sites: DataFrame) -> Data
         "site_id",
         "site_name",
     )
-    return trips.withColumn("station_key", name_key(STATION)).join(listed, "station_key", "left")
+    keyed = compute_once(trips, station_key=name_key(STATION))
+    return keyed.join(lookup_side(listed), "station_key", "left")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import materialize
 from dockcast.functions.numbers import nan_to_null
-from dockcast.functions.times import calendar_fields, period_start
+from dockcast.functions.times import calendar_fields
 from dockcast.operators import cleaning, demand
-from dockcast.operators.demand import CALENDAR, HOUR_KEY, HOUR_MEASURES, HOUR_VALUES
+from dockcast.operators.demand import CALENDAR, HOUR_KEY, HOUR_VALUES
 from dockcast.operators.demand_table import DemandTable
 from dockcast.operators.ordering import cohort_members, rank_cohorts
 from dockcast.operators.weather import with_nearest_weather
 from dockcast.plans.weather import MAIN_SITE, at_site, trips_with_weather
-from dockcast.schemas import HOUR_START, STATION, TRAINER_FIELDS, YEAR_MONTH
+from dockcast.schemas import STATION, TRAINER_FIELDS, YEAR_MONTH
 from dockcast.session import output_folder
 from dockcast.sources.store import partition_values, save_table
 from dockcast.sources.tables import read_table, require_columns
@@ -40,7 +40,7 @@ def incremental_demand_merge(
     """Keep a stored station-hour table current by merging in one monthly file after another.
 
     The newest month is merged once more at the end, as the next scheduled run would do; a month
-    that is merged again replaces its own earlier contribution.
+    that is merged twice counts once.
     """
     table = DemandTable(spark, output_folder(spark, output_dir))
     summaries = materialize(table.summarize(trips_with_weather(spark, data_dir), YEAR_MONTH))
@@ -86,15 +86,8 @@ def training_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-aggregate the hourly series to six-hour and daily periods; means are of hourly means."""
-    periods = [
-        F.struct(
-            F.lit(name).alias("frequency"), period_start(HOUR_START, seconds).alias("period_start")
-        )
-        for name, seconds in FREQUENCIES.items()
-    ]
-    hours = training_station_hours(spark, data_dir).select("*", F.inline(F.array(*periods)))
-    keys = ["frequency", STATION, "period_start"]
-    return HOUR_MEASURES.aggregate(hours, keys, [HOUR_START]).select(*keys, *HOUR_VALUES)
+    busy = demand.trainer_busy_hours(trainer_rides(spark, data_dir))
+    return demand.in_periods(busy, FREQUENCIES)
 
 
 def frequency_cohorts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
