@@ -44,7 +44,8 @@ def parse_decimal(text: Column) -> Column:
 
 def missing_to_null(text: Column) -> Column:
     """Null in place of empty text and of tokens such as ``NA``."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    # Unlike an IN list, this compiles to one short loop, which matters when it is used per column.
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), text), text)
 
 
 def csv_fields(line: Column | str) -> Column:

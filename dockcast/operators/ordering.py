@@ -35,7 +35,9 @@ def with_running_total(
         total += size
     so_far = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
     before = _per_range(starts) + so_far - F.col(amount)
-    return ranged.withColumn(name, before).drop("_range"), total
+    # Hashing the range numbers would pile several ranges on one task and leave others idle.
+    apart = ranged.repartitionById(max(starts, default=0) + 1, "_range")
+    return apart.withColumn(name, before).drop("_range"), total
 
 
 def _ranges(rows: DataFrame, order: Sequence[str], **columns: Column) -> DataFrame:

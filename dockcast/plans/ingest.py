@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import materialize, spread
@@ -48,9 +48,10 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.withColumn(YEAR_MONTH, file_month("file_name"))
 
 
-def _is_due(run_date: date) -> Column:
-    month = F.col(YEAR_MONTH)
-    return month_start(month).isNotNull() & (month <= month_of(run_date, HELD_BACK_MONTHS))
+def _due(deliveries: DataFrame, run_date: date) -> DataFrame:
+    month = file_month("file_name")
+    is_due = month_start(month).isNotNull() & (month <= month_of(run_date, HELD_BACK_MONTHS))
+    return deliveries.withColumn(YEAR_MONTH, month).where(is_due)
 
 
 def _report_unreadable(inspected: DataFrame, output_dir: str) -> None:
@@ -115,10 +116,11 @@ def load_landed_archives(
     job can be run again at any time.
     """
     output = output_folder(spark, output_dir)
-    landed = archives.read_landed_archives(spark, landing_dir)
-    due = landed.withColumn(YEAR_MONTH, file_month("file_name"))
-    due = due.where(_is_due(run_date or date.today()))
-    inspected = materialize(archives.inspect_archives(due))
+    due, empty = (
+        read(spark, landing_dir).transform(_due, run_date or date.today())
+        for read in (archives.read_landed_archives, archives.empty_landed_archives)
+    )
+    inspected = materialize(archives.inspect_archives(due.union(empty)))
     _report_unreadable(inspected, output)
 
     chosen = archives.newest_readable(inspected)
@@ -142,9 +144,8 @@ def load_pending_months(
     """
     spark = deliveries.sparkSession
     ledger, rides = ledger_table(spark, output_dir), clean_trips_table(spark, output_dir)
-    pending = deliveries.withColumn(YEAR_MONTH, file_month("file_name")).where(
-        _is_due(run_date)
-        & ~F.col(YEAR_MONTH).isin(list(ledger.partitions()))
+    pending = _due(deliveries, run_date).where(
+        ~F.col(YEAR_MONTH).isin(list(ledger.partitions()))
         & (F.col("fetched_at") < F.lit(run_date).cast("timestamp_ntz"))
     )
     if pending.isEmpty():

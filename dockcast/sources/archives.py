@@ -8,7 +8,9 @@ fields, matched to their header and typed by Spark expressions.
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +24,7 @@ from dockcast.sources.unzip import PART_SCHEMA, Depth, unpack_batches
 DELIVERY_COLUMNS = tuple(TABLES["trip_archives"])
 
 _LANDED_NAME = r"\A(-?\d+)@(\d{8}T\d{6}\.\d{6})@(.*)\z"
+_SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
 
 def read_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -31,7 +34,23 @@ def read_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
     ``17@20240203T041500.000000@202401-tripdata.zip``, with ``NAME`` URL-encoded. Any other file
     counts under its own name, fetched when it was last modified.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+    return _as_deliveries(_landed_files(spark, landing_dir))
+
+
+def empty_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The deliveries of zero bytes in a landing folder, which Spark lists but gives no row for."""
+    files = _landed_files(spark, landing_dir)
+    paths = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
+    read = files.select(F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"))
+    skipped = spark.createDataFrame(pa.table({"path": paths})).join(read, "path", "anti")
+    return _as_deliveries(files.limit(0).unionByName(skipped, allowMissingColumns=True))
+
+
+def _landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     archive_id, time, file_name = (F.regexp_extract(name, _LANDED_NAME, part) for part in (1, 2, 3))
     stamped = name.rlike(_LANDED_NAME)
@@ -123,9 +142,9 @@ def trip_texts(deliveries: DataFrame) -> DataFrame:
 
 def trip_rows(deliveries: DataFrame) -> DataFrame:
     """``trip_texts`` with numeric coordinates: the layout of the raw trips table."""
-    texts = trip_texts(deliveries)
-    numbers = {name: parse_decimal(F.col(name)) for name in TRIP_COORDINATES}
-    return compute_once(texts, **numbers).select(texts.columns)
+    fields = {name: F.col(name) for name in TRIP_FIELDS}
+    numbers = {name: parse_decimal(fields[name]) for name in TRIP_COORDINATES}
+    return compute_once(trip_texts(deliveries), **fields | numbers)
 
 
 def _carried(deliveries: DataFrame) -> list[str]:

@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             # A zone with daylight saving exposes any step that is not zone-less.
             "spark.sql.session.timeZone": "America/New_York",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

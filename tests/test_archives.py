@@ -10,9 +10,9 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 import pytest
 
+from dockcast.operators.delivered_trips import DeliveredTrips
 from dockcast.plans import ingest
 from dockcast.plans.trips_sql import CLEAN_TRIPS
-from dockcast.operators.delivered_trips import DeliveredTrips
 from dockcast.schemas import TRIP_COORDINATES, TRIP_FIELDS, TRIP_TIMES
 from dockcast.sources import unzip
 from dockcast.sources.store import PartitionedTable
@@ -55,13 +55,17 @@ def current_rows(deliveries):
     return [row | {"file_name": d["file_name"]} for d in newest for row in plain.archive_rows(d)]
 
 
+def assert_unreadable_reported(spark, output_dir, deliveries):
+    reported = spark.read.parquet(f"{output_dir}/reports/unreadable_archives").select("archive_id")
+    unreadable = [d for d in deliveries if not plain.open_archive(d["content"])]
+    assert_same_rows(reported, [{"archive_id": d["archive_id"]} for d in unreadable])
+
+
 def test_scan_reads_every_line_and_reports_unreadable_archives(spark, data_dir, tmp_path):
     deliveries = read_rows(data_dir, "trip_archives")
     scanned = ingest.zip_csv_scan(spark, data_dir, str(tmp_path))
     assert_same_rows(scanned, [row for d in deliveries for row in plain.archive_rows(d)])
-    reported = spark.read.parquet(f"{tmp_path}/reports/unreadable_archives").select("archive_id")
-    unreadable = [d for d in deliveries if not plain.open_archive(d["content"])]
-    assert_same_rows(reported, [{"archive_id": d["archive_id"]} for d in unreadable])
+    assert_unreadable_reported(spark, tmp_path, deliveries)
 
 
 def test_audit_accounts_for_every_line(spark, data_dir):
@@ -152,10 +156,11 @@ def test_large_members_are_inflated_in_bounded_batches_without_losing_a_line():
 def test_monthly_load_stores_due_months_and_can_be_repeated(spark, data_dir, tmp_path):
     deliveries = read_rows(data_dir, "trip_archives")
     landing = land(deliveries, tmp_path / "landing")
-    due = [d for d in plain.newest_readable(deliveries) if is_due(d["file_name"], "202404")]
+    due = [d for d in deliveries if is_due(d["file_name"], "202404")]
     for _ in range(2):
         stored = ingest.load_landed_archives(spark, landing, f"{tmp_path}/out", date(2024, 6, 15))
-        assert_same_rows(stored, cleaned(due, tmp_path))
+        assert_same_rows(stored, cleaned(plain.newest_readable(due), tmp_path))
+        assert_unreadable_reported(spark, tmp_path / "out", due)
 
 
 def test_monthly_load_replaces_only_its_own_months_even_by_nothing(spark, tmp_path):

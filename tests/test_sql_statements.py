@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from dockcast import plans
 from tests.support import assert_matches_sql
@@ -18,9 +20,28 @@ def stated_jobs():
             jobs = importlib.import_module(entry.name.removesuffix("_sql"))
             for name, job in vars(jobs).items():
                 if getattr(job, "__module__", None) == jobs.__name__ and name.upper() in statements:
-                    yield pytest.param(job, statements[name.upper()], id=name)
+                    yield name, (job, statements[name.upper()])
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_gives_the_rows_of_its_statement(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+STATED_JOBS = dict(stated_jobs())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Small jobs mostly wait, so the selected ones are compared side by side."""
+
+    def compare(job, sql):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(inheritable_thread_target(spark)(compare), *STATED_JOBS[name])
+            for name in selected
+        }
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_gives_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
