@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from dockcast.session import output_folder
 from dockcast.sources.store import partition_values, save_table
 from dockcast.sources.tables import read_table, require_columns
 
-FREQUENCIES = {"6h": 6 * 3600, "day": 24 * 3600}
-
 
 def station_hour_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -84,10 +84,16 @@ def training_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.with_empty_hours(demand.trainer_busy_hours(trainer_rides(spark, data_dir)))
 
 
-def resample_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-aggregate the hourly series to six-hour and daily periods; means are of hourly means."""
+def resample_frequency(
+    spark: SparkSession, data_dir: str, frequencies: Sequence[str] = ("6h", "day")
+) -> DataFrame:
+    """Re-aggregate the hourly series to longer periods; means are plain means of hourly means.
+
+    A frequency is ``day``, or a number of hours that divides a day, such as ``6h``.
+    """
+    hours = {name: 24 if name == "day" else int(name.removesuffix("h")) for name in frequencies}
     busy = demand.trainer_busy_hours(trainer_rides(spark, data_dir))
-    return demand.in_periods(busy, FREQUENCIES)
+    return demand.in_periods(busy, {name: 3600 * length for name, length in hours.items()})
 
 
 def frequency_cohorts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, constant, small_table
 from dockcast.functions.numbers import finite
+from dockcast.models.dataset import TrainingSet
 from dockcast.models.metrics import SCORE_PLACES, error_sums, fit_scores
 from dockcast.models.model import Model, model_from_row
 from dockcast.models.registry import newest_runs, registered
@@ -22,12 +23,12 @@ from dockcast.plans.features import demand_series, training_set
 from dockcast.schemas import STATION
 from dockcast.session import output_folder
 from dockcast.sources.store import append_new, read_stored
-from dockcast.sources.tables import read_table
+from dockcast.sources.tables import read_table, table_digest
 
 LOGGED_METRICS = ("val_mse", "val_r2", "test_mse", "test_r2")
 RUN_LOG_SCHEMA = (
     "run_id string, metric string, model_version int, algorithm string, params string, "
-    "value double, logged_value double"
+    "value double, logged_value double, rides_digest string"
 )
 MODELS_PER_PASS = 16
 
@@ -104,32 +105,36 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every registered version again and append the results to a stored log.
 
-    Each new score stands beside the one logged at training time. Runs that the log already holds
-    are not recorded twice.
+    Each new score stands beside the one logged at training time. Entries carry a digest of the
+    rides they were measured on, so the same evaluation is never recorded twice.
     """
     path = f"{output_folder(spark, output_dir)}/run_log"
-    data = training_set(spark, data_dir)
+    steps = [
+        partial(training_set, spark, data_dir),
+        partial(table_digest, spark, data_dir, "training_input"),
+    ]
+    data, digest = concurrently(spark, steps)
     runs = registered(read_table(spark, data_dir, "model_runs"))
-    described = ["model_version", "algorithm", "params"]
-    logged = runs.unpivot(["run_id", *described], list(LOGGED_METRICS), "metric", "logged_value")
-    prefix = f"if(split = '{TEST}', 'test', 'val')"
+    described = ["run_id", "model_version", "algorithm", "params"]
+    logged = runs.unpivot(described, list(LOGGED_METRICS), "metric", "logged_value").withColumns(
+        {"logged_value": finite("logged_value"), "rides_digest": F.lit(digest)}
+    )
     for batch in batched(runs.toLocalIterator(), MODELS_PER_PASS):
         models = _models({run.run_id: run for run in batch})
-        sums = error_sums(data.split(VALIDATION, TEST), ["split"], models, data.encoder.inputs)
-        scores = fit_scores(sums, ["split"]).selectExpr(
-            "model AS run_id",
-            f"stack(2, {prefix} || '_mse', mse, {prefix} || '_r2', r2) AS (metric, value)",
+        entries = logged.where(F.col("run_id").isin(list(models))).join(
+            _held_out_scores(data, models), ["run_id", "metric"], "left"
         )
-        entries = (
-            logged.where(F.col("run_id").isin(list(models)))
-            .join(scores, ["run_id", "metric"], "left")
-            .select(
-                "run_id",
-                "metric",
-                *described,
-                F.bround("value", SCORE_PLACES).alias("value"),
-                finite("logged_value").alias("logged_value"),
-            )
-        )
-        append_new(entries, path, ["run_id", "metric"])
-    return read_stored(spark, path, RUN_LOG_SCHEMA)
+        append_new(entries, path, ["run_id", "metric", "rides_digest"])
+    stored = read_stored(spark, path, RUN_LOG_SCHEMA)
+    return stored.where(F.col("rides_digest") == digest).drop("rides_digest")
+
+
+def _held_out_scores(data: TrainingSet, models: Mapping[str, Model]) -> DataFrame:
+    sums = error_sums(data.split(VALIDATION, TEST), ["split"], models, data.encoder.inputs)
+    scores = fit_scores(sums, ["split"]).unpivot(["model", "split"], ["mse", "r2"], "name", "value")
+    prefix = F.when(F.col("split") == TEST, "test").otherwise("val")
+    return scores.select(
+        F.col("model").alias("run_id"),
+        F.concat_ws("_", prefix, "name").alias("metric"),
+        F.bround("value", SCORE_PLACES).alias("value"),
+    )

@@ -26,7 +26,7 @@ from dockcast.plans.drift import check_drift
 from dockcast.plans.features import training_set
 from dockcast.session import output_folder
 from dockcast.sources.store import append_new
-from dockcast.sources.tables import INCOMING, TRAINING, read_dataset, read_table
+from dockcast.sources.tables import INCOMING, TRAINING, read_dataset, read_table, table_digest
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def run_training(
     steps = [
         partial(training_set, spark, data_dir),
         partial(open_registry, spark, data_dir, output_dir),
-        lambda: run_name or _digest(read_table(spark, data_dir, "training_input")),
+        lambda: run_name or table_digest(spark, data_dir, "training_input"),
     ]
     data, copy, name = concurrently(spark, steps)
     run_ids = {algorithm: f"{name}-{algorithm}" for algorithm in (LINEAR, TREE)}
@@ -108,10 +108,6 @@ def run_training(
     return Training(incumbent, runs, selected, version)
 
 
-def _digest(rows: DataFrame) -> str:
-    return rows.agg(F.expr("lower(hex(coalesce(bit_xor(xxhash64(*)), 0)))")).first()[0]
-
-
 def _describe_run(run_id: str, search: Search, card: Scorecard) -> dict[str, Any]:
     return {
         "run_id": run_id,
@@ -124,9 +120,8 @@ def _describe_run(run_id: str, search: Search, card: Scorecard) -> dict[str, Any
 
 
 def _metric_points(run: DataFrame) -> DataFrame:
-    return run.selectExpr(
-        "*", "stack(2, 'r2', val_r2, 'mse', val_mse) AS (metric, value)"
-    ).selectExpr(
+    scores = run.selectExpr("*", "stack(2, 'r2', val_r2, 'mse', val_mse) AS (metric, value)")
+    return scores.selectExpr(
         "xxhash64(run_id, metric) AS point_id",
         "model_name AS deployment",
         "metric",

@@ -58,7 +58,7 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="dockcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

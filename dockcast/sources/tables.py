@@ -36,6 +36,12 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return rides.where(rides["dataset"] == dataset)
 
 
+def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short name for the content of a table of distinct rows, whatever their order."""
+    digest = "lower(hex(coalesce(bit_xor(xxhash64(*)), 0)))"
+    return read_table(spark, data_dir, name).selectExpr(digest).first()[0]
+
+
 def stored_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
     """The columns that an input table really has, with their types."""
     return dict(spark.read.parquet(table_path(data_dir, name)).dtypes)

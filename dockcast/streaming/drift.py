@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.frames import materialize
 from dockcast.operators.drift import (
@@ -17,6 +18,8 @@ from dockcast.sources.store import read_stored, save_table
 from dockcast.sources.tables import INCOMING, TRAINING, read_dataset
 from dockcast.streaming.job import StreamJob
 
+STATE_PARTITIONS = 4
+
 _VERDICT_FIELDS = {
     "ride_date": "date",
     "feature": "string",
@@ -51,6 +54,18 @@ class DriftMonitorStream(StreamJob):
         self._threshold = threshold
         self._path = f"{self.output_dir}/daily_drift"
 
+    def start(
+        self, landing_dir: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        # A stream copies the settings as it starts, and keeps a state store per shuffle partition.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, STATE_PARTITIONS)
+        try:
+            return super().start(landing_dir, files_per_batch, interval)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         rides = arrivals.where((F.col("dataset") == INCOMING) & F.col("started_at").isNotNull())
         dated = rides.withColumn("ride_date", F.to_date("started_at"))

@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from dockcast.schemas import FORM_FIELDS, TABLES, TRIP_FIELDS
 
 Record = dict[str, Any]
 
+TOLERANCE = 1e-9
+
 _SCALARS = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -73,15 +76,32 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert rows.columns == expected.column_names
-    assert_same_rows(rows, expected.to_pylist())
+    """The same columns and types as the statement gives, and the same rows in any order."""
+    actual, expected = _sorted(rows.toArrow()), _sorted(run_sql(data_dir, sql))
+    assert actual.schema == expected.schema
+    if not all(map(_same_column, actual.columns, expected.columns)):
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    exact = [f'"{field.name}"' for field in table.schema if field.type != pa.float64()]
+    numbers = [f'round("{field.name}", 6)' for field in table.schema if field.type == pa.float64()]
+    with duckdb.connect() as database:
+        return database.from_arrow(table).order(", ".join(exact + numbers)).to_arrow_table()
+
+
+def _same_column(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> bool:
+    if actual.type != pa.float64():
+        return actual.equals(expected)
+    return actual.is_null().equals(expected.is_null()) and np.allclose(
+        actual, expected, rtol=TOLERANCE, atol=TOLERANCE, equal_nan=True
+    )
 
 
 def assert_same_rows(
     actual: DataFrame | Iterable[Record],
     expected: DataFrame | Iterable[Record],
-    tolerance: float = 1e-9,
+    tolerance: float = TOLERANCE,
 ) -> None:
     """The same rows in any order, with numbers equal up to an absolute or relative tolerance."""
     got, wanted = (
