@@ -64,7 +64,7 @@ def with_test_hours(stretches: DataFrame) -> DataFrame:
 
 
 def divide_stretches(stretches: DataFrame) -> DataFrame:
-    """Runs that know their ``test_hours``, as a train and a test part with ``split``."""
+    """Stretches that know their ``test_hours``, as a train and a test part with ``split``."""
     kept = [name for name in stretches.columns if name not in ("hours", "test_hours")]
     parts = f"stack(2, '{TRAIN}', hours - test_hours, '{TEST}', test_hours) AS (split, hours)"
     return stretches.selectExpr(*kept, parts).where("hours > 0")

@@ -11,7 +11,7 @@ from dockcast.frames import broadcast_if_small, materialize
 from dockcast.functions.times import file_month
 from dockcast.schemas import TRIP_FIELDS, ddl
 from dockcast.sources import archives
-from dockcast.sources.store import PartitionedTable, partition_values
+from dockcast.sources.store import PartitionedTable
 
 LINE_FIELDS = {
     "file_name": "string",
@@ -41,7 +41,7 @@ class DeliveredTrips:
         """Merge a batch of deliveries. Batches may be repeated and may come in any order."""
         batch = deliveries.select(self._shard.alias("shard"), *archives.DELIVERY_COLUMNS)
         chosen = materialize(archives.newest_readable(archives.inspect_archives(batch)))
-        self._table.merge(partition_values(chosen, "shard"), partial(_upsert, batch, chosen))
+        self._table.merge(chosen, partial(_upsert, batch, chosen))
 
     def read(self) -> DataFrame:
         """The current rows of every file."""

@@ -73,10 +73,9 @@ def with_spans(hours: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     The window goes over aggregated hours, so however many rides a key has, it holds at most one
     row per hour of the calendar.
     """
-    following = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
-    return hours.withColumn("span", following).withColumn(
-        "span", F.coalesce(hour_number("span") - hour_number(time), F.lit(1))
-    )
+    hour = hour_number(time)
+    following = F.lead(hour).over(Window.partitionBy(*keys).orderBy(time))
+    return hours.withColumn("span", F.coalesce(following - hour, F.lit(1)))
 
 
 def as_stretches(

@@ -55,7 +55,7 @@ def station_availability(
     renewed = feeds.where("feeds > 1")
     table = PartitionedTable(spark, f"{output}/availability", ddl(STAMPED_FIELDS), "stamp")
     table.merge(
-        table.overlap(parsed),
+        parsed,
         lambda stored: stored.join(renewed, list(SNAPSHOT_KEY), "anti").unionByName(snapshots),
     )
     return table.read()

@@ -104,11 +104,12 @@ class PartitionedTable:
             if list_names(self.spark, folder) == files:
                 save_table(self.read([]).drop(self.column), folder)
 
-    def merge(self, values: Collection[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by ``combine`` of their stored rows, which must be idempotent.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows.
 
         These partitions cannot be rebuilt from the input, so their new rows are first saved beside
         the table. If a run stops while it moves them in, the next merge finishes the move.
+        ``combine`` must be idempotent.
         """
         staged, state = f"{self.path}_staging/rows", f"{self.path}_staging/state"
 
@@ -118,13 +119,14 @@ class PartitionedTable:
 
         if read_note(self.spark, state) == _PUBLISHING:
             publish(())
-        merged = self.clustered(combine(self.read(values)))
-        if self.partitions().keys().isdisjoint(values):
-            self.replace(merged)
-        else:
+        touched = self.overlap(changes)
+        merged = self.clustered(combine(self.read(touched)))
+        if touched:
             save_table(merged, staged)
             write_note(self.spark, state, _PUBLISHING)
-            publish(values)
+            publish(touched)
+        else:
+            self.replace(merged)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give few, evenly sized files; a large partition is still split."""

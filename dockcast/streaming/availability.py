@@ -77,10 +77,7 @@ class CurrentAvailabilityStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(latest_readings(batch)) as latest:
-            self._current.merge(
-                self._current.overlap(latest),
-                lambda stored: latest_readings(stored.unionByName(latest)),
-            )
+            self._current.merge(latest, lambda stored: latest_readings(stored.unionByName(latest)))
 
     def result(self) -> DataFrame:
         current = self._current.read()
