@@ -149,7 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dockcast").setLevel(logging.INFO)
-    result = run(build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.set)
+    result = run(build_session(options.master, settings), options)
     if options.save_to:
         result.write.parquet(options.save_to)
     elif options.show:
@@ -160,6 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs and streams."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    shared.add_argument(
+        "--set", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     shared.add_argument("--save-to", help="write the result to this new Parquet folder")
     shared.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
     parser = argparse.ArgumentParser(prog="dockcast", description="Bike-share demand analytics.")

@@ -90,6 +90,12 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions that they enter."""
+    typed = F.from_json(F.lit("{}"), schema).alias("row")
+    return spark.range(1).select(typed).select("row.*").limit(0)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

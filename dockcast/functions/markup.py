@@ -22,31 +22,28 @@ _INNER_TAG = rf"(?i)</?+(?!t[rdh]{_NAME_END})[a-z]{_ATTRIBUTES}>"
 _COMMON_ENTITIES = {"&nbsp;": "\xa0", "&deg;": "°", "&#176;": "°"}
 
 
-def _up_to(tags: str) -> str:
-    return rf"((?:[^<]++|<(?!/?(?i:{tags}){_NAME_END}))*+)"
-
-
 def _elements(markup: Column, tag: str, ended_by: str) -> Column:
-    pattern = rf"<(?i:{tag}){_NAME_END}{_ATTRIBUTES}>{_up_to(ended_by)}"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+    content = rf"((?:[^<]++|<(?!/?(?i:{ended_by}){_NAME_END}))*+)"
+    return F.regexp_extract_all(markup, F.lit(rf"<(?i:{tag}){_NAME_END}{_ATTRIBUTES}>{content}"), 1)
 
 
-def visible_markup(page: Column | str) -> Column:
-    """The page without comments, scripts and style sheets."""
-    return F.regexp_replace(page, _NOT_CONTENT, "")
+def tables(page: Column | str) -> Column:
+    """The markup of each table of a page, leaving out comments, scripts and style sheets."""
+    pieces = F.split(F.regexp_replace(page, _NOT_CONTENT, ""), rf"<(?=/?(?i:table){_NAME_END})")
+    opened = F.filter(pieces, lambda piece, place: (place > 0) & ~piece.startswith("/"))
+    return F.transform(opened, lambda piece: F.concat(F.lit("<"), piece))
 
 
-def table_by_attribute(markup: Column, attribute: str, value: str) -> Column:
-    """The rows and cells of the first table with exactly this attribute value, as markup."""
+def table_by_attribute(found: Column, attribute: str, value: str) -> Column:
+    """Of ``tables``, the first with exactly this attribute value, reduced to rows and cells."""
     earlier = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
-    wanted = rf"""\s(?i:{re.escape(attribute)})\s*=\s*(["']){re.escape(value)}\1"""
-    pattern = rf"<(?i:table){_NAME_END}{earlier}{wanted}{_ATTRIBUTES}>{_up_to('table')}"
-    return _rows_and_cells(F.regexp_extract(markup, pattern, 2))
+    wanted = rf"""\A{earlier}\s(?i:{re.escape(attribute)})\s*=\s*(["']){re.escape(value)}\1"""
+    return _rows_and_cells(F.get(F.filter(found, lambda table: table.rlike(wanted)), 0))
 
 
-def table_by_position(markup: Column, position: int) -> Column:
-    """The rows and cells of the table at ``position``, counted from 1, as markup."""
-    return _rows_and_cells(F.get(_elements(markup, "table", "table"), position - 1))
+def table_by_position(found: Column, position: int) -> Column:
+    """Of ``tables``, the one at ``position``, counted from 1, reduced to rows and cells."""
+    return _rows_and_cells(F.get(found, position - 1))
 
 
 def _rows_and_cells(table: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import concurrently, materialize
+from dockcast.frames import concurrently, lookup_side, materialize
 from dockcast.models import splits
 from dockcast.models.features import CATEGORIES, FeatureEncoder
 from dockcast.operators.demand import HOUR_KEY, TRAINER_MEASURES
@@ -92,8 +92,8 @@ class DemandSeries:
         sorted, never the hours.
         """
         starts, total = with_running_total(self.stations(), [STATION], "station_freq", "start")
-        placed = materialize(
-            self.busy.join(starts.select(STATION, "start"), STATION)
+        placed = (
+            self.busy.join(lookup_side(starts.select(STATION, "start")), STATION)
             .withColumn("position", F.col("position") + F.col("start"))
             .drop("start")
         )

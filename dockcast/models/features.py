@@ -90,7 +90,8 @@ class FeatureEncoder:
             )
             for column, values in self.vocabularies.items()
         }
-        return rows.fillna(0, list(NUMBER_FEATURES)).withColumns(codes)
+        numbers = [name for name in rows.columns if name in NUMBER_FEATURES]
+        return rows.fillna(0, numbers).withColumns(codes)
 
     def flags(self, column: str) -> Column:
         """All flags of one category of an encoded row, as an array."""

@@ -91,7 +91,8 @@ def judge_waiting_runs(runs: DataFrame) -> DataFrame:
     """Pass the runs that finished after a model's newest version through the gate, in order.
 
     The incumbent that a run faces is the best of the first incumbent and all earlier candidates,
-    so running aggregates replace the one-by-one loop.
+    so running aggregates replace the one-by-one loop. They see only the ids and scores of the
+    runs that one model has finished since its last promotion.
     """
     held = latest_versions(runs).select("model_name", F.struct("*").alias("held"))
     waiting = (

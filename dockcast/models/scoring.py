@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
-from dockcast.frames import compute_once, small_table
+from dockcast.frames import compute_once, empty_table
 from dockcast.functions.text import parse_json_document
 from dockcast.functions.times import calendar_fields, parse_clock_hour
 from dockcast.models.features import FeatureEncoder
@@ -41,7 +41,7 @@ def answer_requests(requests: DataFrame, run: Row | None) -> DataFrame:
     so that request bodies are never shuffled. Without a run there are no answers.
     """
     if run is None:
-        return small_table(requests.sparkSession, [], ANSWER_SCHEMA)
+        return empty_table(requests.sparkSession, ANSWER_SCHEMA)
     model = model_from_row(run)
     # Feature names are arbitrary text, so parsed fields are renamed by position.
     slots = {name: f"x{place}" for place, name in enumerate(dict.fromkeys(model.features))}
@@ -81,7 +81,7 @@ def _instances(element: DataType) -> Column:
 def answer_forms(requests: DataFrame, run: Row | None) -> DataFrame:
     """Validate each form entry, encode it as the model's feature row and predict whole bikes."""
     if run is None:
-        return small_table(requests.sparkSession, [], FORM_ANSWER_SCHEMA)
+        return empty_table(requests.sparkSession, FORM_ANSWER_SCHEMA)
     model = model_from_row(run)
     encoder = FeatureEncoder.for_features(model.features)
     inputs = encoder.inputs

@@ -70,12 +70,8 @@ def _search_grid(positions: DataFrame, sites: DataFrame) -> DataFrame:
     steps = constant(list(itertools.product((-1, 0, 1), repeat=3)), "array<array<bigint>>")
     settled = []
     for width in CELL_WIDTHS:
-        around = sites.withColumn("step", F.explode(steps)).select(
-            "site",
-            F.zip_with(
-                _cell("site.lat", "site.lng", width), "step", lambda a, b: a + b
-            ).alias("cell"),
-        )
+        neighbour = F.zip_with(_cell("site.lat", "site.lng", width), "step", lambda a, b: a + b)
+        around = sites.withColumn("step", F.explode(steps)).select("site", neighbour.alias("cell"))
         best = (
             positions.withColumn("cell", _cell("lat", "lng", width))
             .join(around, "cell")

@@ -123,9 +123,8 @@ def _look_up(rows: DataFrame, row_time: str, periods: DataFrame, by: Sequence[st
     for name, bucket in (("_short", _fine_bucket(row_time)), ("_long", _century_bucket(row_time))):
         joined = found.join(index, (bucket == F.col("_bucket")) & within, "left")
         found = joined.withColumnRenamed("_readings", name).drop(*index.columns)
-    return found.withColumn(
-        "_found", F.coalesce("_short", "_long")
-    ).select(*rows.columns, "_found.*")
+    found = found.withColumn("_readings", F.coalesce("_short", "_long"))
+    return found.select(*rows.columns, "_readings.*")
 
 
 def _fine_bucket(time: str) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import concurrently, constant, materialize, small_table
+from dockcast.frames import concurrently, constant, empty_table, materialize, small_table
 from dockcast.models.dataset import TrainingSet, each_hour
 from dockcast.models.model import TREE, TreeModel, model_from_row, save_model
 from dockcast.models.registry import newest_runs
@@ -56,7 +56,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
             "start_station_name string, hour_start timestamp_ntz, feature string, "
             "attribution double, base_value double, prediction double"
         )
-        return small_table(spark, [], schema)
+        return empty_table(spark, schema)
     tree, explained = found
     names = constant(tree.tested_features, "array<string>")
     pairs = F.inline(F.arrays_zip(names, "attributions")).alias("feature", "attribution")
@@ -92,7 +92,7 @@ def model_sensitivity(
     output = output_folder(spark, output_dir)
     data = training_set(spark, data_dir)
     if not data.train_size:
-        return small_table(spark, [], schema)
+        return empty_table(spark, schema)
     steps = [
         partial(grow_deep_tree, data),
         partial(save_table, background_rows(data), f"{output}/background"),

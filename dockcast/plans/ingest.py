@@ -98,7 +98,7 @@ def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name, (expected_type, parse) in parsers.items()
     }
-    texts = archives.trip_texts(_deliveries(spark, data_dir).select(YEAR_MONTH, "content"))
+    texts = archives.trip_texts(_deliveries(spark, data_dir))
     counts = figures_by_name(texts, [YEAR_MONTH], "column_name", figures)
     return counts.withColumn("passed", F.col("failed") == 0)
 
@@ -124,7 +124,7 @@ def load_landed_archives(
     _report_unreadable(inspected, output)
 
     chosen = archives.newest_readable(inspected)
-    trips = archives.trip_rows(archives.only_chosen(due, chosen).select(YEAR_MONTH, "content"))
+    trips = archives.trip_rows(archives.only_chosen(due, chosen))
     table = clean_trips_table(spark, output)
     table.replace(clean(trips), table.overlap(chosen))
     return table.read()
@@ -152,7 +152,7 @@ def load_pending_months(
         return
     chosen = materialize(archives.newest_readable(archives.inspect_archives(pending)))
     months = partition_values(chosen, YEAR_MONTH)
-    trips = archives.trip_rows(archives.only_chosen(pending, chosen).select(YEAR_MONTH, "content"))
+    trips = archives.trip_rows(archives.only_chosen(pending, chosen))
     rides.replace(clean(trips), months)
 
     counted = {"files": chosen, "raw_rows": trips, "clean_rows": rides.read(months)}

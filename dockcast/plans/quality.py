@@ -13,14 +13,7 @@ from dockcast.frames import concurrently, lookup_side, materialize
 from dockcast.operators import profiling, validation
 from dockcast.operators.ordering import top_per_group
 from dockcast.plans.trips import latest_month_scan, trips_without_nan
-from dockcast.schemas import (
-    TRAINER_FIELDS,
-    TRIP_COORDINATES,
-    TRIP_FIELDS,
-    TRIP_TEXTS,
-    YEAR_MONTH,
-    ddl,
-)
+from dockcast.schemas import TRAINER_FIELDS, TRIP_COORDINATES, TRIP_FIELDS, TRIP_TEXTS, YEAR_MONTH
 from dockcast.session import output_folder
 from dockcast.sources.store import PartitionedTable, save_table
 from dockcast.sources.tables import (
@@ -30,7 +23,6 @@ from dockcast.sources.tables import (
     read_dataset,
     read_raw_trips,
     read_table,
-    stored_types,
 )
 
 log = logging.getLogger(__name__)
@@ -63,8 +55,7 @@ def monthly_quality_report(
     quality = materialize(_quality_by_month(trips))
 
     def store(rows: DataFrame, name: str) -> None:
-        table = PartitionedTable(spark, f"{output}/{name}", ddl(dict(rows.dtypes)), YEAR_MONTH)
-        table.replace(rows)
+        PartitionedTable.shaped_like(rows, f"{output}/{name}", YEAR_MONTH).replace(rows)
 
     def report_failures() -> None:
         failed = quality.where("NOT passed").groupBy(YEAR_MONTH).agg(F.collect_list("column_name"))
@@ -116,7 +107,7 @@ class MonthCheck:
 
 def check_latest_month(spark: SparkSession, data_dir: str, run_date: date) -> MonthCheck:
     """Run the test suite on the newest month at ``run_date``. Without any month, it fails."""
-    problems = layout_problems(stored_types(spark, data_dir, "trips_raw"), TRIP_FIELDS)
+    problems = layout_problems(spark, data_dir, "trips_raw")
     trips = latest_month_scan(spark, data_dir, run_date)
     # Columns of the wrong type cannot be read with the declared schema, so no rule is tried.
     readable = trips.limit(0) if problems else trips

@@ -18,7 +18,7 @@ from dockcast.operators.profiling import coverage
 from dockcast.operators.time_join import join_nearest
 from dockcast.operators.weather import READINGS
 from dockcast.plans.trips import clean_rides
-from dockcast.schemas import CLEAN_TRIP_FIELDS, STATION, WEATHER_CELLS, YEAR_MONTH, ddl
+from dockcast.schemas import CLEAN_TRIP_FIELDS, STATION, WEATHER_CELLS, YEAR_MONTH
 from dockcast.session import output_folder
 from dockcast.sources import pages
 from dockcast.sources.csv_files import write_csv
@@ -48,8 +48,8 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each page's daily high, low and average temperatures to its observation rows."""
-    summarized = pages.with_summary(spread(read_table(spark, data_dir, "weather_pages")))
-    return pages.observation_rows(summarized).select(
+    stored = spread(read_table(spark, data_dir, "weather_pages"))
+    return pages.observation_rows(stored, with_summary=True).select(
         "page_id", "row_no", "obs_time", "temperature", *pages.SUMMARY_COLUMNS
     )
 
@@ -139,7 +139,7 @@ def monthly_weather_merge(
     rides = weather.with_unit_demand(matched.select(*CLEAN_TRIP_FIELDS, "observed_at", *READINGS))
 
     def publish(rows: DataFrame, name: str) -> DataFrame:
-        table = PartitionedTable(spark, f"{output}/{name}", ddl(dict(rows.dtypes)), YEAR_MONTH)
+        table = PartitionedTable.shaped_like(rows, f"{output}/{name}", YEAR_MONTH)
         table.replace(rows, months)
         return table.read(months)
 

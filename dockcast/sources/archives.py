@@ -92,18 +92,16 @@ def member_headers(deliveries: DataFrame) -> DataFrame:
 def line_counts(deliveries: DataFrame) -> DataFrame:
     """Per delivery, its status and how its lines compare in width with their header."""
     carried = _carried(deliveries)
-    parts = _unpack(deliveries, "lines").withColumn("width", F.size(_header_columns()))
-    lines = parts.select(
+    lines = _blocks(deliveries).select(
         *carried, "csv_members", "other_members", "width", F.explode_outer("lines").alias("line")
     )
     blank = F.col("line") == ""
     lines = compute_once(lines, excess=F.when(~blank, F.size(csv_fields("line")) - F.col("width")))
     excess, members = F.col("excess"), F.max("csv_members")
     kinds = {"blank": blank, "short": excess < 0, "full": excess == 0, "long": excess > 0}
+    status = F.when(members > 0, "ok").when(members == 0, "no_csv").otherwise("unreadable")
     return lines.groupBy(*carried).agg(
-        F.when(members > 0, "ok").when(
-            members == 0, "no_csv"
-        ).otherwise("unreadable").alias("status"),
+        status.alias("status"),
         members.alias("csv_members"),
         F.max("other_members").alias("other_members"),
         *[
@@ -120,15 +118,11 @@ def trip_texts(deliveries: DataFrame) -> DataFrame:
     lines wider than the header are skipped.
     """
     carried = [*_carried(deliveries), "member_no"]
-    blocks = _unpack(deliveries, "lines").withColumn("columns", _header_columns())
-    places = F.transform(
-        F.lit(list(TRIP_FIELDS)), lambda name: F.array_position("columns", name) - 1
-    )
+    positions = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in TRIP_FIELDS)
     lines = (
-        blocks.withColumns({"width": F.size("columns"), "places": places.cast("array<int>")})
-        .select(
-            *carried, "first_line_no", "width", "places", F.posexplode("lines").alias("at", "line")
-        )
+        _blocks(deliveries)
+        .withColumn("places", F.expr(f"array({positions})"))
+        .selectExpr(*carried, "first_line_no", "width", "places", "posexplode(lines) AS (at, line)")
         .where(F.col("line") != "")
     )
     lines = compute_once(lines, fields=csv_fields("line")).where("size(fields) <= width")
@@ -157,5 +151,14 @@ def _unpack(deliveries: DataFrame, depth: Depth) -> DataFrame:
     return deliveries.mapInArrow(partial(unpack_batches, depth=depth), schema)
 
 
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    """Blocks of lines with their header's ``columns`` and ``width``, spread over all tasks.
+
+    Only one task can inflate an archive, but parsing costs far more and need not stay there.
+    """
+    parts = _unpack(deliveries, "lines").repartition("archive_id", "member_no", "first_line_no")
+    return compute_once(parts, columns=_header_columns()).withColumn("width", F.size("columns"))
+
+
 def _header_columns() -> Column:
     return F.when(F.col("header") != "", csv_fields("header")).otherwise(F.array())

@@ -19,16 +19,22 @@ SUMMARY_VALUES = ("actual", "historic", "record")
 SUMMARY_COLUMNS = tuple(f"{name}_{kind}" for name in SUMMARY_MEASURES for kind in SUMMARY_VALUES)
 
 
-def observation_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def observation_rows(
+    pages: DataFrame, with_summary: bool = False, keep_empty: bool = False
+) -> DataFrame:
     """One row of ten text cells per row of a page's observation table, numbered in ``row_no``.
 
-    The table's first row is its header. With ``keep_empty``, a page without observations keeps one
-    row whose ``row_no`` is null.
+    The table's first row is its header. ``with_summary`` adds the page's daily summary as nine
+    number columns. With ``keep_empty``, a page without observations keeps one row of nulls.
     """
-    kept = [name for name in pages.columns if name != "html"]
-    table = markup.table_by_attribute(markup.visible_markup("html"), *OBSERVATION_TABLE)
-    tables = compute_once(pages, table=table).drop("html")
-    tables = compute_once(tables, table=markup.table_cells(F.col("table")))
+    found = compute_once(pages, tables=markup.tables("html")).drop("html")
+    if with_summary:
+        found = _with_summary(found)
+    kept = found.drop("tables").columns
+    table = markup.table_by_attribute(F.col("tables"), *OBSERVATION_TABLE)
+    tables = compute_once(
+        compute_once(found, table=table), table=markup.table_cells(F.col("table"))
+    )
     explode = F.posexplode_outer if keep_empty else F.posexplode
     body = F.slice("table", 2, F.array_size("table"))
     rows = tables.select(*kept, explode(body).alias("place", "cells"))
@@ -40,9 +46,9 @@ def observation_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return rows.replace("", None, list(WEATHER_CELLS))
 
 
-def with_summary(pages: DataFrame) -> DataFrame:
-    """Add the daily summary as nine number columns. The pivot stays inside the page's own row."""
-    table = markup.table_by_position(markup.visible_markup("html"), SUMMARY_POSITION)
+def _with_summary(pages: DataFrame) -> DataFrame:
+    """The pivot stays inside the page's own row, so it needs no shuffle and no join."""
+    table = markup.table_by_position(F.col("tables"), SUMMARY_POSITION)
     rows = markup.table_cells(F.col("summary"), row_headers=True)
     measures = F.filter(rows, lambda row, place: (place > 0) & (F.size(row) == 4))
     summaries = compute_once(compute_once(pages, summary=table), summary=measures)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockcast.frames import empty_table
 from dockcast.sources.folders import list_names, read_note, write_note
 
 log = logging.getLogger(__name__)
@@ -33,8 +34,9 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that is empty as long as nothing has been written to it."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(path) if list_names(spark, path) else reader.parquet()
+    if not list_names(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
@@ -67,6 +69,11 @@ class PartitionedTable:
     schema: str
     column: str
 
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, path: str, column: str) -> PartitionedTable:
+        """A table with the columns of ``rows``."""
+        return cls(rows.sparkSession, path, rows.schema.toDDL(), column)
+
     def partitions(self) -> dict[str, str]:
         """The stored partition values, each with its folder."""
         prefix = f"{self.column}="
@@ -80,12 +87,11 @@ class PartitionedTable:
         """All rows, or those of some partitions. Other folders are not even listed."""
         stored = self.partitions()
         folders = [stored[value] for value in stored if values is None or value in values]
-        reader = self.spark.read.schema(self.schema)
-        empty = reader.parquet()
+        schema = StructType.fromDDL(self.schema)
         if not folders:
-            return empty
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.fillna({self.column: ""}).select(empty.columns)
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.fillna({self.column: ""}).selectExpr(*schema.names)
 
     def overlap(self, source: DataFrame) -> list[str]:
         """The stored partitions that an input has rows for, and that a rerun on it must replace."""

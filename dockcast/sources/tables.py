@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from dockcast.functions.times import file_month
 from dockcast.schemas import TABLES, YEAR_MONTH, ddl
@@ -42,23 +39,18 @@ def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
     return read_table(spark, data_dir, name).selectExpr(digest).first()[0]
 
 
-def stored_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """The columns that an input table really has, with their types."""
-    return dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
-
-
 def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail early if a table lacks a declared column, which would otherwise be read as null."""
-    problems = layout_problems(stored_types(spark, data_dir, name), TABLES[name])
-    if problems:
-        raise ValueError(f"Table {name} does not have its declared layout: {'; '.join(problems)}")
+    found = spark.read.parquet(table_path(data_dir, name)).columns
+    if absent := [column for column in TABLES[name] if column not in found]:
+        raise ValueError(f"Table {name} lacks the required columns {', '.join(absent)}")
 
 
-def layout_problems(found: Mapping[str, str], declared: Mapping[str, str]) -> list[str]:
-    """One sentence for each declared column that is absent or has another type."""
-    expected = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ddl(declared))}
+def layout_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """One sentence for each declared column that a table lacks or stores with another type."""
+    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     return [
-        f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is absent"
-        for name, kind in expected.items()
-        if found.get(name) != kind
+        f"{column} is {found[column]}, not {kind}" if column in found else f"{column} is absent"
+        for column, kind in read_table(spark, data_dir, name).dtypes
+        if found.get(column) != kind
     ]

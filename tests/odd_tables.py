@@ -201,7 +201,7 @@ def archives() -> list[Record]:
     line = csv_text(trip("plain")).splitlines()[1]
     ragged = [header, line, "", "short,classic_bike", f"{line},", f"{line},x", " ", line]
     quoted = (
-        '﻿"start_lat","extra","ride_id","start_station_name","extra","end_lat"\r\n'
+        '\ufeff"start_lat","extra","ride_id","start_station_name","extra","end_lat"\r\n'
         '"44,61",1,"NA","Quay, ""Old""",,+.5e1\r\n'
         '1d,2," padded ","""",,Infinity\r\n'
         '7.,3,"",",",,NaN'

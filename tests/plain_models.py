@@ -43,9 +43,8 @@ def station_hours(data_dir: str) -> pd.DataFrame:
 
 def feature_matrix(hours: pd.DataFrame, categories=("day_name", "condition")) -> pd.DataFrame:
     columns = hours[[*NUMBER_FEATURES, *categories]]
-    return pd.get_dummies(
-        columns, columns=list(categories), drop_first=True
-    ).astype(float).fillna(0)
+    encoded = pd.get_dummies(columns, columns=list(categories), drop_first=True)
+    return encoded.astype(float).fillna(0)
 
 
 def cohort(hours: pd.DataFrame, name: str, size: int) -> list[str]:

@@ -231,9 +231,8 @@ def test_a_month_that_missed_the_ledger_is_loaded_again_without_doubling(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "replace", stop_before_ledger)
         ingest.incremental_month_load(spark, *arguments)
-    assert [
-        row.clean_rows for row in ingest.incremental_month_load(spark, *arguments).collect()
-    ] == [1]
+    ledger = ingest.incremental_month_load(spark, *arguments)
+    assert [row.clean_rows for row in ledger.collect()] == [1]
 
 
 def test_corrections_replace_their_file(spark, data_dir):

@@ -22,9 +22,8 @@ MODEL_JOBS = [
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    assert parse(
-        ["incremental_month_load", "--data-dir", "d", "--run-dates", "2024-02-15"]
-    ).run_dates == [date(2024, 2, 15)]
+    load = parse(["incremental_month_load", "--data-dir", "d", "--run-dates", "2024-02-15"])
+    assert load.run_dates == [date(2024, 2, 15)]
     assert parse(["drift_report", "--data-dir", "d", "--threshold", "12.5"]).threshold == 12.5
     assert parse(["weather_observations", "--data-dir", "d", "--no-signed"]).signed is False
     with pytest.raises(SystemExit):
@@ -79,7 +78,7 @@ def test_wrong_columns_are_named_before_any_work(spark, tmp_path):
     pq.write_table(pq.read_table(rides).drop_columns("precip"), rides)
     check = quality.check_latest_month(spark, folder, date(2024, 3, 1))
     assert (check.passed, check.type_problems) == (False, ["end_lat is string, not double"])
-    with pytest.raises(ValueError, match="precip is absent"):
+    with pytest.raises(ValueError, match="lacks the required columns precip"):
         demand.training_station_hours(spark, folder)
 
 
@@ -94,9 +93,8 @@ def test_model_jobs_without_rides_give_only_their_fixed_rows(spark, tmp_path, na
         "latest_model_versions": 1,
     }
     runs = [odd_tables.linear_run("l", model_version=1), odd_tables.tree_run("t")]
-    assert len(
-        cli.JOBS[name](spark, write_tables(tmp_path, model_runs=runs)).collect()
-    ) == fixed.get(name, 0)
+    result = cli.JOBS[name](spark, write_tables(tmp_path, model_runs=runs))
+    assert len(result.collect()) == fixed.get(name, 0)
 
 
 @pytest.mark.parametrize(
@@ -114,6 +112,5 @@ def test_model_jobs_without_rides_give_only_their_fixed_rows(spark, tmp_path, na
 )
 def test_models_fit_a_handful_of_identical_hours(spark, tmp_path, name, hours, rows):
     rides = numbered(ride(f"2023-02-01 0{hour}:10") for hour in range(hours))
-    assert len(
-        cli.JOBS[name](spark, write_tables(tmp_path, training_input=rides)).collect()
-    ) == rows
+    result = cli.JOBS[name](spark, write_tables(tmp_path, training_input=rides))
+    assert len(result.collect()) == rows

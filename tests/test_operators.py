@@ -82,9 +82,8 @@ def great_circle(point, site):
     lat1, lng1, lat2, lng2 = map(
         math.radians, (point["lat"], point["lng"], site["lat"], site["lng"])
     )
-    term = math.sin(
-        (lat2 - lat1) / 2
-    ) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    north, east = math.sin((lat2 - lat1) / 2), math.sin((lng2 - lng1) / 2)
+    term = north**2 + math.cos(lat1) * math.cos(lat2) * east**2
     return 2 * 6371 * math.asin(math.sqrt(min(term, 1)))
 
 
@@ -102,9 +101,8 @@ def test_both_ways_of_finding_the_nearest_site_are_exact(spark, max_inline_sites
     sites = [
         s | {"site_id": str(s["line_no"]), "name": "n"} for s in numbered(places + places[:20])
     ]
-    points = places[:5] + around(
-        44.6, -96.3, 0.05, 150
-    ) + around(0, 0, 90, 40) + around(89.5, -179.9, 0.4, 10)
+    points = places[:5] + around(44.6, -96.3, 0.05, 150) + around(0, 0, 90, 40)
+    points += around(89.5, -179.9, 0.4, 10)
     points.append({"lat": -44.6, "lng": 83.7})
     nowhere = [{"lat": None, "lng": 1.0}, {"lat": math.inf, "lng": 1.0}]
     expected = [point | dict.fromkeys(("site_id", "site_name", "site_km")) for point in nowhere]
@@ -147,15 +145,13 @@ def test_hourly_resampling_equals_that_of_pandas(spark, seed):
         measures.aggregate(source, ["key", "hour"], ["time", "line_no"]), ["key"], "hour", measures
     )
 
-    ordered = pd.DataFrame(rows).sort_values(
-        ["time", "line_no"]
-    ).set_index("time").rename_axis("hour")
+    ordered = pd.DataFrame(rows).sort_values(["time", "line_no"])
+    ordered = ordered.set_index("time").rename_axis("hour")
     expected = ordered.groupby("key").resample("h").agg(
         {"label": "first", "amount": "sum", "level": "mean"}
     )
-    expected = expected.astype(object).where(
-        expected.notna(), None
-    ).reset_index().to_dict("records")
+    expected = expected.astype(object).where(expected.notna(), None)
+    expected = expected.reset_index().to_dict("records")
     assert_same_rows(hours, [row | {"hour": row["hour"].to_pydatetime()} for row in expected])
 
 
@@ -164,9 +160,8 @@ def test_a_stray_date_is_filled_in_whole(spark):
     source = small_table(spark, ends, "key string, hour timestamp_ntz, amount int")
     filled = fill_gaps(source, ["key"], "hour", Measures(sums=("amount",)))
     hours = (ends[1]["hour"] - ends[0]["hour"]) // timedelta(hours=1) + 1
-    assert filled.selectExpr(
-        "count(*)", "count(DISTINCT hour)", "sum(amount)"
-    ).first() == (hours, hours, 2)
+    totals = filled.selectExpr("count(*)", "count(DISTINCT hour)", "sum(amount)")
+    assert totals.first() == (hours, hours, 2)
 
 
 def test_positions_and_running_totals_continue_across_ranges(spark, many_partitions):

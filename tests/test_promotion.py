@@ -78,18 +78,13 @@ def test_a_stopped_job_keeps_the_served_model_and_restarts_register_once(
     assert served(spark, output).run_id == "old"
 
     first, second = (
-        records(promotion.drift_triggered_retrain(spark, folder, output)) for _ in "12"
+        records(promotion.drift_triggered_retrain(spark, folder, output)) for _ in range(2)
     )
     assert first == second
-    assert {
-        "retrained": True,
-        "old_version": 7,
-        "promoted": True,
-        "served_version": 8,
-    }.items() <= first[0].items()
-    assert sorted(
-        row.model_version for row in spark.read.parquet(f"{output}/registry").collect()
-    ) == [7, 8]
+    expected = {"retrained": True, "old_version": 7, "promoted": True, "served_version": 8}
+    assert expected.items() <= first[0].items()
+    stored = spark.read.parquet(f"{output}/registry")
+    assert sorted(row.model_version for row in stored.collect()) == [7, 8]
     assert spark.read.parquet(f"{output}/runs").count() == 2
 
 

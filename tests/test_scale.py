@@ -11,9 +11,10 @@ from dockcast import frames
 from dockcast.operators import cleaning, demand, weather
 from dockcast.plans import profiles, quality, trips
 from dockcast.plans.demand import frequency_cohorts
+from dockcast.plans.ingest import zip_csv_scan
 from dockcast.plans.weather import asof_join_backward, at_site, trips_with_weather
 from dockcast.sources.tables import read_table
-from tests.support import assert_same_rows, configured, trip
+from tests.support import assert_same_rows, configured, delivery, numbered, trip, write_tables
 
 # Sizes at which a few thousand rows behave like a table that is too large for one task.
 TINY_PARTITIONS = {
@@ -56,6 +57,15 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, job):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(job(spark, sample_dir)))
 
 
+def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path, many_partitions):
+    large = delivery("202401-a.zip", "2024-02-01", *map(trip, range(80_000)))
+    folder = write_tables(tmp_path, trip_archives=numbered([large], "archive_id"))
+    per_task = zip_csv_scan(spark, folder).groupBy(
+        F.spark_partition_id()
+    ).count().toPandas()["count"]
+    assert per_task.sum() == 80_000 and per_task.max() < 40_000
+
+
 def label_groups(rows, _):
     return cleaning.with_start_group_size(rows)
 

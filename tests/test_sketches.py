@@ -64,12 +64,10 @@ def test_frequent_values_are_all_found_and_rare_ones_left_out(spark, trips_dir):
     result = profiles.approx_frequent_values(spark, trips_dir).toPandas()
     rows = periods(read_raw_trips(spark, trips_dir))["all"]
     for column in profiles.CATEGORY_COLUMNS:
-        counts, found = rows[column].value_counts(), result[
-            result.column_name == column
-        ].set_index("value")
+        counts = rows[column].value_counts()
+        found = result[result.column_name == column].set_index("value")
         share = counts / counts.sum()
-        assert set(
-            share[share >= 0.005].index
-        ) <= set(found.index) <= set(share[share >= 0.004].index)
+        required, allowed = (set(share[share >= least].index) for least in (0.005, 0.004))
+        assert required <= set(found.index) <= allowed
         assert (abs(found.count_estimate - counts[found.index]) <= 0.001 * counts.sum()).all()
         assert set(found.present) == {counts.sum()}

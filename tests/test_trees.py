@@ -43,9 +43,8 @@ def test_tree_predicts_the_mean_of_each_leaf_within_its_limits(spark, filled_dir
     sizes = leaves.size()
     assert max(map(len, sizes.index)) <= 10
     assert all(sizes[sizes.index.str.startswith(path[:-1])].sum() >= 5 for path in sizes.index)
-    assert plain.scores(
-        train.label, train.prediction
-    )["mse"] <= two_means_error(hours.loc[train.index])
+    error = plain.scores(train.label, train.prediction)["mse"]
+    assert error <= two_means_error(hours.loc[train.index])
     saved = load_model(spark, f"{tmp_path}/model").as_row()
     np.testing.assert_allclose(result.prediction, plain.predict(saved, plain.feature_matrix(hours)))
 
@@ -92,9 +91,8 @@ def test_grid_search_reports_what_separately_fitted_trees_score(spark, filled_di
     np.testing.assert_allclose(result.mean_r2, candidates.r2.transform("mean"))
     best = candidates.mean_r2.first().idxmax()
     assert list(result.best) == [pair == best for pair in zip(result.max_depth, result.min_split)]
-    assert max(
-        len(route) for _, route in load_model(spark, f"{tmp_path}/model").routes()
-    ) <= best[0]
+    saved = load_model(spark, f"{tmp_path}/model")
+    assert max(len(route) for _, route in saved.routes()) <= best[0]
 
     data = training_set(spark, filled_dir)
     alone = grow_tree(collapse(data.train().where("fold != 2"), data.encoder), data.encoder, 5)
@@ -150,9 +148,8 @@ def test_a_tree_that_is_one_leaf_attributes_nothing(spark, tmp_path):
 def test_sensitivity_figures_follow_from_what_is_saved(spark, filled_dir, tmp_path):
     hours = plain.station_hours(filled_dir)
     x, train, test = plain.feature_matrix(hours), hours.split == "train", hours.split == "test"
-    result = explain.model_sensitivity(
-        spark, filled_dir, str(tmp_path)
-    ).toPandas().set_index("feature")
+    ranking = explain.model_sensitivity(spark, filled_dir, str(tmp_path))
+    result = ranking.toPandas().set_index("feature")
     tree = load_model(spark, f"{tmp_path}/model")
     predictions = plain.predict(tree.as_row(), x)
     figures = result.iloc[0]
