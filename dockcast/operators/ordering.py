@@ -60,8 +60,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit within each input partition before it shuffles, so the size of a group
-    does not matter.
+    Spark applies a limit of up to 1,000 within each input partition before it shuffles, so the size
+    of a group does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)

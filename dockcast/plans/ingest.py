@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import materialize, spread
+from dockcast.frames import materialize
 from dockcast.functions.text import parse_decimal
 from dockcast.functions.times import file_month, month_start, parse_time, period_label
 from dockcast.months import month_of
@@ -43,11 +43,6 @@ LEDGER_FIELDS = {
 }
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = spread(read_table(spark, data_dir, "trip_archives"))
-    return deliveries.withColumn(YEAR_MONTH, file_month("file_name"))
-
-
 def _due(deliveries: DataFrame, run_date: date) -> DataFrame:
     month = file_month("file_name")
     is_due = month_start(month).isNotNull() & (month <= month_of(run_date, HELD_BACK_MONTHS))
@@ -60,21 +55,21 @@ def _report_unreadable(inspected: DataFrame, output_dir: str) -> None:
 
 def zip_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the trip rows of every CSV member of every delivery, and report unreadable archives."""
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = read_table(spark, data_dir, "trip_archives")
     _report_unreadable(archives.inspect_archives(deliveries), output_folder(spark, output_dir))
     return archives.trip_rows(deliveries.select("archive_id", "content"))
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivery: is it readable, what does it hold, and how ragged is it?"""
-    deliveries = _deliveries(spark, data_dir).select("archive_id", "file_name", "content")
-    return archives.line_counts(deliveries)
+    deliveries = read_table(spark, data_dir, "trip_archives")
+    return archives.line_counts(deliveries.drop("fetched_at"))
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which delivered CSV files lack trip columns or carry unknown ones."""
     expected = F.lit(list(TRIP_FIELDS))
-    members = archives.member_headers(_deliveries(spark, data_dir).select("archive_id", "content"))
+    members = archives.member_headers(read_table(spark, data_dir, "trip_archives"))
     return members.select(
         "archive_id",
         "member_no",
@@ -98,7 +93,8 @@ def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name, (expected_type, parse) in parsers.items()
     }
-    texts = archives.trip_texts(_deliveries(spark, data_dir))
+    deliveries = read_table(spark, data_dir, "trip_archives")
+    texts = archives.trip_texts(deliveries.withColumn(YEAR_MONTH, file_month("file_name")))
     counts = figures_by_name(texts, [YEAR_MONTH], "column_name", figures)
     return counts.withColumn("passed", F.col("failed") == 0)
 
@@ -123,7 +119,7 @@ def load_landed_archives(
     inspected = materialize(archives.inspect_archives(due.union(empty)))
     _report_unreadable(inspected, output)
 
-    chosen = archives.newest_readable(inspected)
+    chosen = materialize(archives.newest_readable(inspected))
     trips = archives.trip_rows(archives.only_chosen(due, chosen))
     table = clean_trips_table(spark, output)
     table.replace(clean(trips), table.overlap(chosen))
@@ -150,21 +146,16 @@ def load_pending_months(
     )
     if pending.isEmpty():
         return
-    chosen = materialize(archives.newest_readable(archives.inspect_archives(pending)))
+    readable = archives.line_counts(pending).where("status != 'unreadable'")
+    chosen = materialize(archives.newest_per_file(readable))
     months = partition_values(chosen, YEAR_MONTH)
-    trips = archives.trip_rows(archives.only_chosen(pending, chosen))
-    rides.replace(clean(trips), months)
+    rides.replace(clean(archives.trip_rows(archives.only_chosen(pending, chosen))), months)
 
-    counted = {"files": chosen, "raw_rows": trips, "clean_rows": rides.read(months)}
-    files, raw, kept = (
-        rows.select(YEAR_MONTH, F.lit(name).alias("kind")) for name, rows in counted.items()
-    )
-    entries = (
-        files.union(raw)
-        .union(kept)
-        .groupBy(YEAR_MONTH)
-        .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in counted])
+    delivered = chosen.groupBy(YEAR_MONTH).agg(
+        F.count("*").alias("files"), F.expr("sum(short_lines + full_lines) AS raw_rows")
     )
+    stored = rides.read(months).groupBy(YEAR_MONTH).agg(F.count("*").alias("clean_rows"))
+    entries = delivered.join(stored, YEAR_MONTH, "left").fillna(0)
     ledger.replace(entries.withColumns({"run_no": F.lit(run_no), "run_date": F.lit(run_date)}))
 
 
@@ -176,7 +167,7 @@ def incremental_month_load(
 ) -> DataFrame:
     """Catch up on a schedule of monthly runs, loading each month once, and return the ledger."""
     output = output_folder(spark, output_dir)
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = read_table(spark, data_dir, "trip_archives")
     for run_no, run_date in enumerate(run_dates, start=1):
         load_pending_months(deliveries, output, run_no, run_date)
     return ledger_table(spark, output).read()
@@ -188,7 +179,7 @@ def redelivered_archive_upsert(
     """Keep a raw trip table current as corrections arrive, one month of deliveries at a time."""
     table = DeliveredTrips(spark, output_folder(spark, output_dir))
     fetch_month = period_label("fetched_at", "month")
-    deliveries = _deliveries(spark, data_dir).withColumn("batch", fetch_month)
+    deliveries = read_table(spark, data_dir, "trip_archives").withColumn("batch", fetch_month)
     for batch in partition_values(deliveries, "batch"):
         table.apply(deliveries.where(F.col("batch") == batch))
     return table.read()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockcast.frames import compute_once, lookup_side
+from dockcast.frames import broadcast_if_small, compute_once
 from dockcast.functions.text import csv_fields, missing_to_null, parse_decimal
 from dockcast.schemas import TABLES, TRIP_COORDINATES, TRIP_FIELDS
 from dockcast.sources.unzip import PART_SCHEMA, Depth, unpack_batches
@@ -70,15 +70,19 @@ def inspect_archives(deliveries: DataFrame) -> DataFrame:
 
 
 def newest_readable(inspected: DataFrame) -> DataFrame:
-    """Per file name, the readable delivery that was fetched last; ties go to the highest id."""
-    readable = inspected.where(F.col("problem").isNull()).drop("problem")
+    """Per file name, the readable delivery that was fetched last."""
+    return newest_per_file(inspected.where(F.col("problem").isNull()).drop("problem"))
+
+
+def newest_per_file(deliveries: DataFrame) -> DataFrame:
+    """Per file name, the delivery that was fetched last; ties go to the highest id."""
     newest = F.max_by(F.struct("*"), F.struct("fetched_at", "archive_id"))
-    return readable.groupBy("file_name").agg(newest.alias("newest")).select("newest.*")
+    return deliveries.groupBy("file_name").agg(newest.alias("newest")).select("newest.*")
 
 
 def only_chosen(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries whose ``archive_id`` is among ``chosen``."""
-    return deliveries.join(lookup_side(chosen.select("archive_id")), "archive_id", "semi")
+    """The deliveries whose ``archive_id`` is among the stored rows ``chosen``."""
+    return deliveries.join(broadcast_if_small(chosen.select("archive_id")), "archive_id", "semi")
 
 
 def member_headers(deliveries: DataFrame) -> DataFrame:

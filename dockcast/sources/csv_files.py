@@ -37,7 +37,7 @@ def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -
     with nulls. Spark's own modes cannot tell those two faults apart. Large files are split.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("source_file"))
-    without_mark = F.ltrim("value", F.lit("\ufeff"))
+    without_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
     records = compute_once(lines.where("value != ''"), cells=csv_fields(without_mark)).where(
         (F.size("cells") <= len(fields)) & (F.col("cells") != F.lit(list(fields)))
     )
