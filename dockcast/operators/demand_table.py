@@ -12,6 +12,7 @@ from dockcast.functions.times import period_label
 from dockcast.operators.demand import HOUR_KEY, with_hour_start
 from dockcast.operators.resample import Measures, fill_gaps
 from dockcast.schemas import HOUR_START, STATION, ddl
+from dockcast.sources.folders import read_note, write_note
 from dockcast.sources.store import BATCH, BatchLog, PartitionedTable, partition_values
 
 MEASURES = Measures(
@@ -53,6 +54,8 @@ class DemandTable:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark = spark
+        self._outdated_note = f"{output_dir}/outdated_months"
         self._hours = PartitionedTable(spark, f"{output_dir}/demand", ddl(HOUR_FIELDS), MONTH)
         self._summaries = BatchLog(spark, f"{output_dir}/summaries", ddl(SUMMARY_FIELDS), MONTH)
         self._extents = PartitionedTable(spark, f"{output_dir}/extents", ddl(EXTENT_FIELDS), BATCH)
@@ -64,18 +67,24 @@ class DemandTable:
         return summaries.withColumn(MONTH, period_label(HOUR_START, "month"))
 
     def merge(self, summaries: DataFrame, batch: str) -> None:
-        """Add one batch of ``summarize`` rows. Merging the same batch again changes nothing."""
+        """Add one batch of ``summarize`` rows, replacing any earlier batch of the same name."""
+        outdated = set(read_note(self._spark, self._outdated_note).split())
+        if batch in self._extents.partitions():
+            # What the earlier version reached must be remembered before its records are replaced.
+            outdated |= _affected_months(self._series(batch))
+            write_note(self._spark, self._outdated_note, " ".join(outdated))
         extents = summaries.groupBy(STATION).agg(
             F.min(HOUR_START).alias("first_hour"), F.max(HOUR_START).alias("last_hour")
         )
         records = [
             lambda: self._summaries.append(summaries, batch),
-            lambda: self._extents.replace(extents.withColumn(BATCH, F.lit(batch))),
+            lambda: self._extents.replace(extents.withColumn(BATCH, F.lit(batch)), [batch]),
         ]
-        concurrently(summaries.sparkSession, records)
+        concurrently(self._spark, records)
         series = materialize(self._series(batch))
-        months = partition_values(_affected_months(series), MONTH)
-        self._hours.replace(self._rebuild(months, series))
+        months = sorted(outdated | _affected_months(series))
+        self._hours.replace(self._rebuild(months, series), months)
+        write_note(self._spark, self._outdated_note, "")
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -114,7 +123,7 @@ class DemandTable:
         return fill_gaps(busy, [MONTH, STATION], HOUR_START, MEASURES).select(*HOUR_FIELDS)
 
 
-def _affected_months(series: DataFrame) -> DataFrame:
+def _affected_months(series: DataFrame) -> set[str]:
     first, last = (F.trunc(F.to_date(name), "month") for name in ("changed_from", "changed_to"))
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).cast("array<string>")
-    return series.select(F.explode(months).alias(MONTH))
+    return set(partition_values(series.select(F.explode(months).alias(MONTH)), MONTH))

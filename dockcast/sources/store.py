@@ -104,11 +104,7 @@ class PartitionedTable:
         Spark writes the new files aside and moves each partition in whole when all are complete.
         """
         owned = [folder for value, folder in self.partitions().items() if value in values]
-        files_before = {folder: list_names(self.spark, folder) for folder in owned}
-        _overwrite_partitions(rows, self.path, self.column)
-        for folder, files in files_before.items():
-            if list_names(self.spark, folder) == files:
-                save_table(self.read([]).drop(self.column), folder)
+        _overwrite_partitions(rows, self.path, [self.column], owned)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows.
@@ -154,15 +150,20 @@ class BatchLog:
         return self._table.read(values).drop(BATCH)
 
     def append(self, rows: DataFrame, batch: int | str) -> list[str]:
-        """Add a batch, and return the partitions that it falls in."""
+        """Add or replace a batch, and return the partitions that it has ever fallen in."""
         table = self._table
         tagged = table.clustered(rows).withColumn(BATCH, F.lit(str(batch)))
-        _overwrite_partitions(tagged, table.path, table.column, BATCH)
-        return [
-            value
-            for value, folder in table.partitions().items()
-            if list_names(table.spark, f"{folder}/{BATCH}={batch}")
-        ]
+        earlier = self._folders(batch).values()
+        _overwrite_partitions(tagged, table.path, [table.column, BATCH], earlier)
+        return list(self._folders(batch))
+
+    def _folders(self, batch: int | str) -> dict[str, str]:
+        spark, schema = self._table.spark, self._table.schema
+        batches = {
+            value: PartitionedTable(spark, folder, schema, BATCH).partitions()
+            for value, folder in self._table.partitions().items()
+        }
+        return {value: found[str(batch)] for value, found in batches.items() if str(batch) in found}
 
     def unseen(self, rows: DataFrame, batch: int | str, key: str) -> DataFrame:
         """The rows whose key no other batch has stored in the same partition."""
@@ -172,6 +173,14 @@ class BatchLog:
         return rows.join(seen, [column, key], "anti")
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+def _overwrite_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], owned_folders: Collection[str]
+) -> None:
+    """Spark leaves a partition alone if it gets no rows; an owned one is then emptied instead."""
+    spark = rows.sparkSession
+    files_before = {folder: list_names(spark, folder) for folder in owned_folders}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
+    for folder, files in files_before.items():
+        if list_names(spark, folder) == files:
+            save_table(empty_table(spark, rows.drop(*columns).schema), folder)

@@ -69,3 +69,14 @@ def test_the_stored_table_is_whole_after_each_batch_in_any_order(
         table.merge(summaries, month)
         at_once = with_empty_hours(busy_hours(rides.where(rides.year_month.isin(months[:count]))))
         assert_same_rows(table.read(), at_once.select(table.read().columns))
+
+
+def test_a_corrected_batch_takes_back_its_withdrawn_rides_and_their_gaps(spark, odd_dir, tmp_path):
+    rides = trips_with_weather(spark, odd_dir).where("year_month IN ('202401', '202403')")
+    rides, table = rides.checkpoint(), DemandTable(spark, str(tmp_path))
+    corrected = rides.where("year = 2024")
+    assert corrected.count() < rides.count()
+    for version, month in [(rides, "202401"), (rides, "202403"), (corrected, "202403")]:
+        table.merge(table.summarize(version.where(version.year_month == month)), month)
+    at_once = with_empty_hours(busy_hours(corrected))
+    assert_same_rows(table.read(), at_once.select(table.read().columns))
