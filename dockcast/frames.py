@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from dockcast.session import shared_folder
+from dockcast.sources.folders import scratch_folder
 
 BROADCAST_BYTES = 64 * 2**20
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,6 +29,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function that writes rows to the shared folder as Parquet and reads them back.
+
+    Unlike a checkpoint, such a table is compact and can be read by column. All tables are removed
+    on leaving, so a result that must last longer is passed through ``materialize``.
+    """
+    with scratch_folder(spark) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized result, failing rather than truncating if it has too many rows."""
     collected = rows.limit(limit + 1).collect()

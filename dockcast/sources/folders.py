@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from dockcast.session import output_folder
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,3 +43,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, uniquely named folder that all executors can reach. It is removed on leaving."""
+    folder = output_folder(spark)
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    try:
+        yield folder
+    finally:
+        system.delete(located, True)
