@@ -24,7 +24,7 @@ from dockcast.llm.optimize import minimize, sigmoid
 
 THRESHOLD = 0.7
 # A term is a word, or a stem of one of these lengths followed by "*".
-STEM_LENGTHS = (7, 6, 5, 4)
+STEM_LENGTHS = (7, 6, 5, 4, 3)
 # Log-odds of no evidence, and weights of its amount and density, before any label is seen.
 PRIOR_CURVE = (-4.5, 4.5, 1.0)
 CLAUSES = "array<struct<start: long, end: long, weight: double>>"
@@ -116,7 +116,7 @@ class ClauseReader:
         for term in self._terms:
             self._triggers.add_word(term.rstrip("*"), term)
         self._triggers.make_automaton()
-        self._stem_starts = {term[: min(STEM_LENGTHS)] for term in insults if term.endswith("*")}
+        self._stem_starts = {term[: STEM_LENGTHS[-1]] for term in insults if term.endswith("*")}
         for symbol, words in grammar.CUE_WORDS.items():
             self._terms |= dict.fromkeys(words.split(), (symbol, 1.0))
         self._terms |= dict.fromkeys(["\n", ""], (grammar.STOP, 1.0))
@@ -147,7 +147,7 @@ class ClauseReader:
         return grammar.WORD, 0.0
 
 
-def learn_insults(sample: DataFrame, max_terms: int, rounds: int = 3) -> dict[str, float]:
+def learn_insults(sample: DataFrame, max_terms: int, rounds: int = 2) -> dict[str, float]:
     """The terms that explain why the sample's toxic documents are toxic, with their precision.
 
     Being confined to toxic documents is not enough: so is every rare word of a toxic text that was
@@ -185,7 +185,7 @@ def learn_insults(sample: DataFrame, max_terms: int, rounds: int = 3) -> dict[st
     terms = blamed.groupBy("term", "precision").agg(
         F.round(F.sum("share"), 6).alias("blame"), F.round(F.avg("share"), 6).alias("share")
     )
-    guilty = terms.where("blame >= 0.25 AND share >= 0.02").orderBy(F.desc("blame"), "term")
+    guilty = terms.where("blame >= 0.1 AND share >= 0.02").orderBy(F.desc("blame"), "term")
     return {row.term: row.precision for row in guilty.limit(max_terms).collect()}
 
 
