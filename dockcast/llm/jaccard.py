@@ -5,9 +5,9 @@ The rows of A are cut into blocks of bounded size, and a task multiplies one pai
 Bounds that follow from the set sizes say which rows can matter to which tile:
 
 - Documents with the same set are one row.
-- Two linked sets share one of their first few shingles in any fixed order, their prefix. Frequent
+- Two linked sets share a quorum of their first shingles in any fixed order, their prefix. Frequent
   shingles are ordered last, so boilerplate stays out of prefixes.
-- The position of that first shared shingle limits how large the other set can be, its reach.
+- The positions of those shared shingles limit how large the other set can be, their reach.
 
 A tile returns link counts and a spanning forest, never its pairs. Shingles are compared by their
 64-bit hashes.
@@ -35,6 +35,8 @@ from dockcast.llm.shingles import overlap_counts, shingle_sets
 
 # A task looks for frequent shingles among this many at a time.
 COUNTING_RUN = 4_000_000
+# A quorum is the first of these numbers, and one more for every so many shingles of a set.
+LEAST_QUORUM, SHINGLES_PER_VOTE = 3, 32
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,17 @@ class JaccardJoin:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
+    def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        above, below = self._ratio
+        return -(-sizes * above // below)
+
+    def _quorum(self, sizes: np.ndarray) -> np.ndarray:
+        """Each shingle added to the shortest safe prefix is one more that a link must share there.
+
+        One would do, but long texts share a few shingles by chance.
+        """
+        return np.minimum(LEAST_QUORUM + sizes // SHINGLES_PER_VOTE, self._least_overlap(sizes))
+
     def _frequent(self, texts: DataFrame, store: Store) -> pa.Table:
         """The shingles that most often recur in different sets that one task reads together."""
 
@@ -122,16 +135,15 @@ class JaccardJoin:
             yield np.concatenate(list(distinct.values()))
 
     def _summaries(self, texts: DataFrame, frequent: pa.Table) -> DataFrame:
-        """Each document's set as its ``size``, ``digest`` and ``prefix``."""
+        """Each document's set as its ``size``, ``digest``, ``prefix`` and ``quorum``."""
         shipped = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
-        above, below = self._ratio
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, frequency = pd.Index(shipped.value[0]), np.append(shipped.value[1], 0)
             for batch in text_slices(batches):
                 sets = list(shingle_sets(batch["text"], self.width))
                 sizes = np.array([len(own) for own in sets])
-                lengths = np.minimum(sizes * (below - above) // below + 1, sizes)
+                lengths = sizes - self._least_overlap(sizes) + self._quorum(sizes)
                 ranks = np.split(frequency[index.get_indexer(np.concatenate(sets))], sizes.cumsum())
                 prefixes = [
                     own[np.argsort(rank, kind="stable")[:length]]
@@ -143,40 +155,46 @@ class JaccardJoin:
                         "size": sizes,
                         "digest": [xxh3_128_digest(own) for own in sets],
                         "prefix": as_lists(np.concatenate(prefixes), lengths),
+                        # The smallest set that can link with this one has the smallest quorum.
+                        "quorum": self._quorum(self._least_overlap(sizes)),
                     }
                 )
 
-        return texts.mapInArrow(summarize, "doc_id long, size long, digest binary, prefix array<long>")
+        schema = "doc_id long, size long, digest binary, prefix array<long>, quorum long"
+        return texts.mapInArrow(summarize, schema)
 
     def _tiles(self, rows: DataFrame, store: Store) -> DataFrame:
         """``doc_id``, ``copies``, its ``block``, and each ``other`` block that it may link into."""
-        entries = rows.select("doc_id", "size", "copies", F.posexplode("prefix").alias("at", "shingle"))
-        columns = entries.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
-        shared = store(columns.where("n > 1").drop("n"))
-        entries = store(entries.join(shared, "shingle"))
+        count = F.count("*").alias("n")
+        entries = rows.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
+        columns = entries.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), count)
+        entries = store(entries.join(store(columns.where("n > 1").drop("n")), "shingle"))
 
         # Rows that see the same smallest id are likely to link, so they share blocks.
-        anchored = store(entries.groupBy("doc_id", "size").agg(F.min("anchor").alias("anchor")))
+        anchored = entries.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), count)
+        described = rows.selectExpr("doc_id", "size", "copies", "quorum")
+        anchored = store(anchored.join(described, "doc_id").where("n >= quorum").drop("n"))
         load = F.sum(F.greatest(F.lit(1 / self.block_rows), F.col("size") / self.block_entries))
         splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1")
-        part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-        blocks = anchored.join(broadcast_if_small(store(splits)), "anchor", "left").select(
-            "doc_id", F.xxhash64("anchor", part).alias("block")
-        )
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+        blocks = anchored.join(broadcast_if_small(store(splits)), "anchor", "left")
+        blocks = store(blocks.select(*described.columns, block.alias("block")))
 
         above, below = self._ratio
-        reach = F.expr(f"(size - at) * {above + below} div {above} - size")
-        entries = entries.join(broadcast_if_small(store(blocks)), "doc_id").withColumn("reach", reach)
+        # A shingle that is needed for a quorum has less than a quorum of shared ones before it.
+        most_shared = f"least(size - at + {LEAST_QUORUM - 1} + size div {SHINGLES_PER_VOTE}, size)"
+        reach = F.expr(f"{most_shared} * {above + below} div {above} - size")
+        entries = entries.join(broadcast_if_small(blocks), "doc_id").withColumn("reach", reach)
         others = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.count("*").alias("n"),
+            F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), count
         )
         return (
             entries.join(store(others), "shingle")
             .where("least_size <= reach AND size <= most_reach AND (other != block OR n > 1)")
-            .select("doc_id", "copies", "block", "other")
-            .distinct()
+            .groupBy("doc_id", "copies", "quorum", "block", "other")
+            .agg(count)
+            .where("n >= quorum")
+            .drop("n", "quorum")
         )
 
     def _multiply(self, texts: DataFrame, tiles: DataFrame, store: Store) -> DataFrame:
