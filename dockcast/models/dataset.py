@@ -7,8 +7,9 @@ Only results that list every hour are expanded, by ``each_hour``, as their last
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from dockcast.frames import concurrently, lookup_side, materialize
 from dockcast.models import splits
 from dockcast.models.features import CATEGORIES, FeatureEncoder
+from dockcast.models.model import Model
 from dockcast.operators.demand import HOUR_KEY, TRAINER_MEASURES
 from dockcast.operators.ordering import with_running_total
 from dockcast.operators.resample import as_stretches, cut_stretches, expand_stretches, with_spans
@@ -29,13 +31,14 @@ class TrainingSet:
     stretches: DataFrame
     encoder: FeatureEncoder
     train_size: int
+    size: int
 
     @classmethod
     def from_train_stretches(cls, stretches: DataFrame, encoder: FeatureEncoder) -> TrainingSet:
         """Number the hours of unencoded train stretches by station, then time."""
         placed, total = with_running_total(stretches, HOUR_KEY, "hours", "position")
         folded = cut_stretches(placed, HOUR_START, "position", splits.fold_borders(total))
-        return cls(encoder.encode(folded), encoder, total)
+        return cls(encoder.encode(folded), encoder, total, total)
 
     def split(self, *names: str) -> DataFrame:
         """The stretches of the named splits."""
@@ -77,6 +80,13 @@ class DemandSeries:
         """Flags for the category values of all hours."""
         return FeatureEncoder.fit(self.busy, categories)
 
+    def encoder_for(self, models: Iterable[Model]) -> FeatureEncoder:
+        """Like ``encoder``, but with only the flags that stored models name."""
+        firsts = self.busy.select([F.min(name) for name in CATEGORIES]).first()
+        dropped = {f"{name}_{value}" for name, value in zip(CATEGORIES, firsts)}
+        named = (feature for model in models for feature in model.features)
+        return FeatureEncoder.for_features(name for name in named if name not in dropped)
+
     def stretches(self) -> DataFrame:
         """All hours as stretches, with their demand as ``label``."""
         return _stretches(self.busy).drop("position")
@@ -102,11 +112,12 @@ class DemandSeries:
         )
         return stretches.withColumn("split", splits.ordered_split(total)), total
 
-    def training_set(self) -> TrainingSet:
-        """The encoded stretches of ``split_in_order``."""
-        steps = [self.split_in_order, self.encoder]
+    def training_set(self, models: Iterable[Model] | None = None) -> TrainingSet:
+        """The stretches of ``split_in_order``, encoded for fitting or else for stored models."""
+        encoding = self.encoder if models is None else partial(self.encoder_for, models)
+        steps = [self.split_in_order, encoding]
         (stretches, total), encoder = concurrently(self.busy.sparkSession, steps)
-        return TrainingSet(encoder.encode(stretches), encoder, splits.train_size(total))
+        return TrainingSet(encoder.encode(stretches), encoder, splits.train_size(total), total)
 
 
 def each_hour(stretches: DataFrame, *columns: Column | str) -> DataFrame:

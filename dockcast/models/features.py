@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import collect_bounded, constant, small_table
+from dockcast.frames import broadcast_if_small, constant, small_table
 from dockcast.functions.numbers import deviation
 from dockcast.models.model import Flag, Inputs
 from dockcast.operators.profiling import figures_by_name, melt
@@ -27,8 +27,8 @@ NUMBER_FEATURES = (
 )
 CATEGORIES = ("day_name", "condition")
 
-# Every category value becomes a model input. Beyond this, a column is free text, not a category.
-MAX_FLAGS = 4096
+# A longer vocabulary is joined as a table instead of being searched for every row.
+MAX_SEARCHED_VALUES = 128
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class FeatureEncoder:
     ) -> FeatureEncoder:
         """Learn each column's sorted non-null values, by default without the first."""
         values = melt(rows, [], columns).dropna().distinct()
-        seen = sorted(collect_bounded(values, MAX_FLAGS, f"distinct values of {list(columns)}"))
+        # Each value names one feature, so this is no larger than the model that will list them.
+        seen = sorted(values.collect())
         skipped = 1 if drop_first else 0
         return cls({c: [value for name, value in seen if name == c][skipped:] for c in columns})
 
@@ -84,14 +85,10 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill missing numbers with 0 and add each category's code."""
-        codes = {
-            f"{column}_code": F.coalesce(
-                F.array_position(constant(list(values), "array<string>"), F.col(column)), F.lit(0)
-            )
-            for column, values in self.vocabularies.items()
-        }
-        numbers = [name for name in rows.columns if name in NUMBER_FEATURES]
-        return rows.fillna(0, numbers).withColumns(codes)
+        encoded = rows.fillna(0, [name for name in rows.columns if name in NUMBER_FEATURES])
+        for column, values in self.vocabularies.items():
+            encoded = _with_code(encoded, column, values)
+        return encoded
 
     def flags(self, column: str) -> Column:
         """All flags of one category of an encoded row, as an array."""
@@ -116,6 +113,15 @@ class FeatureEncoder:
         return cls({row.column_name: row.vocabulary for row in rows})
 
 
+def _with_code(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    vocabulary, code = constant(list(values), "array<string>"), f"{column}_code"
+    if len(values) <= MAX_SEARCHED_VALUES:
+        return rows.withColumn(code, F.nvl(F.array_position(vocabulary, F.col(column)), F.lit(0)))
+    table = rows.sparkSession.range(1).select(F.posexplode(vocabulary).alias("_place", "_value"))
+    joined = rows.join(broadcast_if_small(table), F.col(column) == F.col("_value"), "left")
+    return joined.withColumn(code, F.expr("nvl(_place + 1L, 0)")).drop(*table.columns)
+
+
 @dataclass(frozen=True)
 class Standardizer:
     """Fills gaps with a fitted mean and scales by the population deviation after filling."""

@@ -1,22 +1,20 @@
-"""The sums that determine a least-squares fit, gathered in one Spark aggregation."""
+"""The sums that determine a least-squares fit, gathered by Spark in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dockcast.frames import collect_bounded
 from dockcast.models.features import NUMBER_FEATURES, FeatureEncoder
 
-# One cell is gathered per group and combination of category values that occurs.
-MAX_CELLS = 200_000
-
 _NUMBERS = (*NUMBER_FEATURES, "label")
+# Stands for a flag that is set in every row.
+_ALWAYS = -1
 
 
 @dataclass(frozen=True)
@@ -64,13 +62,14 @@ def gather_moments(
 
     Flags are constant among rows with the same category codes. Grouping by those codes therefore
     leaves only the products of ten numbers to be summed per row, however many flags there are.
+    Spark then adds these cells up, and only the entries of the Gram matrix that are not 0 return.
     """
     pairs = combinations_with_replacement(_NUMBERS, 2)
     figures = {
-        "sums": [f"sum(weight * {name})" for name in _NUMBERS],
-        "products": [f"sum(weight * {first} * {second})" for first, second in pairs],
-        "low": [f"min({name})" for name in _NUMBERS],
-        "high": [f"max({name})" for name in _NUMBERS],
+        "sums": ("sum", [f"weight * {name}" for name in _NUMBERS]),
+        "products": ("sum", [f"weight * {first} * {second}" for first, second in pairs]),
+        "low": ("min", _NUMBERS),
+        "high": ("max", _NUMBERS),
     }
     cells = (
         rows.selectExpr(
@@ -82,13 +81,21 @@ def gather_moments(
         .groupBy("part", *encoder.code_columns)
         .agg(
             F.sum("weight").alias("weight"),
-            *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in figures.items()],
+            *[_each(how, terms).alias(name) for name, (how, terms) in figures.items()],
         )
     )
+    totals = [
+        F.when(
+            F.col("first" if name == "sums" else "second") == _ALWAYS,
+            _each(how, [f"{name}[{place}]" for place in range(len(terms))]),
+        ).alias(name)
+        for name, (how, terms) in figures.items()
+    ]
+    entries = _per_flag_pair(cells, encoder).groupBy("part", "first", "second")
     by_group: dict[Hashable, list[Row]] = {}
-    for cell in collect_bounded(cells, MAX_CELLS, "combinations of category values"):
-        by_group.setdefault(cell.part, []).append(cell)
-    return {key: _assemble(sorted(found), encoder) for key, found in by_group.items()}
+    for entry in entries.agg(F.sum("weight").alias("weight"), *totals).collect():
+        by_group.setdefault(entry.part, []).append(entry)
+    return {key: _assemble(found, len(encoder.features) + 1) for key, found in by_group.items()}
 
 
 def pooled_moments(
@@ -98,31 +105,35 @@ def pooled_moments(
     return gather_moments(rows, encoder, "true", weight).get(True)
 
 
-def _assemble(cells: list[Row], encoder: FeatureEncoder) -> Moments:
-    """Total scatter is that between the cells' means plus, for numbers, that within the cells."""
-
-    def stacked(name: str) -> np.ndarray:
-        return np.array([cell[name] for cell in cells])
-
-    flags = [
-        stacked(f"{column}_code")[:, None] == np.arange(1, len(values) + 1)
-        for column, values in encoder.vocabularies.items()
-    ]
-
-    def with_flags(numbers: np.ndarray) -> np.ndarray:
-        return np.hstack([numbers[:, :-1], *flags, numbers[:, -1:]])
-
-    weight, sums = stacked("weight")[:, None], stacked("sums")
-    cell_means = with_flags(sums / weight)
-    mean = (weight * cell_means).sum(axis=0) / weight.sum()
-    scatter = (cell_means - mean).T @ (weight * (cell_means - mean))
-
-    first, second = np.triu_indices(len(_NUMBERS))
-    within = np.empty((len(_NUMBERS), len(_NUMBERS)))
-    centred = stacked("products") - sums[:, first] * sums[:, second] / weight
-    within[first, second] = within[second, first] = centred.sum(axis=0)
-    places = [*range(len(NUMBER_FEATURES)), -1]
-    scatter[np.ix_(places, places)] += within
-
-    low, high = with_flags(stacked("low")).min(axis=0), with_flags(stacked("high")).max(axis=0)
-    return Moments(float(weight.sum()), mean, scatter, low, high)
+def _each(aggregate: str, terms: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'{aggregate}({term})' for term in terms)})")
+
+
+def _per_flag_pair(cells: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """Repeat each cell for every pair of flags that it sets, given as their feature numbers."""
+    flags, last = [str(_ALWAYS)], len(NUMBER_FEATURES) - 1
+    for code, values in zip(encoder.code_columns, encoder.vocabularies.values()):
+        flags.append(f"int(nullif({code}, 0)) + {last}")
+        last += len(values)
+    pairs = [", ".join(pair) for pair in combinations_with_replacement(flags, 2)]
+    stacked = cells.selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second)")
+    return stacked.dropna(subset=["first", "second"])
+
+
+def _assemble(entries: list[Row], size: int) -> Moments:
+    """Fill in one of each two mirrored entries of the Gram matrix, complete it and centre it."""
+    whole = next(entry for entry in entries if entry.second == _ALWAYS)
+    numbers = np.array([*range(len(NUMBER_FEATURES)), size - 1])
+    gram, sums = np.zeros((size, size)), np.zeros(size)
+    first, second = np.triu_indices(len(numbers))
+    gram[numbers[first], numbers[second]], sums[numbers] = whole.products, whole.sums
+    for entry in entries:
+        if entry.first != _ALWAYS:
+            gram[entry.first, entry.second] = entry.weight
+        elif entry.second != _ALWAYS:
+            gram[numbers, entry.second], sums[entry.second] = entry.sums, entry.weight
+    gram += gram.T - np.diag(np.diag(gram))
+    low, high = (sums == whole.weight).astype(float), (sums > 0).astype(float)
+    low[numbers], high[numbers] = whole.low, whole.high
+    mean = sums / whole.weight
+    return Moments(whole.weight, mean, gram - np.outer(sums, mean), low, high)

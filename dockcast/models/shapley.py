@@ -9,25 +9,22 @@ explained row fails ``b`` others, and none is failed by both. Then each of the `
 from __future__ import annotations
 
 import math
-import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.frames import small_table
+from dockcast.functions.times import add_hours
 from dockcast.models.dataset import TrainingSet
 from dockcast.models.model import Inputs, TreeModel
-from dockcast.operators.resample import expand_stretches
 from dockcast.schemas import HOUR_START
 
-# Tasks receive the NumPy code by value, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A leaf's value, and on the way to it each tested feature's number, the threshold and the turn.
+Route = tuple[float, Iterable[tuple[int, float, str]]]
 
 BACKGROUND_ROWS = 100
 
@@ -45,11 +42,14 @@ class _Leaf(NamedTuple):
 
 def background_rows(data: TrainingSet, size: int = BACKGROUND_ROWS) -> DataFrame:
     """``size`` evenly spaced train rows; with fewer train rows than that, some repeat."""
-    positions = [{"position": step * data.train_size // size} for step in range(size)]
-    wanted = small_table(data.stretches.sparkSession, positions, "position bigint")
-    return expand_stretches(
-        data.train(), HOUR_START, ["position"]
-    ).join(F.broadcast(wanted), "position")
+    total = data.train_size
+    # Step s lies at position s * total div size; these are the steps that fall inside a stretch.
+    first, end = (f"({at} * {size} + {total - 1}) div {total}" for at in ("position", "next"))
+    hit = data.train().withColumn("next", F.expr("position + hours")).where(f"{first} < {end}")
+    steps = hit.selectExpr("*", f"explode(sequence({first}, {end} - 1)) AS step")
+    position = F.expr(f"step * {total} div {size}")
+    hour = add_hours(F.col(HOUR_START), position - F.col("position"))
+    return steps.withColumns({"position": position, HOUR_START: hour}).drop("next", "step", "hours")
 
 
 class Explainer:
@@ -60,7 +60,12 @@ class Explainer:
         rows = background.select(self._values.alias("x"), tree.prediction(inputs).alias("y"))
         values, predictions = zip(*sorted(rows.collect()))
         self.base_value = math.fsum(predictions) / len(predictions)
-        self._leaves = _leaves(tree, np.array(values).T)
+        slot_of = {name: slot for slot, name in enumerate(tree.tested_features)}
+        routes = (
+            (leaf.leaf_value, [(slot_of[node.feature], node.threshold, turn) for node, turn in route])
+            for leaf, route in tree.routes()
+        )
+        self._leaves = list(leaf_payouts(routes, np.array(values).T))
         self._width = len(tree.tested_features)
 
     def attributions(self) -> Column:
@@ -69,37 +74,35 @@ class Explainer:
 
         @F.arrow_udf("array<double>")
         def shapley_values(rows: pa.Array) -> pa.Array:
-            values = rows.flatten().to_numpy().reshape(len(rows), width)
-            # The empty stretches of a station are all alike, and need explaining only once.
-            distinct, original = np.unique(values, axis=0, return_inverse=True)
-            result = _attribute(leaves, distinct.T.copy()).T[original]
+            result = attribute(leaves, rows.flatten().to_numpy().reshape(len(rows), width))
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, result.ravel())
 
         return shapley_values(self._values) if width else self._values
 
 
-def _leaves(tree: TreeModel, background: np.ndarray) -> list[_Leaf]:
-    slot_of = {name: slot for slot, name in enumerate(tree.tested_features)}
-    leaves = []
-    for leaf, route in tree.routes():
-        if not route or not leaf.leaf_value:
-            continue
+def leaf_payouts(routes: Iterable[Route], background: np.ndarray) -> Iterator[_Leaf]:
+    """Prepare leaves against a background that has one row per feature."""
+    shares: dict[int, np.ndarray] = {}
+    for value, tests in routes:
         boxes: dict[int, list[float]] = {}
-        for node, turn in route:
-            box = boxes.setdefault(slot_of[node.feature], [-math.inf, math.inf])
+        for slot, threshold, turn in tests:
+            box = boxes.setdefault(slot, [-math.inf, math.inf])
             if turn == "L":
-                box[1] = min(box[1], node.threshold)
+                box[1] = min(box[1], threshold)
             else:
-                box[0] = max(box[0], node.threshold)
+                box[0] = max(box[0], threshold)
+        if not boxes or not value:
+            continue
         slots, limits = np.array(list(boxes)), np.array(list(boxes.values()))
         above, up_to = limits[:, :1], limits[:, 1:]
         kinds = Counter(map(tuple, _fails(background[slots], above, up_to).T.tolist()))
-        stake = leaf.leaf_value * np.array(list(kinds.values()))[:, None] / background.shape[1]
-        counts = range(len(slots) + 1)
-        gain = stake * [[_order_share(sum(kind), b) for b in counts] for kind in kinds]
-        loss = stake * [[_order_share(b, sum(kind)) for b in counts] for kind in kinds]
-        leaves.append(_Leaf(slots, above, up_to, np.array(list(kinds), float), gain, loss))
-    return leaves
+        stake = value * np.array(list(kinds.values()))[:, None] / background.shape[1]
+        if len(slots) not in shares:
+            counts = range(len(slots) + 1)
+            shares[len(slots)] = np.array([[_order_share(a, b) for b in counts] for a in counts])
+        share, failed = shares[len(slots)], [sum(kind) for kind in kinds]
+        fails = np.array(list(kinds), float)
+        yield _Leaf(slots, above, up_to, fails, stake * share[failed], stake * share.T[failed])
 
 
 def _order_share(own: int, other: int) -> float:
@@ -111,8 +114,11 @@ def _fails(values: np.ndarray, above: np.ndarray, up_to: np.ndarray) -> np.ndarr
     return (values <= above) | (values > up_to)
 
 
-def _attribute(leaves: Sequence[_Leaf], values: np.ndarray) -> np.ndarray:
-    """Shapley values for a matrix with one row per feature and one column per explained row."""
+def attribute(leaves: Iterable[_Leaf], rows: np.ndarray) -> np.ndarray:
+    """Shapley values for a matrix with one row per explained row and one column per feature."""
+    # The empty stretches of a station are all alike, and need explaining only once.
+    distinct, original = np.unique(rows, axis=0, return_inverse=True)
+    values = distinct.T.copy()
     result = np.zeros(values.shape)
     for leaf in leaves:
         fails = _fails(values[leaf.slots], leaf.above, leaf.up_to)
@@ -120,7 +126,7 @@ def _attribute(leaves: Sequence[_Leaf], values: np.ndarray) -> np.ndarray:
         reachable = leaf.background_fails @ fails == 0
         gains = leaf.background_fails.T @ (leaf.gain[:, failed] * reachable)
         result[leaf.slots] += gains - fails * (leaf.loss[:, failed] * reachable).sum(axis=0)
-    return result
+    return result.T[original]
 
 
 def mean_attributions(explained: DataFrame, tree: TreeModel) -> dict[str, tuple[float, float]]:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, constant, small_table
 from dockcast.functions.numbers import finite
-from dockcast.models.dataset import TrainingSet
+from dockcast.models.dataset import DemandSeries
 from dockcast.models.metrics import SCORE_PLACES, error_sums, fit_scores
 from dockcast.models.model import Model, model_from_row
 from dockcast.models.registry import newest_runs, registered
 from dockcast.models.selection import BIAS_COHORT_SIZE, choose_algorithm, scorecards
 from dockcast.models.splits import TEST, VALIDATION
 from dockcast.operators.ordering import cohort_members
-from dockcast.plans.features import demand_series, training_set
+from dockcast.plans.features import demand_series
 from dockcast.schemas import STATION
 from dockcast.session import output_folder
 from dockcast.sources.store import append_new, read_stored
@@ -33,8 +33,11 @@ RUN_LOG_SCHEMA = (
 MODELS_PER_PASS = 16
 
 
-def _newest_runs(spark: SparkSession, data_dir: str) -> dict[str, Row]:
-    return newest_runs(read_table(spark, data_dir, "model_runs"))
+def _series_and_runs(spark: SparkSession, data_dir: str) -> tuple[DemandSeries, dict[str, Row]]:
+    runs = read_table(spark, data_dir, "model_runs")
+    steps = [partial(demand_series, spark, data_dir), partial(newest_runs, runs)]
+    series, newest = concurrently(spark, steps)
+    return series, newest
 
 
 def _models(runs: Mapping[str, Row]) -> dict[str, Model]:
@@ -43,8 +46,8 @@ def _models(runs: Mapping[str, Row]) -> dict[str, Model]:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the newest stored linear and tree model on the train, validation and test rows."""
-    steps = [partial(step, spark, data_dir) for step in (training_set, _newest_runs)]
-    data, runs = concurrently(spark, steps)
+    series, runs = _series_and_runs(spark, data_dir)
+    data = series.training_set(_models(runs).values())
     run_ids = constant({name: run.run_id for name, run in runs.items()}, "map<string,string>")
     sums = error_sums(data.stretches, ["split"], _models(runs), data.encoder.inputs)
     return fit_scores(sums, ["split"]).select(
@@ -60,9 +63,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the newest stored models' error down by station cohort, bike type and station."""
-    steps = [partial(step, spark, data_dir) for step in (demand_series, _newest_runs)]
-    series, runs = concurrently(spark, steps)
-    encoder = series.encoder()
+    series, runs = _series_and_runs(spark, data_dir)
+    encoder = series.encoder_for(_models(runs).values())
     hours = encoder.encode(series.stretches())
     sums = error_sums(hours, [STATION, "rideable_type"], _models(runs), encoder.inputs)
     cohorts = cohort_members(series.stations(), STATION, "station_freq", BIAS_COHORT_SIZE)
@@ -80,8 +82,8 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between the newest stored linear and tree model: by station bias, then by test fit."""
-    steps = [partial(step, spark, data_dir) for step in (training_set, _newest_runs)]
-    data, runs = concurrently(spark, steps)
+    series, runs = _series_and_runs(spark, data_dir)
+    data = series.training_set(_models(runs).values())
     cards = {}
     if len(runs) == 2:
         cards = scorecards(data.split(TEST), _models(runs), data.encoder.inputs)
@@ -110,10 +112,10 @@ def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     """
     path = f"{output_folder(spark, output_dir)}/run_log"
     steps = [
-        partial(training_set, spark, data_dir),
+        partial(demand_series, spark, data_dir),
         partial(table_digest, spark, data_dir, "training_input"),
     ]
-    data, digest = concurrently(spark, steps)
+    series, digest = concurrently(spark, steps)
     runs = registered(read_table(spark, data_dir, "model_runs"))
     described = ["run_id", "model_version", "algorithm", "params"]
     logged = runs.unpivot(described, list(LOGGED_METRICS), "metric", "logged_value").withColumns(
@@ -122,14 +124,15 @@ def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     for batch in batched(runs.toLocalIterator(), MODELS_PER_PASS):
         models = _models({run.run_id: run for run in batch})
         entries = logged.where(F.col("run_id").isin(list(models))).join(
-            _held_out_scores(data, models), ["run_id", "metric"], "left"
+            _held_out_scores(series, models), ["run_id", "metric"], "left"
         )
         append_new(entries, path, ["run_id", "metric", "rides_digest"])
     stored = read_stored(spark, path, RUN_LOG_SCHEMA)
     return stored.where(F.col("rides_digest") == digest).drop("rides_digest")
 
 
-def _held_out_scores(data: TrainingSet, models: Mapping[str, Model]) -> DataFrame:
+def _held_out_scores(series: DemandSeries, models: Mapping[str, Model]) -> DataFrame:
+    data = series.training_set(models.values())
     sums = error_sums(data.split(VALIDATION, TEST), ["split"], models, data.encoder.inputs)
     scores = fit_scores(sums, ["split"]).unpivot(["model", "split"], ["mse", "r2"], "name", "value")
     prefix = F.when(F.col("split") == TEST, "test").otherwise("val")

@@ -8,41 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, constant, empty_table, materialize, small_table
-from dockcast.models.dataset import TrainingSet, each_hour
-from dockcast.models.model import TREE, TreeModel, model_from_row, save_model
+from dockcast.models.dataset import each_hour
+from dockcast.models.full_tree import FullTree
+from dockcast.models.model import TREE, TreeModel, model_from_row
 from dockcast.models.registry import newest_runs
 from dockcast.models.shapley import Explainer, background_rows, mean_attributions
 from dockcast.models.splits import TEST
-from dockcast.models.tree import grow_deep_tree
 from dockcast.operators.demand import HOUR_KEY
-from dockcast.plans.features import training_set
+from dockcast.plans.features import demand_series, training_set
 from dockcast.session import output_folder
 from dockcast.sources.store import save_table
 from dockcast.sources.tables import read_table
 
 
-def _explain_test_rows(data: TrainingSet, tree: TreeModel, background: DataFrame) -> DataFrame:
-    explainer = Explainer(tree, data.encoder.inputs, background)
-    return data.split(TEST).select(
-        *HOUR_KEY,
-        "hours",
-        "label",
-        explainer.attributions().alias("attributions"),
-        F.lit(explainer.base_value).alias("base_value"),
-        tree.prediction(data.encoder.inputs).alias("prediction"),
-    )
-
-
 def _explain_stored_tree(spark: SparkSession, data_dir: str) -> tuple[TreeModel, DataFrame] | None:
     steps = [
-        partial(training_set, spark, data_dir),
+        partial(demand_series, spark, data_dir),
         partial(newest_runs, read_table(spark, data_dir, "model_runs")),
     ]
-    data, runs = concurrently(spark, steps)
+    series, runs = concurrently(spark, steps)
     tree = model_from_row(runs[TREE]) if TREE in runs else None
-    if not (tree and tree.tested_features and data.train_size):
+    if not (tree and tree.tested_features and (data := series.training_set([tree])).train_size):
         return None
-    return tree, _explain_test_rows(data, tree, background_rows(data))
+    explainer = Explainer(tree, data.encoder.inputs, background_rows(data))
+    return tree, data.split(TEST).select(
+        *HOUR_KEY,
+        "hours",
+        explainer.attributions().alias("attributions"),
+        F.lit(explainer.base_value).alias("base_value"),
+        tree.prediction(data.encoder.inputs).alias("prediction"),
+    )
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +76,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_sensitivity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a deep tree and rank all features by how much they move its test predictions.
+    """Grow a tree fully and rank all features by how much they move its test predictions.
 
     The tree, its background rows and the attributions of every test row are stored.
     """
@@ -94,26 +89,35 @@ def model_sensitivity(
     if not data.train_size:
         return empty_table(spark, schema)
     steps = [
-        partial(grow_deep_tree, data),
+        partial(FullTree.fit, data.train(), data.encoder),
         partial(save_table, background_rows(data), f"{output}/background"),
     ]
-    grown, background = concurrently(spark, steps)
-    tree = grown.to_model(data.encoder.features)
-    explained = materialize(_explain_test_rows(data, tree, background))
-    by_hour = each_hour(explained, "label", "attributions", "base_value", "prediction")
-    overall = explained.selectExpr(
+    tree, background = concurrently(spark, steps)
+    steps = [
+        lambda: materialize(tree.predict(data.split(TEST), *HOUR_KEY, "hours", "label")),
+        lambda: materialize(tree.explain(data.split(TEST), background)),
+        lambda: tree.predict(background, "position").agg(F.avg("prediction")).first()[0],
+        lambda: tree.nodes.agg(F.sum("error")).first()[0] / data.train_size,
+        partial(tree.save, f"{output}/model"),
+    ]
+    predicted, attributed, base_value, train_mse, _ = concurrently(spark, steps)
+    explained = predicted.join(attributed, list(HOUR_KEY), "left")
+    by_hour = each_hour(explained, "label", "attributions", "prediction")
+    overall = predicted.selectExpr(
+        "sum(hours) AS hours",
         "sum(hours * pow(label - prediction, 2)) / sum(hours) AS test_mse",
         "sum(hours * prediction) / sum(hours) AS mean_prediction",
-        "max(base_value) AS base_value",
     )
+    by_feature = explained.select("hours", F.explode("attributions")).groupBy("key")
     steps = [
-        partial(mean_attributions, explained, tree),
+        by_feature.agg(F.expr("sum(hours * abs(value))"), F.expr("sum(hours * value)")).collect,
         overall.first,
         partial(save_table, by_hour, f"{output}/attributions"),
-        partial(save_model, spark, tree, f"{output}/model"),
     ]
-    means, figures, *_ = concurrently(spark, steps)
-    shared = {"train_mse": grown.squared_error() / data.train_size, **figures.asDict()}
+    sums, figures, _ = concurrently(spark, steps)
+    means = dict.fromkeys(data.encoder.features, (0.0, 0.0))
+    means |= {name: (size / figures.hours, signed / figures.hours) for name, size, signed in sums}
+    shared = {"train_mse": train_mse, "base_value": base_value, **figures.asDict()}
     ranked = sorted(means.items(), key=lambda entry: (-entry[1][0], entry[0]))
     rows = [
         {"feature": name, "rank": rank, "importance": size, "mean_attribution": signed, **shared}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,13 +12,14 @@ from dockcast.models import model as model_module
 from dockcast.models.dataset import each_hour
 from dockcast.models.features import FeatureEncoder
 from dockcast.models.forest import Forest
+from dockcast.models.full_tree import FullTree
 from dockcast.models.model import load_model
 from dockcast.models.tree import collapse, grow_tree
-from dockcast.plans import explain, training
+from dockcast.plans import evaluation, explain, features, training
 from dockcast.plans.features import training_set
 from tests import odd_tables
 from tests import plain_models as plain
-from tests.support import numbered, write_tables
+from tests.support import at, numbered, ride, write_tables
 
 
 def frame(rows) -> pd.DataFrame:
@@ -33,6 +36,26 @@ def background(hours: pd.DataFrame) -> pd.DataFrame:
     return plain.feature_matrix(hours).iloc[[step * train_rows // 100 for step in range(100)]]
 
 
+def as_run(tree: FullTree) -> dict:
+    nodes = sorted(tree.nodes.collect(), key=lambda node: node.path)
+    number = {node.path: place for place, node in enumerate(nodes)}
+    listed = [
+        {name: node[name] for name in ("feature", "threshold", "leaf_value")}
+        | {"node_no": number[node.path], "left_no": number.get(f"{node.path}L")}
+        | {"right_no": number.get(f"{node.path}R")}
+        for node in nodes
+    ]
+    return {"algorithm": "tree", "features": tree.encoder.features, "nodes": listed}
+
+
+def hourly_rides(hours, **changes) -> list[dict]:
+    start = at("2023-02-01 00:10")
+    return numbered(
+        ride(str(start + timedelta(hours=hour)), **{k: own(hour) for k, own in changes.items()})
+        for hour in hours
+    )
+
+
 def test_tree_predicts_the_mean_of_each_leaf_within_its_limits(spark, filled_dir, tmp_path):
     hours = plain.station_hours(filled_dir)
     result = frame(training.tree_regression(spark, filled_dir, str(tmp_path)))
@@ -117,6 +140,72 @@ def test_forest_generalizes_and_is_reloaded_whole(spark, filled_dir, tmp_path):
     assert Forest.load(spark, f"{tmp_path}/forest").model.getNumTrees == 100
 
 
+def test_forest_draws_the_hours_of_one_long_gap_singly(spark, tmp_path):
+    rides = hourly_rides([*range(100), *range(1100, 1200)], bike_undocked=lambda hour: 1 + hour % 2)
+    folder = write_tables(tmp_path, training_input=rides)
+    hours, result = plain.station_hours(folder), frame(training.forest_regression(spark, folder))
+    train = hours.random_split == "train"
+    assert result.rmse[train].max() <= 1.1 * two_means_error(hours[train]) ** 0.5
+    assert result.prediction[hours.label == 0].max() == 0
+
+
+def test_the_full_tree_gives_each_train_row_the_mean_of_its_equals(spark, filled_dir, tmp_path):
+    hours = plain.station_hours(filled_dir)
+    x, train = plain.feature_matrix(hours), hours.split == "train"
+    result = frame(training.fully_grown_tree(spark, filled_dir, str(tmp_path)))
+    kinds = x[train].round(7).apply(tuple, axis=1)
+    means = hours.label[train].groupby(kinds).transform("mean")
+    np.testing.assert_allclose(result.prediction[train], means)
+    errors = ((result.label - result.prediction) ** 2).groupby(result.split)
+    np.testing.assert_allclose(result.mse, errors.transform("mean"), atol=1e-12)
+    paths = result.leaf_path[train]
+    assert set(result.leaf_path) == set(paths)
+    leaves = result[train].drop_duplicates(["leaf_path", "label"])
+    for parent in {path[:-1] for path in paths if path}:
+        assert leaves.label[leaves.leaf_path.str.startswith(parent)].nunique() > 1
+    saved = as_run(FullTree.load(spark, f"{tmp_path}/model"))
+    np.testing.assert_allclose(result.prediction, plain.predict(saved, x))
+
+
+def test_a_tree_too_large_for_one_task_is_grown_out_and_explained_whole(spark):
+    rows = spark.range(120_000).selectExpr(
+        *[f"0 AS {name}" for name in plain.NUMBER_FEATURES if name not in ("hour", "duration")],
+        "string(id) AS start_station_name",
+        "timestamp_ntz'2023-02-01' AS hour_start",
+        "1 AS hours",
+        "id % 7 AS hour",
+        "id % 11 / 1000 AS duration",
+        "array('Fog', 'Rain', NULL)[id % 3] AS condition",
+        "id % 7 + 9 * (id % 3) + pmod(hash(id % 231), 3) + if(id = 0, 50, 0) AS label",
+    )
+    encoder = FeatureEncoder({"condition": ["Fog", "Rain"]})
+    encoded = encoder.encode(rows)
+    tree = FullTree.fit(encoded, encoder, branch_rows=60)
+    assert tree.nodes.where("branch IS NULL").count() > 2
+    scored = tree.predict(encoded, "label").selectExpr("sum(pow(label - prediction, 2))").first()[0]
+    assert scored == pytest.approx(50**2 * (1 - 1 / 520))
+    assert scored <= grow_tree(collapse(encoded, encoder), encoder, 10).squared_error()
+
+    few = encoded.where("int(start_station_name) < 12")
+    x = few.selectExpr(*[f"{sql} AS `{name}`" for name, sql in encoder.inputs.items()]).toPandas()
+    run = as_run(tree)
+    for row in tree.explain(few, few).collect()[:3]:
+        expected = plain.shapley_values(run, x.iloc[int(row.start_station_name)], x)
+        assert dict.fromkeys(expected, 0) | row.attributions == pytest.approx(expected, abs=1e-9)
+
+
+def test_thousands_of_conditions_are_all_encoded(spark, tmp_path):
+    rides = hourly_rides(range(7200), condition=lambda hour: f"Kind {hour:04}")
+    runs = [odd_tables.linear_run("l"), odd_tables.tree_run("t")]
+    folder = write_tables(tmp_path, training_input=rides, model_runs=runs)
+    assert evaluation.regression_metrics(spark, folder).count() == 6
+    flags = features.impute_and_encode(spark, folder).selectExpr(
+        "size(condition_flags) = 5040",
+        "array_position(condition_flags, 1) = if(split = 'train', int(right(condition, 4)) + 1, 0)",
+    )
+    assert flags.distinct().collect() == [(True, True)]
+
+
 def test_attributions_are_the_shapley_values_by_definition(spark, filled_dir):
     hours, run = plain.station_hours(filled_dir), plain.newest_runs(filled_dir)["tree"]
     x = plain.feature_matrix(hours)[hours.split == "test"].reset_index(drop=True)
@@ -150,8 +239,7 @@ def test_sensitivity_figures_follow_from_what_is_saved(spark, filled_dir, tmp_pa
     x, train, test = plain.feature_matrix(hours), hours.split == "train", hours.split == "test"
     ranking = explain.model_sensitivity(spark, filled_dir, str(tmp_path))
     result = ranking.toPandas().set_index("feature")
-    tree = load_model(spark, f"{tmp_path}/model")
-    predictions = plain.predict(tree.as_row(), x)
+    predictions = plain.predict(as_run(FullTree.load(spark, f"{tmp_path}/model")), x)
     figures = result.iloc[0]
     assert figures.train_mse == pytest.approx(plain.scores(hours.label[train], predictions)["mse"])
     assert figures.train_mse <= two_means_error(hours[train])
@@ -162,11 +250,12 @@ def test_sensitivity_figures_follow_from_what_is_saved(spark, filled_dir, tmp_pa
         figures.mean_prediction - figures.base_value
     )
 
-    saved = np.stack(frame(spark.read.parquet(f"{tmp_path}/attributions")).attributions)
+    stored = frame(spark.read.parquet(f"{tmp_path}/attributions")).attributions
+    saved = pd.DataFrame([dict(own or []) for own in stored]).fillna(0)
     np.testing.assert_allclose(
         saved.sum(axis=1), predictions[test] - figures.base_value, atol=1e-10
     )
-    importance = pd.Series(np.abs(saved).mean(axis=0), tree.tested_features)
+    importance = saved.abs().mean()
     np.testing.assert_allclose(
         result.importance[x.columns], importance.reindex(x.columns, fill_value=0)
     )
