@@ -1,7 +1,8 @@
 """Expressions that cut HTML tables into cells.
 
-Tag case, attribute quoting and omitted end tags do not matter. Tables inside tables are not
-supported. The patterns are possessive, so their time is linear in the size of the page.
+Tag case, attribute quoting and omitted end tags of rows and cells do not matter. A table inside a
+cell adds only its text to that cell. The patterns are possessive, so their time is linear in the
+size of the page.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _NAME_END = r"(?=[\s/>])"
 _NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 _INNER_TAG = rf"(?i)</?+(?!t[rdh]{_NAME_END})[a-z]{_ATTRIBUTES}>"
+_ROW_OR_CELL_TAG = rf"(?i)</?+t[rdh]{_NAME_END}{_ATTRIBUTES}>"
 
 # The character entities found in nearly every reading; Python decodes only the others.
 _COMMON_ENTITIES = {"&nbsp;": "\xa0", "&deg;": "°", "&#176;": "°"}
@@ -28,10 +30,33 @@ def _elements(markup: Column, tag: str, ended_by: str) -> Column:
 
 
 def tables(page: Column | str) -> Column:
-    """The markup of each table of a page, leaving out comments, scripts and style sheets."""
-    pieces = F.split(F.regexp_replace(page, _NOT_CONTENT, ""), rf"<(?=/?(?i:table){_NAME_END})")
-    opened = F.filter(pieces, lambda piece, place: (place > 0) & ~piece.startswith("/"))
-    return F.transform(opened, lambda piece: F.concat(F.lit("<"), piece))
+    """The markup of each table in order of opening, without comments, scripts and style sheets."""
+    parts = F.split(F.regexp_replace(page, _NOT_CONTENT, ""), rf"<(?=/?(?i:table){_NAME_END})")
+
+    def after(depths: Column, piece: Column) -> Column:
+        step = F.when(piece.startswith("/"), -1).otherwise(1)
+        return F.array_append(depths, F.element_at(depths, -1) + step)
+
+    def assembled(pieces: Column, depths: Column) -> Column:
+        """Piece i begins with a table's start or end tag, and lies at ``depths[i + 1]``."""
+
+        def table(opening: Column, at: Column) -> Column:
+            def own_part(piece: Column, step: Column) -> Column:
+                inner = depths[at + step + 1] > depths[at + 1]
+                return F.when(inner, F.regexp_replace(piece, _ROW_OR_CELL_TAG, "")).otherwise(piece)
+
+            closed = F.array_position(F.slice(depths, at + 3, F.size(depths)), depths[at])
+            count = F.when(closed > 0, closed.cast("int")).otherwise(F.size(pieces))
+            markup = F.concat_ws("<", F.lit(""), F.transform(F.slice(pieces, at + 1, count), own_part))
+            return F.when(~opening.startswith("/"), markup)
+
+        return F.array_compact(F.transform(pieces, table))
+
+    def whole(pieces: Column) -> Column:
+        start = F.array(F.lit(0)).cast("array<int>")
+        return F.aggregate(pieces, start, after, lambda depths: assembled(pieces, depths))
+
+    return F.transform(F.array(F.filter(parts, lambda _, place: place > 0)), whole)[0]
 
 
 def table_by_attribute(found: Column, attribute: str, value: str) -> Column:

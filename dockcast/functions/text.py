@@ -63,9 +63,11 @@ def parse_json_document(text: Column | str, schema: StructType) -> Column:
     """The declared fields of a JSON object; null unless the whole text is valid JSON.
 
     ``from_json`` ignores whatever follows the first value. Enclosing the text puts a marker behind
-    it, which the parser reaches only if nothing is cut off or left over.
+    it, which the parser reaches only if nothing is cut off. Whatever is left over cannot be valid
+    both inside that object and inside an array.
     """
     enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     layout = StructType().add("document", schema).add("complete", BooleanType())
     parsed = F.array(F.from_json(enclosed, layout, STRICT_JSON))
-    return F.transform(parsed, lambda each: F.when(each["complete"], each["document"]))[0]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.transform(parsed, lambda each: F.when(each["complete"] & alone, each["document"]))[0]

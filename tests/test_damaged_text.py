@@ -20,12 +20,13 @@ from tests import odd_tables, plain_models
 from tests.support import assert_same_rows, at, numbered, write_tables
 
 VALUES = [1, -2.5, "3", "", None, True, [], {}, [{"capacity": 4}], {"capacity": [5]}, [[1], {}]]
+TAILS = [',"x":1', ',"complete":true}', ",1", "],[1", '],"x":[1', ' {"a":1}', "]", " \n"]
 
 
 def damaged(text: str) -> list[str]:
     """The text cut off, shortened and added to at every position."""
     draw = random.Random(11)
-    return [
+    return [text + tail for tail in TAILS] + [
         variant
         for place in range(len(text) + 1)
         for variant in (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from dockcast.plans import weather
 from dockcast.plans.trips_sql import CLEAN_TRIPS
 from dockcast.plans.weather_sql import with_nearest_weather
@@ -41,6 +43,24 @@ def test_end_tags_may_be_left_out_and_pages_may_be_huge(spark):
     assert found.where("obs_time = row_no - 1 AND temperature = 'x'").count() == 30_000
 
 
+@pytest.mark.parametrize(
+    ("inner", "text"),
+    [
+        ("<table></table>", "ab"),
+        ("<TABLE><tr><td>1</td><td><table><tr><th>2</table></td></tr></TABLE>", "a12b"),
+    ],
+)
+def test_a_table_inside_a_cell_adds_only_its_text(spark, inner, text):
+    rows = f"<tr><th>Time<tr><td>1<td>a{inner}b<td>c<tr><td>2<tr><td>3</tr>"
+    page = f"<table><tr><td><table aria-labelledby='History observation'>{rows}</table><tr><td>4"
+    found = observation_rows(spark.createDataFrame([(page,)], "html string"))
+    assert found.select("obs_time", "temperature", "dew_point").collect() == [
+        ("1", text, "c"),
+        ("2", None, None),
+        ("3", None, None),
+    ]
+
+
 def test_rides_match_only_the_pages_of_their_own_month(spark, data_dir, tmp_path):
     pages = [page for page in read_rows(data_dir, "weather_pages") if page["site_id"] == "WP00001"]
     reports = [
