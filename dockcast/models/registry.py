@@ -43,10 +43,15 @@ def registered(runs: DataFrame, model_name: str = SERVED_MODEL) -> DataFrame:
     return runs.where((F.col("model_name") == model_name) & F.col("model_version").isNotNull())
 
 
-def served_run(runs: DataFrame, model_name: str = SERVED_MODEL) -> Row | None:
-    """The run with a model's highest version; a non-finite ``val_r2`` is None."""
+def served(runs: DataFrame, model_name: str = SERVED_MODEL) -> DataFrame:
+    """The run with a model's highest version, if there is one; a non-finite ``val_r2`` is null."""
     versions = registered(runs, model_name).withColumn("val_r2", finite("val_r2"))
-    return versions.orderBy(F.desc("model_version"), F.desc("run_id")).first()
+    return versions.orderBy(F.desc("model_version"), F.desc("run_id")).limit(1)
+
+
+def served_run(runs: DataFrame, model_name: str = SERVED_MODEL) -> Row | None:
+    """The row of ``served``."""
+    return served(runs, model_name).first()
 
 
 def incumbent_for(runs: DataFrame, run_ids: Sequence[str]) -> Row | None:

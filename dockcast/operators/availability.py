@@ -47,21 +47,46 @@ def classic_bikes() -> Column:
 
 def pair_feeds(parsed: DataFrame) -> DataFrame:
     """One row per station that both feeds of a snapshot list, from their newest usable fetches."""
+    return pair_elements(newest_feeds(parsed)).where("paired").drop("paired")
+
+
+def newest_feeds(parsed: DataFrame) -> DataFrame:
+    """One row per snapshot, with the elements of each feed's newest usable fetch."""
     usable = parsed.where(F.col("stations").isNotNull())
-    snapshots = usable.groupBy(*SNAPSHOT_KEY).agg(
+    return usable.groupBy(*SNAPSHOT_KEY).agg(
         *[
             F.max_by("stations", F.when(F.col("feed") == feed, F.col("fetch_id"))).alias(feed)
             for feed in (INFORMATION, STATUS)
         ]
     )
-    key = [*SNAPSHOT_KEY, "station_id"]
-    information = snapshots.select(*SNAPSHOT_KEY, F.inline(INFORMATION))
-    status = snapshots.select(*SNAPSHOT_KEY, F.inline(STATUS))
-    # Both sides are far larger than the compressed bodies that Spark's estimate is based on.
-    paired = information.select(*key, *INFORMATION_FIELDS).join(
-        status.select(*key, *STATUS_FIELDS).hint("merge"), key
+
+
+def pair_elements(snapshots: DataFrame) -> DataFrame:
+    """Match the two feeds of each snapshot by station. Rows without a match are not ``paired``.
+
+    Every snapshot keeps at least one row. Its elements already lie in one task, so grouping them by
+    station needs no further shuffle.
+    """
+    elements = snapshots.select(
+        *SNAPSHOT_KEY,
+        F.array_size(INFORMATION).alias("informed"),
+        F.posexplode_outer(F.concat(INFORMATION, STATUS)).alias("place", "element"),
+    ).selectExpr(*SNAPSHOT_KEY, "place < informed AS informs", "element.*")
+
+    def side(test: Column, fields: tuple[str, ...]) -> Column:
+        return F.collect_list(F.when(test & F.col("station_id").isNotNull(), F.struct(*fields)))
+
+    stations = elements.groupBy(*SNAPSHOT_KEY, "station_id").agg(
+        side(F.col("informs"), INFORMATION_FIELDS).alias("information"),
+        side(~F.col("informs"), STATUS_FIELDS).alias("status"),
+    )
+    return (
+        stations.withColumn("paired", F.expr("size(information) > 0 AND size(status) > 0"))
+        .select("*", F.inline_outer("information"))
+        .select("*", F.inline_outer("status"))
+        .withColumn("num_cl_bikes_available", classic_bikes())
+        .select(*SNAPSHOT_FIELDS, "paired")
     )
-    return paired.withColumn("num_cl_bikes_available", classic_bikes()).select(*SNAPSHOT_FIELDS)
 
 
 def status_readings(parsed: DataFrame) -> DataFrame:

@@ -53,18 +53,21 @@ def valid_rides(trips: DataFrame) -> DataFrame:
     return with_measures(trips).where(rule)
 
 
-def clean(trips: DataFrame, *extra: str) -> DataFrame:
+def clean(trips: DataFrame) -> DataFrame:
     """Complete, valid rides, each once per ``year_month``, with calendar fields.
 
     Copies are rows equal in all 13 fields as delivered. Rides are filtered first, so the only
-    shuffle carries no rejected row. ``extra`` names further columns to keep.
+    shuffle carries no rejected row. A stream remembers only a digest of each ride.
     """
-    # Two valid texts are equal exactly if they give the same time and have the same length.
-    lengths = {f"{name}_length": F.octet_length(name) for name in TRIP_TIMES}
-    complete = trips.select(YEAR_MONTH, *TRIP_FIELDS, *extra).where(is_complete())
-    rides = valid_rides(complete.withColumns(lengths)).distinct()
-    rides = rides.withColumns(calendar_fields("started_at", *CALENDAR))
-    return rides.select(*CLEAN_TRIP_FIELDS, *extra)
+    complete = trips.select(YEAR_MONTH, *TRIP_FIELDS).where(is_complete())
+    if trips.isStreaming:
+        marked = complete.withColumn("fingerprint", trip_fingerprint())
+        rides = valid_rides(marked).dropDuplicates([YEAR_MONTH, "fingerprint"])
+    else:
+        # Two valid texts are equal exactly if they give the same time and have the same length.
+        lengths = {f"{name}_length": F.octet_length(name) for name in TRIP_TIMES}
+        rides = valid_rides(complete.withColumns(lengths)).distinct()
+    return rides.withColumns(calendar_fields("started_at", *CALENDAR)).select(*CLEAN_TRIP_FIELDS)
 
 
 def trip_fingerprint() -> Column:

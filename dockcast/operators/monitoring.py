@@ -12,6 +12,11 @@ from dockcast.functions.numbers import is_finite
 from dockcast.functions.times import period_start
 
 PERIOD_SECONDS = (30, 60)
+# Alerts are first found within blocks of this length, so that a late point changes only its block.
+BLOCK_SECONDS = 600
+BLOCK_KEY = ("deployment", "block_start")
+
+BELOW, ABOVE = "below", "above"
 
 POINT_FIELDS = {
     "point_id": "bigint",
@@ -35,15 +40,35 @@ ALERT_FIELDS = {
     "alert_end": "timestamp_ntz",
     "periods": "bigint",
     "lowest_mean": "double",
+    "highest_mean": "double",
 }
 
 
 @dataclass(frozen=True)
 class AlertPolicy:
-    """A window breaches when the mean of ``metric`` is strictly below ``floor``."""
+    """Fires once ``metric`` has been strictly below or above ``threshold`` for ``hold`` periods."""
 
     metric: str = "r2"
-    floor: float = 0.5
+    comparison: str = BELOW
+    threshold: float | None = 0.5
+    hold: int = 1
+    name: str = "r2_floor"
+
+    def __post_init__(self) -> None:
+        if self.comparison not in (BELOW, ABOVE) or self.hold < 1:
+            raise ValueError(f"A policy compares {BELOW} or {ABOVE}, for at least one period")
+
+    @classmethod
+    def parse(cls, text: str) -> AlertPolicy:
+        """From ``NAME:METRIC:COMPARISON:THRESHOLD:HOLD``, where the threshold may be left empty."""
+        name, metric, comparison, threshold, hold = text.split(":")
+        return cls(metric, comparison, float(threshold) if threshold else None, int(hold), name)
+
+    def breached_by(self, value: Column | str) -> Column:
+        """Values are rounded to nine places first. Without a threshold, none breaches."""
+        rounded, threshold = F.round(value, 9), F.lit(self.threshold)
+        breach = rounded < threshold if self.comparison == BELOW else rounded > threshold
+        return F.coalesce(breach, F.lit(False))
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -62,33 +87,57 @@ def window_means(points: DataFrame, periods: Sequence[int] = PERIOD_SECONDS) ->
     ]
     return (
         usable_points(points)
-        .distinct()
+        .dropDuplicates(["point_id"])
         .select("deployment", "metric", "value", F.inline(F.array(*windows)))
         .groupBy("period_seconds", "deployment", "metric", "window_start")
         .agg(F.count("*").alias("points"), F.avg("value").alias("mean_value"))
     )
 
 
-def daily_alerts(means: DataFrame, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
-    """Runs of adjacent breaching windows, cut at midnight so that no task sees more than a day."""
-    breaches = means.where(
-        (F.col("metric") == policy.metric) & (F.round("mean_value", 9) < policy.floor)
-    ).selectExpr(
+def block_means(points: DataFrame, periods: Sequence[int] = PERIOD_SECONDS) -> DataFrame:
+    """Per deployment and block of one metric's points, the means of all its ``windows``."""
+    second = (F.minute("ts") * 60 + F.second("ts")) % BLOCK_SECONDS
+    windows = [
+        f"struct({seconds} AS period_seconds, {start} AS start, avg(value) "
+        f"FILTER (WHERE second >= {start} AND second < {start + seconds}) AS mean_value)"
+        for seconds in periods
+        for start in range(0, BLOCK_SECONDS, seconds)
+    ]
+    return (
+        usable_points(points)
+        .dropDuplicates(["point_id"])
+        .withColumns({"block_start": period_start("ts", BLOCK_SECONDS), "second": second})
+        .groupBy(*BLOCK_KEY)
+        .agg(F.expr(f"array({', '.join(windows)}) AS windows"))
+    )
+
+
+def block_alerts(blocks: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """The runs of breaching windows within each block. A block without any keeps a row of nulls."""
+    breaches = F.filter("windows", lambda window: policy.breached_by(window.mean_value))
+    windows = blocks.select(*BLOCK_KEY, F.inline_outer(breaches)).selectExpr(
+        *BLOCK_KEY,
         "period_seconds",
-        "deployment",
-        "to_date(window_start) AS day",
-        "window_start AS alert_start",
-        "window_start + period_seconds * INTERVAL 1 SECOND AS alert_end",
+        "block_start + start * INTERVAL 1 SECOND AS alert_start",
+        "block_start + (start + period_seconds) * INTERVAL 1 SECOND AS alert_end",
         "1L AS periods",
         "mean_value AS lowest_mean",
+        "mean_value AS highest_mean",
     )
-    return join_adjacent(breaches, "day")
+    return join_adjacent(windows, "block_start")
 
 
-def touches_midnight() -> Column:
-    """Whether a daily alert might continue on the day before or after."""
-    start, end = F.col("alert_start"), F.col("alert_end")
-    return (start == period_start(start, 86_400)) | (end == period_start(end, 86_400))
+def whole_alerts(runs: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """Join the ``block_alerts`` that meet at a block's edge, and keep those that last long enough.
+
+    An alert has its ``lowest_mean`` if the policy looks below, and else its ``highest_mean``.
+    """
+    runs = runs.dropna(subset="alert_start")
+    block_end = f"block_start + INTERVAL {BLOCK_SECONDS} SECONDS"
+    at_edge = F.expr(f"alert_start = block_start OR alert_end = {block_end}")
+    alerts = join_adjacent(runs.where(at_edge)).unionByName(runs.where(~at_edge).drop("block_start"))
+    other = "highest_mean" if policy.comparison == BELOW else "lowest_mean"
+    return alerts.where(F.col("periods") >= policy.hold).drop(other)
 
 
 def join_adjacent(alerts: DataFrame, *within: str) -> DataFrame:
@@ -105,6 +154,20 @@ def join_adjacent(alerts: DataFrame, *within: str) -> DataFrame:
             F.max("alert_end").alias("alert_end"),
             F.sum("periods").alias("periods"),
             F.min("lowest_mean").alias("lowest_mean"),
+            F.max("highest_mean").alias("highest_mean"),
         )
-        .select(*ALERT_FIELDS)
+        .select(*ALERT_FIELDS, *within)
     )
+
+
+def with_streaks(days: DataFrame, day: str, policy: AlertPolicy) -> DataFrame:
+    """Add ``streak``, the calendar days in a row whose ``value`` breaches, and ``firing``.
+
+    There is one row per ``policy`` and day, so the calendar bounds the windows.
+    """
+    breach = policy.breached_by("value")
+    counted = F.count_if(breach).over(Window.partitionBy("policy").orderBy(day))
+    # Within a streak, the date and the number of breaches so far rise in step.
+    streaks = days.withColumn("run", F.unix_date(day) - counted)
+    streak = F.count_if(breach).over(Window.partitionBy("policy", "run").orderBy(day)).cast("int")
+    return streaks.withColumns({"streak": streak, "firing": streak >= policy.hold}).drop("run")

@@ -41,7 +41,8 @@ def station_availability(
     """The hourly feed job: pair both feeds per snapshot and store each under its minute stamp.
 
     Unusable fetches are reported. A rerun replaces the snapshots that it has both feeds for, and
-    keeps all others, also those of other systems under the same stamp.
+    keeps all others, also those of other systems under the same stamp. Stamps are nested under
+    their day, and only the days of the input are listed.
     """
     output = output_folder(spark, output_dir)
     fetches = spread(read_table(spark, data_dir, "station_feeds"))
@@ -53,7 +54,8 @@ def station_availability(
     snapshots = pair_feeds(parsed).withColumn("stamp", stamp)
     feeds = parsed.where(usable).groupBy(*SNAPSHOT_KEY).agg(F.count_distinct("feed").alias("feeds"))
     renewed = feeds.where("feeds > 1")
-    table = PartitionedTable(spark, f"{output}/availability", ddl(STAMPED_FIELDS), "stamp")
+    path = f"{output}/availability"
+    table = PartitionedTable(spark, path, ddl(STAMPED_FIELDS), "stamp", len("yyyyMMdd"))
     table.merge(
         parsed,
         lambda stored: stored.join(renewed, list(SNAPSHOT_KEY), "anti").unionByName(snapshots),

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ BATCH = "batch"
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = "publishing"
+_PREFIX = "prefix"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -62,31 +63,35 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table divided by one text column, changed a whole partition at a time."""
+    """A Parquet table divided by one text column, changed a whole partition at a time.
+
+    With ``prefix_length``, partitions are nested in one folder per prefix of their value, such as
+    the day of a time stamp, and a change lists only the folders of its own prefixes.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     column: str
+    prefix_length: int = 0
 
     @classmethod
     def shaped_like(cls, rows: DataFrame, path: str, column: str) -> PartitionedTable:
         """A table with the columns of ``rows``."""
         return cls(rows.sparkSession, path, rows.schema.toDDL(), column)
 
-    def partitions(self) -> dict[str, str]:
-        """The stored partition values, each with its folder."""
-        prefix = f"{self.column}="
-        names = [name for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-        return {
-            unquote(name.removeprefix(prefix)).replace(_EMPTY_PARTITION, ""): f"{self.path}/{name}"
-            for name in names
-        }
+    def partitions(self, values: Collection[str] | None = None) -> dict[str, str]:
+        """The stored partition values, or those among ``values``, each with its folder."""
+        parents = [self.path]
+        if self.prefix_length:
+            prefixes = values and {value[: self.prefix_length] for value in values}
+            parents = _subfolders(self.spark, self.path, _PREFIX, prefixes).values()
+        found = [_subfolders(self.spark, parent, self.column, values) for parent in parents]
+        return {value: folder for own in found for value, folder in own.items()}
 
     def read(self, values: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed."""
-        stored = self.partitions()
-        folders = [stored[value] for value in stored if values is None or value in values]
+        folders = self._top_folders() if values is None else self.partitions(values).values()
         schema = StructType.fromDDL(self.schema)
         if not folders:
             return empty_table(self.spark, schema)
@@ -95,16 +100,20 @@ class PartitionedTable:
 
     def overlap(self, source: DataFrame) -> list[str]:
         """The stored partitions that an input has rows for, and that a rerun on it must replace."""
-        stored = self.partitions()
-        return [v for v in partition_values(source, self.column) if v in stored] if stored else []
+        if not self._top_folders():
+            return []
+        return list(self.partitions(partition_values(source, self.column)))
 
     def replace(self, rows: DataFrame, values: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``values``.
 
         Spark writes the new files aside and moves each partition in whole when all are complete.
         """
-        owned = [folder for value, folder in self.partitions().items() if value in values]
-        _overwrite_partitions(rows, self.path, [self.column], owned)
+        columns = [self.column]
+        if self.prefix_length:
+            rows = rows.withColumn(_PREFIX, F.substring(self.column, 1, self.prefix_length))
+            columns.insert(0, _PREFIX)
+        _overwrite_partitions(rows, self.path, columns, self.partitions(values).values())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows.
@@ -134,6 +143,10 @@ class PartitionedTable:
         """Rows arranged to give few, evenly sized files; a large partition is still split."""
         return rows.hint("rebalance", self.column)
 
+    def _top_folders(self) -> Collection[str]:
+        top = _PREFIX if self.prefix_length else self.column
+        return _subfolders(self.spark, self.path, top).values()
+
 
 class BatchLog:
     """A partitioned table that grows batch by batch.
@@ -149,28 +162,86 @@ class BatchLog:
         """The rows of all batches, in all partitions or in some."""
         return self._table.read(values).drop(BATCH)
 
-    def append(self, rows: DataFrame, batch: int | str) -> list[str]:
-        """Add or replace a batch, and return the partitions that it has ever fallen in."""
+    def append(self, rows: DataFrame, batch: int | str, earlier: Collection[str] = ()) -> None:
+        """Add or replace a batch, without reading or listing any other.
+
+        If the batch has changed since it was last written, ``earlier`` names its former partitions.
+        """
         table = self._table
+        owned = [
+            folder
+            for partition in table.partitions(earlier).values()
+            for folder in _subfolders(table.spark, partition, BATCH, [str(batch)]).values()
+        ]
         tagged = table.clustered(rows).withColumn(BATCH, F.lit(str(batch)))
-        earlier = self._folders(batch).values()
-        _overwrite_partitions(tagged, table.path, [table.column, BATCH], earlier)
-        return list(self._folders(batch))
-
-    def _folders(self, batch: int | str) -> dict[str, str]:
-        spark, schema = self._table.spark, self._table.schema
-        batches = {
-            value: PartitionedTable(spark, folder, schema, BATCH).partitions()
-            for value, folder in self._table.partitions().items()
-        }
-        return {value: found[str(batch)] for value, found in batches.items() if str(batch) in found}
-
-    def unseen(self, rows: DataFrame, batch: int | str, key: str) -> DataFrame:
-        """The rows whose key no other batch has stored in the same partition."""
-        column = self._table.column
-        stored = self._table.read(partition_values(rows, column))
-        seen = stored.where(F.col(BATCH) != str(batch)).select(column, key)
-        return rows.join(seen, [column, key], "anti")
+        _overwrite_partitions(tagged, table.path, [table.column, BATCH], owned)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table in which each numbered batch of a stream replaces the rows of its own keys.
+
+    A batch only writes its own rows, to a folder named after it, and readers take each key from the
+    newest folder that has it. Whenever ``fan_in`` folders of one size have gathered, the batch that
+    completes them writes them as one. Which folders are current thus follows from the number of
+    batches alone, and after a year of one batch a minute there are still fewer than seventy.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    fan_in: int = 16
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store the next batch, counted from 0, or the last one again."""
+        count = batch + 1
+        changes = rows.select(StructType.fromDDL(self.schema).names).withColumn(
+            BATCH, F.lit(batch).cast("bigint")
+        )
+        if absorbed := self._folders(batch, down_to=count - self._batches_in(count)):
+            changes = self._newest(self._stored(absorbed).unionByName(changes))
+        changes.write.mode("overwrite").parquet(f"{self.path}/{count}")
+        write_note(self.spark, f"{self.path}/_batches", str(count))
+
+    def read(self) -> DataFrame:
+        """The current rows of every key."""
+        folders = self._folders(int(read_note(self.spark, f"{self.path}/_batches") or 0))
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self._newest(self._stored(folders)).drop(BATCH)
+
+    def _batches_in(self, folder: int) -> int:
+        return 1 if folder % self.fan_in else self.fan_in * self._batches_in(folder // self.fan_in)
+
+    def _folders(self, count: int, down_to: int = 0) -> list[str]:
+        folders = []
+        while count > down_to:
+            folders.append(f"{self.path}/{count}")
+            count -= self._batches_in(count)
+        return folders
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(*folders)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _subfolders(
+    spark: SparkSession, folder: str, column: str, values: Collection[str] | None = None
+) -> dict[str, str]:
+    """The partition folders of one column inside a folder, by value."""
+    if values is not None and not values:
+        return {}
+    prefix = f"{column}="
+    stored = {
+        unquote(name.removeprefix(prefix)).replace(_EMPTY_PARTITION, ""): f"{folder}/{name}"
+        for name in list_names(spark, folder)
+        if name.startswith(prefix)
+    }
+    return stored if values is None else {v: stored[v] for v in values if v in stored}
 
 
 def _overwrite_partitions(

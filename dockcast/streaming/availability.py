@@ -3,85 +3,72 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockcast.functions.times import period_label
 from dockcast.operators.availability import (
     PAIRED_FIELDS,
     READING_FIELDS,
     SNAPSHOT_FIELDS,
+    SNAPSHOT_KEY,
     STATUS_FIELDS,
     classic_bikes,
     latest_readings,
-    pair_feeds,
+    newest_feeds,
+    pair_elements,
     status_readings,
 )
 from dockcast.schemas import ddl
-from dockcast.sources.feeds import element_type, parse_fetches
-from dockcast.sources.store import BatchLog, PartitionedTable
-from dockcast.streaming.job import PERIOD, StreamJob, cached
-
-_FETCH_FIELDS = {
-    "fetch_id": "bigint",
-    "system_id": "string",
-    "snapshot_ts": "timestamp_ntz",
-    "feed": "string",
-    "stations": f"array<{element_type(PAIRED_FIELDS)}>",
-    PERIOD: "string",
-}
+from dockcast.sources.feeds import parse_fetches
+from dockcast.sources.store import UpsertTable
+from dockcast.streaming.job import StreamJob
 
 
 class AvailabilityStream(StreamJob):
     """Maintain the history of paired snapshots, whichever feed comes first and however late.
 
-    Usable fetches are logged once parsed. The periods that a batch touches are then paired afresh
-    from that log, so a newer fetch replaces what an older one gave.
+    The state is each snapshot's newest usable fetch of either feed. The snapshots that a batch
+    touches are paired afresh, so a newer fetch replaces what an older one gave.
     """
 
     source_table = "station_feeds"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, grain: str = "day"):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = ddl({**SNAPSHOT_FIELDS, PERIOD: "string"})
-        self._period = period_label("snapshot_ts", grain)
-        self._fetches = BatchLog(spark, f"{self.output_dir}/fetches", ddl(_FETCH_FIELDS), PERIOD)
-        self._snapshots = PartitionedTable(spark, f"{self.output_dir}/snapshots", schema, PERIOD)
+        schema = ddl({**SNAPSHOT_FIELDS, "paired": "boolean"})
+        self._snapshots = UpsertTable(spark, f"{self.output_dir}/snapshots", schema, SNAPSHOT_KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        usable = parse_fetches(arrivals, PAIRED_FIELDS).where(F.col("stations").isNotNull())
-        return usable.withColumn(PERIOD, self._period).select(*_FETCH_FIELDS)
+        return newest_feeds(parse_fetches(arrivals, PAIRED_FIELDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods = self._fetches.append(batch, batch_id)
-        paired = pair_feeds(self._fetches.read(periods))
-        self._snapshots.replace(paired.withColumn(PERIOD, self._period), periods)
+        # Unpaired rows are stored too, so that a snapshot can be replaced by nothing.
+        self._snapshots.upsert(pair_elements(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._snapshots.read().drop(PERIOD)
+        return self._snapshots.read().where("paired").drop("paired")
 
 
 class CurrentAvailabilityStream(StreamJob):
     """Maintain one current row per station; a late fetch of an older snapshot never overwrites."""
 
     source_table = "station_feeds"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, shards: int = 4):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = ddl({**READING_FIELDS, "shard": "string"})
-        self._shard = F.pmod(F.xxhash64("system_id"), F.lit(shards)).cast("string")
-        self._current = PartitionedTable(spark, f"{self.output_dir}/current", schema, "shard")
+        path, key = f"{self.output_dir}/current", ["system_id", "station_id"]
+        self._current = UpsertTable(spark, path, ddl(READING_FIELDS), key)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         parsed = parse_fetches(arrivals, ("station_id", *STATUS_FIELDS))
-        return status_readings(parsed).withColumn("shard", self._shard)
+        return latest_readings(status_readings(parsed))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_readings(batch)) as latest:
-            self._current.merge(latest, lambda stored: latest_readings(stored.unionByName(latest)))
+        self._current.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         current = self._current.read()
-        leading = current.drop("shard", "element_no", "last_reported").columns
+        leading = current.drop("element_no", "last_reported").columns
         return current.select(
             *leading, classic_bikes().alias("num_cl_bikes_available"), "last_reported"
         )

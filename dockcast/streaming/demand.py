@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import period_label
 from dockcast.operators.demand import HOUR_KEY, with_hour_start
 from dockcast.operators.resample import Measures
 from dockcast.schemas import HOUR_START, STATION, ddl
-from dockcast.sources.store import BatchLog, PartitionedTable
-from dockcast.streaming.job import DEFAULT_GRAIN, PERIOD, StreamJob
+from dockcast.sources.store import UpsertTable
+from dockcast.streaming.job import StreamJob
 
 MEASURES = Measures(
     firsts=("condition",),
@@ -27,40 +26,29 @@ _HOUR_FIELDS = {
     "distance_km": "double",
     "temperature_f": "double",
     "condition": "string",
-    PERIOD: "string",
-}
-_SUMMARY_FIELDS = {
-    **_HOUR_FIELDS,
-    "condition": "struct<started_at:timestamp_ntz,line_no:bigint,value:string>",
-    "temperature_f_count": "bigint",
 }
 
 
 class HourlyDemandStream(StreamJob):
     """Keep the hours that have rides up to date; a late ride still counts in its own hour.
 
-    Each batch is reduced to mergeable figures per station-hour, and only those are kept.
+    The state is a few running figures per station-hour, and a batch stores the hours it changes.
     """
 
     source_table = "training_input"
+    output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, grain: str = DEFAULT_GRAIN
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        folder = self.output_dir
-        self._period = period_label(HOUR_START, grain)
-        self._summaries = BatchLog(spark, f"{folder}/hour_summaries", ddl(_SUMMARY_FIELDS), PERIOD)
-        self._hours = PartitionedTable(spark, f"{folder}/hourly_demand", ddl(_HOUR_FIELDS), PERIOD)
+        path = f"{self.output_dir}/hourly_demand"
+        self._hours = UpsertTable(spark, path, ddl(_HOUR_FIELDS), HOUR_KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return with_hour_start(arrivals).withColumns({"rides": F.lit(1), PERIOD: self._period})
+        rides = with_hour_start(arrivals).withColumn("rides", F.lit(1))
+        return MEASURES.aggregate(rides, HOUR_KEY, ["started_at", "line_no"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = [PERIOD, *HOUR_KEY]
-        summaries = MEASURES.partial(batch, keys, ["started_at", "line_no"])
-        periods = self._summaries.append(summaries, batch_id)
-        self._hours.replace(MEASURES.combine(self._summaries.read(periods), keys))
+        self._hours.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._hours.read().drop(PERIOD)
+        return self._hours.read()

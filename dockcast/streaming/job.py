@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dockcast.schemas import TABLES, ddl
 from dockcast.session import output_folder
 
-# The partition column of tables that are divided by time, and how much time a partition covers.
-# A finer grain makes each batch rewrite less, at the price of more folders.
-PERIOD = "period"
-DEFAULT_GRAIN = "week"
-
 
 class StreamJob(ABC):
     """Applies the files of a landing folder to stored tables, batch by batch.
 
+    What a job must remember lies in Spark's state store, so a batch costs only its own keys. There
+    is no watermark, because a row counts however late it arrives.
+
     After a stop, Spark offers the unfinished batch again under the same number. ``apply`` is
     idempotent, so no row is lost or doubled.
     """
@@ -68,13 +64,3 @@ class StreamJob(ABC):
         """``start``, wait until the job ends, and return the result."""
         self.start(landing_dir, files_per_batch, interval).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several steps read them. Lost blocks are recomputed from files."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -2,103 +2,67 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import period_label
 from dockcast.operators import monitoring
-from dockcast.operators.monitoring import ALERT_FIELDS, MEAN_FIELDS, POINT_FIELDS, AlertPolicy
+from dockcast.operators.monitoring import ALERT_FIELDS, BLOCK_KEY, MEAN_FIELDS, AlertPolicy
 from dockcast.schemas import ddl
-from dockcast.sources.store import BatchLog, PartitionedTable
-from dockcast.streaming.job import DEFAULT_GRAIN, PERIOD, StreamJob, cached
-
-_OVERNIGHT = "overnight"
-
+from dockcast.sources.store import UpsertTable
+from dockcast.streaming.job import StreamJob
 
-class _WindowedPoints(StreamJob):
-    """Logs points, and recomputes the window means of every period that a batch adds to.
 
-    Copies of a point share its time and hence its period, so they always meet.
-    """
+class MetricWindowStream(StreamJob):
+    """Average each metric per deployment over 30 and 60 seconds, correcting for late points."""
 
     source_table = "metric_points"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, grain: str, log_name: str):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = ddl({**POINT_FIELDS, PERIOD: "string"})
-        self._grain = grain
-        self._points = BatchLog(spark, f"{self.output_dir}/{log_name}", schema, PERIOD)
+        key = ["period_seconds", "deployment", "metric", "window_start"]
+        self._means = UpsertTable(spark, f"{self.output_dir}/window_means", ddl(MEAN_FIELDS), key)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return self._with_period(monitoring.usable_points(arrivals), "ts")
+        return monitoring.window_means(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods = self._points.append(batch, batch_id)
-        self._publish(monitoring.window_means(self._points.read(periods)), periods)
-
-    @abstractmethod
-    def _publish(self, means: DataFrame, periods: Sequence[str]) -> None:
-        """Store what follows from the complete means of some periods."""
-
-    def _with_period(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn(PERIOD, period_label(time, self._grain))
-
-    def _table(self, name: str, fields: dict[str, str]) -> PartitionedTable:
-        schema = ddl({**fields, PERIOD: "string"})
-        return PartitionedTable(self.spark, f"{self.output_dir}/{name}", schema, PERIOD)
-
-
-class MetricWindowStream(_WindowedPoints):
-    """Average each metric per deployment over 30 and 60 seconds, correcting for late points."""
-
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, grain: str = DEFAULT_GRAIN
-    ):
-        super().__init__(spark, output_dir, grain, "window_points")
-        self._means = self._table("window_means", MEAN_FIELDS)
-
-    def _publish(self, means: DataFrame, periods: Sequence[str]) -> None:
-        self._means.replace(self._with_period(means, "window_start"))
+        self._means.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._means.read().drop(PERIOD)
+        return self._means.read()
 
 
-class MetricAlertStream(_WindowedPoints):
-    """Keep one alert for each stretch of windows in which a metric stays below its floor.
+class MetricAlertStream(StreamJob):
+    """Keep one alert for each stretch of windows in which a metric stays beyond its threshold.
 
-    Late points may extend, join, split or cancel alerts. Alerts that lie within one day are stored
-    with their period. The few that touch midnight are kept as pieces, and joined into a partition
-    of their own after every batch.
+    ``comparison`` is ``below`` or ``above``, and a stretch must last ``hold`` windows. Late points
+    may extend, join, split or cancel alerts. Alerts are stored by the ten-minute block they lie in,
+    and one that spans several blocks is put together as it is read.
     """
 
+    source_table = "metric_points"
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str | None = None,
-        grain: str = DEFAULT_GRAIN,
         metric: str = AlertPolicy.metric,
-        floor: float = AlertPolicy.floor,
+        comparison: str = AlertPolicy.comparison,
+        threshold: float = AlertPolicy.threshold,
+        hold: int = AlertPolicy.hold,
     ):
-        super().__init__(spark, output_dir, grain, "alert_points")
-        self._policy = AlertPolicy(metric, floor)
-        self._pieces = self._table("overnight_pieces", ALERT_FIELDS)
-        self._alerts = self._table("alerts", ALERT_FIELDS)
+        super().__init__(spark, output_dir)
+        schema = ddl({**ALERT_FIELDS, "block_start": "timestamp_ntz"})
+        self._policy = AlertPolicy(metric, comparison, threshold, hold)
+        self._alerts = UpsertTable(spark, f"{self.output_dir}/alerts", schema, BLOCK_KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return super().prepare(arrivals.where(F.col("metric") == self._policy.metric))
+        return monitoring.block_means(arrivals.where(F.col("metric") == self._policy.metric))
 
-    def _publish(self, means: DataFrame, periods: Sequence[str]) -> None:
-        daily = self._with_period(monitoring.daily_alerts(means, self._policy), "alert_start")
-        is_piece = monitoring.touches_midnight()
-        with cached(daily):
-            self._pieces.replace(daily.where(is_piece), periods)
-            joined = monitoring.join_adjacent(self._pieces.read())
-            alerts = daily.where(~is_piece).union(joined.withColumn(PERIOD, F.lit(_OVERNIGHT)))
-            self._alerts.replace(self._alerts.clustered(alerts), [*periods, _OVERNIGHT])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._alerts.upsert(monitoring.block_alerts(batch, self._policy), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop(PERIOD)
+        return monitoring.whole_alerts(self._alerts.read(), self._policy)

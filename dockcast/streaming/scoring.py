@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.functions.times import period_label
-from dockcast.models.registry import Registry, served_run
+from dockcast.models.registry import RUN_SCHEMA, Registry, served
 from dockcast.models.scoring import ANSWER_SCHEMA, answer_requests
-from dockcast.sources.store import BatchLog
-from dockcast.streaming.job import DEFAULT_GRAIN, PERIOD, StreamJob, cached
+from dockcast.sources.store import BatchLog, read_stored, save_table
+from dockcast.streaming.job import StreamJob
+
+log = logging.getLogger(__name__)
+
+_MONTH = "received_month"
 
 
 class ScoringStream(StreamJob):
-    """Answer each request once, with the model that was served when the job started.
+    """Answer each request once, with the model that was served when the stream first started.
 
-    A redelivered request keeps its ``received_at``, so only that period's answers are checked.
+    That model is stored beside the answers, so a restart after a promotion still uses it. To move
+    on to a newer model, start a stream with a new output folder.
     """
 
     source_table = "score_requests"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        registry_path: str,
-        output_dir: str | None = None,
-        grain: str = DEFAULT_GRAIN,
-    ):
+    def __init__(self, spark: SparkSession, registry_path: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = f"{ANSWER_SCHEMA}, {PERIOD} string"
-        self._run = served_run(Registry(spark, registry_path).runs())
-        self._period = period_label("received_at", grain)
-        self._answers = BatchLog(spark, f"{self.output_dir}/answers", schema, PERIOD)
+        pinned, schema = f"{self.output_dir}/served_run", f"{ANSWER_SCHEMA}, {_MONTH} string"
+        self._run = (
+            read_stored(spark, pinned, RUN_SCHEMA).first()
+            or save_table(served(Registry(spark, registry_path).runs()), pinned).first()
+        )
+        self._answers = BatchLog(spark, f"{self.output_dir}/answers", schema, _MONTH)
+
+    def run(
+        self, landing_dir: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> DataFrame:
+        if self._run is None:
+            log.warning("No model is registered, so the requests in %s keep waiting", landing_dir)
+            return self.result()
+        return super().run(landing_dir, files_per_batch, interval)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        if self._run is None:
+            raise ValueError("No model is registered")
+        return answer_requests(arrivals, self._run)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(answer_requests(batch, self._run).withColumn(PERIOD, self._period)) as answers:
-            self._answers.append(self._answers.unseen(answers, batch_id, "request_id"), batch_id)
+        dated = batch.withColumn(_MONTH, period_label("received_at", "month"))
+        self._answers.append(dated, batch_id)
 
     def result(self) -> DataFrame:
-        return self._answers.read().drop(PERIOD)
+        return self._answers.read().drop(_MONTH)

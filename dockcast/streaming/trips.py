@@ -5,34 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.functions.times import file_month
-from dockcast.operators.cleaning import clean, trip_fingerprint
+from dockcast.operators.cleaning import clean
 from dockcast.schemas import CLEAN_TRIP_FIELDS, YEAR_MONTH, ddl
 from dockcast.sources.store import BatchLog
-from dockcast.streaming.job import StreamJob, cached
+from dockcast.streaming.job import StreamJob
 
 
 class CleanTripsStream(StreamJob):
-    """Append clean rides to the monthly table, dropping copies however far apart they arrive.
-
-    Each stored ride carries a digest of its raw fields. A batch is checked against that one column,
-    and only in its own months.
-    """
+    """Append clean rides to the monthly table, dropping copies however far apart they arrive."""
 
     source_table = "trips_raw"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        schema = ddl({**CLEAN_TRIP_FIELDS, "fingerprint": "binary"})
+        schema = ddl(CLEAN_TRIP_FIELDS)
         self._rides = BatchLog(spark, f"{self.output_dir}/streamed_trips", schema, YEAR_MONTH)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.withColumns(
-            {YEAR_MONTH: file_month("source_file"), "fingerprint": trip_fingerprint()}
-        )
+        return clean(arrivals.withColumn(YEAR_MONTH, file_month("source_file")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(clean(batch, "fingerprint")) as rides:
-            self._rides.append(self._rides.unseen(rides, batch_id, "fingerprint"), batch_id)
+        self._rides.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._rides.read().drop("fingerprint")
+        return self._rides.read()

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from dockcast.models.registry import Registry
 from dockcast.operators import availability, drift, monitoring
 from dockcast.plans import demand, feeds, trips
+from dockcast.sources import store
 from dockcast.sources.feeds import parse_fetches
 from dockcast.sources.tables import read_dataset, read_table, table_path
 from dockcast.streaming.availability import AvailabilityStream, CurrentAvailabilityStream
@@ -18,8 +23,8 @@ from dockcast.streaming.drift import DriftMonitorStream
 from dockcast.streaming.metrics import MetricAlertStream, MetricWindowStream
 from dockcast.streaming.scoring import ScoringStream
 from dockcast.streaming.trips import CleanTripsStream
-from tests import plain_models
-from tests.support import assert_same_rows, at, fetch, read_rows, write_rows
+from tests import odd_tables, plain_models
+from tests.support import assert_same_rows, at, fetch, numbered, read_rows, records, write_rows
 
 
 @pytest.fixture
@@ -93,19 +98,95 @@ def test_metric_windows(spark, odd_dir, run_shuffled):
     assert_same_rows(run_shuffled(MetricWindowStream), expected)
 
 
+def plain_alerts(means, breaches, hold=1, extreme=min):
+    alerts = []
+    for mean in records(means.orderBy("period_seconds", "deployment", "window_start")):
+        if not breaches(round(mean["mean_value"], 9)):
+            continue
+        series = {name: mean[name] for name in ("period_seconds", "deployment")}
+        start, name = mean["window_start"], "lowest_mean" if extreme is min else "highest_mean"
+        if not (alerts and alerts[-1] == alerts[-1] | series | {"alert_end": start}):
+            alerts.append(series | {"alert_start": start, "periods": 0, name: mean["mean_value"]})
+        alerts[-1]["alert_end"] = start + timedelta(seconds=mean["period_seconds"])
+        alerts[-1]["periods"] += 1
+        alerts[-1][name] = extreme(alerts[-1][name], mean["mean_value"])
+    return [alert for alert in alerts if alert["periods"] >= hold]
+
+
 def test_metric_alerts(spark, odd_dir, run_shuffled):
     means = monitoring.window_means(read_table(spark, odd_dir, "metric_points"))
-    expected = monitoring.join_adjacent(monitoring.daily_alerts(means))
+    expected = plain_alerts(means.where("metric = 'r2'"), lambda mean: mean < 0.5)
     assert_same_rows(run_shuffled(MetricAlertStream), expected)
 
 
+def test_an_error_must_stay_above_its_threshold_for_the_hold_time(spark, tmp_path):
+    values = [9, 9, 1, 9, 8, 7, 9, 2, 9, 2]
+    points = [
+        {"deployment": "a", "metric": "mse", "value": float(value)}
+        | {"ts": at("2024-03-31 23:57:40") + timedelta(seconds=30 * step)}
+        for step, value in enumerate(values)
+    ]
+    write_rows(tmp_path / "landing/a.parquet", "metric_points", numbered(points, "point_id"))
+    job = MetricAlertStream(spark, metric="mse", comparison="above", threshold=2.0, hold=3)
+    alerts = job.run(f"{tmp_path}/landing").where("period_seconds = 30")
+    assert alerts.select("alert_start", "periods", "highest_mean").collect() == [
+        (at("2024-03-31 23:59:00"), 4, 9.0)
+    ]
+
+
+def test_a_restart_after_a_promotion_keeps_the_first_model(spark, odd_dir, tmp_path):
+    requests = [row for row in read_rows(odd_dir, "score_requests") if row["channel"] == "api"]
+    for version in (7, 8):
+        run = odd_tables.linear_run(f"run {version}", model_version=version)
+        write_rows(tmp_path / f"registry/{version}.parquet", "model_runs", [run])
+        own = [row for row in requests if row["request_id"] % 2 == version % 2]
+        write_rows(tmp_path / f"landing/{version}.parquet", "score_requests", own)
+        job = ScoringStream(spark, f"{tmp_path}/registry", f"{tmp_path}/out")
+        answers = job.run(f"{tmp_path}/landing").collect()
+    assert Registry(spark, f"{tmp_path}/registry").runs().count() == 2
+    assert {answer.request_id for answer in answers} == {row["request_id"] for row in requests}
+    assert {answer.model_version for answer in answers} == {7}
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        AvailabilityStream,
+        CleanTripsStream,
+        CurrentAvailabilityStream,
+        HourlyDemandStream,
+        MetricAlertStream,
+        MetricWindowStream,
+    ],
+)
+def test_a_batch_reads_lists_and_rewrites_nothing_stored(
+    spark, odd_dir, tmp_path, monkeypatch, job_type
+):
+    rows = read_rows(odd_dir, job_type.source_table)
+    for part in range(2):
+        write_rows(tmp_path / f"landing/{part}.parquet", job_type.source_table, rows[part::2])
+    job, stored = job_type(spark, f"{tmp_path}/out"), []
+    apply = job.apply
+
+    def apply_blind(batch, batch_id):
+        with monkeypatch.context() as patch:
+            patch.delattr(store, "list_names")
+            patch.delattr(DataFrameReader, "parquet")
+            apply(batch, batch_id)
+        stored.append(set(Path(job.output_dir).rglob("*.parquet")))
+
+    job.apply = apply_blind
+    job.run(f"{tmp_path}/landing", files_per_batch=1)
+    assert stored[0] and stored[0] < stored[1]
+
+
 def test_scoring(odd_dir, run_shuffled):
     answers = run_shuffled(ScoringStream, table_path(odd_dir, "model_runs"))
     assert_same_rows(answers, plain_models.api_answers(odd_dir))
 
 
 def test_late_points_join_split_and_cancel_alerts_across_midnight(spark, tmp_path):
-    job = MetricAlertStream(spark, f"{tmp_path}/out", grain="day")
+    job = MetricAlertStream(spark, f"{tmp_path}/out")
     before, between, after = "2024-03-31 23:59:40", "2024-04-01 00:00:10", "2024-04-01 00:00:40"
     steps = [
         ({before: 0.1, after: 0.1}, [1, 1]),
