@@ -6,6 +6,8 @@ session time zone, which shifts times inside a daylight-saving gap. These functi
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -123,6 +125,26 @@ def file_month(file_name: Column | str) -> Column:
     return F.substring(file_name, 1, 6)
 
 
+def filed_between(file_name: str, first: str | None, last: str | None) -> Column:
+    """Whether ``file_month`` lies in an inclusive range, in a form that reaches a Parquet scan."""
+    name = F.col(file_name)
+    from_first = name >= first if first else F.lit(True)
+    return from_first if last is None else from_first & ((name < last) | name.startswith(last))
+
+
+def filed_in(file_name: str, months: Collection[str]) -> Column:
+    """Whether ``file_month`` is one of the months, in a form that reaches a Parquet scan."""
+    span = filed_between(file_name, min(months, default=None), max(months, default=None))
+    return span & file_month(file_name).isin(list(months))
+
+
+def dated_in(day: str, months: Collection[str]) -> Column:
+    """Whether a date lies in one of the months, in a form that reaches a Parquet scan."""
+    starts = F.array(*[month_start(F.lit(month)) for month in months]).cast("array<date>")
+    span = F.col(day).between(F.array_min(starts), F.last_day(F.array_max(starts)))
+    return span & F.array_contains(starts, F.trunc(day, "month"))
+
+
 def month_start(year_month: Column) -> Column:
     """The first day of a month written ``yyyyMM``; null if the text is no real month."""
     real = _matches(year_month, rf"{_YEAR}(?:0[1-9]|1[0-2])")

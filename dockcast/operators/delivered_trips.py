@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import broadcast_if_small, materialize
-from dockcast.functions.times import file_month
+from dockcast.frames import lookup_side, materialize
 from dockcast.schemas import TRIP_FIELDS, ddl
 from dockcast.sources import archives
-from dockcast.sources.store import PartitionedTable
+from dockcast.sources.store import PartitionedTable, read_stored
 
 LINE_FIELDS = {
     "file_name": "string",
@@ -20,45 +19,40 @@ LINE_FIELDS = {
     "line_no": "bigint",
     **TRIP_FIELDS,
 }
-_STORED_FIELDS = {"shard": "string", "fetched_at": "timestamp_ntz", **LINE_FIELDS}
+_APPLIED = "archive_id bigint, file_name string, fetched_at timestamp_ntz, load string"
 
 
 class DeliveredTrips:
     """Raw trips that a corrected delivery replaces file by file.
 
-    Files are spread over ``shards_per_month`` partitions per month, and a batch rewrites only the
-    partitions of its own files. Each delivery also leaves one row without a line, so that even an
-    empty one is remembered and an older one cannot come back.
+    A batch writes the lines of its own deliveries to a new folder, and then adds those deliveries
+    to a list. Readers see the lines of each file's newest listed delivery. Nothing stored is ever
+    rewritten, and a batch that stops before it is listed has changed nothing.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, shards_per_month: int = 4):
-        path = f"{output_dir}/delivered_trips"
-        self._table = PartitionedTable(spark, path, ddl(_STORED_FIELDS), "shard")
-        bucket = F.pmod(F.xxhash64("file_name"), F.lit(shards_per_month))
-        self._shard = F.concat_ws("-", F.url_encode(file_month("file_name")), bucket)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        path, fields = f"{output_dir}/delivered_trips", {**LINE_FIELDS, "load": "string"}
+        self._spark, self._list = spark, f"{path}/deliveries"
+        self._lines = PartitionedTable(spark, f"{path}/lines", ddl(fields), "load")
 
     def apply(self, deliveries: DataFrame) -> None:
         """Merge a batch of deliveries. Batches may be repeated and may come in any order."""
-        batch = deliveries.select(self._shard.alias("shard"), *archives.DELIVERY_COLUMNS)
-        chosen = materialize(archives.newest_readable(archives.inspect_archives(batch)))
-        self._table.merge(chosen, partial(_upsert, batch, chosen))
+        unpacked = archives.Unpacked.of(deliveries.select(*archives.DELIVERY_COLUMNS))
+        version, load = F.struct("fetched_at", "archive_id"), F.lit(uuid.uuid4().hex).alias("load")
+        held = self._current().select("file_name", version.alias("held"))
+        newer = materialize(
+            archives.newest_per_file(unpacked.readable())
+            .join(held, "file_name", "left")
+            .where(F.isnull("held") | (version > F.col("held")))
+            .select("archive_id", "file_name", "fetched_at", load)
+        )
+        self._lines.replace(unpacked.trip_rows(newer).select(*LINE_FIELDS, load))
+        newer.write.mode("append").parquet(self._list)
 
     def read(self) -> DataFrame:
         """The current rows of every file."""
-        return self._table.read().where(F.col("line_no").isNotNull()).select(*LINE_FIELDS)
+        current = lookup_side(self._current().select("archive_id", "load"))
+        return self._lines.read().join(current, current.columns, "semi").select(*LINE_FIELDS)
 
-
-def _upsert(batch: DataFrame, chosen: DataFrame, stored: DataFrame) -> DataFrame:
-    version = F.struct("fetched_at", "archive_id")
-    held = stored.where(F.col("line_no").isNull()).select("file_name", version.alias("held"))
-    newer = materialize(
-        chosen.join(held, "file_name", "left")
-        .where(F.isnull("held") | (version > F.col("held")))
-        .drop("held")
-    )
-    lookup = broadcast_if_small(newer)
-    return (
-        stored.join(lookup, "file_name", "anti")
-        .unionByName(newer, allowMissingColumns=True)
-        .unionByName(archives.trip_rows(batch.join(lookup, "archive_id", "semi")))
-    )
+    def _current(self) -> DataFrame:
+        return archives.newest_per_file(read_stored(self._spark, self._list, _APPLIED))

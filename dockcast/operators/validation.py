@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,24 +52,32 @@ def trainer_contract() -> Contract:
     }
 
 
-def check_contract(rows: DataFrame, keys: Sequence[str], contract: Contract) -> DataFrame:
-    """Per group and column: rows ``checked``, ``missing`` and ``invalid``, and ``passed``."""
+def check_contract(
+    rows: DataFrame,
+    keys: Sequence[str],
+    contract: Contract,
+    more: Callable[[str], Mapping[str, Column]] = lambda name: {},
+) -> DataFrame:
+    """Per group and column: rows ``checked``, ``missing`` and ``invalid``, and ``passed``.
+
+    ``more`` gives further aggregates of a column's finite values, to be computed in the same pass.
+    """
     figures = {
         name: {
+            "checked": F.count("*"),
             "present": F.count(name),
             "valid": F.count(name) if test is None else F.count(F.when(test, F.col(name))),
-            "checked": F.count("*"),
+            **more(name),
         }
         for name, test in contract.items()
     }
-    return figures_by_name(only_finite(rows), keys, "column_name", figures).selectExpr(
-        *keys,
-        "column_name",
-        "checked",
+    counted = figures_by_name(only_finite(rows), keys, "column_name", figures)
+    return counted.selectExpr(
+        "*",
         "checked - present AS missing",
         "present - valid AS invalid",
         "valid = checked AS passed",
-    )
+    ).drop("present", "valid")
 
 
 def contract_breaches(rows: DataFrame, contract: Contract) -> DataFrame:

@@ -8,9 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import materialize
+from dockcast.frames import materialize, scratch_tables
 from dockcast.functions.text import parse_decimal
-from dockcast.functions.times import file_month, month_start, parse_time, period_label
+from dockcast.functions.times import (
+    file_month,
+    filed_between,
+    filed_in,
+    month_start,
+    parse_time,
+    period_label,
+)
 from dockcast.months import month_of
 from dockcast.operators.cleaning import clean
 from dockcast.operators.delivered_trips import DeliveredTrips
@@ -43,21 +50,24 @@ LEDGER_FIELDS = {
 }
 
 
-def _due(deliveries: DataFrame, run_date: date) -> DataFrame:
+def due(deliveries: DataFrame, run_date: date) -> DataFrame:
+    """The deliveries of real months that need wait no longer, with their ``year_month``."""
     month = file_month("file_name")
-    is_due = month_start(month).isNotNull() & (month <= month_of(run_date, HELD_BACK_MONTHS))
-    return deliveries.withColumn(YEAR_MONTH, month).where(is_due)
+    reached = filed_between("file_name", None, month_of(run_date, HELD_BACK_MONTHS))
+    return deliveries.where(reached & month_start(month).isNotNull()).withColumn(YEAR_MONTH, month)
 
 
-def _report_unreadable(inspected: DataFrame, output_dir: str) -> None:
-    report(inspected.where(F.col("problem").isNotNull()), output_dir, "unreadable_archives")
+def _unpack_and_report(deliveries: DataFrame, output_dir: str) -> archives.Unpacked:
+    unpacked = archives.Unpacked.of(deliveries)
+    report(unpacked.inspected.dropna(subset="problem"), output_dir, "unreadable_archives")
+    return unpacked
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the trip rows of every CSV member of every delivery, and report unreadable archives."""
     deliveries = read_table(spark, data_dir, "trip_archives")
-    _report_unreadable(archives.inspect_archives(deliveries), output_folder(spark, output_dir))
-    return archives.trip_rows(deliveries.select("archive_id", "content"))
+    unpacked = _unpack_and_report(deliveries, output_folder(spark, output_dir))
+    return unpacked.trip_rows(unpacked.readable()).drop("file_name", "fetched_at")
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +103,8 @@ def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name, (expected_type, parse) in parsers.items()
     }
-    deliveries = read_table(spark, data_dir, "trip_archives")
-    texts = archives.trip_texts(deliveries.withColumn(YEAR_MONTH, file_month("file_name")))
+    unpacked = archives.Unpacked.of(read_table(spark, data_dir, "trip_archives"))
+    texts = unpacked.trip_texts(unpacked.readable()).withColumn(YEAR_MONTH, file_month("file_name"))
     counts = figures_by_name(texts, [YEAR_MONTH], "column_name", figures)
     return counts.withColumn("passed", F.col("failed") == 0)
 
@@ -104,25 +114,23 @@ def load_landed_archives(
     landing_dir: str,
     output_dir: str | None = None,
     run_date: date | None = None,
+    months: Sequence[str] | None = None,
 ) -> DataFrame:
     """The monthly load: from a folder of ZIP files to the stored table of clean rides.
 
     Months that are too recent on the run date, by default today, wait. Each file counts with its
     newest readable delivery, and unreadable ones are reported. Months are replaced whole, so the
-    job can be run again at any time.
+    job can be run again at any time. With ``months``, the files of other months stay unopened.
     """
     output = output_folder(spark, output_dir)
-    due, empty = (
-        read(spark, landing_dir).transform(_due, run_date or date.today())
-        for read in (archives.read_landed_archives, archives.empty_landed_archives)
-    )
-    inspected = materialize(archives.inspect_archives(due.union(empty)))
-    _report_unreadable(inspected, output)
-
-    chosen = materialize(archives.newest_readable(inspected))
-    trips = archives.trip_rows(archives.only_chosen(due, chosen))
+    landed = archives.read_landed_archives(spark, landing_dir)
+    landed = landed.union(archives.empty_landed_archives(spark, landing_dir))
+    if months is not None:
+        landed = landed.where(filed_in("file_name", months))
+    unpacked = _unpack_and_report(due(landed, run_date or date.today()), output)
+    chosen = materialize(archives.newest_per_file(unpacked.readable()))
     table = clean_trips_table(spark, output)
-    table.replace(clean(trips), table.overlap(chosen))
+    table.replace(table.clustered(clean(unpacked.trip_rows(chosen))), table.overlap(chosen))
     return table.read()
 
 
@@ -140,22 +148,22 @@ def load_pending_months(
     """
     spark = deliveries.sparkSession
     ledger, rides = ledger_table(spark, output_dir), clean_trips_table(spark, output_dir)
-    pending = _due(deliveries, run_date).where(
-        ~F.col(YEAR_MONTH).isin(list(ledger.partitions()))
-        & (F.col("fetched_at") < F.lit(run_date).cast("timestamp_ntz"))
-    )
-    if pending.isEmpty():
+    fetched = deliveries.where(F.col("fetched_at") < F.lit(run_date).cast("timestamp_ntz"))
+    waiting = due(fetched, run_date)
+    if not (pending := set(partition_values(waiting, YEAR_MONTH)) - set(ledger.partitions())):
         return
-    readable = archives.line_counts(pending).where("status != 'unreadable'")
-    chosen = materialize(archives.newest_per_file(readable))
+    unpacked = archives.Unpacked.of(waiting.where(filed_in("file_name", pending)))
+    chosen = materialize(archives.newest_per_file(unpacked.readable()))
     months = partition_values(chosen, YEAR_MONTH)
-    rides.replace(clean(archives.trip_rows(archives.only_chosen(pending, chosen))), months)
-
-    delivered = chosen.groupBy(YEAR_MONTH).agg(
-        F.count("*").alias("files"), F.expr("sum(short_lines + full_lines) AS raw_rows")
-    )
-    stored = rides.read(months).groupBy(YEAR_MONTH).agg(F.count("*").alias("clean_rows"))
-    entries = delivered.join(stored, YEAR_MONTH, "left").fillna(0)
+    with scratch_tables(spark) as store:
+        raw = store(unpacked.trip_rows(chosen).select(YEAR_MONTH, *TRIP_FIELDS))
+        rides.replace(rides.clustered(clean(raw)), months)
+        files, raw_rows, clean_rows = (
+            rows.groupBy(YEAR_MONTH).agg(F.count("*").alias(name))
+            for name, rows in (("files", chosen), ("raw_rows", raw), ("clean_rows", rides.read(months)))
+        )
+        counted = files.join(raw_rows, YEAR_MONTH, "left").join(clean_rows, YEAR_MONTH, "left")
+        entries = materialize(counted.fillna(0))
     ledger.replace(entries.withColumns({"run_no": F.lit(run_no), "run_date": F.lit(run_date)}))
 
 
@@ -181,5 +189,7 @@ def redelivered_archive_upsert(
     fetch_month = period_label("fetched_at", "month")
     deliveries = read_table(spark, data_dir, "trip_archives").withColumn("batch", fetch_month)
     for batch in partition_values(deliveries, "batch"):
-        table.apply(deliveries.where(F.col("batch") == batch))
+        start, fetched = F.lit(batch).cast("timestamp_ntz"), F.col("fetched_at")
+        end = start + F.expr("INTERVAL 1 MONTH")
+        table.apply(deliveries.where((fetched >= start) & (fetched < end)))
     return table.read()

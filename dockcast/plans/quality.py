@@ -6,10 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, lookup_side, materialize
+from dockcast.functions.numbers import deviation
+from dockcast.functions.times import filed_between
 from dockcast.operators import profiling, validation
 from dockcast.operators.ordering import top_per_group
 from dockcast.plans.trips import latest_month_scan, trips_without_nan
@@ -31,7 +33,7 @@ CHECK_DATE = date(2024, 6, 15)
 
 _MONTH_KEY = [YEAR_MONTH, "column_name"]
 _SCHEMA_COLUMNS = ("required", "inferred_type", "domain")
-_NUMBER_FIGURES = ("mean", "stddev", "min_value", "max_value")
+_NUMBER_FIGURES = {"mean": F.avg, "stddev": deviation, "min_value": F.min, "max_value": F.max}
 
 
 def monthly_quality_report(
@@ -47,11 +49,8 @@ def monthly_quality_report(
     month. Without limits, all months are covered.
     """
     output = output_folder(spark, output_dir)
-    trips = read_raw_trips(spark, data_dir)
-    if first_month:
-        trips = trips.where(F.col(YEAR_MONTH) >= first_month)
-    if last_month:
-        trips = trips.where(F.col(YEAR_MONTH) <= last_month)
+    in_range = filed_between("source_file", first_month, last_month)
+    trips = read_raw_trips(spark, data_dir).where(in_range)
     quality = materialize(_quality_by_month(trips))
 
     def store(rows: DataFrame, name: str) -> None:
@@ -72,13 +71,18 @@ def monthly_quality_report(
 
 
 def _quality_by_month(trips: DataFrame) -> DataFrame:
-    counts = profiling.value_counts(trips, [YEAR_MONTH], TRIP_TEXTS)
+    """One scan checks all columns and sums the numbers; a second finds the distinct texts."""
+
+    def number_figures(name: str) -> dict[str, Column]:
+        if name in TRIP_COORDINATES:
+            return {figure: aggregate(name) for figure, aggregate in _NUMBER_FIGURES.items()}
+        return dict.fromkeys(_NUMBER_FIGURES, F.lit(None).cast("double"))
+
+    counts = materialize(profiling.value_counts(trips, [YEAR_MONTH], TRIP_TEXTS).drop("row_count"))
     distinct = counts.groupBy(*_MONTH_KEY).agg(F.count("*").alias("distinct_values"))
-    numbers = profiling.number_summary(trips, [YEAR_MONTH], TRIP_COORDINATES)
     is_number = F.col("column_name").isin(*TRIP_COORDINATES)
     return (
-        validation.check_contract(trips, [YEAR_MONTH], validation.trip_contract())
-        .join(numbers.select(*_MONTH_KEY, *_NUMBER_FIGURES), _MONTH_KEY, "left")
+        validation.check_contract(trips, [YEAR_MONTH], validation.trip_contract(), number_figures)
         .join(distinct, _MONTH_KEY, "left")
         .join(profiling.small_domains(counts, [YEAR_MONTH]), _MONTH_KEY, "left")
         .select(

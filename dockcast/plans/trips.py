@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import compute_once
+from dockcast.frames import compute_once, materialize
 from dockcast.functions.numbers import nan_to_null, whole_number
 from dockcast.functions.times import (
     month_start,
@@ -29,16 +30,18 @@ from dockcast.schemas import (
     ddl,
 )
 from dockcast.session import output_folder
-from dockcast.sources.csv_files import read_csv, read_ragged_csv, write_csv
+from dockcast.sources.csv_files import parse_ragged_csv, read_csv, read_ragged_csv, write_csv
 from dockcast.sources.store import PartitionedTable
 from dockcast.sources.tables import read_raw_trips, read_table
 
 log = logging.getLogger(__name__)
 
 
-def clean_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_rides(
+    spark: SparkSession, data_dir: str, months: Collection[str] | None = None
+) -> DataFrame:
     """The valid, typed rides of the raw trips table, not stored anywhere."""
-    return cleaning.clean(read_raw_trips(spark, data_dir))
+    return cleaning.clean(read_raw_trips(spark, data_dir, months))
 
 
 def clean_trips_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -61,7 +64,7 @@ def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     table = clean_trips_table(spark, output_folder(spark, output_dir))
     trips = read_raw_trips(spark, data_dir)
-    table.replace(cleaning.clean(trips), table.overlap(trips))
+    table.replace(table.clustered(cleaning.clean(trips)), table.overlap(trips))
     return table.read()
 
 
@@ -103,18 +106,27 @@ def export_complete_trips(
 
 
 def scan_ragged_trips(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read loose trip CSV files as raw trips, skipping over-long lines and padding short ones."""
+    """Read a folder of loose trip CSV files as raw trips, finding columns by their header.
+
+    Over-long lines are skipped and short ones padded.
+    """
     return read_ragged_csv(spark, input_dir, TRIP_FIELDS)
 
 
+def csv_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``scan_ragged_trips``, for loose files that were handed over as rows of a table."""
+    return parse_ragged_csv(read_table(spark, data_dir, "trip_files"), TRIP_FIELDS)
+
+
 def station_mapping_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish, as CSV per month, every start-station name, id and position in the trip files."""
     columns = [YEAR_MONTH, STATION, "start_station_id", "start_lat", "start_lng"]
-    mapping = trips_without_nan(spark, data_dir).select(*columns).distinct()
+    stations = trips_without_nan(spark, data_dir).select(*columns).distinct()
+    mapping = materialize(stations.hint("rebalance", YEAR_MONTH))
     path = f"{output_folder(spark, output_dir)}/station_mapping"
-    write_csv(mapping.hint("rebalance", YEAR_MONTH), path, partition_by=YEAR_MONTH)
+    write_csv(mapping, path, partition_by=YEAR_MONTH)
     return mapping
 
 
@@ -129,7 +141,7 @@ def month_range_scan(
     fields = {YEAR_MONTH: "string", **TRIP_FIELDS}
     path = f"{output_folder(spark, output_dir)}/raw_trips"
     table = PartitionedTable(spark, path, ddl(fields), YEAR_MONTH)
-    table.replace(trips_without_nan(spark, data_dir).select(*fields))
+    table.replace(table.clustered(trips_without_nan(spark, data_dir).select(*fields)))
     months = month_range(first_month, last_month)
     if absent := sorted(set(months) - set(table.partitions())):
         log.warning("No trips are stored for %s", ", ".join(absent))

@@ -123,6 +123,7 @@ TABLES = {
         "fetched_at": "timestamp_ntz",
         "content": "binary",
     },
+    "trip_files": {"file_id": "bigint", "file_name": "string", "content": "string"},
     "training_input": {"line_no": "bigint", "dataset": "string", **TRAINER_FIELDS},
     "stations": {
         "line_no": "bigint",

@@ -7,19 +7,20 @@ fields, matched to their header and typed by Spark expressions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockcast.frames import broadcast_if_small, compute_once
-from dockcast.functions.text import csv_fields, missing_to_null, parse_decimal
-from dockcast.schemas import TABLES, TRIP_COORDINATES, TRIP_FIELDS
-from dockcast.sources.unzip import PART_SCHEMA, Depth, unpack_batches
+from dockcast.frames import broadcast_if_small, compute_once, materialize
+from dockcast.functions.text import csv_fields
+from dockcast.schemas import TABLES, TRIP_FIELDS
+from dockcast.sources.csv_files import header_columns, named_fields, with_layout, with_types
+from dockcast.sources.folders import listed_files
+from dockcast.sources.unzip import PART_SCHEMA, unpack_batches
 
 DELIVERY_COLUMNS = tuple(TABLES["trip_archives"])
 
@@ -32,7 +33,8 @@ def read_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     A downloader that keeps every delivery of a file names them ``ID@TIME@NAME``, as in
     ``17@20240203T041500.000000@202401-tripdata.zip``, with ``NAME`` URL-encoded. Any other file
-    counts under its own name, fetched when it was last modified.
+    counts under its own name, fetched when it was last modified. A filter on ``file_name`` is
+    applied to the listing, so other files are never opened.
     """
     return _as_deliveries(_landed_files(spark, landing_dir))
 
@@ -40,14 +42,19 @@ def read_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
 def empty_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The deliveries of zero bytes in a landing folder, which Spark lists but gives no row for."""
     files = _landed_files(spark, landing_dir)
-    paths = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
-    read = files.select(F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"))
-    skipped = spark.createDataFrame(pa.table({"path": paths})).join(read, "path", "anti")
+    listed = listed_files(files).select(_plain_path("uri").alias("path"))
+    skipped = listed.join(files.select("path"), "path", "anti")
     return _as_deliveries(files.limit(0).unionByName(skipped, allowMissingColumns=True))
 
 
 def _landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+    return files.withColumn("path", _plain_path("_metadata.file_path"))
+
+
+def _plain_path(uri: str) -> Column:
+    path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
@@ -64,14 +71,43 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def inspect_archives(deliveries: DataFrame) -> DataFrame:
-    """Each delivery without its bytes, with the ``problem`` that makes it unreadable, if any."""
-    return _unpack(deliveries, "archives").select(*_carried(deliveries), "problem")
+@dataclass(frozen=True)
+class Unpacked:
+    """Deliveries that have been inflated once, for all that a job wants to know of them.
+
+    ``inspected`` has each delivery without its bytes, with the ``problem`` that makes it
+    unreadable, if any.
+    """
+
+    inspected: DataFrame
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> Unpacked:
+        """Inflate the deliveries into the shared folder."""
+        parts = materialize(_unpack(deliveries, lines=True))
+        inspected = parts.where(F.isnull("member_no")).select(*_carried(deliveries), "problem")
+        return cls(materialize(inspected), parts)
+
+    def readable(self) -> DataFrame:
+        """The deliveries without a problem."""
+        return self.inspected.where(F.isnull("problem")).drop("problem")
+
+    def trip_texts(self, chosen: DataFrame) -> DataFrame:
+        """The 13 trip fields of the chosen deliveries as text, with ``member_no`` and ``line_no``.
 
+        Fields are found by their member's header, as ``csv_files.named_fields`` describes.
+        """
+        own = self.parts.join(broadcast_if_small(chosen.select("archive_id")), "archive_id", "semi")
+        kept = [*self.readable().columns, "member_no"]
+        lines = _blocks(own).selectExpr(
+            *kept, "first_line_no", "width", "places", "posexplode(lines) AS (at, line)"
+        )
+        return named_fields(lines, TRIP_FIELDS, [*kept, "first_line_no + at AS line_no"])
 
-def newest_readable(inspected: DataFrame) -> DataFrame:
-    """Per file name, the readable delivery that was fetched last."""
-    return newest_per_file(inspected.where(F.col("problem").isNull()).drop("problem"))
+    def trip_rows(self, chosen: DataFrame) -> DataFrame:
+        """``trip_texts`` with numeric coordinates: the layout of the raw trips table."""
+        return with_types(self.trip_texts(chosen), TRIP_FIELDS)
 
 
 def newest_per_file(deliveries: DataFrame) -> DataFrame:
@@ -80,23 +116,18 @@ def newest_per_file(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_name").agg(newest.alias("newest")).select("newest.*")
 
 
-def only_chosen(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries whose ``archive_id`` is among the stored rows ``chosen``."""
-    return deliveries.join(broadcast_if_small(chosen.select("archive_id")), "archive_id", "semi")
-
-
 def member_headers(deliveries: DataFrame) -> DataFrame:
     """One row per CSV member of a readable delivery, with its header as ``columns``."""
-    members = _unpack(deliveries, "headers").where(F.col("member_no").isNotNull())
+    members = _unpack(deliveries, lines=False).where(F.col("member_no").isNotNull())
     return members.select(
-        *_carried(deliveries), "member_no", "member_name", _header_columns().alias("columns")
+        *_carried(deliveries), "member_no", "member_name", header_columns().alias("columns")
     )
 
 
 def line_counts(deliveries: DataFrame) -> DataFrame:
     """Per delivery, its status and how its lines compare in width with their header."""
     carried = _carried(deliveries)
-    lines = _blocks(deliveries).select(
+    lines = _blocks(_unpack(deliveries, lines=True)).select(
         *carried, "csv_members", "other_members", "width", F.explode_outer("lines").alias("line")
     )
     blank = F.col("line") == ""
@@ -115,54 +146,19 @@ def line_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def trip_texts(deliveries: DataFrame) -> DataFrame:
-    """The 13 trip fields of every usable line as text, with ``member_no`` and ``line_no``.
-
-    Fields are found by their member's header. Short lines are padded with nulls; empty lines and
-    lines wider than the header are skipped.
-    """
-    carried = [*_carried(deliveries), "member_no"]
-    positions = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in TRIP_FIELDS)
-    lines = (
-        _blocks(deliveries)
-        .withColumn("places", F.expr(f"array({positions})"))
-        .selectExpr(*carried, "first_line_no", "width", "places", "posexplode(lines) AS (at, line)")
-        .where(F.col("line") != "")
-    )
-    lines = compute_once(lines, fields=csv_fields("line")).where("size(fields) <= width")
-    picked = lines.selectExpr(
-        *carried,
-        "first_line_no + at AS line_no",
-        *[f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(TRIP_FIELDS)],
-    )
-    return picked.withColumns({name: missing_to_null(F.col(name)) for name in TRIP_FIELDS})
-
-
-def trip_rows(deliveries: DataFrame) -> DataFrame:
-    """``trip_texts`` with numeric coordinates: the layout of the raw trips table."""
-    fields = {name: F.col(name) for name in TRIP_FIELDS}
-    numbers = {name: parse_decimal(fields[name]) for name in TRIP_COORDINATES}
-    return compute_once(trip_texts(deliveries), **fields | numbers)
-
-
 def _carried(deliveries: DataFrame) -> list[str]:
     return [name for name in deliveries.columns if name != "content"]
 
 
-def _unpack(deliveries: DataFrame, depth: Depth) -> DataFrame:
+def _unpack(deliveries: DataFrame, lines: bool) -> DataFrame:
     carried = [deliveries.schema[name] for name in _carried(deliveries)]
     schema = StructType(carried + from_arrow_schema(PART_SCHEMA).fields)
-    return deliveries.mapInArrow(partial(unpack_batches, depth=depth), schema)
+    return deliveries.mapInArrow(partial(unpack_batches, lines=lines), schema)
 
 
-def _blocks(deliveries: DataFrame) -> DataFrame:
-    """Blocks of lines with their header's ``columns`` and ``width``, spread over all tasks.
+def _blocks(parts: DataFrame) -> DataFrame:
+    """Blocks of lines with the layout of their header, spread over all tasks.
 
     Only one task can inflate an archive, but parsing costs far more and need not stay there.
     """
-    parts = _unpack(deliveries, "lines").repartition("archive_id", "member_no", "first_line_no")
-    return compute_once(parts, columns=_header_columns()).withColumn("width", F.size("columns"))
-
-
-def _header_columns() -> Column:
-    return F.when(F.col("header") != "", csv_fields("header")).otherwise(F.array())
+    return with_layout(parts.repartition("archive_id", "member_no", "first_line_no"), TRIP_FIELDS)

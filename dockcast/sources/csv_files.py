@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import compute_once
-from dockcast.functions.text import csv_fields, missing_to_null
+from dockcast.frames import compute_once, lookup_side
+from dockcast.functions.text import csv_fields, missing_to_null, parse_decimal
 from dockcast.schemas import ddl
 
 # A file whose values may span lines is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
+# A file that is held as one value is parsed in blocks of so many lines.
+BLOCK_LINES = 4096
 
+_BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
@@ -27,26 +30,87 @@ def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataF
         .options(**_DIALECT, multiLine=True, enforceSchema=False)
         .csv(path)
     )
-    return text.select(*[_typed(F.col(name), name, kind) for name, kind in fields.items()])
+    return text.select([missing_to_null(text[n]).try_cast(kind).alias(n) for n, kind in fields.items()])
 
 
 def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
     """Read files that hold one record per line, with each row's file name as ``source_file``.
 
-    Header lines, empty lines and lines with too many fields are skipped; short lines are padded
-    with nulls. Spark's own modes cannot tell those two faults apart. Large files are split.
+    Fields are found by each file's own header, as in ``named_fields``; a header that comes again is
+    skipped. Spark's own modes cannot tell short lines from long ones. Large files are split.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("source_file"))
-    without_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
-    records = compute_once(lines.where("value != ''"), cells=csv_fields(without_mark)).where(
-        (F.size("cells") <= len(fields)) & (F.col("cells") != F.lit(list(fields)))
+    lines = spark.read.text(path).selectExpr(
+        "value AS line",
+        "_metadata.file_path",
+        "_metadata.file_name AS source_file",
+        "_metadata.file_block_start = 0 AS at_start",
     )
-    values = [_typed(F.get("cells", at), *field) for at, field in enumerate(fields.items())]
-    return records.select(*values, "source_file")
+    starts = lines.where("at_start").withColumn("place", F.monotonically_increasing_id())
+    headers = starts.groupBy("file_path").agg(F.min_by("line", "place").alias("header"))
+    headed = lines.join(lookup_side(with_layout(headers, fields)), "file_path")
+    return _records(headed, fields, ["source_file"]).select(*fields, "source_file")
 
 
-def _typed(text: Column, name: str, kind: str) -> Column:
-    return missing_to_null(text).try_cast(kind).alias(name)
+def parse_ragged_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Like ``read_ragged_csv``, for a table that holds each whole file in ``content``.
+
+    The other columns are carried along, and ``line_no`` counts from 1 at the header. Blocks of
+    lines are spread over all tasks, so one large file is not parsed by one.
+    """
+    carried = files.drop("content").columns
+    split = compute_once(files, content=F.split("content", r"\r?\n"))
+    blocks = split.selectExpr("*", f"explode(sequence(1, size(content), {BLOCK_LINES})) AS first")
+    blocks = blocks.selectExpr(
+        *carried, "first", "content[0] AS header", f"slice(content, first, {BLOCK_LINES}) AS lines"
+    )
+    laid_out = with_layout(blocks.repartition(*carried, "first"), fields)
+    lines = laid_out.selectExpr("*", "posexplode(lines) AS (at, line)").drop("lines")
+    return _records(lines.selectExpr("*", "bigint(first + at) AS line_no"), fields, [*carried, "line_no"])
+
+
+def header_columns() -> Column:
+    """The names in a ``header`` line."""
+    header = _unmarked("header")
+    return F.when(header != "", csv_fields(header)).otherwise(F.array())
+
+
+def with_layout(headed: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add the ``width`` of each row's ``header``, and the ``places`` at which it names the fields."""
+    places = [F.array_position("columns", name).cast("int") - 1 for name in fields]
+    named = compute_once(headed, columns=header_columns())
+    return named.withColumns({"width": F.size("columns"), "places": F.array(*places)}).drop("columns")
+
+
+def named_fields(lines: DataFrame, fields: Collection[str], kept: Sequence[str]) -> DataFrame:
+    """The text of each field of a ``line`` that has the columns of ``with_layout``.
+
+    Columns may be reordered, added or absent. Short lines are padded with nulls; empty lines and
+    lines wider than the header are skipped.
+    """
+    cut = compute_once(lines.where("line != ''"), cells=csv_fields("line"))
+    picked = cut.where("size(cells) <= width").selectExpr(
+        *kept, *[f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(fields)]
+    )
+    return picked.withColumns({name: missing_to_null(F.col(name)) for name in fields})
+
+
+def with_types(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Give text fields their types; a value that does not have its type becomes null."""
+    typed = {
+        name: parse_decimal(F.col(name)) if kind == "double" else F.col(name).try_cast(kind)
+        for name, kind in fields.items()
+    }
+    return compute_once(texts, **typed)
+
+
+def _records(lines: DataFrame, fields: Mapping[str, str], kept: Sequence[str]) -> DataFrame:
+    line, header = (F.replace(_unmarked(name), F.lit('"')) for name in ("line", "header"))
+    body = lines.where(line != header)
+    return with_types(named_fields(body, fields, kept), fields)
+
+
+def _unmarked(line: str) -> Column:
+    return F.ltrim(line, F.lit(_BYTE_ORDER_MARK))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

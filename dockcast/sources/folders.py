@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.session import output_folder
 
@@ -23,6 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed, without passing the list through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = spark._jsparkSession.createDataset(uris, encoder)
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it does not exist."""
     system, located = _locate(spark, path)

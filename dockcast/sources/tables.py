@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.functions.times import file_month
+from dockcast.functions.times import file_month, filed_in
 from dockcast.schemas import TABLES, YEAR_MONTH, ddl
 
 # The two datasets of the trainer's ride file.
@@ -21,9 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips, each with the ``year_month`` of the file it came in."""
+def read_raw_trips(
+    spark: SparkSession, data_dir: str, months: Collection[str] | None = None
+) -> DataFrame:
+    """The raw trips of all months or of some, each with the ``year_month`` of its file."""
     trips = read_table(spark, data_dir, "trips_raw")
+    if months is not None:
+        trips = trips.where(filed_in("source_file", months))
     return trips.withColumn(YEAR_MONTH, file_month("source_file"))
 
 

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 import io
 import lzma
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from typing import IO, Literal
+from typing import IO
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this module by value, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Depth = Literal["archives", "headers", "lines"]
 
 BLOCK_BYTES = 2**20
 BATCH_BYTES = 8 * 2**20
@@ -47,13 +40,13 @@ _DAMAGE = (
 )
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], depth: Depth) -> Iterator[pa.RecordBatch]:
+def unpack_batches(batches: Iterator[pa.RecordBatch], lines: bool) -> Iterator[pa.RecordBatch]:
     """Replace ``content`` by the archive's parts, holding only a few megabytes of text at once."""
     for batch in batches:
         carried = batch.drop_columns("content")
         owners, parts, size = [], [], 0
         for index, content in enumerate(batch.column("content")):
-            for part in _parts(content.as_py(), depth):
+            for part in _parts(content.as_py(), lines):
                 owners.append(index)
                 parts.append(part)
                 size += sum(map(len, part.get("lines", ()))) + len(part.get("lines", ()))
@@ -70,32 +63,32 @@ def _side_by_side(carried: pa.RecordBatch, parts: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(carried.columns + unpacked.columns, names)
 
 
-def _parts(content: bytes | None, depth: Depth) -> Iterator[dict]:
-    """One part for the archive, then one per CSV member, each followed by its blocks of lines."""
+def _parts(content: bytes | None, with_lines: bool) -> Iterator[dict]:
+    """Blocks of lines, then one part per CSV member and one for the archive, in a single pass.
+
+    A checksum is known only at a member's end, so a damaged archive may give blocks before the part
+    that names its ``problem``. It gives no parts for its members.
+    """
+    members = []
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        members = [entry for entry in archive.infolist() if _is_csv(entry.filename)]
-        # A checksum is known only at a member's end, and a damaged archive must give no lines.
-        for entry in members:
+        entries = [entry for entry in archive.infolist() if _is_csv(entry.filename)]
+        for member_no, entry in enumerate(entries, start=1):
             with archive.open(entry) as stream:
-                for _ in _blocks(stream):
-                    pass
+                header = _lines(stream.readline().decode("utf-8-sig"))[0]
+                member = {"member_no": member_no, "member_name": entry.filename, "header": header}
+                members.append(member)
+                line_no = 2
+                for block in _blocks(stream):
+                    if with_lines:
+                        lines = _lines(block)
+                        yield {**member, "first_line_no": line_no, "lines": lines}
+                        line_no += len(lines)
     except _DAMAGE as error:
         yield {"problem": f"{type(error).__name__}: {error}" if content else "No content"}
         return
-
+    yield from members
     yield {"csv_members": len(members), "other_members": len(archive.infolist()) - len(members)}
-    if depth == "archives":
-        return
-    for member_no, entry in enumerate(members, start=1):
-        with archive.open(entry) as stream:
-            header = _lines(stream.readline().decode("utf-8-sig"))[0]
-            member = {"member_no": member_no, "member_name": entry.filename, "header": header}
-            yield member
-            line_no = 2
-            for lines in map(_lines, _blocks(stream) if depth == "lines" else ()):
-                yield {**member, "first_line_no": line_no, "lines": lines}
-                line_no += len(lines)
 
 
 def _is_csv(name: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zipfile
 from collections import Counter
 from datetime import date, datetime
 from urllib.parse import quote_plus
@@ -15,11 +16,13 @@ from dockcast.plans import ingest
 from dockcast.plans.trips_sql import CLEAN_TRIPS
 from dockcast.schemas import TRIP_COORDINATES, TRIP_FIELDS, TRIP_TIMES
 from dockcast.sources import unzip
+from dockcast.sources.archives import read_landed_archives
 from dockcast.sources.store import PartitionedTable
 from dockcast.sources.tables import read_table
 from tests import plain_readers as plain
 from tests.support import (
     assert_same_rows,
+    csv_text,
     delivery,
     numbered,
     read_rows,
@@ -144,7 +147,7 @@ def test_large_members_are_inflated_in_bounded_batches_without_losing_a_line():
     lines = [f"{number},é{'x' * 200}" for number in range(100_000)]
     content = zipped({"big.csv": "\r\n".join(["id,text", *lines])})
     batches = list(
-        unzip.unpack_batches([pa.record_batch({"id": [1], "content": [content]})], "lines")
+        unzip.unpack_batches([pa.record_batch({"id": [1], "content": [content]})], lines=True)
     )
     assert len(batches) > 1
     assert max(batch.nbytes for batch in batches) < 2 * unzip.BATCH_BYTES
@@ -153,6 +156,39 @@ def test_large_members_are_inflated_in_bounded_batches_without_losing_a_line():
     assert read == list(enumerate(lines, start=2))
 
 
+def test_lines_before_a_failed_checksum_do_not_count(spark, tmp_path):
+    good = zipped({"a.csv": csv_text(*map(trip, range(20_000)))}, zipfile.ZIP_STORED)
+    # Deliberately corrupted for the test: one ride id near the end differs from the checksum.
+    damaged = delivery("202401-a.zip", "2024-02-01", content=good.replace(b"19999", b"19998"))
+    folder = write_tables(tmp_path, trip_archives=numbered([damaged], "archive_id"))
+    assert ingest.zip_csv_scan(spark, folder).isEmpty()
+    assert ingest.required_columns(spark, folder).isEmpty()
+    assert ingest.archive_audit(spark, folder).select("status", "full_lines").collect() == [
+        ("unreadable", None)
+    ]
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.zip_csv_scan, ingest.incremental_month_load, ingest.redelivered_archive_upsert]
+)
+def test_an_archive_is_inflated_once_per_job(spark, tmp_path, monkeypatch, job):
+    inflated, parts = spark.sparkContext.accumulator(0), unzip._parts
+    monkeypatch.setattr(unzip, "_parts", lambda *given: inflated.add(1) or parts(*given))
+    archives = numbered([delivery("202401-a.zip", "2024-02-01", trip())], "archive_id")
+    assert job(spark, write_tables(tmp_path, trip_archives=archives)).count() == 1
+    assert inflated.value == 1
+
+
+def test_files_of_other_months_are_not_even_opened(spark, tmp_path):
+    deliveries = [delivery(f"{month}-a+ %.zip", "2024-07-01", trip()) for month in (202401, 202406)]
+    landed = read_landed_archives(spark, land(numbered(deliveries, "archive_id"), tmp_path))
+    next(tmp_path.glob("2@*")).unlink()
+    due = ingest.due(landed, date(2024, 7, 2)).collect()
+    assert [(row.file_name, row.content) for row in due] == [
+        ("202401-a+ %.zip", deliveries[0]["content"])
+    ]
+
+
 def test_monthly_load_stores_due_months_and_can_be_repeated(spark, data_dir, tmp_path):
     deliveries = read_rows(data_dir, "trip_archives")
     landing = land(deliveries, tmp_path / "landing")
