@@ -66,8 +66,13 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure stored rows, and mark them for a broadcast join or else for a sort-merge join."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows take up no more than ``BROADCAST_BYTES`` in memory."""
     size = stored.selectExpr(f"sum({' + '.join(_field_sizes(stored.schema))})").first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored.hint("merge")
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def _field_sizes(layout: StructType, prefix: str = "") -> Iterator[str]:

@@ -6,7 +6,8 @@ sorted or grouped, and are not even shuffled while the index of periods is small
 
 Consecutive observations are linked within blocks of 32 days, and the blocks by their ends, so no
 task sorts more than one block. Short periods are indexed by fine buckets. Long and open-ended ones
-are few and are indexed by century, so a stray date cannot inflate the index.
+are few and are indexed by century, so a stray date cannot inflate the index. They are measured apart
+from the others, so a large index costs the rows one shuffle, by their fine bucket.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import lookup_side
+from dockcast.frames import broadcast_if_small, fits_broadcast, materialize
 from dockcast.functions.times import hour_number
 
 BLOCK_HOURS = 32 * 24
@@ -112,7 +113,11 @@ def _look_up(rows: DataFrame, row_time: str, periods: DataFrame, by: Sequence[st
         F.sequence(_century_bucket("_start"), _century_bucket("_end", if_null=LAST_CENTURY))
     )
     keys = {name: f"_by_{name}" for name in by}
-    index = lookup_side(periods.withColumn("_bucket", F.explode(buckets)).withColumnsRenamed(keys))
+    index = materialize(periods.withColumn("_bucket", F.explode(buckets)).withColumnsRenamed(keys))
+    short = long = F.broadcast(index)
+    if not fits_broadcast(index):
+        is_fine = F.col("_bucket") < _FIRST_CENTURY_BUCKET
+        short, long = (broadcast_if_small(index.where(part)) for part in (is_fine, ~is_fine))
     tests = [
         *(f"{name} = {renamed}" for name, renamed in keys.items()),
         f"(_start IS NULL OR _start <= {row_time})",
@@ -120,8 +125,11 @@ def _look_up(rows: DataFrame, row_time: str, periods: DataFrame, by: Sequence[st
     ]
     within = F.expr(" AND ".join(tests))
     found = rows
-    for name, bucket in (("_short", _fine_bucket(row_time)), ("_long", _century_bucket(row_time))):
-        joined = found.join(index, (bucket == F.col("_bucket")) & within, "left")
+    fine = _fine_bucket(row_time)
+    # Rows that have their answer keep a fine bucket, which finds nothing more and spreads them.
+    century = F.when(F.isnull("_short"), _century_bucket(row_time)).otherwise(fine)
+    for name, side, bucket in (("_short", short, fine), ("_long", long, century)):
+        joined = found.join(side, (bucket == F.col("_bucket")) & within, "left")
         found = joined.withColumnRenamed("_readings", name).drop(*index.columns)
     found = found.withColumn("_readings", F.coalesce("_short", "_long"))
     return found.select(*rows.columns, "_readings.*")

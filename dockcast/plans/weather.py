@@ -9,16 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import compute_once, concurrently, materialize, spread
-from dockcast.functions.times import month_start, parse_date, parse_time, seconds_between
+from dockcast.frames import compute_once, concurrently, materialize, small_table, spread
+from dockcast.functions.times import dated_in, month_start, parse_date, parse_time, seconds_between
 from dockcast.months import month_of
 from dockcast.operators import cleaning, weather
 from dockcast.operators.nearest_site import with_nearest_site
 from dockcast.operators.profiling import coverage
 from dockcast.operators.time_join import join_nearest
-from dockcast.operators.weather import READINGS
+from dockcast.operators.weather import READINGS, TEXT_READINGS
 from dockcast.plans.trips import clean_rides
-from dockcast.schemas import CLEAN_TRIP_FIELDS, STATION, WEATHER_CELLS, YEAR_MONTH
+from dockcast.schemas import CLEAN_TRIP_FIELDS, STATION, WEATHER_CELLS, YEAR_MONTH, ddl
 from dockcast.session import output_folder
 from dockcast.sources import pages
 from dockcast.sources.csv_files import write_csv
@@ -31,6 +31,13 @@ log = logging.getLogger(__name__)
 MAIN_SITE = "WS01"
 MAIN_PAGE_SITE = "WP00001"
 
+MERGED_FIELDS = {
+    **CLEAN_TRIP_FIELDS,
+    "observed_at": "timestamp_ntz",
+    **{name: "string" if name in TEXT_READINGS else "double" for name in READINGS},
+    "bike_undocked": "bigint",
+}
+
 _DOCK_COLUMNS = ("station_key", "station_line_no", "site_id", "site_name")
 
 
@@ -65,9 +72,14 @@ def _with_parsed_start(trips: DataFrame) -> DataFrame:
     return compute_once(trips, started_at=parse_time(F.col("started_at")))
 
 
-def trips_with_weather(spark: SparkSession, data_dir: str, site_id: str = MAIN_SITE) -> DataFrame:
+def trips_with_weather(
+    spark: SparkSession,
+    data_dir: str,
+    site_id: str = MAIN_SITE,
+    months: Sequence[str] | None = None,
+) -> DataFrame:
     """Give every clean ride the main site's nearest observation and a demand count of one."""
-    rides = clean_rides(spark, data_dir)
+    rides = clean_rides(spark, data_dir, months)
     matched = weather.with_nearest_weather(*at_site(rides, data_dir, site_id))
     return weather.with_unit_demand(matched.select(*CLEAN_TRIP_FIELDS, "observed_at", *READINGS))
 
@@ -86,6 +98,7 @@ def nearest_time_join(
         seconds_between(F.col("observed_at"), F.col("started_at")).alias("gap_seconds"),
         *READINGS,
     )
+    matched = materialize(matched)
     write_csv(matched, f"{output_folder(spark, output_dir)}/matched_trips")
     return matched
 
@@ -103,6 +116,12 @@ def asof_join_backward(spark: SparkSession, data_dir: str, site_id: str = MAIN_S
     )
 
 
+def merged_rides_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The stored table of clean rides with their weather, divided by month."""
+    path = f"{output_dir}/trips_with_weather"
+    return PartitionedTable(spark, path, ddl(MERGED_FIELDS), YEAR_MONTH)
+
+
 def monthly_weather_merge(
     spark: SparkSession,
     data_dir: str,
@@ -115,32 +134,40 @@ def monthly_weather_merge(
     Runs for the given months, or for all that have trips, and replaces only those. Each month's
     observations are stored too. Pages without observations and months without weather are reported.
     """
-    output = output_folder(spark, output_dir)
-    trips = read_raw_trips(spark, data_dir)
-    months = list(months or partition_values(trips, YEAR_MONTH))
-    wanted = F.col(YEAR_MONTH).isin(months)
-    site_pages = (
-        read_table(spark, data_dir, "weather_pages")
-        .withColumn(YEAR_MONTH, F.date_format("page_date", "yyyyMM"))
-        .where((F.col("site_id") == site_id) & wanted)
-        .select(YEAR_MONTH, "page_date", "page_id", "html")
-    )
+    months = months or partition_values(read_raw_trips(spark, data_dir), YEAR_MONTH)
+    rides, output = clean_rides(spark, data_dir, months), output_folder(spark, output_dir)
+    return publish_with_weather(rides, read_site_pages(spark, data_dir, site_id), output, months)
+
+
+def read_site_pages(spark: SparkSession, data_dir: str, site_id: str) -> DataFrame:
+    """One site's history pages, each with its ``year_month``."""
+    own = read_table(spark, data_dir, "weather_pages").where(F.col("site_id") == site_id)
+    return own.withColumn(YEAR_MONTH, F.date_format("page_date", "yyyyMM"))
+
+
+def publish_with_weather(
+    rides: DataFrame, site_pages: DataFrame, output: str, months: Sequence[str]
+) -> DataFrame:
+    """The work of ``monthly_weather_merge``, for clean rides of those months from any source."""
+    spark = rides.sparkSession
+    site_pages = site_pages.where(dated_in("page_date", months))
+    site_pages = site_pages.select(YEAR_MONTH, "page_date", "page_id", "html")
     cells = materialize(pages.observation_rows(site_pages, keep_empty=True))
     bare_pages = cells.where(F.col("row_no").isNull()).select("page_id", "page_date")
     observations = weather.parse_reports(cells, F.col("page_date"))
     matched = join_nearest(
-        cleaning.clean(trips.where(wanted)),
+        rides,
         observations,
         row_time="started_at",
         observed="observed_at",
         order=["page_date", "page_id", "row_no"],
         by=[YEAR_MONTH],
     ).dropna(subset="observed_at")
-    rides = weather.with_unit_demand(matched.select(*CLEAN_TRIP_FIELDS, "observed_at", *READINGS))
+    merged = weather.with_unit_demand(matched).select(*MERGED_FIELDS)
+    collected = PartitionedTable.shaped_like(observations, f"{output}/collected_weather", YEAR_MONTH)
 
-    def publish(rows: DataFrame, name: str) -> DataFrame:
-        table = PartitionedTable.shaped_like(rows, f"{output}/{name}", YEAR_MONTH)
-        table.replace(rows, months)
+    def publish(rows: DataFrame, table: PartitionedTable) -> DataFrame:
+        table.replace(table.clustered(rows), months)
         return table.read(months)
 
     def report_gaps() -> None:
@@ -149,8 +176,8 @@ def monthly_weather_merge(
             log.warning("No weather was collected for %s", ", ".join(unobserved))
 
     steps = [
-        lambda: publish(rides, "trips_with_weather"),
-        lambda: publish(observations, "collected_weather"),
+        lambda: publish(merged, merged_rides_table(spark, output)),
+        lambda: publish(observations, collected),
         report_gaps,
     ]
     return concurrently(spark, steps)[0]
@@ -186,7 +213,7 @@ def normalized_name_join(
 ) -> DataFrame:
     """Export every raw trip with its dock's weather site, matching station names loosely."""
     tagged = _trips_with_dock_site(spark, data_dir).select("ride_id", "started_at", *_DOCK_COLUMNS)
-    path = f"{output_folder(spark, output_dir)}/tagged_trips"
+    tagged, path = materialize(tagged), f"{output_folder(spark, output_dir)}/tagged_trips"
     steps = [tagged.where(F.col("site_id").isNull()).count, lambda: write_csv(tagged, path)]
     if unmatched := concurrently(spark, steps)[0]:
         log.warning("%d trips have no weather site", unmatched)
@@ -198,12 +225,12 @@ def trips_with_local_weather(
 ) -> DataFrame:
     """Give each complete trip the last complete observation of the site closest to its dock.
 
-    The complete observations are saved, and the rows lost to missing values are reported.
+    The complete observations are saved, and so are the row counts before and after the dropping.
     """
     output = output_folder(spark, output_dir)
     complete = weather_observations(spark, data_dir).dropna()
     observations = save_table(complete, f"{output}/complete_observations")
-    tagged = _trips_with_dock_site(spark, data_dir)
+    tagged = materialize(_trips_with_dock_site(spark, data_dir))
     trips = cleaning.with_parsed_times(tagged.where(cleaning.is_complete()))
     matched = (
         weather.with_last_weather(trips, observations)
@@ -212,7 +239,9 @@ def trips_with_local_weather(
     )
     steps = [tagged.count, lambda: save_table(matched, f"{output}/trips_with_local_weather")]
     before, stored = concurrently(spark, steps)
-    log.info("Dropping incomplete trips left %d of %d rows", stored.count(), before)
+    counts = {"rows_before": before, "rows_after": stored.count()}
+    schema = ddl(dict.fromkeys(counts, "bigint"))
+    save_table(small_table(spark, [counts], schema), f"{output}/reports/dropped_trips")
     return stored
 
 

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import frames
+from dockcast.functions.times import dated_in
 from dockcast.operators import cleaning, demand, weather
+from dockcast.operators.availability import pair_feeds
 from dockcast.plans import profiles, quality, trips
 from dockcast.plans.demand import frequency_cohorts
 from dockcast.plans.ingest import zip_csv_scan
 from dockcast.plans.weather import asof_join_backward, at_site, trips_with_weather
+from dockcast.sources.feeds import parse_fetches
 from dockcast.sources.tables import read_table
 from tests.support import assert_same_rows, configured, delivery, numbered, trip, write_tables
 
@@ -66,6 +69,49 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path, many_partiti
     assert per_task.sum() == 80_000 and per_task.max() < 40_000
 
 
+def test_one_month_reaches_the_scans_of_trips_and_pages(spark, sample_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        rides = executed_plan(trips.clean_rides(spark, sample_dir, ["202402"]))
+        pages = read_table(spark, sample_dir, "weather_pages").select("page_date")
+        pages = executed_plan(pages.where(dated_in("page_date", ["202402"])))
+    assert "GreaterThanOrEqual(source_file,202402)" in rides
+    assert "Or(LessThan(source_file,202402),StringStartsWith(source_file,202402))" in rides
+    assert "GreaterThanOrEqual(page_date,2024-02-01), LessThanOrEqual(page_date,2024-02-29)" in pages
+
+
+def test_the_quality_report_scans_its_months_twice(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        quality, "materialize", lambda rows: plans.append(executed_plan(rows)) or rows.checkpoint()
+    )
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        quality.monthly_quality_report(spark, sample_dir, first_month="202402", last_month="202402")
+    scans = re.findall("FileScan.*", "\n".join(plans))
+    assert len(scans) == 2 and all("StringStartsWith(source_file,202402)" in s for s in scans)
+
+
+def test_feeds_are_paired_in_one_shuffle(spark, odd_dir):
+    paired = pair_feeds(parse_fetches(read_table(spark, odd_dir, "station_feeds")))
+    assert executed_plan(paired).count("Exchange ") == 1
+
+
+def test_files_do_not_multiply_tasks_by_months(spark, sample_dir, many_partitions):
+    stored = trips.clean_trips(spark, sample_dir)
+    assert len(stored.inputFiles()) == stored.select("year_month").distinct().count()
+
+
+def test_a_large_weather_index_costs_rides_one_even_shuffle(
+    spark, sample_dir, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 100_000)
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        matched = asof_join_backward(spark, sample_dir).withColumn("task", F.spark_partition_id())
+        plan = executed_plan(matched)
+        per_task = matched.toPandas().task.value_counts()
+    assert plan.count("SortMergeJoin") == plan.count("BroadcastHashJoin") == 1
+    assert len(per_task) == 8 and per_task.max() < 1.5 * per_task.mean()
+
+
 def label_groups(rows, _):
     return cleaning.with_start_group_size(rows)
 
