@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.numbers import finite
@@ -33,6 +33,7 @@ HOUR_MEASURES = Measures(
     means=("temperature_f", "humidity", "wind_speed"),
 )
 TRAINER_MEASURES = replace(HOUR_MEASURES, firsts=(*HOUR_MEASURES.firsts, "rideable_type"))
+RIDE_MEASURES = replace(HOUR_MEASURES, firsts=("condition",))
 
 
 def with_hour_start(rides: DataFrame) -> DataFrame:
@@ -44,9 +45,11 @@ def with_hour_start(rides: DataFrame) -> DataFrame:
 
 def busy_hours(rides: DataFrame) -> DataFrame:
     """The station-hours that have clean rides. Calendar fields follow from the hour itself."""
-    measures = replace(HOUR_MEASURES, firsts=("condition",))
-    needed = rides.select(STATION, "started_at", *measures.firsts, *measures.sums, *measures.means)
-    hours = measures.aggregate(with_hour_start(needed), HOUR_KEY, ["started_at"])
+    return with_calendar(RIDE_MEASURES.aggregate(with_hour_start(rides), HOUR_KEY, ["started_at"]))
+
+
+def with_calendar(hours: DataFrame) -> DataFrame:
+    """Hours of ``RIDE_MEASURES`` in the layout of the demand table."""
     return hours.withColumns(calendar_fields(HOUR_START, *CALENDAR)).select(*HOUR_KEY, *HOUR_VALUES)
 
 
@@ -61,18 +64,16 @@ def with_empty_hours(hours: DataFrame) -> DataFrame:
     return fill_gaps(hours, [STATION], HOUR_START, TRAINER_MEASURES)
 
 
-def in_periods(hours: DataFrame, frequencies: Mapping[str, int]) -> DataFrame:
-    """Busy hours as gap-free series of longer periods, whose lengths are given in seconds."""
+def in_periods(hours: DataFrame, frequencies: Sequence[str]) -> DataFrame:
+    """Busy hours as gap-free series of periods.
+
+    A frequency is ``hour``, ``day``, ``week`` (from Monday), ``month``, or a number of hours that
+    divides a day, such as ``6h``.
+    """
     stretches = as_stretches(with_spans(hours, [STATION], HOUR_START), HOUR_START, HOUR_MEASURES)
-    last_hour = add_hours(F.col(HOUR_START), F.col("hours") - 1)
     touched = [
-        F.struct(
-            F.lit(name).alias("frequency"),
-            F.sequence(
-                period_start(HOUR_START, seconds), last_hour, F.expr(f"INTERVAL {seconds} SECONDS")
-            ).alias("periods"),
-        )
-        for name, seconds in frequencies.items()
+        F.struct(F.lit(name).alias("frequency"), _periods_of_stretch(name).alias("periods"))
+        for name in dict.fromkeys(frequencies)
     ]
     # A busy hour lies in one period. An empty stretch only makes sure that its periods exist.
     placed = stretches.select("*", F.inline(F.array(*touched)))
@@ -81,6 +82,18 @@ def in_periods(hours: DataFrame, frequencies: Mapping[str, int]) -> DataFrame:
     return HOUR_MEASURES.aggregate(placed, keys, [HOUR_START]).select(*keys, *HOUR_VALUES)
 
 
+def _periods_of_stretch(frequency: str) -> Column:
+    last_hour = add_hours(F.col(HOUR_START), F.col("hours") - 1)
+    if frequency in ("week", "month"):
+        first = F.trunc(F.to_date(HOUR_START), frequency).cast("timestamp_ntz")
+        return F.sequence(first, last_hour, F.expr(f"INTERVAL 1 {frequency}"))
+    count = {"hour": "1", "day": "24"}.get(frequency, frequency.removesuffix("h"))
+    if not count.isdecimal():
+        raise ValueError(f"Unknown frequency {frequency!r}")
+    first = period_start(HOUR_START, 3600 * int(count))
+    return F.sequence(first, last_hour, F.expr(f"INTERVAL {count} HOURS"))
+
+
 def station_activity(rides: DataFrame) -> DataFrame:
     """Per station, ``station_freq`` (the length of its hourly series) and its number of rides."""
     hours = hour_number(F.max("started_at")) - hour_number(F.min("started_at")) + 1

@@ -13,13 +13,19 @@ from dockcast.functions.times import calendar_fields
 from dockcast.operators import cleaning, demand
 from dockcast.operators.demand import CALENDAR, HOUR_KEY, HOUR_VALUES
 from dockcast.operators.demand_table import DemandTable
-from dockcast.operators.ordering import cohort_members, rank_cohorts
+from dockcast.operators.ordering import cohort_members, rank_cohorts, with_position
 from dockcast.operators.weather import with_nearest_weather
 from dockcast.plans.weather import MAIN_SITE, at_site, trips_with_weather
-from dockcast.schemas import STATION, TRAINER_FIELDS, YEAR_MONTH
+from dockcast.schemas import STATION, TABLES, TRAINER_FIELDS, YEAR_MONTH
 from dockcast.session import output_folder
 from dockcast.sources.store import partition_values, save_table
-from dockcast.sources.tables import read_table, require_columns
+from dockcast.sources.tables import (
+    TRAINING,
+    read_raw_trips,
+    read_table,
+    require_columns,
+    table_path,
+)
 
 
 def station_hour_demand(
@@ -35,32 +41,55 @@ def station_hour_demand(
 
 
 def incremental_demand_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep a stored station-hour table current by merging in one monthly file after another.
 
-    The newest month is merged once more at the end, as the next scheduled run would do; a month
-    that is merged again replaces its own earlier contribution.
+    Only the trips of the given months are read. By default these are the months that the table
+    lacks, and then the newest once more, as it may have grown. A month that is merged again
+    replaces its own earlier contribution, so name it in ``months`` after a correction.
     """
     table = DemandTable(spark, output_folder(spark, output_dir))
-    summaries = materialize(table.summarize(trips_with_weather(spark, data_dir), YEAR_MONTH))
-    months = partition_values(summaries, YEAR_MONTH)
-    for month in months + months[-1:]:
+    if months is None:
+        filed, merged = partition_values(read_raw_trips(spark, data_dir), YEAR_MONTH), table.batches()
+        months = [month for month in filed if month not in merged] + filed[-1:]
+    rides = trips_with_weather(spark, data_dir, months=months)
+    summaries = materialize(table.summarize(rides, YEAR_MONTH))
+    for month in months:
         table.merge(summaries.where(F.col(YEAR_MONTH) == month).drop(YEAR_MONTH), batch=month)
     return table.read()
 
 
 def build_training_input(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, site_id: str = MAIN_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    site_id: str = MAIN_SITE,
+    dataset: str = TRAINING,
 ) -> DataFrame:
     """Store the trainer's ride file, labelling each ride with the size of its start group.
 
-    Groups are counted before any ride is filtered out, and repeated rows stay.
+    Groups are counted before any ride is filtered out, and repeated rows stay. The output folder
+    can then be the data folder of any training job.
     """
     labelled = cleaning.with_start_group_size(read_table(spark, data_dir, "trips_raw"))
     rides = with_nearest_weather(*at_site(cleaning.valid_rides(labelled), data_dir, site_id))
     rides = rides.withColumns(calendar_fields("started_at", *CALENDAR)).select(*TRAINER_FIELDS)
-    return save_table(rides, f"{output_folder(spark, output_dir)}/trainer_rides")
+    stored = store_trainer_rides(materialize(rides), output_folder(spark, output_dir), dataset)
+    return stored.select(*TRAINER_FIELDS)
+
+
+def store_trainer_rides(
+    rides: DataFrame, output_dir: str, dataset: str = TRAINING, first_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store rides as the table ``training_input``, numbered by ``first_by`` and their own values."""
+    order = [*first_by, *TRAINER_FIELDS]
+    placed, _ = with_position(rides.select(order), order)
+    lines = placed.withColumns({"line_no": F.col("position") + 1, "dataset": F.lit(dataset)})
+    return save_table(lines.select(*TABLES["training_input"]), table_path(output_dir, "training_input"))
 
 
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +118,9 @@ def resample_frequency(
 ) -> DataFrame:
     """Re-aggregate the hourly series to longer periods; means are plain means of hourly means.
 
-    A frequency is ``day``, or a number of hours that divides a day, such as ``6h``.
+    A frequency is ``day``, ``week``, ``month``, or a number of hours that divides a day, as ``6h``.
     """
-    hours = {name: 24 if name == "day" else int(name.removesuffix("h")) for name in frequencies}
-    busy = demand.trainer_busy_hours(trainer_rides(spark, data_dir))
-    return demand.in_periods(busy, {name: 3600 * length for name, length in hours.items()})
+    return demand.in_periods(demand.trainer_busy_hours(trainer_rides(spark, data_dir)), frequencies)
 
 
 def frequency_cohorts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:

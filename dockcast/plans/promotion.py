@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import concurrently, materialize, small_table
 from dockcast.models import registry
+from dockcast.models.dataset import TrainingSet
 from dockcast.models.linear import tune_linear
 from dockcast.models.model import LINEAR, TREE, save_model
 from dockcast.models.registry import RUN_SCHEMA, SERVED_MODEL, Registry
@@ -25,8 +26,21 @@ from dockcast.operators.drift import DRIFT_PERCENT
 from dockcast.plans.drift import check_drift
 from dockcast.plans.features import training_set
 from dockcast.session import output_folder
-from dockcast.sources.store import append_new
-from dockcast.sources.tables import INCOMING, TRAINING, read_dataset, read_table, table_digest
+from dockcast.sources.store import append_new, read_stored
+from dockcast.sources.tables import (
+    INCOMING,
+    TRAINING,
+    read_dataset,
+    read_table,
+    table_digest,
+    table_path,
+)
+
+_OUTCOME_SCHEMA = (
+    "algorithm string, params string, train_mse double, val_mse double, val_r2 double, "
+    "test_mse double, test_r2 double, r2_most double, r2_least double, selected boolean, "
+    "incumbent_r2 double, promoted boolean, model_version int"
+)
 
 
 @dataclass(frozen=True)
@@ -34,15 +48,38 @@ class Training:
     """The outcome of a training job. Without enough rows to train on, it has no runs."""
 
     incumbent: Row | None
+    data: TrainingSet | None = None
     runs: Mapping[str, dict[str, Any]] = field(default_factory=dict)
     selected: str | None = None
     new_version: int | None = None
 
-
-def open_registry(spark: SparkSession, data_dir: str, output_dir: str) -> Registry:
-    """The registry in the output folder, brought up to date with the input's runs."""
+    def outcome(self, spark: SparkSession) -> DataFrame:
+        """One row per algorithm with its scores, and whether it was selected and promoted."""
+        rows = []
+        for algorithm, run in self.runs.items():
+            version = self.new_version if algorithm == self.selected else None
+            verdict = {
+                "selected": algorithm == self.selected,
+                "incumbent_r2": self.incumbent and self.incumbent.val_r2,
+                "promoted": version is not None,
+                "model_version": version,
+            }
+            rows.append(run | verdict)
+        return small_table(spark, rows, _OUTCOME_SCHEMA)
+
+
+def open_registry(
+    spark: SparkSession, data_dir: str, output_dir: str, registry_path: str | None = None
+) -> Registry:
+    """The registry in the output folder, brought up to date with earlier runs.
+
+    These come from ``registry_path``, or else from the input's ``model_runs`` if it has that table.
+    """
     copy = Registry(spark, f"{output_dir}/registry")
-    copy.add(read_table(spark, data_dir, "model_runs"))
+    if registry_path:
+        copy.add(Registry(spark, registry_path).runs())
+    else:
+        copy.add(read_stored(spark, table_path(data_dir, "model_runs"), RUN_SCHEMA))
     return copy
 
 
@@ -62,7 +99,11 @@ def promotion_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def run_training(
-    spark: SparkSession, data_dir: str, output_dir: str, run_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_name: str | None = None,
+    registry_path: str | None = None,
 ) -> Training:
     """Tune both algorithms, choose one, record everything, and register the choice if it wins.
 
@@ -71,13 +112,13 @@ def run_training(
     """
     steps = [
         partial(training_set, spark, data_dir),
-        partial(open_registry, spark, data_dir, output_dir),
+        partial(open_registry, spark, data_dir, output_dir, registry_path),
         lambda: run_name or table_digest(spark, data_dir, "training_input"),
     ]
     data, copy, name = concurrently(spark, steps)
     run_ids = {algorithm: f"{name}-{algorithm}" for algorithm in (LINEAR, TREE)}
     if data.train_size < FOLDS:
-        return Training(registry.served_run(copy.runs()))
+        return Training(registry.served_run(copy.runs()), data)
 
     steps = [
         partial(tune_linear, data),
@@ -102,10 +143,10 @@ def run_training(
     ]
     concurrently(spark, records)
     if not registry.beats(cards[selected].val_r2, incumbent):
-        return Training(incumbent, runs, selected)
+        return Training(incumbent, data, runs, selected)
     version = incumbent.model_version + 1 if incumbent else 1
     copy.add(winner.withColumn("model_version", F.lit(version)))
-    return Training(incumbent, runs, selected, version)
+    return Training(incumbent, data, runs, selected, version)
 
 
 def _describe_run(run_id: str, search: Search, card: Scorecard) -> dict[str, Any]:
@@ -132,30 +173,19 @@ def _metric_points(run: DataFrame) -> DataFrame:
 
 
 def train_and_promote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    registry_path: str | None = None,
 ) -> DataFrame:
     """The training job: tune a linear and a tree model, choose one, and register it if it wins.
 
     The choice goes by the R² gap between frequent and rare stations, then by test fit. The chosen
     model is promoted if its validation R² is higher than that of the served one.
     """
-    training = run_training(spark, data_dir, output_folder(spark, output_dir), run_name)
-    rows = []
-    for algorithm, run in training.runs.items():
-        version = training.new_version if algorithm == training.selected else None
-        verdict = {
-            "selected": algorithm == training.selected,
-            "incumbent_r2": training.incumbent and training.incumbent.val_r2,
-            "promoted": version is not None,
-            "model_version": version,
-        }
-        rows.append(run | verdict)
-    schema = (
-        "algorithm string, params string, train_mse double, val_mse double, val_r2 double, "
-        "test_mse double, test_r2 double, r2_most double, r2_least double, selected boolean, "
-        "incumbent_r2 double, promoted boolean, model_version int"
-    )
-    return small_table(spark, rows, schema)
+    output = output_folder(spark, output_dir)
+    return run_training(spark, data_dir, output, run_name, registry_path).outcome(spark)
 
 
 def drift_triggered_retrain(
