@@ -25,6 +25,7 @@ from dockcast.plans import (
     promotion,
     quality,
     serving,
+    stages,
     training,
     trips,
     weather,
@@ -41,6 +42,11 @@ from dockcast.streaming.trips import CleanTripsStream
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        stages.archives_to_demand,
+        stages.archives_to_model,
+        stages.stored_weather_merge,
+        stages.stored_demand,
+        stages.stored_training_input,
         ingest.load_landed_archives,
         ingest.incremental_month_load,
         ingest.redelivered_archive_upsert,
@@ -54,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trips.simultaneous_starts,
         trips.export_complete_trips,
         trips.scan_ragged_trips,
+        trips.csv_scan_tolerant,
         trips.station_mapping_export,
         trips.month_range_scan,
         trips.latest_month_scan,
@@ -108,6 +115,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.linear_regression,
         training.nonnegative_regression,
         training.tree_regression,
+        training.fully_grown_tree,
         training.forest_regression,
         training.linear_grid_search,
         training.tree_grid_search,
@@ -129,6 +137,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         explain.model_sensitivity,
         serving.batch_score,
         serving.form_predictions,
+        serving.model_decay_monitor,
     )
 }
 
@@ -205,4 +214,4 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return option | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Sequence:
         kind, option["nargs"] = get_args(kind)[0], "+"
-    return option | {"type": date.fromisoformat if kind is date else kind}
+    return option | {"type": date.fromisoformat if kind is date else getattr(kind, "parse", kind)}

@@ -1,15 +1,41 @@
-"""Jobs that answer prediction requests with the newest registered model."""
+"""Jobs that answer requests with the newest registered model, and watch how well it does."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from math import isfinite
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from dockcast.frames import empty_table, materialize
+from dockcast.models.metrics import error_sums, fit_scores
+from dockcast.models.model import model_from_row
 from dockcast.models.registry import Registry, served_run
 from dockcast.models.scoring import answer_forms, answer_requests
+from dockcast.operators.monitoring import ABOVE, AlertPolicy, with_streaks
+from dockcast.plans.features import demand_series
+from dockcast.schemas import HOUR_START, ddl
 from dockcast.session import output_folder
-from dockcast.sources.store import save_table
+from dockcast.sources.store import PartitionedTable, append_new, save_table
 from dockcast.sources.tables import read_table
 
+DECAY_POLICIES = (AlertPolicy(), AlertPolicy("mse", ABOVE, threshold=None, hold=2, name="mse_rise"))
+
+_DAILY_METRICS = ("r2", "mse")
+_VERDICT_FIELDS = {
+    "policy": "string",
+    "ride_date": "date",
+    "model_version": "int",
+    "row_count": "bigint",
+    "value": "double",
+    "threshold": "double",
+    "streak": "int",
+    "firing": "boolean",
+}
+
 
 def _served(spark: SparkSession, data_dir: str, registry_path: str | None) -> Row | None:
     if registry_path:
@@ -38,3 +64,73 @@ def form_predictions(
     """Validate typed form entries and predict a whole number of bikes for each valid one."""
     requests = read_table(spark, data_dir, "score_requests")
     return answer_forms(requests, _served(spark, data_dir, registry_path))
+
+
+def model_decay_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_path: str | None = None,
+    policies: Sequence[AlertPolicy] = DECAY_POLICIES,
+) -> DataFrame:
+    """Score the served model against each day's actual demand, and say when a policy fires.
+
+    A policy is written ``NAME:METRIC:COMPARISON:THRESHOLD:HOLD``, as in ``mse_rise:mse:above::2``.
+    Without a threshold it takes the model's logged validation score. A day without rows ends a
+    streak. The daily scores are stored as metric points and the verdicts as a table, each once.
+    """
+    if unknown := {policy.metric for policy in policies} - set(_DAILY_METRICS):
+        raise ValueError(f"Unknown metrics {sorted(unknown)}; known are {_DAILY_METRICS}")
+    output, run = output_folder(spark, output_dir), _served(spark, data_dir, registry_path)
+    if run is None or not policies:
+        return empty_table(spark, ddl(_VERDICT_FIELDS))
+    daily = materialize(_daily_scores(spark, data_dir, run))
+    points = daily.select(
+        F.xxhash64("model", "metric", "ride_date").alias("point_id"),
+        F.lit(run.model_name).alias("deployment"),
+        "metric",
+        F.col("ride_date").cast("timestamp_ntz").alias("ts"),
+        "value",
+        F.localtimestamp().alias("received_at"),
+    )
+    append_new(points, f"{output}/metric_points", ["point_id"])
+
+    judged = [_verdicts(daily, policy, run) for policy in policies]
+    verdicts, key = materialize(reduce(DataFrame.union, judged)), ["policy", "ride_date"]
+    table = PartitionedTable(spark, f"{output}/decay_verdicts", ddl(_VERDICT_FIELDS), "policy")
+    table.merge(verdicts, lambda stored: stored.join(verdicts, key, "anti").unionByName(verdicts))
+    return verdicts
+
+
+def _daily_scores(spark: SparkSession, data_dir: str, run: Row) -> DataFrame:
+    series, model = demand_series(spark, data_dir), model_from_row(run)
+    encoder = series.encoder_for([model])
+    # An empty stretch can span days; each day gets the hours that fall on it.
+    first, end = f"hour({HOUR_START})", f"hour({HOUR_START}) + hours"
+    days = encoder.encode(series.stretches()).withColumn(
+        "day_no", F.expr(f"explode(sequence(0, int(({end} - 1) div 24)))")
+    )
+    days = days.withColumns(
+        {
+            "ride_date": F.date_add(F.to_date(HOUR_START), "day_no"),
+            "hours": F.expr(f"least({end}, 24 * day_no + 24) - greatest({first}, 24 * day_no)"),
+        }
+    )
+    sums = error_sums(days, ["ride_date"], {run.run_id: model}, encoder.inputs)
+    return fit_scores(sums, ["ride_date"]).unpivot(
+        ["model", "ride_date", "row_count"], _DAILY_METRICS, "metric", "value"
+    )
+
+
+def _verdicts(daily: DataFrame, policy: AlertPolicy, run: Row) -> DataFrame:
+    logged = run[f"val_{policy.metric}"]
+    if policy.threshold is None and logged is not None and isfinite(logged):
+        policy = replace(policy, threshold=logged)
+    days = daily.where(F.col("metric") == policy.metric).withColumns(
+        {
+            "policy": F.lit(policy.name),
+            "model_version": F.lit(run.model_version),
+            "threshold": F.lit(policy.threshold).cast("double"),
+        }
+    )
+    return with_streaks(days, "ride_date", policy).select(*_VERDICT_FIELDS)
