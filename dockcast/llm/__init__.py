@@ -9,10 +9,3 @@ They take a DataFrame with ``doc_id`` (long) and ``text`` (string) and share the
   count rows that share one as a single document (see ``corpus.distinct_documents``).
 - A table without rows gives a result without rows.
 """
-
-from pyspark import cloudpickle
-
-import dockcast
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(dockcast)

@@ -36,7 +36,8 @@ CUE_WORDS = {
 
 # Verbs of violence, and insults that are known without any labelled data.
 THREAT_WORDS = (
-    "kill murder stab shoot strangle hurt punch töten umbringen erschießen tuer frapper matar golpear"
+    "kill murder stab shoot strangle hurt punch "
+    "töten umbringen erschießen tuer frapper matar golpear"
 )
 INSULT_WORDS = (
     "idiot idiots moron morons imbecile stupid loser losers scum bastard asshole jerk "

@@ -63,11 +63,12 @@ def sum_over_keys(
             yield pa.record_batch([batch["doc_id"], batch["doc_id"], n_keys, *sums], names)
             missed = np.flatnonzero(found < 0)
             blanks = [np.zeros(len(missed), np.int64), *(np.zeros(len(missed)) for _ in values)]
-            yield pa.record_batch([batch["doc_id"].take(owners[missed]), keys[missed], *blanks], names)
+            ids = batch["doc_id"].take(owners[missed])
+            yield pa.record_batch([ids, keys[missed], *blanks], names)
 
     schema = ", ".join(f"{name} {'double' if name in values else 'long'}" for name in names)
     parts = texts.select("doc_id", "text").mapInArrow(look_up, schema)
-    # A document's own sums pass through the join under its id, which spreads them, and match nothing.
+    # A document's own sums match nothing. They pass the join under its id, which spreads them.
     joined = parts.join(table, (parts["key"] == table["key"]) & (parts["n_keys"] == 0), "left")
     return joined.groupBy("doc_id").agg(
         F.sum("n_keys").alias("n_keys"),

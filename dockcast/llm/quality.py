@@ -29,7 +29,7 @@ CLIP = 8.0
 
 @dataclass(frozen=True)
 class Lines:
-    """The non-blank lines of some texts: whose they are, their number from 0, bytes and features."""
+    """The non-blank lines of some texts, with their text's row, their number from 0 and bytes."""
 
     owners: np.ndarray
     numbers: np.ndarray
@@ -87,7 +87,8 @@ class QualityModel:
         observed = np.concatenate([good @ design, changes])
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            marginals, expected, log_z = forward_backward(design @ weights[:-2], weights[-2:], opens)
+            odds = design @ weights[:-2]
+            marginals, expected, log_z = forward_backward(odds, weights[-2:], opens)
             gradient = np.concatenate([marginals @ design, expected]) - observed
             value = log_z - observed @ weights + penalty / 2 * weights @ weights
             return value, gradient + penalty * weights

@@ -85,7 +85,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*names))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     return secrets.scan_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",

@@ -55,7 +55,8 @@ def test_components_and_links_equal_all_pairs(spark, monkeypatch, width, percent
     if limits:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     texts = drifting_copies()
-    found = JaccardJoin(width, percent / 100, **limits).components(odd_documents(spark, texts.items()))
+    docs = odd_documents(spark, texts.items())
+    found = JaccardJoin(width, percent / 100, **limits).components(docs)
     expected = plain_components(ODD_DOCUMENTS | texts, width, percent)
     assert sorted(map(tuple, found.collect())) == expected
 

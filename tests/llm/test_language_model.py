@@ -33,7 +33,8 @@ def weighted(events: list[tuple[bytes, int]]) -> float:
 
 @pytest.mark.parametrize(("depth", "broadcast_keys"), [(0, 1000), (3, 6)])
 def test_scores_equal_the_definition(spark, depth, broadcast_keys):
-    texts = dict(enumerate(["abab abab", "Ab ba\tabab é", "", "bab zz", "ab ab ab", "ÉÉ ab 😀", "b"]))
+    corpus = ["abab abab", "Ab ba\tabab é", "", "bab zz", "ab ab ab", "ÉÉ ab 😀", "b"]
+    texts = dict(enumerate(corpus))
     training = [text for doc_id, text in texts.items() if doc_id % 3]
     trees = defaultdict(list)
     for text in training:

@@ -19,10 +19,9 @@ def test_lines_equal_a_sequential_pass_and_offsets_restore_the_rest(spark):
     draw = random.Random(7)
     stock = [prose(seed, 8) for seed in range(150)] + [prose(0, 8)] * 75 + ["Short."]
     styles = [str, str.upper, lambda line: "  " + line.replace(" ", "\t ") + "\r"]
-    texts = {
-        doc_id: "\n".join(draw.choice(styles)(draw.choice(stock)) for _ in range(draw.randint(1, 6)))
-        for doc_id in draw.sample(range(1000), 120)
-    }
+    lines = [draw.choice(styles)(draw.choice(stock)) for _ in range(400)]
+    ids = draw.sample(range(1000), 120)
+    texts = {doc_id: "\n".join(draw.sample(lines, draw.randint(1, 6))) for doc_id in ids}
     found, seen = by_id(remove_repeats(documents(spark, texts.items()))), set()
     for doc_id, text in sorted(texts.items()):
         kept = ""

@@ -77,7 +77,8 @@ def test_a_window_finds_a_key_inside_dull_characters(spark):
 
 
 def test_the_allow_list_suppresses_random_runs_but_no_pattern(spark):
-    harmless = "3f2504e0-4f89-41d3-9a0c-7b05e82c6d1f the/quick/brown_fox-jumps QuickBrownFoxJumpsOver2"
+    uuid = "3f2504e0-4f89-41d3-9a0c-7b05e82c6d1f"
+    harmless = f"{uuid} the/quick/brown_fox-jumps QuickBrownFoxJumpsOver2"
     assert spans_of(spark, harmless) == [[]]
     assert spans_of(spark, harmless, allow_list=[]) != [[]]
     assert spans_of(spark, f"{RANDOM_KEY} {HEX}", allow_list=["."]) == [[("hex", 33, 73)]]

@@ -79,7 +79,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
     assert not {"quaint", "harmless", "vocabulary"} & set(model.insults)
 
-    unseen = [with_slurs(i, [*SLURS, "zwarkesh"]) if i % 2 else prose(i, 80) for i in range(500, 560)]
+    variants = [*SLURS, "zwarkesh"]
+    unseen = [with_slurs(i, variants) if i % 2 else prose(i, 80) for i in range(500, 560)]
     found = by_id(model.score(documents(spark, enumerate(unseen))))
     assert all((row.score >= THRESHOLD) == (doc_id % 2) for doc_id, row in found.items())
 
