@@ -47,8 +47,8 @@ def tables(page: Column | str) -> Column:
 
             closed = F.array_position(F.slice(depths, at + 3, F.size(depths)), depths[at])
             count = F.when(closed > 0, closed.cast("int")).otherwise(F.size(pieces))
-            markup = F.concat_ws("<", F.lit(""), F.transform(F.slice(pieces, at + 1, count), own_part))
-            return F.when(~opening.startswith("/"), markup)
+            own = F.transform(F.slice(pieces, at + 1, count), own_part)
+            return F.when(~opening.startswith("/"), F.concat_ws("<", F.lit(""), own))
 
         return F.array_compact(F.transform(pieces, table))
 

@@ -40,7 +40,7 @@ _GROWN = "branch string, path string, slot int, edge double, leaf_value double,
 
 @dataclass(frozen=True)
 class FullTree:
-    """``nodes`` has each node's ``path`` and either ``feature`` and ``threshold`` or ``leaf_value``.
+    """``nodes`` has each node's ``path``, and its ``feature`` and ``threshold`` or ``leaf_value``.
 
     ``branch`` is the path of the node's branch, and null in the crown. A leaf's ``error`` is the
     summed squared error of its train rows.
@@ -54,7 +54,7 @@ class FullTree:
         cls, stretches: DataFrame, encoder: FeatureEncoder, branch_rows: int = BRANCH_ROWS
     ) -> FullTree:
         """Split encoded stretches until a node's rows share their label or all their features."""
-        distinct = _with_x(stretches, encoder).groupBy("x", F.col("label").cast("double").alias("y"))
+        distinct = _with_x(stretches, encoder).groupBy("x", F.expr("double(label) AS y"))
         rows = distinct.agg(F.sum("hours").alias("weight")).withColumn("path", F.lit(""))
         with scratch_tables(stretches.sparkSession) as store:
             crown, branches, rows = [], [], store(rows)
@@ -63,8 +63,9 @@ class FullTree:
                 crown.append(store(_best_tests(rows.join(large.where("mixed"), "path", "semi"))))
                 tested = rows.join(large, "path", "semi")
                 tested = tested.join(broadcast_if_small(crown[-1]), "path", "left")
-                branches += [rows.join(large, "path", "anti"), _as_leaves(tested.where("slot IS NULL"))]
-                moved = tested.where("slot IS NOT NULL").withColumn("path", F.expr(f"path || {_TURN}"))
+                branches.append(rows.join(large, "path", "anti"))
+                branches.append(_as_leaves(tested.where("slot IS NULL")))
+                moved = tested.dropna(subset="slot").withColumn("path", F.expr(f"path || {_TURN}"))
                 rows = store(moved.select(rows.columns))
             small = reduce(DataFrame.unionByName, branches, rows)
             nodes = small.groupBy("path").applyInArrow(_grow_branch, _GROWN)
@@ -126,7 +127,7 @@ def _with_x(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 
 
 def _with_feature_names(nodes: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    flags = [[f"{name}_{value}" for value in values] for name, values in encoder.vocabularies.items()]
+    flags = [[f"{name}_{value}" for value in own] for name, own in encoder.vocabularies.items()]
     names = constant([[name] for name in NUMBER_FEATURES] + flags, "array<array<string>>")
     place = F.expr(f"if(slot < {_NUMBERS}, 0, int(edge) - 1)")
     threshold = F.expr(f"if(slot >= {_NUMBERS}, 0.5D, edge)")
@@ -147,8 +148,10 @@ def _as_leaves(rows: DataFrame) -> DataFrame:
 def _best_tests(rows: DataFrame) -> DataFrame:
     """Bins span each node's own range, so any node whose rows differ gets a test."""
     cells = rows.select("path", "y", "weight", F.posexplode("x").alias("slot", "value"))
-    ranges = cells.groupBy("path", "slot").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    number = F.expr(f"if(slot < {_NUMBERS}, floor((value - lo) / (hi - lo) * {BINS}), value) AS bin")
+    extremes = F.min("value").alias("lo"), F.max("value").alias("hi")
+    ranges = cells.groupBy("path", "slot").agg(*extremes)
+    step = f"floor((value - lo) / (hi - lo) * {BINS})"
+    number = F.expr(f"if(slot < {_NUMBERS}, {step}, value) AS bin")
     bins = (
         cells.join(lookup_side(ranges.where(f"hi - lo > {AGREEMENT}")), ["path", "slot"])
         .groupBy("path", "slot", number)
@@ -228,7 +231,8 @@ def _with_branch(
     sizes = lookup_side(sizes)
     block = F.pmod(F.xxhash64(*rows.columns), "blocks")
     dealt = rows.join(sizes, "branch").withColumn("block", block).drop("blocks")
-    copied = nodes.join(sizes, "branch").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    every_block = F.expr("explode(sequence(0L, blocks - 1))")
+    copied = nodes.join(sizes, "branch").withColumn("block", every_block)
     pairs = dealt.groupBy("branch", "block").cogroup(copied.groupBy("branch", "block"))
     return pairs.applyInArrow(task, schema)
 

@@ -62,7 +62,7 @@ class Explainer:
         self.base_value = math.fsum(predictions) / len(predictions)
         slot_of = {name: slot for slot, name in enumerate(tree.tested_features)}
         routes = (
-            (leaf.leaf_value, [(slot_of[node.feature], node.threshold, turn) for node, turn in route])
+            (leaf.leaf_value, [(slot_of[at.feature], at.threshold, turn) for at, turn in route])
             for leaf, route in tree.routes()
         )
         self._leaves = list(leaf_payouts(routes, np.array(values).T))

@@ -135,7 +135,8 @@ def whole_alerts(runs: DataFrame, policy: AlertPolicy) -> DataFrame:
     runs = runs.dropna(subset="alert_start")
     block_end = f"block_start + INTERVAL {BLOCK_SECONDS} SECONDS"
     at_edge = F.expr(f"alert_start = block_start OR alert_end = {block_end}")
-    alerts = join_adjacent(runs.where(at_edge)).unionByName(runs.where(~at_edge).drop("block_start"))
+    inside = runs.where(~at_edge).drop("block_start")
+    alerts = join_adjacent(runs.where(at_edge)).unionByName(inside)
     other = "highest_mean" if policy.comparison == BELOW else "lowest_mean"
     return alerts.where(F.col("periods") >= policy.hold).drop(other)
 

@@ -6,8 +6,8 @@ sorted or grouped, and are not even shuffled while the index of periods is small
 
 Consecutive observations are linked within blocks of 32 days, and the blocks by their ends, so no
 task sorts more than one block. Short periods are indexed by fine buckets. Long and open-ended ones
-are few and are indexed by century, so a stray date cannot inflate the index. They are measured apart
-from the others, so a large index costs the rows one shuffle, by their fine bucket.
+are few and are indexed by century, so a stray date cannot inflate the index. They are measured
+apart from the others, so a large index costs the rows one shuffle, by their fine bucket.
 """
 
 from __future__ import annotations

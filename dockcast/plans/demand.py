@@ -54,8 +54,8 @@ def incremental_demand_merge(
     """
     table = DemandTable(spark, output_folder(spark, output_dir))
     if months is None:
-        filed, merged = partition_values(read_raw_trips(spark, data_dir), YEAR_MONTH), table.batches()
-        months = [month for month in filed if month not in merged] + filed[-1:]
+        filed = partition_values(read_raw_trips(spark, data_dir), YEAR_MONTH)
+        months = sorted(set(filed) - set(table.batches())) + filed[-1:]
     rides = trips_with_weather(spark, data_dir, months=months)
     summaries = materialize(table.summarize(rides, YEAR_MONTH))
     for month in months:
@@ -85,11 +85,12 @@ def build_training_input(
 def store_trainer_rides(
     rides: DataFrame, output_dir: str, dataset: str = TRAINING, first_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store rides as the table ``training_input``, numbered by ``first_by`` and their own values."""
+    """Store rides as the table ``training_input``, numbered by ``first_by`` and their values."""
     order = [*first_by, *TRAINER_FIELDS]
     placed, _ = with_position(rides.select(order), order)
     lines = placed.withColumns({"line_no": F.col("position") + 1, "dataset": F.lit(dataset)})
-    return save_table(lines.select(*TABLES["training_input"]), table_path(output_dir, "training_input"))
+    path = table_path(output_dir, "training_input")
+    return save_table(lines.select(*TABLES["training_input"]), path)
 
 
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,9 +158,9 @@ def load_pending_months(
     with scratch_tables(spark) as store:
         raw = store(unpacked.trip_rows(chosen).select(YEAR_MONTH, *TRIP_FIELDS))
         rides.replace(rides.clustered(clean(raw)), months)
+        stages = {"files": chosen, "raw_rows": raw, "clean_rows": rides.read(months)}
         files, raw_rows, clean_rows = (
-            rows.groupBy(YEAR_MONTH).agg(F.count("*").alias(name))
-            for name, rows in (("files", chosen), ("raw_rows", raw), ("clean_rows", rides.read(months)))
+            rows.groupBy(YEAR_MONTH).agg(F.count("*").alias(name)) for name, rows in stages.items()
         )
         counted = files.join(raw_rows, YEAR_MONTH, "left").join(clean_rows, YEAR_MONTH, "left")
         entries = materialize(counted.fillna(0))

@@ -38,7 +38,7 @@ def stored_weather_merge(
     months: Sequence[str] | None = None,
     site_id: str = MAIN_PAGE_SITE,
 ) -> DataFrame:
-    """Give the store's clean rides the weather of the data folder's pages, and store them by month."""
+    """Give the store's clean rides the weather of the data folder's pages, month by month."""
     rides = clean_trips_table(spark, store_dir)
     months = list(rides.partitions(months))
     pages = weather.read_site_pages(spark, data_dir, site_id)

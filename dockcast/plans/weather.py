@@ -164,7 +164,8 @@ def publish_with_weather(
         by=[YEAR_MONTH],
     ).dropna(subset="observed_at")
     merged = weather.with_unit_demand(matched).select(*MERGED_FIELDS)
-    collected = PartitionedTable.shaped_like(observations, f"{output}/collected_weather", YEAR_MONTH)
+    path = f"{output}/collected_weather"
+    collected = PartitionedTable.shaped_like(observations, path, YEAR_MONTH)
 
     def publish(rows: DataFrame, table: PartitionedTable) -> DataFrame:
         table.replace(table.clustered(rows), months)

@@ -30,7 +30,8 @@ def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataF
         .options(**_DIALECT, multiLine=True, enforceSchema=False)
         .csv(path)
     )
-    return text.select([missing_to_null(text[n]).try_cast(kind).alias(n) for n, kind in fields.items()])
+    typed = {name: missing_to_null(F.col(name)).try_cast(kind) for name, kind in fields.items()}
+    return text.withColumns(typed)
 
 
 def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
@@ -65,7 +66,8 @@ def parse_ragged_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
     laid_out = with_layout(blocks.repartition(*carried, "first"), fields)
     lines = laid_out.selectExpr("*", "posexplode(lines) AS (at, line)").drop("lines")
-    return _records(lines.selectExpr("*", "bigint(first + at) AS line_no"), fields, [*carried, "line_no"])
+    numbered = lines.selectExpr("*", "bigint(first + at) AS line_no")
+    return _records(numbered, fields, [*carried, "line_no"])
 
 
 def header_columns() -> Column:
@@ -75,10 +77,11 @@ def header_columns() -> Column:
 
 
 def with_layout(headed: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add the ``width`` of each row's ``header``, and the ``places`` at which it names the fields."""
+    """Add the ``width`` of each row's ``header``, and the ``places`` of the fields in it."""
     places = [F.array_position("columns", name).cast("int") - 1 for name in fields]
     named = compute_once(headed, columns=header_columns())
-    return named.withColumns({"width": F.size("columns"), "places": F.array(*places)}).drop("columns")
+    layout = {"width": F.size("columns"), "places": F.array(*places)}
+    return named.withColumns(layout).drop("columns")
 
 
 def named_fields(lines: DataFrame, fields: Collection[str], kept: Sequence[str]) -> DataFrame:

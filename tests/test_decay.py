@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, at, read_rows
 
 
 def plain_verdicts(data_dir: str) -> list[dict]:
-    runs = [run for run in read_rows(data_dir, "model_runs") if run["model_name"] == "station_demand"]
+    runs = [r for r in read_rows(data_dir, "model_runs") if r["model_name"] == "station_demand"]
     run = max(runs, key=lambda run: (run["model_version"] or 0, run["run_id"]))
     hours = plain.station_hours(data_dir)
     predictions = plain.predict(run, plain.feature_matrix(hours))
@@ -46,7 +46,8 @@ def test_a_good_day_or_a_missing_one_ends_a_streak(spark):
     values = {1: 3.0, 2: 3.0, 3: 2.0000000001, 4: 3.0, 6: 3.0, 7: 3.0, 8: 3.0, 9: 0.0}
     rows = [("p", at(f"2024-01-0{day}").date(), value) for day, value in values.items()]
     days = spark.createDataFrame(rows, "policy string, day date, value double")
-    judged = with_streaks(days, "day", AlertPolicy.parse("p:mse:above:2:3")).orderBy("day").collect()
+    policy = AlertPolicy.parse("p:mse:above:2:3")
+    judged = with_streaks(days, "day", policy).orderBy("day").collect()
     assert [row.streak for row in judged] == [1, 2, 0, 1, 1, 2, 3, 0]
     assert [row.day.day for row in judged if row.firing] == [8]
 

@@ -47,6 +47,34 @@ def test_longer_periods_average_the_hourly_means(spark, tmp_path):
         demand.resample_frequency(spark, folder, ["5h"])
 
 
+def test_weeks_start_on_monday_and_every_frequency_keeps_the_total(spark, tmp_path):
+    rides = [ride(f"2023-{time}") for time in ("01-29 23:59", "01-30 00:00", "03-12 02:30")]
+    folder = write_tables(tmp_path, training_input=numbered(rides))
+    periods = demand.resample_frequency(spark, folder, ["week", "month"]).collect()
+    found = {(p.frequency, f"{p.period_start:%m-%d %H}"): p.bike_undocked for p in periods}
+    mondays = {"01-23": 1, "01-30": 1, "02-06": 0, "02-13": 0, "02-20": 0, "02-27": 0, "03-06": 1}
+    firsts = {"01-01": 2, "02-01": 0, "03-01": 1}
+    assert found == {
+        (frequency, f"{day} 00"): count
+        for frequency, counts in (("week", mondays), ("month", firsts))
+        for day, count in counts.items()
+    }
+    with pytest.raises(ValueError, match="Unknown frequency"):
+        demand.resample_frequency(spark, folder, ["fortnight"])
+
+
+def test_a_new_month_is_merged_without_the_trips_of_the_others(spark, tmp_path):
+    january, february = (trip(month, source_file=month) for month in ("202401", "202402"))
+    # Were January read again, its second ride would be counted.
+    runs = {"first": [january], "second": [january, january | {"ride_id": "more"}, february]}
+    for name, rows in runs.items():
+        folder = write_tables(tmp_path / name, trips_raw=rows)
+        stored = demand.incremental_demand_merge(spark, folder, f"{tmp_path}/out")
+    assert [hour.bike_undocked for hour in stored.collect()] == [2]
+    corrected = demand.incremental_demand_merge(spark, folder, f"{tmp_path}/out", ["202401"])
+    assert [hour.bike_undocked for hour in corrected.collect()] == [3]
+
+
 def test_the_stored_table_is_whole_after_each_batch_in_any_order(
     spark, odd_dir, tmp_path, monkeypatch
 ):

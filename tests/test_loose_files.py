@@ -34,13 +34,15 @@ def plain_rows(content: str | None) -> dict[int, dict]:
 
 
 def with_columns(names: list[str], *rows: dict) -> str:
-    return "\n".join(",".join(map(str, line)) for line in [names, *(map(r.get, names) for r in rows)])
+    lines = [names, *(map(row.get, names) for row in rows)]
+    return "\n".join(",".join(map(str, line)) for line in lines)
 
 
 def ragged_files() -> list[dict]:
     header, line = csv_text(trip()).splitlines()
+    marked = f"\ufeff{header}"
     contents = [
-        "\r\n".join([f"\ufeff{header}", line, "", f"{line},", '"a,""b",NA', f"\ufeff{header}", line]),
+        "\r\n".join([marked, line, "", f"{line},", '"a,""b",NA', marked, line]),
         with_columns(list(TRIP_FIELDS)[::-1], trip(), trip(start_lat="1d", end_lat="Infinity")),
         with_columns(["bike_id", *TRIP_FIELDS], *(trip(n, bike_id=n) for n in range(9000))),
         with_columns(list(TRIP_FIELDS)[2:], trip()),
@@ -75,6 +77,7 @@ def test_split_files_in_a_folder_keep_their_own_header(spark, tmp_path):
     expected = []
     for file in ragged_files():
         (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
-        expected += [r | {"source_file": file["file_name"]} for r in plain_rows(file["content"]).values()]
+        rows = plain_rows(file["content"]).values()
+        expected += [row | {"source_file": file["file_name"]} for row in rows]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
         assert_same_rows(trips.scan_ragged_trips(spark, str(tmp_path)), expected)

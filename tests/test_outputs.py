@@ -48,7 +48,8 @@ def test_a_mapping_rerun_replaces_its_months_and_keeps_the_others(spark, tmp_pat
 
 def test_unmatched_and_dropped_trips_are_counted(spark, odd_dir, tmp_path, caplog):
     tagged = weather.normalized_name_join(spark, odd_dir)
-    assert f"{tagged.where('site_id IS NULL').count()} trips have no weather site" in caplog.messages
+    unmatched = tagged.where("site_id IS NULL").count()
+    assert f"{unmatched} trips have no weather site" in caplog.messages
     kept = weather.trips_with_local_weather(spark, odd_dir, str(tmp_path))
     counts = spark.read.parquet(f"{tmp_path}/reports/dropped_trips")
     assert_same_rows(counts, [{"rows_before": tagged.count(), "rows_after": kept.count()}])
@@ -56,7 +57,7 @@ def test_unmatched_and_dropped_trips_are_counted(spark, odd_dir, tmp_path, caplo
     assert_same_rows(spark.read.parquet(f"{tmp_path}/complete_observations"), complete)
 
 
-def test_the_quality_report_stores_statistics_and_schemas_of_its_months(spark, sample_dir, tmp_path):
+def test_statistics_and_schemas_are_stored_for_the_chosen_months(spark, sample_dir, tmp_path):
     report = quality.monthly_quality_report(spark, sample_dir, str(tmp_path), "202401", "202402")
     assert {row.year_month for row in report.collect()} == {"202401", "202402"}
     inferred = ["required", "inferred_type", "domain"]

@@ -76,7 +76,8 @@ def test_one_month_reaches_the_scans_of_trips_and_pages(spark, sample_dir):
         pages = executed_plan(pages.where(dated_in("page_date", ["202402"])))
     assert "GreaterThanOrEqual(source_file,202402)" in rides
     assert "Or(LessThan(source_file,202402),StringStartsWith(source_file,202402))" in rides
-    assert "GreaterThanOrEqual(page_date,2024-02-01), LessThanOrEqual(page_date,2024-02-29)" in pages
+    assert "GreaterThanOrEqual(page_date,2024-02-01)" in pages
+    assert "LessThanOrEqual(page_date,2024-02-29)" in pages
 
 
 def test_the_quality_report_scans_its_months_twice(spark, sample_dir, monkeypatch):

@@ -65,7 +65,8 @@ def test_a_correction_reaches_every_frequency_even_after_a_stop(
     monkeypatch.delattr(stages, "stored_weather_merge")
     result = stages.archives_to_demand(spark, landing, pages_dir, store, RUN_DATE)
     busy = result.where("bike_undocked > 0")
-    assert sorted(busy.select("frequency", "period_start", "bike_undocked", "condition").collect()) == [
+    figures = busy.select("frequency", "period_start", "bike_undocked", "condition")
+    assert sorted(figures.collect()) == [
         ("hour", at("2024-01-31 22:00"), 2, "Snow"),
         ("hour", at("2024-02-01 09:00"), 1, "Fog"),
         ("month", at("2024-01-01"), 2, "Snow"),
