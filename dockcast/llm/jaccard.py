@@ -11,6 +11,10 @@ Bounds that follow from the set sizes say which rows can matter to which tile:
 
 A tile returns link counts and a spanning forest, never its pairs. Shingles are compared by their
 64-bit hashes.
+
+Counting the links inside a group of near copies takes all of its tiles. If only the components are
+wanted, a large group is first multiplied with one of its own blocks. The rows that this connects
+are not compared with each other again, so a tight group costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ from dockcast.llm.shingles import overlap_counts, shingle_sets
 COUNTING_RUN = 4_000_000
 # A quorum is the first of these numbers, and one more for every so many shingles of a set.
 LEAST_QUORUM, SHINGLES_PER_VOTE = 3, 32
+# A group of more blocks than this is worth connecting before its tiles are listed.
+LARGE_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,8 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and if counted ``n_links``.
 
         ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the directly
         linked documents, copies included. A similarity equal to the threshold links. A null, empty
@@ -75,25 +81,21 @@ class JaccardJoin:
             members = sets.join(classes, "digest", "left").withColumns(
                 {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
             )
-            tiles = store(self._tiles(members.where("node = doc_id"), store))
-            linked = store(self._multiply(texts, tiles, store))
-            roots = component_roots(linked.where("root < node").select("node", "root"))
+            entries, rows = self._candidates(members.where("node = doc_id"), store)
+            multiply = self._count if count_links else self._connect
+            linked = multiply(texts, entries, self._in_blocks(rows, "anchor", store), store)
             links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-            found = broadcast_if_small(store(links.join(roots, "node", "left")))
-            return materialize(
-                members.join(found, "node", "left").selectExpr(
-                    "doc_id",
-                    "size AS n_shingles",
-                    "coalesce(root, node) AS component_id",
-                    "coalesce(links, 0) + copies - 1 AS n_links",
-                )
-            )
+            found = broadcast_if_small(store(links.join(_roots(linked), "node", "left")))
+            columns = ["doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id"]
+            if count_links:
+                columns.append("coalesce(links, 0) + copies - 1 AS n_links")
+            return materialize(members.join(found, "node", "left").selectExpr(columns))
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each component, with all its columns."""
-        surplus = self.components(docs).where("component_id < doc_id").select("doc_id")
+        surplus = self.components(docs, count_links=False).where("component_id < doc_id")
+        surplus = lookup_side(surplus.select("doc_id")).alias("surplus")
         kept = distinct_documents(docs).alias("kept")
-        surplus = lookup_side(surplus).alias("surplus")
         return kept.join(surplus, F.col("kept.doc_id") == F.col("surplus.doc_id"), "anti")
 
     @property
@@ -136,7 +138,8 @@ class JaccardJoin:
 
     def _summaries(self, texts: DataFrame, frequent: pa.Table) -> DataFrame:
         """Each document's set as its ``size``, ``digest``, ``prefix`` and ``quorum``."""
-        shipped = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
+        context = texts.sparkSession.sparkContext
+        shipped = context.broadcast([column.to_numpy() for column in frequent.columns])
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, frequency = pd.Index(shipped.value[0]), np.append(shipped.value[1], 0)
@@ -163,28 +166,69 @@ class JaccardJoin:
         schema = "doc_id long, size long, digest binary, prefix array<long>, quorum long"
         return texts.mapInArrow(summarize, schema)
 
-    def _tiles(self, rows: DataFrame, store: Store) -> DataFrame:
-        """``doc_id``, ``copies``, its ``block``, and each ``other`` block that it may link into."""
+    def _candidates(self, rows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+        """The prefix entries that several rows share, and the rows that have a quorum of them.
+
+        A row's ``anchor`` is the smallest id that it shares an entry with. Rows with the same
+        anchor are likely to link, so they go into the same blocks.
+        """
         count = F.count("*").alias("n")
         entries = rows.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
         columns = entries.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), count)
         entries = store(entries.join(store(columns.where("n > 1").drop("n")), "shingle"))
-
-        # Rows that see the same smallest id are likely to link, so they share blocks.
         anchored = entries.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), count)
-        described = rows.selectExpr("doc_id", "size", "copies", "quorum")
-        anchored = store(anchored.join(described, "doc_id").where("n >= quorum").drop("n"))
+        described = anchored.join(rows.select("doc_id", "size", "copies", "quorum"), "doc_id")
+        return entries.drop("anchor"), store(described.where("n >= quorum").drop("n"))
+
+    def _in_blocks(self, rows: DataFrame, group: str, store: Store) -> DataFrame:
+        """Cut each group into as many ``parts`` as it needs, and add each row's ``block``."""
         load = F.sum(F.greatest(F.lit(1 / self.block_rows), F.col("size") / self.block_entries))
-        splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1")
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
-        blocks = anchored.join(broadcast_if_small(store(splits)), "anchor", "left")
-        blocks = store(blocks.select(*described.columns, block.alias("block")))
+        sizes = rows.groupBy(group).agg(F.ceil(load).alias("parts"))
+        block = F.xxhash64(group, F.pmod(F.xxhash64("doc_id"), "parts"))
+        return store(rows.join(broadcast_if_small(store(sizes)), group).withColumn("block", block))
+
+    def _count(
+        self, texts: DataFrame, entries: DataFrame, rows: DataFrame, store: Store
+    ) -> DataFrame:
+        """Multiply every tile that may hold a link."""
+        return self._multiply(texts, self._tiles(entries, rows, store), store)
+
+    def _connect(
+        self, texts: DataFrame, entries: DataFrame, rows: DataFrame, store: Store
+    ) -> DataFrame:
+        """Multiply only the tiles that may hold a link between rows not yet known to connect."""
+        large = rows.where(F.col("parts") > LARGE_GROUP)
+        if large.isEmpty():
+            return self._count(texts, entries, rows, store)
+        met = "explode(sequence(0L, if(block = xxhash64(anchor, 0L), parts - 1, 0))) AS part"
+        tiles = large.selectExpr("*", met).withColumn("other", F.xxhash64("anchor", "part"))
+        linked = self._multiply(texts, tiles, store)
+
+        # While tiles are listed, the rows of each connected core act as one block.
+        roots = _roots(linked).selectExpr("explode(array(node, root)) AS doc_id", "root AS core")
+        cores = store(roots.distinct().join(rows.select("doc_id", "size"), "doc_id"))
+        cores = self._in_blocks(cores, "core", store).withColumnRenamed("block", "core_block")
+        own = broadcast_if_small(cores.select("doc_id", "core", "core_block"))
+        merged = rows.join(own, "doc_id", "left").withColumn("block", F.coalesce("core", "block"))
+        tiles = self._tiles(entries, store(merged), store).join(own, "doc_id", "left")
+        sizes = broadcast_if_small(store(cores.selectExpr("core AS other", "parts").distinct()))
+        tiles = (
+            tiles.where("core IS DISTINCT FROM other")
+            .join(sizes, "other", "left")
+            .selectExpr("*", "explode_outer(sequence(0L, parts - 1)) AS part")
+            .withColumn("block", F.coalesce("core_block", "block"))
+            .withColumn("other", F.expr("if(part IS NULL, other, xxhash64(other, part))"))
+        )
+        return linked.union(self._multiply(texts, tiles, store))
 
+    def _tiles(self, entries: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
+        """``doc_id``, ``copies``, its ``block``, and each ``other`` block that it may link into."""
+        count = F.count("*").alias("n")
         above, below = self._ratio
         # A shingle that is needed for a quorum has less than a quorum of shared ones before it.
         most_shared = f"least(size - at + {LEAST_QUORUM - 1} + size div {SHINGLES_PER_VOTE}, size)"
         reach = F.expr(f"{most_shared} * {above + below} div {above} - size")
-        entries = entries.join(broadcast_if_small(blocks), "doc_id").withColumn("reach", reach)
+        entries = entries.join(broadcast_if_small(rows), "doc_id").withColumn("reach", reach)
         others = entries.groupBy("shingle", F.col("block").alias("other")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), count
         )
@@ -194,11 +238,10 @@ class JaccardJoin:
             .groupBy("doc_id", "copies", "quorum", "block", "other")
             .agg(count)
             .where("n >= quorum")
-            .drop("n", "quorum")
         )
 
     def _multiply(self, texts: DataFrame, tiles: DataFrame, store: Store) -> DataFrame:
-        """Per tile and linked row: ``node``, its ``links`` there and the ``root`` that they reach."""
+        """Per tile and linked row: ``node``, its ``links`` there and the ``root`` they reach."""
 
         def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -208,13 +251,19 @@ class JaccardJoin:
         def product(tile: pa.Table) -> pa.Table:
             return _tile_links(tile, *self._ratio)
 
+        tiles = store(tiles.select("doc_id", "copies", "block", "other"))
         wanted = broadcast_if_small(store(tiles.select("doc_id").distinct()))
         rows = texts.join(wanted, "doc_id", "semi")
         rows = rows.mapInArrow(whole_sets, "doc_id long, shingles array<long>")
         tiled = rows.join(broadcast_if_small(tiles), "doc_id").withColumns(
             {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         )
-        return tiled.groupBy("low", "high").applyInArrow(product, "node long, root long, links long")
+        schema = "node long, root long, links long"
+        return store(tiled.groupBy("low", "high").applyInArrow(product, schema))
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    return component_roots(linked.where("root < node").select("node", "root"))
 
 
 def _tile_links(tile: pa.Table, above: int, below: int) -> pa.Table:
@@ -223,7 +272,8 @@ def _tile_links(tile: pa.Table, above: int, below: int) -> pa.Table:
     overlaps = overlap_counts(pc.list_flatten(tile["shingles"]).to_numpy(), sizes)
     # An overlap under the threshold's share of either set cannot link.
     left, right = np.nonzero(np.triu(overlaps >= -(-sizes * above // below), 1))
-    similar = overlaps[left, right] * np.int64(above + below) >= (sizes[left] + sizes[right]) * above
+    shared = overlaps[left, right].astype(np.int64)
+    similar = shared * below >= (sizes[left] + sizes[right] - shared) * above
     # A pair inside one block belongs to that block's own tile.
     linked = similar & (blocks[right] == tile["other"].to_numpy()[left])
     ends = np.concatenate([left[linked], right[linked]])

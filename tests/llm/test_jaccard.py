@@ -61,6 +61,27 @@ def test_components_and_links_equal_all_pairs(spark, monkeypatch, width, percent
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_large_group_is_connected_without_multiplying_all_its_tiles(spark, monkeypatch):
+    words, draw = prose(7, 100).split(), random.Random(5)
+    texts = drifting_copies()
+    for doc_id in range(1000, 1400):
+        changed = draw.sample(range(100), 1 if doc_id % 40 else 3)
+        texts[doc_id] = " ".join(f"x{doc_id}" if i in changed else w for i, w in enumerate(words))
+    tile_rows, multiply = [], JaccardJoin._multiply
+
+    def counted(join, whole, tiles, store):
+        tile_rows.append(tiles.count())
+        return multiply(join, whole, tiles, store)
+
+    monkeypatch.setattr(JaccardJoin, "_multiply", counted)
+    join = JaccardJoin(width=3, threshold=0.8, block_rows=8)
+    found = join.components(documents(spark, texts.items()), count_links=False)
+    expected = [row[:3] for row in plain_components(texts, 3, 80)]
+    assert sorted(map(tuple, found.collect())) == expected
+    # Each of 400 rows against each of 50 blocks would be 20,000.
+    assert len(tile_rows) == 2 and sum(tile_rows) < 4000
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:20], words[:17], words[20:], words[20:36]]
