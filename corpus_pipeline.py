@@ -8,12 +8,15 @@ left out and rows that share one count once. No rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import mixing, packing, queries, secrets
 from dockcast.llm.jaccard import JaccardJoin
-from dockcast.session import output_folder
+from dockcast.session import build_session, output_folder
+from dockcast.sources.store import save_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +60,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir)
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets one Parquet folder per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
