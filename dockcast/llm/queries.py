@@ -18,6 +18,7 @@ from dockcast.sources.tables import table_path
 
 # The share of the mix's tokens that each language is to have.
 TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+PASSAGE_CHARS = 150
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -97,8 +98,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and passages that an earlier one already has."""
-    return line_dedup.remove_repeats(read_corpus_table(spark, data_dir))
+    """Every document without the lines and passages that an earlier one already has.
+
+    ``n_passages`` counts the removed spans that are longer than boilerplate tends to be.
+    """
+    cleaned = line_dedup.remove_repeats(read_corpus_table(spark, data_dir))
+    passages = F.filter("removed", lambda span: span.end - span.start >= PASSAGE_CHARS)
+    return cleaned.withColumn("n_passages", F.size(passages).cast("long"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
