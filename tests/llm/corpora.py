@@ -19,7 +19,7 @@ CLASHING = (
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def prose(seed: int, words: int, syllables: str = "ka lo mi nu ser ta vé gor pli dun") -> str:
+def prose(seed: int, words: int, syllables: str = "ka lo mi nu sel ta vé gor pli dun") -> str:
     """Invented sentences of ten words."""
     draw, parts = random.Random(seed), syllables.split()
     made = ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(words)]
