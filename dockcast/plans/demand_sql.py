@@ -36,6 +36,16 @@ def _station_hours(rides: str, measures: str) -> str:
     GROUP BY start_station_name, hour_start"""
 
 
+def calendar_demand(merged_rides: str) -> str:
+    """Hourly, weekly and monthly demand of rides that have their weather."""
+    hours = _station_hours(merged_rides, _measures("started_at, year_month"))
+    return f"""
+    SELECT frequency, start_station_name,
+           date_trunc(frequency, hour_start)::TIMESTAMP AS period_start, {_measures("hour_start")}
+    FROM ({hours}), unnest(['hour', 'week', 'month']) AS each_of(frequency)
+    GROUP BY frequency, start_station_name, period_start"""
+
+
 STATION_HOUR_DEMAND = _station_hours(TRIPS_WITH_WEATHER, _measures("started_at"))
 
 INCREMENTAL_DEMAND_MERGE = f"""

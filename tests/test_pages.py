@@ -61,14 +61,18 @@ def test_a_table_inside_a_cell_adds_only_its_text(spark, inner, text):
     ]
 
 
-def test_rides_match_only_the_pages_of_their_own_month(spark, data_dir, tmp_path):
+def page_reports(data_dir):
+    """The main site's pages as collected weather text, with each month as a site of its own."""
     pages = [page for page in read_rows(data_dir, "weather_pages") if page["site_id"] == "WP00001"]
-    reports = [
+    return numbered(
         row | {"site_id": f"{row['page_date']:%Y%m}", "obs_date": str(row["page_date"])}
         for page in sorted(pages, key=lambda page: (page["page_date"], page["page_id"]))
         for row in plain.page_rows(page)
-    ]
-    tables = {"trips_raw": read_rows(data_dir, "trips_raw"), "weather_raw": numbered(reports)}
+    )
+
+
+def test_rides_match_only_the_pages_of_their_own_month(spark, data_dir, tmp_path):
+    tables = {"trips_raw": read_rows(data_dir, "trips_raw"), "weather_raw": page_reports(data_dir)}
     merged = weather.monthly_weather_merge(spark, data_dir)
     assert_matches_sql(merged, write_tables(tmp_path, **tables), MERGED_BY_MONTH)
 
