@@ -11,7 +11,7 @@ from dockcast.frames import broadcast_if_small, lookup_side, materialize
 def component_roots(edges: DataFrame) -> DataFrame:
     """From edges ``(node, root)`` with node > root: each node with its component's smallest node.
 
-    Those smallest nodes have no row. The number of rounds grows with the logarithm of a component's
+    Those smallest nodes have no row. The number of passes grows with the logarithm of a component's
     size. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = materialize(edges.distinct())

@@ -41,7 +41,8 @@ def test_query_gives_the_rows_of_its_statement(spark, sample_dir, query, sql):
             database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
         expected = database.sql(sql).to_arrow_table()
     found = query(spark, sample_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
@@ -71,7 +72,7 @@ def test_held_out_labels_are_predicted_and_never_seen(
 
 def test_pieces_have_the_checksums_of_their_ids_and_waste_little(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    ids = {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in texts.items()}
+    ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in texts.items()}
     rows = queries.packed_pieces(spark, sample_dir).collect()
     for row in rows:
         own = ids[row.doc_id][row.start : row.start + row.length]
