@@ -27,6 +27,8 @@ def text_slices(
     for batch in batches:
         for rows in slice_bounds(batch["text"], max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep its peak for as long as they do.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +51,13 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``split_words``, with each word as a 64-bit hash."""
     owners, words = split_words(texts)
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return owners, hashes.view(np.int64)[words.indices.to_numpy()]
+    return owners, text_hashes(words.dictionary)[words.indices.to_numpy()]
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    contents = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(texts)).view(np.int64)
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:

@@ -131,8 +131,8 @@ class JaccardJoin:
         for batch in text_slices(batches):
             distinct |= {xxh3_128_digest(s): s for s in shingle_sets(batch["text"], self.width)}
             if sum(len(own) + 32 for own in distinct.values()) >= COUNTING_RUN:
-                yield np.concatenate(list(distinct.values()))
-                distinct = {}
+                run, distinct = np.concatenate(list(distinct.values())), {}
+                yield run
         if distinct:
             yield np.concatenate(list(distinct.values()))
 

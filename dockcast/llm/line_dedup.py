@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from dockcast.frames import materialize, scratch_tables, spread
 from dockcast.llm.batches import text_slices
-from dockcast.llm.corpus import distinct_documents, text_or_empty
+from dockcast.llm.corpus import bound_batches, distinct_documents, text_or_empty
 
 LINE = r"[^\n]+\n?"
 PARAGRAPH = r"(?:[^\S\n]*+\S[^\n]*+\n?)++\n?"
@@ -90,6 +90,7 @@ def remove_repeats(
     id are left out, rows that share one count once, further columns matter only to ``rank``, and no
     rows give no rows.
     """
+    bound_batches(docs.sparkSession)
     priority = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     ranked = docs.select(F.col("doc_id").cast("long"), priority.alias("rank"), "text")
     texts = distinct_documents(ranked).withColumn("text", text_or_empty())
