@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -14,15 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from dockcast.llm.batches import text_slices, utf8_bytes
+from dockcast.llm.batches import text_hashes, text_slices, utf8_bytes
 from dockcast.llm.corpus import document_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# A task forgets the words that it has encoded once it knows this many.
+# A worker forgets the words that it has encoded once it knows this many.
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
+# A word that starts and ends like this keeps its tokens whichever such words stand around it.
+_CLOSED_WORD = r"(?s)^[ \n]\pL(.*[\pL\pN\pP\pS])?$"
+
 
 def default_tokenizer_path() -> str:
     """The 50k byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -43,14 +48,17 @@ def token_pieces(
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     by_word = _words_are_independent(json.loads(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(shipped.value)
+        # A worker process keeps a broadcast between tasks, and with it the words that it knows.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = _Encoder(shipped.value["definition"])
+        encoder = shipped.value["encoder"]
         encode = encoder.by_word if by_word else encoder.whole
-        for batch in text_slices(batches, 4 * 2**20):
+        for batch in text_slices(batches):
             ids, offsets = encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets, capacity)
 
@@ -66,14 +74,22 @@ def _words_are_independent(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            token["content"].isascii()
-            and token["content"].startswith("<")
-            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII)
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )
 
 
+def _separating_pairs() -> np.ndarray:
+    """For any two bytes in a row, whether the byte-level splitter always cuts between them."""
+    letters = list(string.ascii_letters.encode())
+    pairs = np.zeros((256, 256), bool)
+    pairs[0x21:0x7F, list(b" \n")] = True
+    pairs[np.ix_(letters, list(b".,;:!?"))] = True
+    return pairs
+
+
 class _Encoder:
     """Both methods return the ids of all texts in a row, and the offsets of each text's ids."""
 
@@ -84,6 +100,7 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._separates = _separating_pairs().ravel()
         self._forget()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +111,9 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same ids as ``whole``, but the tokenizer sees each distinct word only once."""
         data, offsets = utf8_bytes(texts)
-        # No token spans the point between a visible character and a space.
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        # Nor the point before the space that precedes a letter.
+        is_cut[1:-1] = self._separates[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        # A word also begins at the space before a letter, whatever precedes it.
         is_cut[:-2] |= (data[:-1] == 0x20) & ((data[1:] | 0x20) - ord("a") < 26)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -108,17 +124,23 @@ class _Encoder:
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[cuts.searchsorted(offsets)]
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """A slot holds the row of the last word that hashed to it; any other word is encoded."""
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(self._words[known:])])
-        return self._word_ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        slots = text_hashes(coded.dictionary) % len(self._rows)
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), coded.dictionary))
+        rows[new] = len(self._words) + np.arange(len(new))
+        new_words = coded.dictionary.take(new)
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._rows[slots[new]] = rows[new]
+        return self._word_ids.take(rows).take(coded.indices)
 
     def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
-        """Words that open with a space and a letter share calls; their bytes tell them apart."""
-        opens = pc.match_substring_regex(words, r"^ \pL").to_numpy(zero_copy_only=False)
+        """Words that cannot run into each other share calls; their bytes tell them apart."""
+        opens = pc.match_substring_regex(words, _CLOSED_WORD).to_numpy(zero_copy_only=False)
         data, offsets = utf8_bytes(words.filter(opens))
         calls = np.split(data, offsets[WORDS_PER_CALL::WORDS_PER_CALL])
         ids = np.concatenate([np.array(self._ids(c.tobytes().decode()), np.uint32) for c in calls])
@@ -136,8 +158,9 @@ class _Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._rows = np.zeros(4 * REMEMBERED_WORDS, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._word_ids = pa.array([[]], pa.large_list(pa.uint32()))
 
 
 def _pieces(

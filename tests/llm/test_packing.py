@@ -12,10 +12,11 @@ from tokenizers import Tokenizer
 
 from dockcast.llm import packing, tokens
 from tests.llm.corpora import ODD_DOCUMENTS, documents, odd_documents
+from tests.support import configured
 
 FRAGMENTS = [
     " ", " ", "  ", "\n", "\n\n", " ", "　", "word", "Éa", "'s", "'", "12", "?!", "😀",
-    "日本", "<|endoftext|>", "\t",
+    "日本", "<|endoftext|>", "\t", ".", ",", "\r", "\x85",
 ]
 
 
@@ -39,10 +40,12 @@ def assert_round_trip(rows, texts, capacity, path=None):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_white_space_and_special_token_survives(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "WORDS_PER_CALL", 7)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
     path = str(Path(tokens.default_tokenizer_path()).with_name(name))
     draw = random.Random(3)
     texts = {i: "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 40))) for i in range(1500)}
-    rows = packing.pack_documents(documents(spark, texts.items()), 16, path).collect()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        rows = packing.pack_documents(documents(spark, texts.items()), 16, path).collect()
     assert_round_trip(rows, texts, 16, path)
 
 
