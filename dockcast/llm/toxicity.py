@@ -147,12 +147,12 @@ class ClauseReader:
         return grammar.WORD, 0.0
 
 
-def learn_insults(sample: DataFrame, max_terms: int, rounds: int = 2) -> dict[str, float]:
+def learn_insults(sample: DataFrame, max_terms: int, passes: int = 2) -> dict[str, float]:
     """The terms that explain why the sample's toxic documents are toxic, with their precision.
 
     Being confined to toxic documents is not enough: so is every rare word of a toxic text that was
     copied a few times. Each toxic document therefore has one unit of blame, which it divides among
-    its terms in proportion to the blame that they drew in the round before. Terms shared by many
+    its terms in proportion to the blame that they drew in the pass before. Terms shared by many
     different documents end up with nearly all of it. Every group here is bounded by the sample.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), 0))
@@ -174,14 +174,14 @@ def learn_insults(sample: DataFrame, max_terms: int, rounds: int = 2) -> dict[st
         .where("precision > 0.5 AND (variants >= 3 OR NOT endswith(term, '*'))")
     )
     spellings = forms.where("hits > 0").join(suspects, "term").select("word", "term", "precision")
-    blamed = uses.where("toxic").join(lookup_side(spellings), "word").drop("word").distinct()
-
-    by_term, by_document = Window.partitionBy("term"), Window.partitionBy("doc_id")
-    blamed = blamed.withColumn("blame", F.count("*").over(by_term))
-    for _ in range(rounds):
-        claim = F.col("blame") * F.pow("precision", 4)
-        blamed = blamed.withColumn("share", claim / F.sum(claim).over(by_document))
-        blamed = blamed.withColumn("blame", F.sum("share").over(by_term))
+    used = uses.where("toxic").join(lookup_side(spellings), "word").drop("word")
+    used = materialize(used.distinct())
+
+    blamed = used.withColumn("share", F.lit(1.0))
+    share = F.col("claim") / F.sum("claim").over(Window.partitionBy("doc_id"))
+    for _ in range(passes):
+        claims = blamed.groupBy("term").agg(F.expr("sum(share * pow(precision, 4)) AS claim"))
+        blamed = used.join(lookup_side(claims), "term").withColumn("share", share)
     terms = blamed.groupBy("term", "precision").agg(
         F.round(F.sum("share"), 6).alias("blame"), F.round(F.avg("share"), 6).alias("share")
     )
