@@ -11,14 +11,15 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(9)
-WORD, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, STOP = SYMBOLS
+SYMBOLS = range(11)
+WORD, INSULT, THREAT, LATE_THREAT, TARGET, NEGATION, REPORT, QUOTE, UNQUOTE, PAUSE, STOP = SYMBOLS
 # Symbols that only transducers write: a threat that has met its target, and a matched clause's end.
-MENACE, MATCH = 9, 10
+MENACE, MATCH = 11, 12
+ABUSE = (INSULT, THREAT, LATE_THREAT)
 CLAUSE_ENDS = (PAUSE, STOP, MATCH)
 
 NEGATED, REPORTED, AIMED, THREATENED = 0.2, 0.25, 2.5, 1.5
-# How many words a negation or a threatening verb reaches forward.
+# How many words a negation, a threatening verb or its object reaches forward.
 REACH = 3
 
 # The function words of the grammar in English, German, French and Spanish, and its punctuation.
@@ -34,11 +35,12 @@ CUE_WORDS = {
     STOP: ". ! ?",
 }
 
-# Verbs of violence, and insults that are known without any labelled data.
-THREAT_WORDS = (
-    "kill murder stab shoot strangle hurt punch "
-    "töten umbringen erschießen tuer frapper matar golpear"
-)
+# Verbs of violence: those that precede their object, and those that may also follow it.
+THREAT_WORDS = {
+    THREAT: "kill murder stab shoot strangle hurt punch",
+    LATE_THREAT: "töten umbringen erschießen tuer frapper matar golpear",
+}
+# Insults that are known without any labelled data.
 INSULT_WORDS = (
     "idiot idiots moron morons imbecile stupid loser losers scum bastard asshole jerk "
     "dummkopf trottel arschloch crétin connard abruti idiota imbécil estúpido"
@@ -56,11 +58,14 @@ class Transducer:
     @classmethod
     def explore(cls, start: Hashable, arc: Callable[[Hashable, int], Arc]) -> Transducer:
         """Tabulate the states that ``arc`` can reach from ``start``, which becomes state 0."""
-        states, arcs = [start], []
+        states, numbers, arcs = [start], {start: 0}, []
         for state in states:
             leaving = [arc(state, symbol) for symbol in range(MATCH + 1)]
-            states.extend(dict.fromkeys(to for to, _, _ in leaving if to not in states))
-            arcs.append([(states.index(to), output, weight) for to, output, weight in leaving])
+            for to, _, _ in leaving:
+                if to not in numbers:
+                    numbers[to] = len(states)
+                    states.append(to)
+            arcs.append([(numbers[to], output, weight) for to, output, weight in leaving])
         return cls(arcs)
 
     def compose(self, second: Transducer) -> Transducer:
@@ -78,18 +83,20 @@ def reported_speech(voice: str, symbol: int) -> Arc:
     """Abuse weighs less inside quotation marks, or after a reporting verb of its sentence."""
     if symbol == STOP:
         return "closing" if voice == "quoted" else "own", symbol, 1.0
+    if symbol == UNQUOTE:
+        return voice if voice == "reported" else "own", symbol, 1.0
     if symbol == QUOTE:
         return "own" if voice in ("quoted", "closing") else "quoted", symbol, 1.0
     if voice in ("own", "closing"):
         return "reported" if symbol == REPORT else "own", symbol, 1.0
-    return voice, symbol, REPORTED if symbol in (INSULT, THREAT) else 1.0
+    return voice, symbol, REPORTED if symbol in ABUSE else 1.0
 
 
 def negation(reach: int, symbol: int) -> Arc:
     """Abuse weighs less shortly after a negation in its clause."""
     if symbol == NEGATION:
         return REACH, symbol, 1.0
-    weight = NEGATED if reach and symbol in (INSULT, THREAT) else 1.0
+    weight = NEGATED if reach and symbol in ABUSE else 1.0
     return 0 if symbol in CLAUSE_ENDS else max(reach - 1, 0), symbol, weight
 
 
@@ -101,12 +108,19 @@ def target(aimed: bool, symbol: int) -> Arc:
 
 
 def threat(reach: int, symbol: int) -> Arc:
-    """A verb of violence is a menace only if a person follows it closely."""
-    if symbol == THREAT:
-        return REACH, symbol, 1.0
-    if reach and symbol == TARGET:
+    """A verb of violence is a menace only if a person stands close by, where its object may.
+
+    ``reach`` is positive after such a verb and negative after a person, and fades towards zero.
+    """
+    if (reach > 0 and symbol == TARGET) or (reach < 0 and symbol == LATE_THREAT):
         return 0, MENACE, THREATENED
-    return 0 if symbol in CLAUSE_ENDS else max(reach - 1, 0), symbol, 1.0
+    if symbol in (THREAT, LATE_THREAT):
+        return REACH, symbol, 1.0
+    if symbol == TARGET:
+        return -REACH, symbol, 1.0
+    if symbol in CLAUSE_ENDS or not reach:
+        return 0, symbol, 1.0
+    return reach - 1 if reach > 0 else reach + 1, symbol, 1.0
 
 
 def insult(matched: bool, symbol: int) -> Arc:

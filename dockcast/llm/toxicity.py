@@ -106,12 +106,15 @@ class ClauseReader:
     """Runs the composed grammar over texts."""
 
     TOKEN = re.compile(r"[^\W_]+(?:'(?:t|re)\b)?|[\"“”„«»,;:.!?\n]|\Z")
+    # A quotation mark that clings to what precedes it cannot open a quotation.
+    CLOSING_MARK = re.compile(r"(?<=\S).(?!\w)")
 
     def __init__(self, insults: Mapping[str, float]) -> None:
         self._arcs = grammar.clause_grammar().arcs
         weights = {**insults, **dict.fromkeys(grammar.INSULT_WORDS.split(), 1.0)}
         self._terms = {term: (grammar.INSULT, weight) for term, weight in weights.items()}
-        self._terms |= dict.fromkeys(grammar.THREAT_WORDS.split(), (grammar.THREAT, 1.0))
+        for symbol, words in grammar.THREAT_WORDS.items():
+            self._terms |= dict.fromkeys(words.split(), (symbol, 1.0))
         self._triggers = ahocorasick.Automaton()
         for term in self._terms:
             self._triggers.add_word(term.rstrip("*"), term)
@@ -130,6 +133,8 @@ class ClauseReader:
         state, start, terms, path = 0, 0, 0.0, 1.0
         for token in self.TOKEN.finditer(text):
             symbol, strength = self._terms.get(token[0]) or self._by_stem(token[0])
+            if symbol == grammar.QUOTE and self.CLOSING_MARK.match(text, token.start()):
+                symbol = grammar.UNQUOTE
             state, output, weight = self._arcs[state][symbol]
             path = min(path * weight, 100.0)
             if output in (grammar.INSULT, grammar.MENACE):

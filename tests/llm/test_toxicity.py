@@ -55,7 +55,15 @@ def test_the_composition_equals_the_cascade():
         ("It is not fine, you idiot.", grammar.AIMED),
         ("The witness said, you idiot.", grammar.AIMED * grammar.REPORTED),
         ('"Idiot." What a moron.', grammar.REPORTED + 1),
+        ('"Come in. Sit down." What a moron.', 1),
+        ('Use the 5" nail you idiot.', grammar.AIMED),
+        ("« Quel crétin », quel abruti.", grammar.REPORTED + 1),
         ("I will kill you.", grammar.AIMED * grammar.THREATENED),
+        ("Ich werde dich töten.", grammar.AIMED * grammar.THREATENED),
+        ("Je ne vais pas vous tuer.", grammar.AIMED * grammar.THREATENED * grammar.NEGATED),
+        ("Voy a matar a usted.", grammar.AIMED * grammar.THREATENED),
+        ("Ich bitte dich, den Prozess zu töten.", 0),
+        ("You can kill the process.", 0),
         ("I would never hurt you.", grammar.AIMED * grammar.THREATENED * grammar.NEGATED),
         ("Kill the process. You can restart it.", 0),
         ("An idiotic plan", 0),
