@@ -1,9 +1,11 @@
 """Removing repeated lines and passages from a corpus by hashing normalised units.
 
 Every line (or paragraph) is a unit, and so is each sentence within it, because a copied passage is
-often pasted into the middle of a line. Digests are grouped over the whole corpus, the occurrence
-with the earliest rank stays, and the others are cut out. Only digests and offsets are shuffled to
-find them, and a digest is reduced to one row in each task before it is.
+often pasted into the middle of a line. So is every window of 50 words, because it may also begin and
+end in the middle of a sentence; windows are hashed in a second pass, wherever an anchor repeats.
+Digests are grouped over the whole corpus, the occurrence with the earliest rank stays, and the
+others are cut out. Only the first occurrence in each batch joins its digest's group, so a very
+common line piles up in no task.
 """
 
 from __future__ import annotations
@@ -15,21 +17,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dockcast.frames import materialize, scratch_tables, spread
+from dockcast.frames import broadcast_if_small, materialize, scratch_tables, spread
 from dockcast.llm.batches import text_slices
 from dockcast.llm.corpus import bound_batches, distinct_documents, text_or_empty
+from dockcast.llm.word_windows import anchors, window_digests
 
 LINE = r"[^\n]+\n?"
 PARAGRAPH = r"(?:[^\S\n]*+\S[^\n]*+\n?)++\n?"
 SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
+WORD = re.compile(r"\S+[^\S\n]*\n?")
+
+# Kinds of units. Anchors and windows are placed in words, the others in code points.
+BLOCK, SENTENCE, ANCHOR, WINDOW = range(4)
+# An occurrence is the only one of its unit, the earliest of several, or a later one.
+ALONE, EARLIEST, LATER = range(3)
 
 # Two units are the same if both the 64-bit digest and the normalised length agree.
 IDENTITY = ["digest", "size"]
-UNIT_COLUMNS = "doc_id long, rank double, digest long, size int, start int, end int, whole boolean"
+WINDOW_COLUMNS = "doc_id long, rank double, digest long, standing byte, start int"
+UNIT_COLUMNS = f"{WINDOW_COLUMNS}, end int, size int, kind int"
 RESULT = "doc_id long, text string, n_removed long, removed_chars long"
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -39,16 +49,18 @@ class Units:
     """How texts are divided, and which repeats are too short to be anything but chance.
 
     A repeated block goes if it has ``min_block`` normalised characters. A run of repeated sentences
-    goes if it has ``min_passage`` of them and one sentence of ``min_sentence``.
+    goes if it has ``min_passage`` of them and one sentence of ``min_sentence``. Any repeat of
+    ``min_words`` words goes whole, wherever it begins and ends.
     """
 
     block: str = LINE
     min_block: int = 20
     min_sentence: int = 40
     min_passage: int = 100
+    min_words: int = 50
 
-    def of(self, text: str) -> Iterator[tuple[str, int, int, bool]]:
-        """Normalised text, start and end of each unit, and whether it is a whole block."""
+    def of(self, text: str) -> Iterator[tuple[str, int, int, int]]:
+        """Normalised text, start, end and kind of each unit but the windows."""
         for block in re.finditer(self.block, text):
             first, last = block.span()
             ends = [match.end() for match in SENTENCE_END.finditer(text, first, last)]
@@ -56,15 +68,19 @@ class Units:
             sentences = [normalize(text[start:end]) for start, end in spans]
             whole = " ".join(sentences)
             if len(whole) >= max(self.min_block, 1):
-                yield whole, first, last, True
+                yield whole, first, last, BLOCK
             if len(spans) > 1:
                 for sentence, (start, end) in zip(sentences, spans):
-                    yield sentence, start, end, False
+                    yield sentence, start, end, SENTENCE
 
-    def removals(self, repeats: list[dict]) -> list[tuple[int, int]]:
+    def removals(self, text: str, repeats: list[dict]) -> list[tuple[int, int]]:
         """The disjoint spans to cut from a text, given its repeated units in order of start."""
-        spans = [(unit["start"], unit["end"]) for unit in repeats if unit["whole"]]
-        for start, end, run in _touching([(unit["start"], unit["end"], unit) for unit in repeats]):
+        placed = [(unit["start"], unit["end"], unit) for unit in repeats if unit["kind"] != WINDOW]
+        spans = [(start, end) for start, end, unit in placed if unit["kind"] == BLOCK]
+        if passages := [(unit["start"], unit["end"]) for unit in repeats if unit["kind"] == WINDOW]:
+            words = [word.span() for word in WORD.finditer(text)]
+            spans += [(words[start][0], words[end - 1][1]) for start, end in passages]
+        for start, end, run in _touching(placed):
             longest = max(unit["size"] for unit in run)
             if end - start >= self.min_passage and longest >= self.min_sentence:
                 spans.append((start, end))
@@ -84,7 +100,8 @@ def remove_repeats(
     ``removed`` lists ``(start, end)`` in code points of the original text; ``n_removed`` and
     ``removed_chars`` sum it up. Of equal units, the one with the lowest ``rank`` (a number per
     document, null last) stays, then the lowest ``doc_id``, then the first in its text. A later copy
-    of a whole document is thus emptied but keeps its row.
+    of a whole document is thus emptied but keeps its row, and a long loop of the same words shrinks
+    to its first turn.
 
     A null or empty text comes back empty, and texts of any length are read whole. Rows without an
     id are left out, rows that share one count once, further columns matter only to ``rank``, and no
@@ -97,21 +114,32 @@ def remove_repeats(
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [
-                (row, xxh3_64_intdigest(unit.encode()) - 2**63, len(unit), start, end, whole)
-                for row, text in enumerate(batch["text"].to_pylist())
-                for unit, start, end, whole in units.of(text)
-            ]
-            rows, digest, *sizes, whole = np.array(found, np.int64).reshape(-1, 6).T
-            owners = batch.select(["doc_id", "rank"]).take(rows)
-            columns = [*owners.columns, digest, *np.int32(sizes), whole.astype(bool)]
-            yield pa.record_batch(columns, ["doc_id", "rank", *IDENTITY, "start", "end", "whole"])
+            found = []
+            for row, text in enumerate(batch["text"].to_pylist()):
+                found += [
+                    (row, xxh3_64_intdigest(unit.encode()) - 2**63, start, end, len(unit), kind)
+                    for unit, start, end, kind in units.of(text)
+                ]
+                found += [(row, *own, 0, ANCHOR) for own in anchors(_words(text), units.min_words)]
+            rows, digest, start, end, size, kind = np.array(found, np.int64).reshape(-1, 6).T
+            yield _occurrences(batch, rows, digest, start=start, end=end, size=size, kind=kind)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = []
+            for row, own in enumerate(batch.select(["text", "ranges"]).to_pylist()):
+                start = np.concatenate([np.arange(*bounds) for bounds in own["ranges"]])
+                digest = window_digests(_words(own["text"]), units.min_words)[start]
+                found.append(np.stack([np.full(len(start), row), digest, start]))
+            rows, digest, start = np.hstack(found)
+            yield _occurrences(batch, rows, digest, start=start)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         for batch in text_slices(batches):
-            removed = [units.removals(repeats or []) for repeats in batch["repeats"].to_pylist()]
-            kept = list(map(_without, batch["text"].to_pylist(), removed))
+            originals, repeats = batch["text"].to_pylist(), batch["repeats"].to_pylist()
+            removed = [units.removals(text, own or []) for text, own in zip(originals, repeats)]
+            kept = list(map(_without, originals, removed))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -123,20 +151,67 @@ def remove_repeats(
             )
 
     with scratch_tables(docs.sparkSession) as store:
-        occurrences = store(spread(texts).mapInArrow(digests, UNIT_COLUMNS))
-        place = F.struct("rank", "doc_id", "start")
-        groups = occurrences.groupBy(*IDENTITY).agg(
-            F.min(place).alias("earliest"), F.count("*").alias("occurrences")
-        )
-        repeated = store(groups.where("occurrences > 1"))
-        later = occurrences.join(repeated, IDENTITY).where(place != F.col("earliest"))
-        # One document's repeats are bounded by its text.
-        listed = F.sort_array(F.collect_list(F.struct("start", "end", "size", "whole")))
+        scan = spread(texts)
+        repeated = store(_repeated(scan.mapInArrow(digests, UNIT_COLUMNS), IDENTITY))
+        anchored = F.col("kind") == ANCHOR
+        # One document's ranges and repeats are bounded by its text.
+        bounds = F.collect_list(F.array("start", "end")).alias("ranges")
+        ranges = store(repeated.where(anchored).groupBy("doc_id").agg(bounds))
+        hashed = scan.join(broadcast_if_small(ranges), "doc_id").mapInArrow(windows, WINDOW_COLUMNS)
+        is_later = F.col("standing") == LATER
+        passages = _passages(_repeated(hashed, ["digest"]).where(is_later), units.min_words)
+        later = repeated.where(is_later & ~anchored).select(passages.columns).union(passages)
+        listed = F.sort_array(F.collect_list(F.struct("start", "end", "size", "kind")))
         repeats = materialize(later.groupBy("doc_id").agg(listed.alias("repeats")))
     marked = texts.drop("rank").join(repeats, "doc_id", "left")
     return marked.mapInArrow(cut, f"{RESULT}, removed {SPANS}")
 
 
+def _words(text: str) -> np.ndarray:
+    """A hash of each normalised word."""
+    plain = unicodedata.is_normalized("NFKC", text)
+    words = text.casefold().split() if plain else map(normalize, text.split())
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+
+
+def _occurrences(
+    batch: pa.RecordBatch, rows: np.ndarray, digest: np.ndarray, **numbers: np.ndarray
+) -> pa.RecordBatch:
+    """The units found in these ``rows`` of a batch, each with its standing within the batch."""
+    owners = {name: batch[name].to_numpy()[rows] for name in ("doc_id", "rank")}
+    size = numbers.get("size", np.zeros_like(digest))
+    order = np.lexsort((numbers["start"], owners["doc_id"], owners["rank"], size, digest))
+    same = (np.diff(digest[order]) == 0) & (np.diff(size[order]) == 0)
+    standing = np.full(len(rows), ALONE, np.int8)
+    standing[order[:-1][same]] = EARLIEST
+    standing[order[1:][same]] = LATER
+    narrow = {name: values.astype(np.int32) for name, values in numbers.items()}
+    return pa.record_batch({**owners, "digest": digest, "standing": standing, **narrow})
+
+
+def _repeated(occurrences: DataFrame, identity: list[str]) -> DataFrame:
+    """The occurrences that are not alone, with their standing in the whole corpus."""
+    # What is later within its batch needs no comparing, and is dealt out by its place.
+    apart = F.when(F.col("standing") == LATER, F.hash("doc_id", "start"))
+    equals = Window.partitionBy(*identity, "apart").orderBy("rank", "doc_id", "start")
+    among = occurrences.withColumn("apart", apart).withColumns(
+        {"before": F.lag("start").over(equals), "after": F.lead("start").over(equals)}
+    )
+    found = F.when(F.isnotnull("before"), LATER).when(F.isnotnull("after"), EARLIEST)
+    settled = among.withColumn("standing", F.greatest("standing", found))
+    return settled.where(F.col("standing") != ALONE).select(occurrences.columns)
+
+
+def _passages(windows: DataFrame, width: int) -> DataFrame:
+    """Each document's windows, joined into one unit where they meet."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    stepped = windows.withColumn("step", F.col("start") - F.lag("start").over(in_order))
+    numbered = stepped.withColumn("passage", F.count_if(F.col("step") > width).over(in_order))
+    edges = F.min("start").alias("start"), (F.max("start") + width).alias("end")
+    joined = numbered.groupBy("doc_id", "passage").agg(*edges).drop("passage")
+    return joined.withColumns({"size": F.lit(0), "kind": F.lit(WINDOW)})
+
+
 def _touching(spans: list[tuple]) -> list[list]:
     """Sorted ``(start, end, item)`` merged into ``[start, end, items]`` where they meet."""
     runs: list[list] = []

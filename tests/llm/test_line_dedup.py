@@ -42,6 +42,36 @@ def test_a_passage_pasted_into_a_line_goes_but_a_common_phrase_stays(spark):
     assert found == [first, f"😀 {own[2]} {own[3]}", third]
 
 
+def test_a_long_passage_cut_mid_sentence_at_both_ends_goes_whole(spark):
+    texts, expected = [], []
+    for seed, stops in enumerate([(), (30, 37), (30, 32)]):
+        words = prose(seed, 80).lower().replace(".", "").split()
+        words = [word + "." * (place in stops) for place, word in enumerate(words)]
+        source, passage = " ".join(words), "\u00a0 ".join(words[10:61]).upper()
+        texts += [source, f"😀 a¨b before{seed} {passage} after{seed}"]
+        expected += [source, f"😀 a¨b before{seed} after{seed}"]
+    assert remaining(spark, *texts) == expected
+
+
+def test_windows_equal_a_sequential_pass(spark):
+    draw = random.Random(3)
+    stock = prose(1, 1500).lower().replace(".", "").split() + ["la"] * 70 + ["tra", "li"] * 40
+    texts, expected, seen = [], [], set()
+    for doc_id in range(60):
+        words = [f"first{doc_id}", *[f"loop{doc_id}"] * draw.choice([0, 50, 51])]
+        for start in draw.sample(range(len(stock)), 3):
+            words += stock[start : start + draw.randint(40, 70)]
+        words.append(f"last{doc_id}")
+        gone = set()
+        for start in range(len(words) - 49):
+            window = tuple(words[start : start + 50])
+            gone.update(range(start, start + 50) if window in seen else ())
+            seen.add(window)
+        texts.append(" ".join(words))
+        expected.append(" ".join(word for place, word in enumerate(words) if place not in gone))
+    assert remaining(spark, *texts) == expected != texts
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     words = prose(1, 9)
     texts = f"{words}\n\nFirst.", "Second.\n\n" + words.replace(" ", "\n")
