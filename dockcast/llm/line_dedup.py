@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,10 +31,11 @@ from dockcast.llm.word_windows import anchors, window_digests
 LINE = r"[^\n]+\n?"
 PARAGRAPH = r"(?:[^\S\n]*+\S[^\n]*+\n?)++\n?"
 SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
+BLANK = re.compile(r"\s*")
 WORD = re.compile(r"\S+[^\S\n]*\n?")
 
 # Kinds of units. Anchors and windows are placed in words, the others in code points.
-BLOCK, SENTENCE, ANCHOR, WINDOW = range(4)
+DOCUMENT, BLOCK, SENTENCE, ANCHOR, WINDOW = range(5)
 # An occurrence is the only one of its unit, the earliest of several, or a later one.
 ALONE, EARLIEST, LATER = range(3)
 
@@ -42,15 +45,17 @@ WINDOW_COLUMNS = "doc_id long, rank double, digest long, standing byte, start in
 UNIT_COLUMNS = f"{WINDOW_COLUMNS}, end int, size int, kind int"
 RESULT = "doc_id long, text string, n_removed long, removed_chars long"
 SPANS = "array<struct<start: int, end: int>>"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Units:
     """How texts are divided, and which repeats are too short to be anything but chance.
 
-    A repeated block goes if it has ``min_block`` normalised characters. A run of repeated sentences
-    goes if it has ``min_passage`` of them and one sentence of ``min_sentence``. Any repeat of
-    ``min_words`` words goes whole, wherever it begins and ends.
+    A run of repeated blocks, with nothing but white space between them, goes if together they have
+    ``min_block`` normalised characters. A run of repeated sentences goes if it has ``min_passage``
+    of them and one sentence of ``min_sentence``. Any repeat of ``min_words`` words goes whole,
+    wherever it begins and ends, and so does a copy of a document of any length.
     """
 
     block: str = LINE
@@ -61,22 +66,32 @@ class Units:
 
     def of(self, text: str) -> Iterator[tuple[str, int, int, int]]:
         """Normalised text, start, end and kind of each unit but the windows."""
+        blocks = []
         for block in re.finditer(self.block, text):
             first, last = block.span()
             ends = [match.end() for match in SENTENCE_END.finditer(text, first, last)]
             spans = [span for span in zip([first, *ends], [*ends, last]) if span[0] < span[1]]
             sentences = [normalize(text[start:end]) for start, end in spans]
             whole = " ".join(sentences)
-            if len(whole) >= max(self.min_block, 1):
+            if whole:
+                blocks.append(whole)
                 yield whole, first, last, BLOCK
             if len(spans) > 1:
                 for sentence, (start, end) in zip(sentences, spans):
                     yield sentence, start, end, SENTENCE
+        if text:
+            # No other unit holds a line break, so a document equals only documents.
+            yield " ".join(blocks) + "\n", 0, len(text), DOCUMENT
 
     def removals(self, text: str, repeats: list[dict]) -> list[tuple[int, int]]:
         """The disjoint spans to cut from a text, given its repeated units in order of start."""
         placed = [(unit["start"], unit["end"], unit) for unit in repeats if unit["kind"] != WINDOW]
-        spans = [(start, end) for start, end, unit in placed if unit["kind"] == BLOCK]
+        spans = [(start, end) for start, end, unit in placed if unit["kind"] == DOCUMENT]
+        blocks = [unit for unit in repeats if unit["kind"] == BLOCK]
+        padded = [(unit["start"], BLANK.match(text, unit["end"]).end(), unit) for unit in blocks]
+        for start, _, run in _touching(padded):
+            if sum(unit["size"] + 1 for unit in run) - 1 >= self.min_block:
+                spans.append((start, run[-1]["end"]))
         if passages := [(unit["start"], unit["end"]) for unit in repeats if unit["kind"] == WINDOW]:
             words = [word.span() for word in WORD.finditer(text)]
             spans += [(words[start][0], words[end - 1][1]) for start, end in passages]
@@ -127,9 +142,11 @@ def remove_repeats(
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = []
-            for row, own in enumerate(batch.select(["text", "ranges"]).to_pylist()):
-                start = np.concatenate([np.arange(*bounds) for bounds in own["ranges"]])
-                digest = window_digests(_words(own["text"]), units.min_words)[start]
+            for row, text in enumerate(batch["text"].to_pylist()):
+                edges = batch["ranges"][row].values.to_numpy()
+                # A window is in one of the disjoint ranges if an odd number of edges lie up to it.
+                start = np.flatnonzero(np.bincount(edges).cumsum() % 2)
+                digest = window_digests(_words(text), units.min_words)[start]
                 found.append(np.stack([np.full(len(start), row), digest, start]))
             rows, digest, start = np.hstack(found)
             yield _occurrences(batch, rows, digest, start=start)
@@ -137,8 +154,8 @@ def remove_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         for batch in text_slices(batches):
-            originals, repeats = batch["text"].to_pylist(), batch["repeats"].to_pylist()
-            removed = [units.removals(text, own or []) for text, own in zip(originals, repeats)]
+            originals = batch["text"].to_pylist()
+            removed = list(map(units.removals, originals, _listed(batch["repeats"])))
             kept = list(map(_without, originals, removed))
             yield pa.record_batch(
                 {
@@ -150,12 +167,12 @@ def remove_repeats(
                 }
             )
 
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, _shuffles_released(docs.sparkSession):
         scan = spread(texts)
         repeated = store(_repeated(scan.mapInArrow(digests, UNIT_COLUMNS), IDENTITY))
         anchored = F.col("kind") == ANCHOR
         # One document's ranges and repeats are bounded by its text.
-        bounds = F.collect_list(F.array("start", "end")).alias("ranges")
+        bounds = F.flatten(F.collect_list(F.array("start", "end"))).alias("ranges")
         ranges = store(repeated.where(anchored).groupBy("doc_id").agg(bounds))
         hashed = scan.join(broadcast_if_small(ranges), "doc_id").mapInArrow(windows, WINDOW_COLUMNS)
         is_later = F.col("standing") == LATER
@@ -167,6 +184,17 @@ def remove_repeats(
     return marked.mapInArrow(cut, f"{RESULT}, removed {SPANS}")
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle once its result is stored, so the passes share the disk."""
+    chosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, chosen)
+
+
 def _words(text: str) -> np.ndarray:
     """A hash of each normalised word."""
     plain = unicodedata.is_normalized("NFKC", text)
@@ -212,6 +240,16 @@ def _passages(windows: DataFrame, width: int) -> DataFrame:
     return joined.withColumns({"size": F.lit(0), "kind": F.lit(WINDOW)})
 
 
+def _listed(repeats: pa.ListArray) -> Iterator[list[dict]]:
+    """Each row's repeats. Reading them by column is much faster than ``to_pylist``."""
+    found = zip(*(column.to_numpy().tolist() for column in repeats.flatten().flatten()))
+    for count in repeats.value_lengths().fill_null(0).to_numpy():
+        yield [
+            {"start": start, "end": end, "size": size, "kind": kind}
+            for start, end, size, kind in islice(found, count)
+        ]
+
+
 def _touching(spans: list[tuple]) -> list[list]:
     """Sorted ``(start, end, item)`` merged into ``[start, end, items]`` where they meet."""
     runs: list[list] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -24,11 +25,17 @@ def test_lines_equal_a_sequential_pass_and_offsets_restore_the_rest(spark):
     texts = {doc_id: "\n".join(draw.sample(lines, draw.randint(1, 6))) for doc_id in ids}
     found, seen = by_id(remove_repeats(documents(spark, texts.items()))), set()
     for doc_id, text in sorted(texts.items()):
-        kept = ""
+        kept, marked = "", []
         for line in text.splitlines(keepends=True):
             key = " ".join(line.lower().split())
-            kept += line if key not in seen or len(key) < 20 else ""
+            marked.append((key in seen, line))
             seen.add(key)
+        for repeated, own in groupby(marked, lambda pair: pair[0]):
+            run = "".join(line for _, line in own)
+            kept += run if not repeated or len(" ".join(run.split())) < 20 else ""
+        words = tuple(text.lower().split())
+        kept = "" if words in seen else kept
+        seen.add(words)
         row = found[doc_id]
         gone = {place for start, end in row.removed for place in range(start, end)}
         assert row.text == kept == "".join(c for i, c in enumerate(text) if i not in gone)
@@ -72,6 +79,22 @@ def test_windows_equal_a_sequential_pass(spark):
     assert remaining(spark, *texts) == expected != texts
 
 
+def test_a_run_of_short_lines_goes_but_an_isolated_one_stays(spark):
+    menu = "Home\nAbout us\n\nShop\n \nContact\n"
+    texts = f"First\n{menu}One", f"Second\n{menu}\nTwo", "Third\nShop\nThree"
+    assert remaining(spark, *texts) == [texts[0], "Second\n\nTwo", texts[2]]
+
+
+def test_a_short_line_goes_with_the_repeated_lines_around_it(spark):
+    verse = f"{prose(1, 8)}\nOh!\n{prose(2, 8)}\n"
+    assert remaining(spark, f"{verse}One", f"{verse}Two") == [f"{verse}One", "Two"]
+
+
+def test_a_copy_of_a_document_is_emptied_however_short(spark):
+    texts = "Hi.\nThere", "Hi.", "Hi.", "\nA\n\nB\n\n", "\nA\n\nB\n\n"
+    assert remaining(spark, *texts) == [texts[0], "Hi.", "", texts[3], ""]
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     words = prose(1, 9)
     texts = f"{words}\n\nFirst.", "Second.\n\n" + words.replace(" ", "\n")
