@@ -1,8 +1,9 @@
 """A regression tree that is grown until no leaf can be split, however many rows it learns from.
 
 Spark ML stops at 30 levels and tests only binned values, so it cannot do this. As in PLANET (Panda
-et al., 2009), nodes that are too large for one task are split level by level from aggregated
-histograms; they form the crown. Each smaller node becomes a branch that one task grows to its end.
+et al., 2009), the top nodes are split level by level from aggregated sums, until each fits one task
+and there is one for every core; they form the crown. Each node below becomes a branch that one task
+grows to its end. Both choose their tests by the same rule.
 Such a tree is as large as its data, so it stays a table of nodes, each named by its path.
 """
 
@@ -27,7 +28,8 @@ from dockcast.sources.store import save_table
 # The distinct rows that one task holds. This moves work between crown and branches, nothing else.
 BRANCH_ROWS = 100_000
 EXPLAINED_ROWS = 2_000
-BINS = 256
+# Running sums are taken in this many buckets per factor of e. Every value is still tested.
+BUCKETS = 256
 # Values this close differ only by the rounding of their sums.
 AGREEMENT = 1e-9
 
@@ -56,11 +58,17 @@ class FullTree:
         """Split encoded stretches until a node's rows share their label or all their features."""
         distinct = _with_x(stretches, encoder).groupBy("x", F.expr("double(label) AS y"))
         rows = distinct.agg(F.sum("hours").alias("weight")).withColumn("path", F.lit(""))
+        idle_cores = stretches.sparkSession.sparkContext.defaultParallelism - 1
         with scratch_tables(stretches.sparkSession) as store:
-            crown, branches, rows = [], [], store(rows)
-            while not (large := store(_large_nodes(rows, branch_rows))).isEmpty():
+            crown, branches, rows = [], [], store(rows.withColumn("error", F.lit(0.0)))
+            while True:
+                large = store(_large_nodes(rows, 1 if idle_cores > 0 else branch_rows))
+                if large.isEmpty():
+                    break
                 large = broadcast_if_small(large)
-                crown.append(store(_best_tests(rows.join(large.where("mixed"), "path", "semi"))))
+                mixed = rows.join(large.where("mixed"), "path", "semi")
+                crown.append(store(_best_tests(store(_value_sums(mixed)))))
+                idle_cores -= crown[-1].count()
                 tested = rows.join(large, "path", "semi")
                 tested = tested.join(broadcast_if_small(crown[-1]), "path", "left")
                 branches.append(rows.join(large, "path", "anti"))
@@ -142,34 +150,56 @@ def _large_nodes(rows: DataFrame, branch_rows: int) -> DataFrame:
 def _as_leaves(rows: DataFrame) -> DataFrame:
     """A large node that cannot be split shrinks to one row."""
     figures = ("min(x) AS x", "sum(weight * y) / sum(weight) AS y", "sum(weight) AS weight")
-    return rows.groupBy("path").agg(*map(F.expr, figures))
+    error = "greatest(sum(weight * y * y) - pow(sum(weight * y), 2) / sum(weight), 0) AS error"
+    return rows.groupBy("path").agg(*map(F.expr, (*figures, error)))
 
 
-def _best_tests(rows: DataFrame) -> DataFrame:
-    """Bins span each node's own range, so any node whose rows differ gets a test."""
+def _value_sums(rows: DataFrame) -> DataFrame:
+    """Per node, slot and value: the number of distinct rows, their weight and their label sum."""
     cells = rows.select("path", "y", "weight", F.posexplode("x").alias("slot", "value"))
-    extremes = F.min("value").alias("lo"), F.max("value").alias("hi")
-    ranges = cells.groupBy("path", "slot").agg(*extremes)
-    step = f"floor((value - lo) / (hi - lo) * {BINS})"
-    number = F.expr(f"if(slot < {_NUMBERS}, {step}, value) AS bin")
-    bins = (
-        cells.join(lookup_side(ranges.where(f"hi - lo > {AGREEMENT}")), ["path", "slot"])
-        .groupBy("path", "slot", number)
-        .agg(*map(F.expr, ("max(value) AS edge", "sum(weight) AS n", "sum(weight * y) AS total")))
-    )
+    sums = map(F.expr, ("count(*) AS size", "sum(weight) AS n", "sum(weight * y) AS total"))
+    bucket = F.expr(f"floor(signum(value) * log1p(abs(value)) * {BUCKETS})")
+    return cells.groupBy("path", "slot", "value").agg(*sums).withColumn("bucket", bucket)
+
+
+def _best_tests(values: DataFrame) -> DataFrame:
+    """The test that ``_grow_branch`` would choose for each node, also among equal gains.
+
+    A running sum is that within its bucket plus the buckets before, so no task sorts a whole node.
+    """
+    names, keys = ("size", "n", "total"), ["path", "slot", "bucket"]
     whole = Window.partitionBy("path", "slot")
-    for name in ("n", "total"):
-        side = F.when(F.col("slot") < _NUMBERS, F.sum(name).over(whole.orderBy("bin")))
-        bins = bins.withColumns({f"all_{name}": F.sum(name).over(whole), name: F.nvl(side, name)})
-    gain = "pow(total, 2) / n + pow(all_total - total, 2) / (all_n - n)"
-    splits = bins.where(f"n < all_n AND (slot < {_NUMBERS} OR edge > 0)").groupBy("path")
-    best = splits.agg(F.expr(f"max(struct({gain}, slot, edge)) AS best"))
+    across, within = whole.orderBy("bucket"), Window.partitionBy(*keys).orderBy("value")
+    sums = [F.sum(name).alias(name) for name in names]
+    buckets = values.groupBy(*keys).agg(F.min("value").alias("least"), *sums)
+    offsets = buckets.select(
+        *keys,
+        F.lead("least").over(across).alias("beyond"),
+        *[(F.sum(name).over(across) - F.col(name)).alias(f"prior_{name}") for name in names],
+        *[F.sum(name).over(whole).alias(f"all_{name}") for name in names],
+    )
+    number = F.col("slot") < _NUMBERS
+    running = {name: F.col(f"prior_{name}") + F.sum(name).over(within) for name in names}
+    sides = values.join(offsets, keys).withColumns(
+        {name: F.when(number, running[name]).otherwise(F.col(name)) for name in names}
+        | {"high": F.nvl(F.lead("value").over(within), "beyond")}
+    )
+    possible = f"if(slot < {_NUMBERS}, high - value > {AGREEMENT}, value > 0 AND n < all_n)"
+    gain = "total * total / n + (all_total - total) * (all_total - total) / (all_n - n)"
+    # A tie goes to the last category and its first code, else to the number with the fewest rows
+    # on the left, then to the first such number.
+    preference = f"if(slot < {_NUMBERS}, array(-size, -slot), array(slot, -bigint(value)))"
+    middle = "value / 2 + high / 2"
+    edge = f"if(slot < {_NUMBERS} AND {middle} < high, {middle}, value) AS edge"
+    splits = sides.where(possible).groupBy("path")
+    best = splits.agg(F.expr(f"max(struct({gain}, {preference}, slot, {edge})) AS best"))
     return best.select("path", "best.slot", "best.edge")
 
 
 def _grow_branch(rows: pa.Table) -> pa.Table:
     x, y, weight = _matrix(rows), rows["y"].to_numpy(), rows["weight"].to_numpy()
     branch, nodes = rows["path"][0].as_py(), []
+    errors = rows["error"].to_numpy()
     pending = [(branch, np.arange(len(y)))]
     while pending:
         path, own = pending.pop()
@@ -181,7 +211,7 @@ def _grow_branch(rows: pa.Table) -> pa.Table:
             nodes.append({"branch": branch, "path": path, "slot": slot, "edge": edge})
         else:
             mean = np.average(y[own], weights=weight[own])
-            error = weight[own] @ (y[own] - mean) ** 2
+            error = weight[own] @ (y[own] - mean) ** 2 + errors[own].sum()
             nodes.append({"branch": branch, "path": path, "leaf_value": mean, "error": error})
     numbers = dict.fromkeys(("edge", "leaf_value", "error"), pa.float64())
     layout = pa.schema({"branch": pa.string(), "path": pa.string(), "slot": pa.int32(), **numbers})

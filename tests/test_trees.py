@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from dockcast.models import model as model_module
 from dockcast.models.dataset import each_hour
@@ -194,6 +195,32 @@ def test_a_tree_too_large_for_one_task_is_grown_out_and_explained_whole(spark):
         assert dict.fromkeys(expected, 0) | row.attributions == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_full_tree_is_the_same_however_its_work_is_divided(spark, monkeypatch):
+    varied = ("hour", "duration", "temperature_f")
+    rows = spark.range(400).selectExpr(
+        *[f"0 AS {name}" for name in plain.NUMBER_FEATURES if name not in varied],
+        "if(id < 240, id, 241) AS kind",
+        "1 + id % 2 AS hours",
+        "kind % 4 AS hour",
+        "-(kind % 4) AS temperature_f",
+        "if(kind = 241, 1e6, kind / 7) AS duration",
+        "array('Fog', 'Rain', NULL)[kind % 3] AS condition",
+        "if(kind = 241, id, 9 * (kind % 4) + 7 * (kind % 3) + kind div 9) AS label",
+    )
+    encoder = FeatureEncoder({"condition": ["Fog", "Rain"]})
+
+    def grown(cores: int, branch_rows: int) -> pd.DataFrame:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        tree = FullTree.fit(encoder.encode(rows), encoder, branch_rows)
+        return tree.nodes.toPandas().set_index("path").sort_index()
+
+    alone = grown(cores=1, branch_rows=1000)
+    assert set(alone.pop("branch")) == {""}
+    for divided in grown(cores=1, branch_rows=60), grown(cores=4, branch_rows=1000):
+        assert divided.pop("branch").nunique() >= 4
+        pd.testing.assert_frame_equal(divided, alone, rtol=1e-12)
+
+
 def test_thousands_of_conditions_are_all_encoded(spark, tmp_path):
     rides = hourly_rides(range(7200), condition=lambda hour: f"Kind {hour:04}")
     runs = [odd_tables.linear_run("l"), odd_tables.tree_run("t")]
