@@ -60,6 +60,8 @@ CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, threshold=3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 20, 3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_base64_short", string.ascii_letters + string.digits + "+/_-", 16, 3.4),
 )
 
 # Varied but harmless: numbers, words and paths, identifiers, UUIDs, integrity hashes, placeholders.
@@ -67,7 +69,10 @@ ALLOW_LIST = (
     r"^[0-9+/_-]+$",
     r"^[a-z+/_-]+$",
     r"^[A-Z+/_-]+$",
-    r"^[+/_-]*+(?:[A-Z]?[a-z]{2,}+[0-9+/_-]*+)++$",
+    # Unbroken lower-case letters with several numbers among them are a key, not an identifier.
+    r"^(?!(?:[a-z]*+[0-9]++){2}[a-z0-9]*+$)[+/_-]*+(?:[A-Z]?[a-z]{2,}+[0-9+/_-]*+)++$",
+    # A short identifier with one acronym.
+    r"^(?!.{24})(?:[a-z]{3,}+)?(?:[A-Z][a-z]{2,}+)*+[A-Z]{2,5}(?:[A-Z][a-z]{2,}+)*+$",
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(?:256|384|512)-",
     r"(?i)example|placeholder|abcdefgh|123456789",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -54,9 +55,9 @@ def spans_of(spark, *texts, **options):
 def test_spans_equal_a_plain_scan(spark):
     draw = random.Random(5)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 14))) for _ in range(400)]
-    texts += ['token=secret="abcdefghij"', f"😀 {HEX} " * 300]
+    texts += ['token=secret="abcdefghij"', f"😀 {HEX} " * 300, RANDOM_KEY[:22].lower()]
     expected = [plain_spans(text) for text in texts]
-    assert len({kind for spans in expected for kind, _, _ in spans}) == 6
+    assert len({kind for spans in expected for kind, _, _ in spans}) == 8
     assert spans_of(spark, *texts) == expected
 
 
@@ -76,6 +77,25 @@ def test_a_window_finds_a_key_inside_dull_characters(spark):
     assert spans_of(spark, padded) == [[("entropy_base64", 0, 432)]]
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [(string.ascii_lowercase, (24, 32, 40)), (string.ascii_letters + "+/", (16, 20, 23))],
+    ids=["lower_case", "short_mixed_case"],
+)
+def test_random_keys_are_masked(spark, alphabet, lengths):
+    # The keys are made up for the test.
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(alphabet + string.digits, k=size)) for size in lengths * 300]
+    found = by_id(secrets.redact_secrets(documents(spark, enumerate(keys))))
+    masked = Counter(len(key) for i, key in enumerate(keys) if found[i].text == "[SECRET]")
+    assert min(masked[size] for size in lengths) >= 0.97 * 300
+
+
+def test_short_identifiers_are_not_keys(spark):
+    names = "getHTTPResponseCode XMLHttpRequestUpload sha256withrsaencryption x86_64-linux-gnu"
+    assert spans_of(spark, names) == [[]]
+
+
 def test_the_allow_list_suppresses_random_runs_but_no_pattern(spark):
     uuid = "3f2504e0-4f89-41d3-9a0c-7b05e82c6d1f"
     harmless = f"{uuid} the/quick/brown_fox-jumps QuickBrownFoxJumpsOver2"
