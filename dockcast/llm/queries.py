@@ -1,24 +1,39 @@
 """Each corpus operator with its production settings, over the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url), each as
+``NAME.parquet``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import broadcast_if_small
+from dockcast.frames import broadcast_if_small, lookup_side, materialize, small_table
 from dockcast.llm import language_model, line_dedup, mixing, packing, search, secrets, toxicity
+from dockcast.llm.hard_negatives import NegativeMiner
 from dockcast.llm.jaccard import JaccardJoin
 from dockcast.llm.quality import QualityModel
 from dockcast.llm.tokens import token_pieces
+from dockcast.llm.url_filter import ALLOW, BLOCK, UrlFilter
+from dockcast.llm.vector_codes import Codebooks
+from dockcast.llm.vectors import quantize
 from dockcast.sources.tables import table_path
 
 # The share of the mix's tokens that each language is to have.
 TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 PASSAGE_CHARS = 150
+# The host, path and verdict of each rule that pages are judged by.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -55,7 +70,7 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", search.quantize("embedding").alias("vector"))
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
     return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -135,6 +150,39 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, data_dir))
 
 
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth embedding."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding").alias("vector"))
+    return NegativeMiner().mine(embeddings.where("vec_id % 100 = 0"), vectors)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = [dict(zip(("host", "path", "verdict"), rule)) for rule in URL_RULES]
+    listed = small_table(spark, rules, "host string, path string, verdict string")
+    return UrlFilter(listed).judge(read_corpus_table(spark, data_dir, "pages")).drop("url")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error and that of its whole label."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 1024).alias("vector"))
+    books = Codebooks.fit(vectors)
+    encoded = vectors.withColumn("encoded", books.encode("vector"))
+    codes = materialize(encoded.select("vec_id", "label", "encoded.*")).dropna(subset="code")
+    # A struct is equal to another with the same null inside, so null labels meet too.
+    codes = codes.withColumn("label", F.struct("label"))
+    by_label = lookup_side(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    listing = ",".join(map(str, books.entries.ravel().tolist()))
+    return codes.join(by_label, "label").select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda at: F.format_string("%02x", at)), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listing.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))

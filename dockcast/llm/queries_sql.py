@@ -46,3 +46,44 @@ SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT min(other) FROM reached r WHERE r.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links l WHERE l.doc_id = sets.doc_id) AS n_links
 FROM sets"""
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS same_label,
+           list_dot_product(a.vector, c.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.vec_id != c.vec_id WHERE a.vec_id % 100 = 0
+),
+positives AS (
+    SELECT *, (row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id))::INT AS place
+    FROM scored WHERE same_label QUALIFY place <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score,
+       p.place AS positive_rank
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10"""
+
+URL_VERDICTS = f"""
+WITH rules (rule_host, rule_path, verdict) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+),
+addresses AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses LEFT JOIN rules
+  ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

@@ -2,8 +2,8 @@
 
 No vector in a ball with centre c and radius r scores above q.c + |q| r, so a ball whose bound is
 under a query's current kth score is skipped. Shards are searched in waves of growing size, and each
-wave starts from the kth scores that all earlier shards have reached. Queries travel in blocks, so a
-task holds one shard and one block however large either table is.
+wave starts from the kth scores that all earlier shards have reached. A task builds one shard's tree
+and lets the queries pass it in batches, however large either table is.
 """
 
 from __future__ import annotations
@@ -11,31 +11,26 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.frames import empty_table, materialize
-from dockcast.llm.corpus import distinct_documents
+from dockcast.llm.vectors import (
+    Shards,
+    as_matrix,
+    checked_score,
+    exact_products,
+    row_norms,
+    usable_vectors,
+)
 
 HITS = "query_id long, vec_id long, score long"
 NO_SCORE = -(2**63)
-WAVE_GROWTH = 8
-
-
-def quantize(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component x as the integer floor(scale * x).
-
-    The result is null for a null vector, one with a null or non-finite component, and one so long
-    that its scores could overflow 64 bits.
-    """
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    reach = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(reach < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_inner_products(
@@ -43,54 +38,26 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 5,
     shard_rows: int = 16_384,
-    block_rows: int = 8_192,
     leaf_rows: int = 128,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``; further columns are ignored. A query
-    never finds its own id, ties go to the smaller id, and it finds fewer than ``k`` only if there
-    are no more. Rows with a null id or vector take no part, rows that share an id count once, and a
-    shorter vector is padded with zeros. If either table is empty, so is the result.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers; further columns are ignored. A
+    query never finds its own id, ties go to the smaller id, and it finds fewer than ``k`` only if
+    there are no more. Rows with a null id or vector take no part, rows that share an id count once,
+    and a shorter vector is padded with zeros. If either table is empty, so is the result. Vectors
+    may be of any size, but the job fails if a returned score does not fit 64 bits.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
-    queries = queries.withColumnRenamed("vec_id", "query_id")
-    shards, blocks = candidates.count() // shard_rows + 1, queries.count() // block_rows + 1
-    candidates = candidates.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-    queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    queries, shards = usable_vectors(queries), Shards.of(usable_vectors(candidates), shard_rows)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return search_shard(asked, offered, k, leaf_rows)
-
+    task = partial(search_shard, k=k, leaf_rows=leaf_rows)
     best = empty_table(queries.sparkSession, f"{HITS}, rank int")
-    for first, last in _waves(shards):
-        reached = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
-        asked = queries.join(reached, "query_id", "left").withColumn("shard", _each(first, last))
-        offered = candidates.where(F.col("shard").between(first, last))
-        offered = offered.withColumn("block", _each(0, blocks - 1))
-        pairs = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-        hits = pairs.applyInArrow(search, HITS).unionByName(best.drop("rank"))
-        ranked = hits.withColumn("rank", F.row_number().over(ranking))
-        best = materialize(ranked.where(F.col("rank") <= k))
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    complete = materialize(typed).where(F.forall("vector", lambda x: x.isNotNull()))
-    return distinct_documents(complete, "vec_id", "vector")
-
-
-def _waves(shards: int) -> Iterator[tuple[int, int]]:
-    first, end = 0, 1
-    while first < shards:
-        yield first, min(end, shards) - 1
-        first, end = end, end * WAVE_GROWTH
-
-
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+    for wave in shards.waves():
+        reached = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS kth")
+        hits = shards.visit(wave, queries.join(reached, "vec_id", "left"), task, HITS)
+        hits = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
+        best = materialize(hits.where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", checked_score("score"))
 
 
 @dataclass(frozen=True)
@@ -122,17 +89,20 @@ class Ball:
         return vectors @ self.centre + norms * (self.radius + margin)
 
 
-def search_shard(asked: pa.Table, offered: pa.Table, k: int, leaf_rows: int) -> pa.Table:
+def search_shard(
+    shard: pa.Table, queries: Iterator[pa.RecordBatch], k: int, leaf_rows: int
+) -> Iterator[pa.RecordBatch]:
     """The best ``k`` of one shard for each query, among those that reach its ``kth`` so far."""
-    query_ids, vec_ids = asked["query_id"].to_numpy(), offered["vec_id"].to_numpy()
-    vectors, points = _matrices(asked["vector"], offered["vector"])
-    kth = asked["kth"].fill_null(NO_SCORE).to_numpy().copy()
-    top_scores = np.full((len(asked), k), NO_SCORE)
-    top_ids = np.zeros((len(asked), k), np.int64)
-    if len(asked) and len(offered):
-        root = Ball.around(points, np.arange(len(points)), leaf_rows)
+    vec_ids, points = shard["vec_id"].to_numpy(), as_matrix(shard["vector"])
+    root, norms = Ball.around(points, np.arange(len(points)), leaf_rows), row_norms(points)
+    for asked in queries:
+        query_ids, vectors = asked["vec_id"].to_numpy(), as_matrix(asked["vector"], points.shape[1])
+        kth, lengths = asked["kth"].fill_null(NO_SCORE).to_numpy().copy(), row_norms(vectors)
+        top_scores = np.full((len(asked), k), NO_SCORE)
+        top_ids = np.zeros((len(asked), k), np.int64)
         for leaf, active in promising_leaves(root, vectors, kth):
-            scores = _exact_products(vectors[active], points[leaf.rows])
+            reach = np.outer(lengths[active], norms[leaf.rows])
+            scores = exact_products(vectors[active], points[leaf.rows], reach)
             scores[query_ids[active, None] == vec_ids[leaf.rows]] = NO_SCORE
             gains = scores.max(axis=1) >= kth[active]
             active, scores = active[gains], scores[gains]
@@ -142,9 +112,9 @@ def search_shard(asked: pa.Table, offered: pa.Table, k: int, leaf_rows: int) ->
             top_ids[active] = np.take_along_axis(ids, order, axis=1)
             top_scores[active] = np.take_along_axis(scores, order, axis=1)
             kth[active] = np.maximum(kth[active], top_scores[active, -1])
-    found = (top_scores > NO_SCORE) & (top_scores >= kth[:, None])
-    columns = [query_ids[found.nonzero()[0]], top_ids[found], top_scores[found]]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+        found = (top_scores > NO_SCORE) & (top_scores >= kth[:, None])
+        columns = [query_ids[found.nonzero()[0]], top_ids[found], top_scores[found]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def promising_leaves(
@@ -168,20 +138,3 @@ def promising_leaves(
         for half in ball.halves:
             bounds = half.bounds(vectors[active], norms[active])
             heapq.heappush(frontier, (-bounds.max(), next(arrival), half, active, bounds))
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of lists as matrices of one width, padded with zeros."""
-    sizes = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(own.max(initial=0) for own in sizes)
-    matrices = [np.zeros((len(own), width), np.int64) for own in sizes]
-    for matrix, own, column in zip(matrices, sizes, columns):
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(column).to_numpy()
-    return matrices
-
-
-def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Doubles multiply much faster than integers, and are exact while sums stay under 2**53."""
-    if int(abs(left).max(initial=0)) * int(abs(right).max(initial=0)) * left.shape[1] < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T

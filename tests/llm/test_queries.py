@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import shutil
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,6 +20,7 @@ from dockcast.llm import queries, queries_sql
 from dockcast.llm.tokens import default_tokenizer_path
 from tests.llm.corpora import by_id, plain_words
 from tests.llm.test_secrets import plain_spans
+from tests.llm.test_vector_codes import plain_codes
 from tests.support import assert_same_rows, read_rows
 
 
@@ -27,25 +33,50 @@ def remainder(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
-        (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
-    ],
-    ids=["nearest_embeddings", "similar_documents"],
-)
-def test_query_gives_the_rows_of_its_statement(spark, sample_dir, query, sql):
+def assert_gives_statement(rows, data_dir: str, sql: str) -> None:
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+        for name in ("documents", "embeddings", "pages"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(sql).to_arrow_table()
-    found = query(spark, sample_dir).toArrow()
-    assert found.schema.names == expected.schema.names
+    found = rows.toArrow()
+    assert len(expected) and found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
+@pytest.mark.parametrize("name", ["nearest_embeddings", "similar_documents", "url_verdicts"])
+def test_query_gives_the_rows_of_its_statement(spark, sample_dir, name):
+    query, sql = getattr(queries, name), getattr(queries_sql, name.upper())
+    assert_gives_statement(query(spark, sample_dir), sample_dir, sql)
+
+
+def test_hard_negatives_are_those_of_their_statement(spark, sample_dir):
+    mined = queries.hard_negatives(queries.read_corpus_table(spark, sample_dir, "embeddings"))
+    assert_gives_statement(mined, sample_dir, queries_sql.HARD_NEGATIVES)
+
+
+def test_codes_equal_plain_rounds_over_all_complete_embeddings(spark, sample_dir, tmp_path):
+    rows = read_rows(sample_dir, "embeddings")
+    for row in rows[::9]:
+        row["label"] = None
+    for row, damaged in zip(rows[::50], [None, [None] * 64, [math.nan] * 64, [math.inf] * 64]):
+        row["embedding"], row["dropped"] = damaged, True
+    schema = pq.read_schema(f"{sample_dir}/embeddings.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "embeddings.parquet")
+    kept = {row["vec_id"]: row for row in rows if "dropped" not in row}
+    vectors = {i: [math.floor(1024 * x) for x in row["embedding"]] for i, row in kept.items()}
+    books, codes = plain_codes(vectors, positions=4, size=256, rounds=4)
+    listing = ",".join(str(x) for book in books for entry in book for x in entry)
+    by_label = Counter()
+    for vec_id, (_, error) in codes.items():
+        by_label[kept[vec_id]["label"]] += error
+    digest = hashlib.sha256(listing.encode()).hexdigest()
+    assert sorted(queries.compressed_embeddings(spark, str(tmp_path)).collect()) == [
+        (vec_id, bytes(code).hex(), error, by_label[kept[vec_id]["label"]], digest)
+        for vec_id, (code, error) in sorted(codes.items())
+    ]
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold"),
     [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)],
