@@ -31,6 +31,7 @@ from dockcast.schemas import (
 )
 from dockcast.session import output_folder
 from dockcast.sources.csv_files import parse_ragged_csv, read_csv, read_ragged_csv, write_csv
+from dockcast.sources.published import PublishedTable
 from dockcast.sources.store import PartitionedTable
 from dockcast.sources.tables import read_raw_trips, read_table
 
@@ -44,9 +45,9 @@ def clean_rides(
     return cleaning.clean(read_raw_trips(spark, data_dir, months))
 
 
-def clean_trips_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The stored table of clean rides, divided by month."""
-    return PartitionedTable(spark, f"{output_dir}/clean_trips", ddl(CLEAN_TRIP_FIELDS), YEAR_MONTH)
+def clean_trips_table(spark: SparkSession, output_dir: str) -> PublishedTable:
+    """The published table of clean rides, divided by month."""
+    return PublishedTable(spark, f"{output_dir}/clean_trips", ddl(CLEAN_TRIP_FIELDS), YEAR_MONTH)
 
 
 def trips_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from dockcast.schemas import CLEAN_TRIP_FIELDS, STATION, WEATHER_CELLS, YEAR_MON
 from dockcast.session import output_folder
 from dockcast.sources import pages
 from dockcast.sources.csv_files import write_csv
+from dockcast.sources.published import PublishedTable
 from dockcast.sources.store import PartitionedTable, partition_values, report, save_table
 from dockcast.sources.tables import read_raw_trips, read_table
 
@@ -116,10 +117,10 @@ def asof_join_backward(spark: SparkSession, data_dir: str, site_id: str = MAIN_S
     )
 
 
-def merged_rides_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The stored table of clean rides with their weather, divided by month."""
+def merged_rides_table(spark: SparkSession, output_dir: str) -> PublishedTable:
+    """The published table of clean rides with their weather, divided by month."""
     path = f"{output_dir}/trips_with_weather"
-    return PartitionedTable(spark, path, ddl(MERGED_FIELDS), YEAR_MONTH)
+    return PublishedTable(spark, path, ddl(MERGED_FIELDS), YEAR_MONTH)
 
 
 def monthly_weather_merge(

@@ -1,8 +1,13 @@
-"""The few file-system calls that jobs need, made through Hadoop so that any Spark URI works."""
+"""The few file-system calls that jobs need, made through Hadoop so that any Spark URI works.
+
+Whatever readers must never see in part is written aside and then renamed, which takes one step on
+HDFS, on POSIX file systems and on object stores with a hierarchical namespace.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _locate_note(spark: SparkSession, path: str):
+    """Like ``_locate``, without the second file in which Hadoop keeps a local file's checksum."""
+    system, located = _locate(spark, path)
+    return system.getRawFileSystem() if system.getScheme() == "file" else system, located
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -23,6 +34,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return it."""
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    return folder
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that a scan has listed, without passing the list through Python."""
     spark = scan.sparkSession
@@ -34,7 +58,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it does not exist."""
-    system, located = _locate(spark, path)
+    system, located = _locate_note(spark, path)
     if not system.exists(located):
         return ""
     stream = system.open(located)
@@ -45,22 +69,66 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
-    system, located = _locate(spark, path)
-    stream = system.create(located, True)
+    """Write a small text file. A reader or a stop meets the whole old text or the whole new one."""
+    system, located = _locate_note(spark, path)
+    _, aside = _locate(spark, f"{path.rpartition('/')[0]}/.note-{uuid.uuid4().hex}")
+    stream = system.create(aside, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(aside, located):
+        # HDFS renames over a file only through this interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(aside, located, options)
+
+
+def place_folder(spark: SparkSession, written: str, target: str) -> bool:
+    """Give a finished folder its final name in one step, unless that name is taken."""
+    system, located = _locate(spark, target)
+    if system.exists(located):
+        return False
+    system.mkdirs(located.getParent())
+    if not system.rename(_locate(spark, written)[1], located):
+        raise OSError(f"Could not rename {written} to {target}")
+    return True
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new, uniquely named folder that all executors can reach. It is removed on leaving."""
-    folder = output_folder(spark)
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """A new, uniquely named folder that all executors can reach. It is removed on leaving.
+
+    One ``inside`` a table's folder is hidden from readers, and on the file system of that table.
+    """
+    folder = f"{inside}/_aside-{uuid.uuid4().hex}" if inside else output_folder(spark)
     system, located = _locate(spark, folder)
     system.mkdirs(located)
     try:
         yield folder
     finally:
         system.delete(located, True)
+
+
+class OwnFolders:
+    """The folders that a running job has placed, which are the only ones that it ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._placed: set[str] = set()
+        self._retired: set[str] = set()
+
+    def place(self, written: str, target: str) -> None:
+        """``place_folder``, remembering the folder if it is new."""
+        if place_folder(self._spark, written, target):
+            self._placed.add(target)
+
+    def retire(self, folders: Collection[str]) -> None:
+        """Mark folders as superseded. They stay for their readers until the next call."""
+        for folder in self._retired.difference(folders):
+            system, located = _locate(self._spark, folder)
+            system.delete(located, True)
+            self._placed.discard(folder)
+        self._retired = self._placed.intersection(folders)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.frames import empty_table
-from dockcast.sources.folders import list_names, read_note, write_note
+from dockcast.frames import empty_table, lookup_side
+from dockcast.sources.folders import OwnFolders, list_names, read_note, scratch_folder, write_note
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, folders: Collection[str]
+) -> DataFrame:
+    """The rows in some folders of a table that is divided by a text column."""
+    layout = StructType.fromDDL(schema)
+    if not folders:
+        return empty_table(spark, layout)
+    rows = spark.read.schema(layout).option("basePath", path).parquet(*folders)
+    return rows.fillna({column: ""}).selectExpr(*layout.names)
+
+
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, so that a retry adds nothing."""
     stored = read_stored(rows.sparkSession, path, rows.schema)
@@ -56,6 +67,18 @@ def report(findings: DataFrame, output_dir: str, name: str) -> int:
     return count
 
 
+def report_by_partition(
+    findings: DataFrame, output_dir: str, name: str, column: str, examined: DataFrame
+) -> None:
+    """Like ``report``, but keeping the findings of partitions that were not ``examined``."""
+    table = PartitionedTable.shaped_like(findings, f"{output_dir}/reports/{name}", column)
+    table.replace(findings, table.overlap(examined))
+    if count := findings.count():
+        log.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.path)
+    elif not table.partitions():
+        save_table(findings.drop(column), f"{table.path}/{column}={_EMPTY_PARTITION}")
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The partitions that rows fall in, sorted: one short text per folder of their table."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
@@ -85,18 +108,14 @@ class PartitionedTable:
         parents = [self.path]
         if self.prefix_length:
             prefixes = values and {value[: self.prefix_length] for value in values}
-            parents = _subfolders(self.spark, self.path, _PREFIX, prefixes).values()
-        found = [_subfolders(self.spark, parent, self.column, values) for parent in parents]
+            parents = subfolders(self.spark, self.path, _PREFIX, prefixes).values()
+        found = [subfolders(self.spark, parent, self.column, values) for parent in parents]
         return {value: folder for own in found for value, folder in own.items()}
 
     def read(self, values: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed."""
         folders = self._top_folders() if values is None else self.partitions(values).values()
-        schema = StructType.fromDDL(self.schema)
-        if not folders:
-            return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.fillna({self.column: ""}).selectExpr(*schema.names)
+        return self._scan(folders)
 
     def overlap(self, source: DataFrame) -> list[str]:
         """The stored partitions that an input has rows for, and that a rerun on it must replace."""
@@ -124,32 +143,48 @@ class PartitionedTable:
         """
         staged, state = f"{self.path}_staging/rows", f"{self.path}_staging/state"
 
-        def publish(owned: Collection[str]) -> None:
-            self.replace(self.spark.read.schema(self.schema).parquet(staged), owned)
+        def publish(emptied: Collection[str]) -> None:
+            self.replace(self.spark.read.schema(self.schema).parquet(staged), emptied)
             write_note(self.spark, state, "done")
 
         if read_note(self.spark, state) == _PUBLISHING:
             publish(())
-        touched = self.overlap(changes)
-        merged = self.clustered(combine(self.read(touched)))
-        if touched:
-            save_table(merged, staged)
-            write_note(self.spark, state, _PUBLISHING)
-            publish(touched)
-        else:
+        stored = self._stored_beside(changes)
+        merged = self.clustered(combine(stored))
+        if stored.isEmpty():
             self.replace(merged)
+        else:
+            before, after = (
+                rows.select(self.column).distinct() for rows in (stored, save_table(merged, staged))
+            )
+            emptied = partition_values(before.subtract(after), self.column)
+            write_note(self.spark, state, _PUBLISHING)
+            publish(emptied)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give few, evenly sized files; a large partition is still split."""
         return rows.hint("rebalance", self.column)
 
+    def _stored_beside(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that changes fall in. Only prefixes are collected."""
+        if not (self.prefix_length and self._top_folders()):
+            return self.read(self.overlap(changes))
+        touched = lookup_side(changes.select(self.column).distinct())
+        prefix = F.substring(self.column, 1, self.prefix_length).alias(_PREFIX)
+        prefixes = partition_values(changes.select(prefix), _PREFIX)
+        stored = self._scan(subfolders(self.spark, self.path, _PREFIX, prefixes).values())
+        return stored.join(touched, self.column, "semi").select(stored.columns)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        return read_partitions(self.spark, self.path, self.schema, self.column, folders)
+
     def _top_folders(self) -> Collection[str]:
         top = _PREFIX if self.prefix_length else self.column
-        return _subfolders(self.spark, self.path, top).values()
+        return subfolders(self.spark, self.path, top).values()
 
 
 class BatchLog:
-    """A partitioned table that grows batch by batch.
+    """A partitioned table of named batches, any of which may be corrected later.
 
     Each batch has its own folder inside each partition, so a batch that is written again replaces
     itself instead of doubling its rows.
@@ -171,46 +206,61 @@ class BatchLog:
         owned = [
             folder
             for partition in table.partitions(earlier).values()
-            for folder in _subfolders(table.spark, partition, BATCH, [str(batch)]).values()
+            for folder in subfolders(table.spark, partition, BATCH, [str(batch)]).values()
         ]
         tagged = table.clustered(rows).withColumn(BATCH, F.lit(str(batch)))
         _overwrite_partitions(tagged, table.path, [table.column, BATCH], owned)
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A table in which each numbered batch of a stream replaces the rows of its own keys.
 
-    A batch only writes its own rows, to a folder named after it, and readers take each key from the
-    newest folder that has it. Whenever ``fan_in`` folders of one size have gathered, the batch that
-    completes them writes them as one. Which folders are current thus follows from the number of
-    batches alone, and after a year of one batch a minute there are still fewer than seventy.
+    A batch only writes its own rows, aside, and renames their folder after itself. Readers take
+    each key from the newest folder that has it. Whenever ``fan_in`` folders of one size have
+    gathered, the batch that completes them writes them as one. Which folders are current thus
+    follows from the number of batches alone, and after a year of one batch a minute there are still
+    fewer than seventy.
+
+    Gathered folders are removed at the next gathering if this object wrote them; those of earlier
+    runs stay, and are listed by ``superseded``.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    fan_in: int = 16
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fan_in: int = 16
+    ):
+        self.spark, self.path, self.schema, self.key, self.fan_in = spark, path, schema, key, fan_in
+        self._own = OwnFolders(spark)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store the next batch, counted from 0, or the last one again."""
+        """Store the next batch, counted from 0. The last one may be offered again."""
         count = batch + 1
         changes = rows.select(StructType.fromDDL(self.schema).names).withColumn(
             BATCH, F.lit(batch).cast("bigint")
         )
         if absorbed := self._folders(batch, down_to=count - self._batches_in(count)):
             changes = self._newest(self._stored(absorbed).unionByName(changes))
-        changes.write.mode("overwrite").parquet(f"{self.path}/{count}")
-        write_note(self.spark, f"{self.path}/_batches", str(count))
+        with scratch_folder(self.spark, inside=self.path) as aside:
+            changes.write.parquet(f"{aside}/rows")
+            self._own.place(f"{aside}/rows", f"{self.path}/{count}")
+        if absorbed:
+            self._own.retire(absorbed)
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        folders = self._folders(int(read_note(self.spark, f"{self.path}/_batches") or 0))
+        folders = self._folders(max(self._counts(), default=0))
         if not folders:
             return empty_table(self.spark, self.schema)
         return self._newest(self._stored(folders)).drop(BATCH)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader opens."""
+        counts = self._counts()
+        stored = {f"{self.path}/{count}" for count in counts}
+        return sorted(stored.difference(self._folders(max(counts, default=0))))
+
+    def _counts(self) -> list[int]:
+        return [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]
+
     def _batches_in(self, folder: int) -> int:
         return 1 if folder % self.fan_in else self.fan_in * self._batches_in(folder // self.fan_in)
 
@@ -229,7 +279,7 @@ class UpsertTable:
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _subfolders(
+def subfolders(
     spark: SparkSession, folder: str, column: str, values: Collection[str] | None = None
 ) -> dict[str, str]:
     """The partition folders of one column inside a folder, by value."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.functions.times import period_label
 from dockcast.models.registry import RUN_SCHEMA, Registry, served
 from dockcast.models.scoring import ANSWER_SCHEMA, answer_requests
-from dockcast.sources.store import BatchLog, read_stored, save_table
+from dockcast.sources.append_log import AppendLog
+from dockcast.sources.store import read_stored, save_table
 from dockcast.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ class ScoringStream(StreamJob):
             read_stored(spark, pinned, RUN_SCHEMA).first()
             or save_table(served(Registry(spark, registry_path).runs()), pinned).first()
         )
-        self._answers = BatchLog(spark, f"{self.output_dir}/answers", schema, _MONTH)
+        self._answers = AppendLog(spark, f"{self.output_dir}/answers", schema, _MONTH)
 
     def run(
         self, landing_dir: str, files_per_batch: int | None = None, interval: str | None = None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.functions.times import file_month
 from dockcast.operators.cleaning import clean
 from dockcast.schemas import CLEAN_TRIP_FIELDS, YEAR_MONTH, ddl
-from dockcast.sources.store import BatchLog
+from dockcast.sources.append_log import AppendLog
 from dockcast.streaming.job import StreamJob
 
 
@@ -19,7 +19,7 @@ class CleanTripsStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         schema = ddl(CLEAN_TRIP_FIELDS)
-        self._rides = BatchLog(spark, f"{self.output_dir}/streamed_trips", schema, YEAR_MONTH)
+        self._rides = AppendLog(spark, f"{self.output_dir}/streamed_trips", schema, YEAR_MONTH)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean(arrivals.withColumn(YEAR_MONTH, file_month("source_file")))
