@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockcast.frames import lookup_side, materialize
 from dockcast.schemas import TRIP_FIELDS, ddl
 from dockcast.sources import archives
+from dockcast.sources.folders import scratch_folder
 from dockcast.sources.store import PartitionedTable, read_stored
 
 LINE_FIELDS = {
@@ -37,7 +38,10 @@ class DeliveredTrips:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Merge a batch of deliveries. Batches may be repeated and may come in any order."""
-        unpacked = archives.Unpacked.of(deliveries.select(*archives.DELIVERY_COLUMNS))
+        with scratch_folder(self._spark) as folder:
+            self._merge(archives.Unpacked.of(deliveries.select(*archives.DELIVERY_COLUMNS), folder))
+
+    def _merge(self, unpacked: archives.Unpacked) -> None:
         version, load = F.struct("fetched_at", "archive_id"), F.lit(uuid.uuid4().hex).alias("load")
         held = self._current().select("file_name", version.alias("held"))
         newer = materialize(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,13 @@ from dockcast.plans.trips import clean_trips_table
 from dockcast.schemas import TRIP_COORDINATES, TRIP_FIELDS, TRIP_TIMES, YEAR_MONTH, ddl
 from dockcast.session import output_folder
 from dockcast.sources import archives
-from dockcast.sources.store import PartitionedTable, partition_values, report
+from dockcast.sources.digests import combined_digest, outdated, partition_digests
+from dockcast.sources.folders import scratch_folder
+from dockcast.sources.store import PartitionedTable, partition_values, report, report_by_partition
 from dockcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The current and the previous month may still change, so they wait.
 HELD_BACK_MONTHS = 2
 
@@ -57,16 +63,11 @@ def due(deliveries: DataFrame, run_date: date) -> DataFrame:
     return deliveries.where(reached & month_start(month).isNotNull()).withColumn(YEAR_MONTH, month)
 
 
-def _unpack_and_report(deliveries: DataFrame, output_dir: str) -> archives.Unpacked:
-    unpacked = archives.Unpacked.of(deliveries)
-    report(unpacked.inspected.dropna(subset="problem"), output_dir, "unreadable_archives")
-    return unpacked
-
-
 def zip_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the trip rows of every CSV member of every delivery, and report unreadable archives."""
-    deliveries = read_table(spark, data_dir, "trip_archives")
-    unpacked = _unpack_and_report(deliveries, output_folder(spark, output_dir))
+    output = output_folder(spark, output_dir)
+    unpacked = archives.Unpacked.of(read_table(spark, data_dir, "trip_archives"), output)
+    report(unpacked.inspected.dropna(subset="problem"), output, "unreadable_archives")
     return unpacked.trip_rows(unpacked.readable()).drop("file_name", "fetched_at")
 
 
@@ -103,9 +104,11 @@ def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name, (expected_type, parse) in parsers.items()
     }
-    unpacked = archives.Unpacked.of(read_table(spark, data_dir, "trip_archives"))
-    texts = unpacked.trip_texts(unpacked.readable()).withColumn(YEAR_MONTH, file_month("file_name"))
-    counts = figures_by_name(texts, [YEAR_MONTH], "column_name", figures)
+    with scratch_folder(spark) as folder:
+        unpacked = archives.Unpacked.of(read_table(spark, data_dir, "trip_archives"), folder)
+        texts = unpacked.trip_texts(unpacked.readable())
+        filed = texts.withColumn(YEAR_MONTH, file_month("file_name"))
+        counts = materialize(figures_by_name(filed, [YEAR_MONTH], "column_name", figures))
     return counts.withColumn("passed", F.col("failed") == 0)
 
 
@@ -115,25 +118,74 @@ def load_landed_archives(
     output_dir: str | None = None,
     run_date: date | None = None,
     months: Sequence[str] | None = None,
+    whole_bytes: int = archives.WHOLE_BYTES,
 ) -> DataFrame:
-    """The monthly load: from a folder of ZIP files to the stored table of clean rides.
+    """The monthly load: from a folder of ZIP files to the published table of clean rides.
 
     Months that are too recent on the run date, by default today, wait. Each file counts with its
     newest readable delivery, and unreadable ones are reported. Months are replaced whole, so the
     job can be run again at any time. With ``months``, the files of other months stay unopened.
+    Archives over ``whole_bytes`` are read member by member, and may be of any size.
     """
     output = output_folder(spark, output_dir)
-    landed = archives.read_landed_archives(spark, landing_dir)
-    landed = landed.union(archives.empty_landed_archives(spark, landing_dir))
+    landed = archives.read_landed_archives(spark, landing_dir, whole_bytes)
     if months is not None:
         landed = landed.where(filed_in("file_name", months))
-    unpacked = _unpack_and_report(due(landed, run_date or date.today()), output)
-    chosen = materialize(archives.newest_per_file(unpacked.readable()))
     table = clean_trips_table(spark, output)
-    table.replace(table.clustered(clean(unpacked.trip_rows(chosen))), table.overlap(chosen))
+    with _cleaned_deliveries(due(landed, run_date or date.today()), output) as (rides, chosen):
+        table.replace(table.clustered(rides), table.overlap(chosen))
     return table.read()
 
 
+def republish_months(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str | None = None,
+    run_date: date | None = None,
+    whole_bytes: int = archives.WHOLE_BYTES,
+) -> DataFrame:
+    """Publish the months that new or corrected deliveries change, and return the changed rides.
+
+    The rides are those of ``load_landed_archives``. A month is opened only if its deliveries are
+    not those of the last run, and rewritten only if its rides differ. The result is the stored log
+    of this publication: one row for each ride that it added or removed. A publication is named
+    after its deliveries, so running it again or after a stop gives the same rides and the same log.
+    """
+    store = output_folder(spark, store_dir)
+    landed = archives.read_landed_archives(spark, landing_dir, whole_bytes)
+    landed = due(landed, run_date or date.today())
+    table, digests = clean_trips_table(spark, store), delivery_digests(landed)
+    publication = combined_digest(digests)
+    with outdated(spark, store, "clean_trips", digests) as months:
+        if months:
+            changed = landed.where(filed_in("file_name", months))
+            with _cleaned_deliveries(changed, store) as (rides, chosen):
+                revised = table.revise(table.clustered(rides), table.overlap(chosen), publication)
+            log.info("Published anew: %s", ", ".join(revised) or "no month")
+    return table.changes(publication)
+
+
+def delivery_digests(deliveries: DataFrame) -> dict[str, str]:
+    """Per month, a digest of which deliveries it has. Their contents are not read."""
+    return partition_digests(deliveries, YEAR_MONTH, "archive_id", "file_name", "fetched_at")
+
+
+@contextmanager
+def _cleaned_deliveries(deliveries: DataFrame, store: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The clean rides of due deliveries, and the deliveries that they were taken from.
+
+    Unreadable ones are reported by month, so the findings about other months stay.
+    """
+    with scratch_folder(deliveries.sparkSession) as folder:
+        unpacked = archives.Unpacked.of(deliveries, folder)
+        unreadable = unpacked.inspected.dropna(subset="problem")
+        report_by_partition(
+            unreadable, store, "unreadable_archives", YEAR_MONTH, examined=unpacked.inspected
+        )
+        chosen = materialize(archives.newest_per_file(unpacked.readable()))
+        yield clean(unpacked.trip_rows(chosen)), chosen
+
+
 def ledger_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The record of loaded months, one row each."""
     return PartitionedTable(spark, f"{output_dir}/ledger", ddl(LEDGER_FIELDS), YEAR_MONTH)
@@ -152,10 +204,10 @@ def load_pending_months(
     waiting = due(fetched, run_date)
     if not (pending := set(partition_values(waiting, YEAR_MONTH)) - set(ledger.partitions())):
         return
-    unpacked = archives.Unpacked.of(waiting.where(filed_in("file_name", pending)))
-    chosen = materialize(archives.newest_per_file(unpacked.readable()))
-    months = partition_values(chosen, YEAR_MONTH)
-    with scratch_tables(spark) as store:
+    with scratch_folder(spark) as folder, scratch_tables(spark) as store:
+        unpacked = archives.Unpacked.of(waiting.where(filed_in("file_name", pending)), folder)
+        chosen = materialize(archives.newest_per_file(unpacked.readable()))
+        months = partition_values(chosen, YEAR_MONTH)
         raw = store(unpacked.trip_rows(chosen).select(YEAR_MONTH, *TRIP_FIELDS))
         rides.replace(rides.clustered(clean(raw)), months)
         stages = {"files": chosen, "raw_rows": raw, "clean_rows": rides.read(months)}

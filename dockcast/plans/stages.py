@@ -7,30 +7,35 @@ which pass on only the months whose archives or weather pages have changed.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import demand
-from dockcast.operators.demand import HOUR_KEY, RIDE_MEASURES
+from dockcast.operators.demand import HOUR_KEY, HOUR_VALUES, RIDE_MEASURES
 from dockcast.plans import ingest, weather
 from dockcast.plans.demand import store_trainer_rides
 from dockcast.plans.promotion import open_registry, run_training
 from dockcast.plans.trips import clean_trips_table
 from dockcast.plans.weather import MAIN_PAGE_SITE, merged_rides_table
-from dockcast.schemas import YEAR_MONTH
+from dockcast.schemas import STATION, TRAINER_FIELDS, YEAR_MONTH, ddl
 from dockcast.session import output_folder
 from dockcast.sources.archives import read_landed_archives
-from dockcast.sources.folders import read_note, write_note
+from dockcast.sources.digests import combined_digest, outdated, partition_digests
 from dockcast.sources.store import PartitionedTable
 
 FREQUENCIES = ("hour", "week", "month")
 
 
+def demand_table(spark: SparkSession, store_dir: str) -> PartitionedTable:
+    """The store's demand per station and period, divided by frequency."""
+    keys = {"frequency": "string", STATION: "string", "period_start": "timestamp_ntz"}
+    fields = keys | {name: TRAINER_FIELDS[name] for name in HOUR_VALUES}
+    return PartitionedTable(spark, f"{store_dir}/station_demand", ddl(fields), "frequency")
+
+
 def stored_weather_merge(
     spark: SparkSession,
     data_dir: str,
@@ -64,9 +69,8 @@ def stored_demand(
     summaries.replace(summaries.clustered(hourly), months)
 
     hours = demand.with_calendar(RIDE_MEASURES.combine(summaries.read(), HOUR_KEY))
-    periods = demand.in_periods(hours, frequencies)
-    table = PartitionedTable.shaped_like(periods, f"{store_dir}/station_demand", "frequency")
-    table.replace(periods, frequencies)
+    table = demand_table(spark, store_dir)
+    table.replace(demand.in_periods(hours, frequencies), frequencies)
     return table.read(frequencies)
 
 
@@ -87,12 +91,17 @@ def archives_to_demand(
     """Keep hourly, weekly and monthly demand current from landed ZIP files and weather pages.
 
     New months and corrected deliveries are carried through every stage, so rides that a correction
-    omits disappear. The result is what one run over all files would give.
+    omits disappear. The result is what one run over all files would give, and a run that finds
+    nothing new writes nothing.
     """
     store = output_folder(spark, store_dir)
     versions = _refresh_rides(spark, landing_dir, data_dir, store, run_date or date.today())
-    with _outdated_months(spark, store, "hour_summaries", versions) as months:
-        return stored_demand(spark, store, frequencies, months)
+    series = dict.fromkeys(frequencies, combined_digest(versions))
+    with outdated(spark, store, "station_demand", series) as stale:
+        if stale:
+            with outdated(spark, store, "hour_summaries", versions) as months:
+                stored_demand(spark, store, stale, months)
+    return demand_table(spark, store).read(frequencies)
 
 
 def archives_to_model(
@@ -128,34 +137,15 @@ def _refresh_rides(
 ) -> dict[str, str]:
     """Bring both ride tables up to date, and return the version of each month's merged rides."""
     landed = ingest.due(read_landed_archives(spark, landing_dir), run_date)
-    deliveries = _versions(landed, "archive_id", "file_name", "fetched_at")
-    with _outdated_months(spark, store, "clean_trips", deliveries) as months:
+    deliveries = ingest.delivery_digests(landed)
+    with outdated(spark, store, "clean_trips", deliveries) as months:
         if months:
             ingest.load_landed_archives(spark, landing_dir, store, run_date, months)
 
     site_pages = weather.read_site_pages(spark, data_dir, MAIN_PAGE_SITE)
-    pages = _versions(site_pages, "page_id", "fetched_at")
+    pages = partition_digests(site_pages, YEAR_MONTH, "page_id", "fetched_at")
     versions = {month: f"{own} {pages.get(month)}" for month, own in deliveries.items()}
-    with _outdated_months(spark, store, "trips_with_weather", versions) as months:
+    with outdated(spark, store, "trips_with_weather", versions) as months:
         if months:
             stored_weather_merge(spark, data_dir, store, months)
     return versions
-
-
-def _versions(rows: DataFrame, *identity: str) -> dict[str, str]:
-    """Per month, a digest of which rows it has. Their contents are not read."""
-    digest = F.hex(F.bit_xor(F.xxhash64(*identity)))
-    return dict(rows.groupBy(YEAR_MONTH).agg(digest).collect())
-
-
-@contextmanager
-def _outdated_months(
-    spark: SparkSession, store: str, table: str, versions: dict[str, str]
-) -> Iterator[list[str]]:
-    """The months of a table that do not have these versions. They count as done only on success."""
-    note = f"{store}/versions/{table}"
-    built = json.loads(read_note(spark, note) or "{}")
-    current = {month: own for month, own in built.items() if versions.get(month, own) == own}
-    write_note(spark, note, json.dumps(current))
-    yield sorted(set(versions) - set(current))
-    write_note(spark, note, json.dumps(current | versions))

@@ -1,8 +1,9 @@
 """Zipped trip files.
 
 Functions here take deliveries: rows with ``archive_id``, ``file_name``, ``fetched_at`` and the ZIP
-bytes in ``content``. Other columns are carried along. Python only inflates; lines are cut into
-fields, matched to their header and typed by Spark expressions.
+bytes in ``content``; a landed archive that is too large for that has its ``uri`` instead. Other
+columns are carried along. Python only inflates; lines are cut into fields, matched to their header
+and typed by Spark expressions.
 """
 
 from __future__ import annotations
@@ -20,36 +21,48 @@ from dockcast.functions.text import csv_fields
 from dockcast.schemas import TABLES, TRIP_FIELDS
 from dockcast.sources.csv_files import header_columns, named_fields, with_layout, with_types
 from dockcast.sources.folders import listed_files
-from dockcast.sources.unzip import PART_SCHEMA, unpack_batches
+from dockcast.sources.unzip import (
+    PART_SCHEMA,
+    RANGED_SCHEMES,
+    inflate_members,
+    list_members,
+    unpack_batches,
+)
 
 DELIVERY_COLUMNS = tuple(TABLES["trip_archives"])
+# A landed archive of up to this size is read in one piece, and a larger one member by member.
+WHOLE_BYTES = 16 * 2**20
 
+# Rows hold a megabyte of text each, and a reader loads a whole row group of them.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 _LANDED_NAME = r"\A(-?\d+)@(\d{8}T\d{6}\.\d{6})@(.*)\z"
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
 
-def read_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files of a landing folder as deliveries.
+def read_landed_archives(
+    spark: SparkSession, landing_dir: str, whole_bytes: int = WHOLE_BYTES
+) -> DataFrame:
+    """All files of a landing folder as deliveries, empty ones included.
 
     A downloader that keeps every delivery of a file names them ``ID@TIME@NAME``, as in
     ``17@20240203T041500.000000@202401-tripdata.zip``, with ``NAME`` URL-encoded. Any other file
     counts under its own name, fetched when it was last modified. A filter on ``file_name`` is
     applied to the listing, so other files are never opened.
-    """
-    return _as_deliveries(_landed_files(spark, landing_dir))
-
-
-def empty_landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The deliveries of zero bytes in a landing folder, which Spark lists but gives no row for."""
-    files = _landed_files(spark, landing_dir)
-    listed = listed_files(files).select(_plain_path("uri").alias("path"))
-    skipped = listed.join(files.select("path"), "path", "anti")
-    return _as_deliveries(files.limit(0).unionByName(skipped, allowMissingColumns=True))
-
 
-def _landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    Files over ``whole_bytes`` are not loaded but given by their ``uri``, if Arrow can open it. In
+    any other store they are loaded too, which Spark allows up to 2 GB.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    return files.withColumn("path", _plain_path("_metadata.file_path"))
+    files = files.withColumn("path", _plain_path("_metadata.file_path"))
+    uri = F.col("_metadata.file_path")
+    scheme = F.substring_index(uri, ":", 1)
+    by_range = (F.col("_metadata.file_size") > whole_bytes) & scheme.isin(*RANGED_SCHEMES)
+    large = files.where(by_range).select("path", "modificationTime", uri.alias("uri"))
+    # Spark lists a file of zero bytes, but gives no row for it.
+    listed = listed_files(files).select(_plain_path("uri").alias("path"))
+    empty = listed.join(files.select("path"), "path", "anti")
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return _as_deliveries(stack(stack(files.where(~by_range), large), empty))
 
 
 def _plain_path(uri: str) -> Column:
@@ -68,6 +81,7 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
         .otherwise(F.col("modificationTime").cast("timestamp_ntz"))
         .alias("fetched_at"),
         "content",
+        "uri",
     )
 
 
@@ -83,11 +97,19 @@ class Unpacked:
     parts: DataFrame
 
     @classmethod
-    def of(cls, deliveries: DataFrame) -> Unpacked:
-        """Inflate the deliveries into the shared folder."""
-        parts = materialize(_unpack(deliveries, lines=True))
-        inspected = parts.where(F.isnull("member_no")).select(*_carried(deliveries), "problem")
-        return cls(materialize(inspected), parts)
+    def of(cls, deliveries: DataFrame, folder: str) -> Unpacked:
+        """Inflate the deliveries into a compressed table in a folder that all executors reach."""
+        if "uri" in deliveries.columns:
+            parts = _unpack(deliveries.where(F.isnull("uri")).drop("uri"), lines=True)
+            if not (large := deliveries.dropna(subset="uri").drop("content")).isEmpty():
+                parts = parts.union(_unpack_by_range(large))
+        else:
+            parts = _unpack(deliveries, lines=True)
+        path, writer = f"{folder}/inflated_archives", parts.write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(path, "overwrite", compression="zstd")
+        parts = deliveries.sparkSession.read.schema(parts.schema).parquet(path)
+        verdicts = parts.where(F.isnull("member_no")).groupBy(_carried(deliveries))
+        return cls(materialize(verdicts.agg(F.min("problem").alias("problem"))), parts)
 
     def readable(self) -> DataFrame:
         """The deliveries without a problem."""
@@ -147,18 +169,30 @@ def line_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def _carried(deliveries: DataFrame) -> list[str]:
-    return [name for name in deliveries.columns if name != "content"]
+    return [name for name in deliveries.columns if name not in ("content", "uri")]
 
 
 def _unpack(deliveries: DataFrame, lines: bool) -> DataFrame:
-    carried = [deliveries.schema[name] for name in _carried(deliveries)]
-    schema = StructType(carried + from_arrow_schema(PART_SCHEMA).fields)
+    schema = _with_part_fields(deliveries.drop("content"))
     return deliveries.mapInArrow(partial(unpack_batches, lines=lines), schema)
 
 
+def _unpack_by_range(deliveries: DataFrame) -> DataFrame:
+    """Read each archive's directory, then inflate every CSV member in a task of its own."""
+    listed = materialize(deliveries.mapInArrow(list_members, _with_part_fields(deliveries)))
+    members = listed.dropna(subset="member_no").select(*deliveries.columns, "member_no")
+    tasks = members.repartitionByRange(max(members.count(), 1), "uri", "member_no")
+    inflated = tasks.mapInArrow(inflate_members, _with_part_fields(deliveries.drop("uri")))
+    return inflated.unionByName(listed.where(F.isnull("member_no")).drop("uri"))
+
+
+def _with_part_fields(carried: DataFrame) -> StructType:
+    return StructType(carried.schema.fields + from_arrow_schema(PART_SCHEMA).fields)
+
+
 def _blocks(parts: DataFrame) -> DataFrame:
     """Blocks of lines with the layout of their header, spread over all tasks.
 
-    Only one task can inflate an archive, but parsing costs far more and need not stay there.
+    Only one task can inflate a member, but parsing costs far more and need not stay there.
     """
     return with_layout(parts.repartition("archive_id", "member_no", "first_line_no"), TRIP_FIELDS)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import IO
 
 import pyarrow as pa
+from pyarrow import fs
 
 BLOCK_BYTES = 2**20
 BATCH_BYTES = 8 * 2**20
+# The stores from which Arrow can read part of a file.
+RANGED_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
 
 PART_SCHEMA = pa.schema(
     {
@@ -40,13 +45,90 @@ _DAMAGE = (
 )
 
 
+class StoreError(Exception):
+    """The store failed, which says nothing about the archive: the task is to be tried again."""
+
+
+class RangedFile(io.RawIOBase):
+    """A file in any store that Arrow knows, of which only the requested ranges are fetched."""
+
+    def __init__(self, uri: str):
+        try:
+            system, path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+            self._file = system.open_input_file(path)
+            self._size, self._position = self._file.size(), 0
+        except (OSError, ValueError) as error:
+            raise StoreError(f"Cannot open {uri}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("Seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        try:
+            data = self._file.read_at(len(buffer), self._position)
+        except OSError as error:
+            raise StoreError(f"Cannot read at byte {self._position}") from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
 def unpack_batches(batches: Iterator[pa.RecordBatch], lines: bool) -> Iterator[pa.RecordBatch]:
-    """Replace ``content`` by the archive's parts, holding only a few megabytes of text at once."""
+    """Replace ``content``, a whole archive, by its parts."""
+    return _with_parts(batches, ["content"], lambda content: _parts(content, lines))
+
+
+def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per archive at a ``uri``, one part and one for each CSV member. Nothing is inflated."""
+
+    def listed(uri: str) -> Iterator[dict]:
+        try:
+            archive = _open_by_range(uri)
+        except _DAMAGE as error:
+            yield _problem(error)
+        else:
+            yield from ({"member_no": member_no} for member_no in _csv_entries(archive))
+            yield _summary(archive)
+
+    twice = (batch.append_column("listed", batch["uri"]) for batch in batches)
+    return _with_parts(twice, ["listed"], listed)
+
+
+def inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``uri`` and ``member_no`` by that member's blocks, and by any ``problem`` with it."""
+    opened = lru_cache(maxsize=1)(_open_by_range)
+
+    def inflated(uri: str, member_no: int) -> Iterator[dict]:
+        try:
+            archive = opened(uri)
+            yield from _member_parts(archive, member_no, _csv_entries(archive)[member_no])
+        except _DAMAGE as error:
+            yield _problem(error)
+
+    return _with_parts(batches, ["uri", "member_no"], inflated)
+
+
+def _with_parts(
+    batches: Iterable[pa.RecordBatch], given: list[str], parts_of: Callable[..., Iterator[dict]]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the ``given`` columns by their parts, holding a few megabytes at a time."""
     for batch in batches:
-        carried = batch.drop_columns("content")
+        carried = batch.drop_columns(given)
         owners, parts, size = [], [], 0
-        for index, content in enumerate(batch.column("content")):
-            for part in _parts(content.as_py(), lines):
+        for index, values in enumerate(zip(*batch.select(given).columns)):
+            for part in parts_of(*(value.as_py() for value in values)):
                 owners.append(index)
                 parts.append(part)
                 size += sum(map(len, part.get("lines", ()))) + len(part.get("lines", ()))
@@ -72,23 +154,46 @@ def _parts(content: bytes | None, with_lines: bool) -> Iterator[dict]:
     members = []
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        entries = [entry for entry in archive.infolist() if _is_csv(entry.filename)]
-        for member_no, entry in enumerate(entries, start=1):
-            with archive.open(entry) as stream:
-                header = _lines(stream.readline().decode("utf-8-sig"))[0]
-                member = {"member_no": member_no, "member_name": entry.filename, "header": header}
-                members.append(member)
-                line_no = 2
-                for block in _blocks(stream):
-                    if with_lines:
-                        lines = _lines(block)
-                        yield {**member, "first_line_no": line_no, "lines": lines}
-                        line_no += len(lines)
+        for member_no, entry in _csv_entries(archive).items():
+            parts = _member_parts(archive, member_no, entry)
+            members.append(next(parts))
+            yield from (block for block in parts if with_lines)
     except _DAMAGE as error:
-        yield {"problem": f"{type(error).__name__}: {error}" if content else "No content"}
+        yield _problem(error) if content else {"problem": "No content"}
         return
     yield from members
-    yield {"csv_members": len(members), "other_members": len(archive.infolist()) - len(members)}
+    yield _summary(archive)
+
+
+def _member_parts(
+    archive: zipfile.ZipFile, member_no: int, entry: zipfile.ZipInfo
+) -> Iterator[dict]:
+    """One part for the member itself, and then its blocks of lines."""
+    with archive.open(entry) as stream:
+        header = _lines(stream.readline().decode("utf-8-sig"))[0]
+        member = {"member_no": member_no, "member_name": entry.filename, "header": header}
+        yield member
+        line_no = 2
+        for lines in map(_lines, _blocks(stream)):
+            yield {**member, "first_line_no": line_no, "lines": lines}
+            line_no += len(lines)
+
+
+def _open_by_range(uri: str) -> zipfile.ZipFile:
+    return zipfile.ZipFile(io.BufferedReader(RangedFile(uri), BLOCK_BYTES))
+
+
+def _csv_entries(archive: zipfile.ZipFile) -> dict[int, zipfile.ZipInfo]:
+    return dict(enumerate((e for e in archive.infolist() if _is_csv(e.filename)), start=1))
+
+
+def _summary(archive: zipfile.ZipFile) -> dict:
+    members = len(_csv_entries(archive))
+    return {"csv_members": members, "other_members": len(archive.infolist()) - members}
+
+
+def _problem(error: Exception) -> dict:
+    return {"problem": f"{type(error).__name__}: {error}"}
 
 
 def _is_csv(name: str) -> bool:

@@ -16,7 +16,7 @@ from dockcast.plans import ingest
 from dockcast.plans.trips_sql import CLEAN_TRIPS
 from dockcast.schemas import TRIP_COORDINATES, TRIP_FIELDS, TRIP_TIMES
 from dockcast.sources import unzip
-from dockcast.sources.archives import read_landed_archives
+from dockcast.sources.archives import Unpacked, read_landed_archives
 from dockcast.sources.store import PartitionedTable
 from dockcast.sources.tables import read_table
 from tests import plain_readers as plain
@@ -199,6 +199,37 @@ def test_monthly_load_stores_due_months_and_can_be_repeated(spark, data_dir, tmp
         assert_unreadable_reported(spark, tmp_path / "out", due)
 
 
+def test_archives_read_by_range_give_the_same_rides_and_findings(spark, odd_dir, tmp_path):
+    deliveries = read_rows(odd_dir, "trip_archives")
+    deliveries.append(delivery("202401-a+ %é.zip", "2024-02-01", trip(), archive_id=900))
+    due = [d for d in deliveries if is_due(d["file_name"], "202404")]
+    landing, output = land(deliveries, tmp_path / "landing"), tmp_path / "out"
+    stored = ingest.load_landed_archives(
+        spark, landing, str(output), date(2024, 6, 15), whole_bytes=0
+    )
+    assert_same_rows(stored, cleaned(plain.newest_readable(due), tmp_path))
+    assert_unreadable_reported(spark, output, due)
+
+
+def test_each_member_of_an_archive_over_two_gigabytes_has_its_own_task(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    with open(tmp_path / "landing/202401-a.zip", "wb") as sparse:
+        sparse.seek(5 * 2**30)
+        with zipfile.ZipFile(sparse, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name in "abc":
+                archive.writestr(f"{name}.csv", csv_text(trip(name)))
+    unpacked = Unpacked.of(read_landed_archives(spark, f"{tmp_path}/landing"), str(tmp_path))
+    rows = unpacked.trip_rows(unpacked.readable()).select("member_no", "ride_id")
+    assert sorted(rows.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    written = unpacked.parts.dropna(subset="lines").select("_metadata.file_name")
+    assert written.distinct().count() == 3
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_archive(tmp_path):
+    with pytest.raises(unzip.StoreError):
+        list(unzip.list_members([pa.record_batch({"uri": [f"file://{tmp_path}/gone.zip"]})]))
+
+
 def test_monthly_load_replaces_only_its_own_months_even_by_nothing(spark, tmp_path):
     first = [
         delivery(f"{month}-a.zip", "2025-01-02", trip(month))

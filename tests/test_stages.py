@@ -76,6 +76,20 @@ def test_a_correction_reaches_every_frequency_even_after_a_stop(
     assert result.count() == 12 + 2 + 1
 
 
+def test_empty_downloads_stay_reported_and_an_idle_run_writes_nothing(spark, tmp_path, pages_dir):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    empty = delivery("202312-a.zip", "2024-01-03", content=b"", archive_id=9)
+    for landed in ([empty], DELIVERIES):
+        stages.archives_to_demand(spark, land(landed, landing), pages_dir, str(store), RUN_DATE)
+    reported = spark.read.parquet(f"{store}/reports/unreadable_archives")
+    assert sorted(row.archive_id for row in reported.collect()) == [5, 9]
+
+    written = {path: path.stat().st_mtime_ns for path in store.rglob("*")}
+    again = stages.archives_to_demand(spark, str(landing), pages_dir, str(store), RUN_DATE)
+    assert again.count() == 12 + 2 + 1
+    assert {path: path.stat().st_mtime_ns for path in store.rglob("*")} == written
+
+
 def test_stages_store_the_same_rides_alone_or_together(spark, tmp_path, pages_dir):
     landing = land(DELIVERIES, tmp_path / "landing")
     together, alone = f"{tmp_path}/together", f"{tmp_path}/alone"
