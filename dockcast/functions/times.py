@@ -78,6 +78,16 @@ def hour_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
 
 
+def second_number(time: Column | str) -> Column:
+    """Whole seconds since 1970, rounded down."""
+    return hour_number(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def time_of_second(second: Column) -> Column:
+    """The time that a ``second_number`` stands for."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + second * F.expr("INTERVAL 1 SECOND")
+
+
 def period_start(time: Column | str, seconds: int) -> Column:
     """The start of the period that holds ``time``. Periods tile each day from midnight."""
     if seconds <= 0 or 86_400 % seconds:

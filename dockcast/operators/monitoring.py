@@ -25,14 +25,13 @@ POINT_FIELDS = {
     "ts": "timestamp_ntz",
     "value": "double",
 }
-MEAN_FIELDS = {
+WINDOW_FIELDS = {
     "period_seconds": "int",
     "deployment": "string",
     "metric": "string",
     "window_start": "timestamp_ntz",
-    "points": "bigint",
-    "mean_value": "double",
 }
+MEAN_FIELDS = {**WINDOW_FIELDS, "points": "bigint", "mean_value": "double"}
 ALERT_FIELDS = {
     "period_seconds": "int",
     "deployment": "string",
@@ -76,20 +75,25 @@ def usable_points(points: DataFrame) -> DataFrame:
     return points.where(is_finite("value")).select(*POINT_FIELDS)
 
 
-def window_means(points: DataFrame, periods: Sequence[int] = PERIOD_SECONDS) -> DataFrame:
-    """The mean per deployment, metric and tumbling window. A redelivered point counts once."""
+def windows_of(time: str, periods: Sequence[int]) -> Column:
+    """The ``period_seconds`` and ``window_start`` of each tumbling window that holds a time."""
     windows = [
         F.struct(
             F.lit(seconds).alias("period_seconds"),
-            period_start("ts", seconds).alias("window_start"),
+            period_start(time, seconds).alias("window_start"),
         )
         for seconds in periods
     ]
+    return F.array(*windows)
+
+
+def window_means(points: DataFrame, periods: Sequence[int] = PERIOD_SECONDS) -> DataFrame:
+    """The mean per deployment, metric and tumbling window. A redelivered point counts once."""
     return (
         usable_points(points)
         .dropDuplicates(["point_id"])
-        .select("deployment", "metric", "value", F.inline(F.array(*windows)))
-        .groupBy("period_seconds", "deployment", "metric", "window_start")
+        .select("deployment", "metric", "value", F.inline(windows_of("ts", periods)))
+        .groupBy(*WINDOW_FIELDS)
         .agg(F.count("*").alias("points"), F.avg("value").alias("mean_value"))
     )
 

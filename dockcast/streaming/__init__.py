@@ -1,6 +1,6 @@
 """Streaming jobs over folders of landed Parquet files.
 
-Every row must count however late it comes, so no watermark could ever release Spark's own state.
-Where that state would grow with the data, it is kept in partitioned tables instead, and a batch
-reads and rewrites only the partitions that it touches.
+Most count every row however late it comes, and so remember their keys for good. Those in
+``closed_periods`` and ``alert_events`` follow the clock of the arrivals instead, and publish each
+verdict once. All write through tables that merge their small files as they grow.
 """

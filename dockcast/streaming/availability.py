@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockcast.functions.times import period_label
 from dockcast.operators.availability import (
     PAIRED_FIELDS,
     READING_FIELDS,
@@ -17,32 +19,49 @@ from dockcast.operators.availability import (
     status_readings,
 )
 from dockcast.schemas import ddl
-from dockcast.sources.feeds import parse_fetches
+from dockcast.sources.append_log import AppendLog
+from dockcast.sources.feeds import element_type, parse_fetches
 from dockcast.sources.store import UpsertTable
 from dockcast.streaming.job import StreamJob
 
+_FETCH_FIELDS = {
+    "system_id": "string",
+    "snapshot_ts": "timestamp_ntz",
+    "feed": "string",
+    "fetch_id": "bigint",
+    "stations": f"array<{element_type(PAIRED_FIELDS)}>",
+    "day": "string",
+}
+
 
 class AvailabilityStream(StreamJob):
     """Maintain the history of paired snapshots, whichever feed comes first and however late.
 
-    The state is each snapshot's newest usable fetch of either feed. The snapshots that a batch
-    touches are paired afresh, so a newer fetch replaces what an older one gave.
+    Spark keeps no state. Usable fetches are stored by the day of their snapshot, and the snapshots
+    that a batch touches are paired afresh from there, so a newer fetch replaces an older.
     """
 
     source_table = "station_feeds"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         schema = ddl({**SNAPSHOT_FIELDS, "paired": "boolean"})
         self._snapshots = UpsertTable(spark, f"{self.output_dir}/snapshots", schema, SNAPSHOT_KEY)
+        self._fetches = AppendLog(spark, f"{self.output_dir}/fetches", ddl(_FETCH_FIELDS), "day")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return newest_feeds(parse_fetches(arrivals, PAIRED_FIELDS))
+        usable = parse_fetches(arrivals, PAIRED_FIELDS).dropna(subset="stations")
+        return usable.withColumn("day", period_label("snapshot_ts", "day")).select(*_FETCH_FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._fetches.append(batch, batch_id)
+        touched = self._fetches.read(days, since=batch_id).select(*SNAPSHOT_KEY)
+        # As a literal, the earliest snapshot lets the scan skip the hours before it.
+        earliest = touched.agg(F.min("snapshot_ts").cast("string")).first()[0]
+        recent = F.col("snapshot_ts") >= F.lit(earliest).cast("timestamp_ntz")
+        fetches = self._fetches.read(days).where(recent).join(touched, touched.columns, "semi")
         # Unpaired rows are stored too, so that a snapshot can be replaced by nothing.
-        self._snapshots.upsert(pair_elements(batch), batch_id)
+        self._snapshots.upsert(pair_elements(newest_feeds(fetches)), batch_id)
 
     def result(self) -> DataFrame:
         return self._snapshots.read().where("paired").drop("paired")

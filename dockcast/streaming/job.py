@@ -15,9 +15,6 @@ from dockcast.session import output_folder
 class StreamJob(ABC):
     """Applies the files of a landing folder to stored tables, batch by batch.
 
-    What a job must remember lies in Spark's state store, so a batch costs only its own keys. There
-    is no watermark, because a row counts however late it arrives.
-
     After a stop, Spark offers the unfinished batch again under the same number. ``apply`` is
     idempotent, so no row is lost or doubled.
     """
@@ -29,6 +26,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_folder(spark, output_dir)
 
+    def arrivals(self, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+        """The rows of the landing folder as a stream, read with their declared schema."""
+        reader = self.spark.readStream.schema(ddl(TABLES[self.source_table]))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(landing_dir)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
         return arrivals
@@ -45,12 +49,9 @@ class StreamJob(ABC):
         self, landing_dir: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume. With an ``interval`` such as ``1 minute`` the job keeps watching."""
-        reader = self.spark.readStream.schema(ddl(TABLES[self.source_table]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(landing_dir))
+            self.prepare(self.arrivals(landing_dir, files_per_batch))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoints/{type(self).__name__}")
             .foreachBatch(self.apply)

@@ -151,7 +151,6 @@ def test_a_restart_after_a_promotion_keeps_the_first_model(spark, odd_dir, tmp_p
 @pytest.mark.parametrize(
     "job_type",
     [
-        AvailabilityStream,
         CleanTripsStream,
         CurrentAvailabilityStream,
         HourlyDemandStream,
@@ -222,3 +221,24 @@ def test_a_newer_empty_fetch_withdraws_a_snapshot(spark, tmp_path):
             tmp_path / f"landing/{step}.parquet", "station_feeds", [row | {"fetch_id": step}]
         )
         assert job.run(f"{tmp_path}/landing").count() == stations
+
+
+def test_pairing_keeps_no_state_and_reads_only_the_days_of_its_batch(spark, tmp_path, monkeypatch):
+    job, opened, parquet = AvailabilityStream(spark, f"{tmp_path}/out"), [], DataFrameReader.parquet
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda own, *paths: opened.extend(paths) or parquet(own, *paths)
+    )
+    elements = [{"station_id": str(number)} for number in range(500)]
+    landed = [
+        [fetch("status", elements, f"2024-05-0{day} 10:00") for day in (1, 2, 3)],
+        [fetch("information", elements, "2024-05-02 10:00", received_at=at("2025-01-01"))],
+    ]
+    for step, rows in enumerate(landed):
+        opened.clear()
+        own = [row | {"fetch_id": 10 * step + place} for place, row in enumerate(rows)]
+        write_rows(tmp_path / f"landing/{step}.parquet", "station_feeds", own)
+        query = job.start(f"{tmp_path}/landing")
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert {Path(path).parent.name for path in opened if "/out/" in path} == {"day=2024-05-02"}
+    assert job.result().count() == len(elements)
