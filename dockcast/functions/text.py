@@ -19,6 +19,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _CSV_FIELD = r',"((?:[^"]++|"")*+)"(?=,|\z)|,([^,]*+)'
+_RECORD_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 
 
 def strip(text: Column | str) -> Column:
@@ -42,6 +43,13 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_whole(text: Column, kind: str = "bigint") -> Column:
+    """A decimal number such as ``3`` or ``3.0`` that is whole and fits the type, else null."""
+    rough = text.try_cast("double")
+    whole = F.when((rough == F.rint(rough)) & (F.abs(rough) < 2.0**53), rough.try_cast(kind))
+    return F.when(text.rlike(_DECIMAL), F.nvl(text.try_cast(kind), whole))
+
+
 def missing_to_null(text: Column) -> Column:
     """Null in place of empty text and of tokens such as ``NA``."""
     # Unlike an IN list, this compiles to one short loop, which matters when it is used per column.
@@ -59,6 +67,18 @@ def csv_fields(line: Column | str) -> Column:
     return F.split(unquoted, "\n")
 
 
+def record_fields(record: Column | str) -> Column:
+    """Like ``csv_fields``, for a record whose quoted fields may hold line breaks."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_RECORD_FIELD))
+    has_quotes = F.contains(record, F.lit('"'))
+    return F.when(has_quotes, F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
+
+
 def parse_json_document(text: Column | str, schema: StructType) -> Column:
     """The declared fields of a JSON object; null unless the whole text is valid JSON.
 

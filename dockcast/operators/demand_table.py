@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +56,6 @@ class DemandTable:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._outdated_note = f"{output_dir}/outdated_months"
-        self._merged_note = f"{output_dir}/merged_batches"
         self._hours = PartitionedTable(spark, f"{output_dir}/demand", ddl(HOUR_FIELDS), MONTH)
         self._summaries = BatchLog(spark, f"{output_dir}/summaries", ddl(SUMMARY_FIELDS), MONTH)
         self._extents = PartitionedTable(spark, f"{output_dir}/extents", ddl(EXTENT_FIELDS), BATCH)
@@ -87,11 +85,6 @@ class DemandTable:
         months = sorted(outdated | _affected_months(series))
         self._hours.replace(self._rebuild(months, series), months)
         write_note(self._spark, self._outdated_note, "")
-        write_note(self._spark, self._merged_note, json.dumps(sorted({*self.batches(), batch})))
-
-    def batches(self) -> list[str]:
-        """The batches that have been merged to the end."""
-        return json.loads(read_note(self._spark, self._merged_note) or "[]")
 
     def read(self) -> DataFrame:
         """The whole table."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.frames import materialize
 from dockcast.functions.numbers import nan_to_null
@@ -16,9 +17,11 @@ from dockcast.operators.demand_table import DemandTable
 from dockcast.operators.ordering import cohort_members, rank_cohorts, with_position
 from dockcast.operators.weather import with_nearest_weather
 from dockcast.plans.weather import MAIN_SITE, at_site, trips_with_weather
-from dockcast.schemas import STATION, TABLES, TRAINER_FIELDS, YEAR_MONTH
+from dockcast.schemas import STATION, TABLES, TRAINER_FIELDS, TRIP_FIELDS, YEAR_MONTH, ddl
 from dockcast.session import output_folder
-from dockcast.sources.store import partition_values, save_table
+from dockcast.sources.csv_files import HeadedCsv, with_checked_numbers
+from dockcast.sources.digests import outdated, partition_digests
+from dockcast.sources.store import report, save_table
 from dockcast.sources.tables import (
     TRAINING,
     read_raw_trips,
@@ -48,18 +51,19 @@ def incremental_demand_merge(
 ) -> DataFrame:
     """Keep a stored station-hour table current by merging in one monthly file after another.
 
-    Only the trips of the given months are read. By default these are the months that the table
-    lacks, and then the newest once more, as it may have grown. A month that is merged again
-    replaces its own earlier contribution, so name it in ``months`` after a correction.
+    A month that is merged again replaces its own earlier contribution. By default, every month is
+    merged whose trips are not those of its last merge, so a run that finds nothing new writes
+    nothing. Name ``months`` to merge just these in any case, as after a correction of the weather.
     """
-    table = DemandTable(spark, output_folder(spark, output_dir))
-    if months is None:
-        filed = partition_values(read_raw_trips(spark, data_dir), YEAR_MONTH)
-        months = sorted(set(filed) - set(table.batches())) + filed[-1:]
-    rides = trips_with_weather(spark, data_dir, months=months)
-    summaries = materialize(table.summarize(rides, YEAR_MONTH))
-    for month in months:
-        table.merge(summaries.where(F.col(YEAR_MONTH) == month).drop(YEAR_MONTH), batch=month)
+    output = output_folder(spark, output_dir)
+    table, trips = DemandTable(spark, output), read_raw_trips(spark, data_dir, months)
+    digests = partition_digests(trips, YEAR_MONTH, *TRIP_FIELDS)
+    with outdated(spark, output, "demand", dict.fromkeys(months or (), "") | digests) as changed:
+        if months := changed if months is None else months:
+            rides = trips_with_weather(spark, data_dir, months=months)
+            summaries = materialize(table.summarize(rides, YEAR_MONTH))
+            for month in months:
+                table.merge(summaries.where(F.col(YEAR_MONTH) == month).drop(YEAR_MONTH), month)
     return table.read()
 
 
@@ -93,6 +97,33 @@ def store_trainer_rides(
     return save_table(lines.select(*TABLES["training_input"]), path)
 
 
+def load_trainer_csv(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    schema: str = ddl(TABLES["training_input"]),
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """Load headed CSV files of rides into the typed table that the training jobs read.
+
+    Columns are found by name, and one large file is read by many tasks even if its quoted values
+    hold line breaks. No value stops the load: a malformed number becomes null and is named in the
+    row's ``bad_columns``. Files that lack a declared column are reported, and so are records with
+    more fields than their header. The output folder can be the data folder of any training job.
+    """
+    output = output_folder(spark, output_dir)
+    fields = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    files, overlong = HeadedCsv.scan(spark, input_dir, fields, split_bytes), Observation()
+    report(files.absent, output, "files_with_absent_columns")
+    texts = files.texts.observe(overlong, F.count_if(F.col("surplus_fields") > 0).alias("records"))
+    rides = with_checked_numbers(texts.select(*fields), fields)
+    stored = save_table(rides, table_path(output, "training_input"))
+    # The files are read once more only if there is something to find.
+    suspects = files.texts.where(F.lit(overlong.get["records"] > 0) & (F.col("surplus_fields") > 0))
+    report(suspects, output, "overlong_records")
+    return stored
+
+
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the older training rides and the newly merged months, aligning columns by name."""
     older = read_table(spark, data_dir, "training_input").withColumnRenamed("dataset", "period")

@@ -3,35 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.frames import compute_once, lookup_side
-from dockcast.functions.text import csv_fields, missing_to_null, parse_decimal
-from dockcast.schemas import ddl
+from dockcast.functions.text import (
+    csv_fields,
+    missing_to_null,
+    parse_decimal,
+    parse_whole,
+    record_fields,
+)
+from dockcast.sources.csv_records import CsvRecords
 
-# A file whose values may span lines is read by a single task, so no file may grow without bound.
-ROWS_PER_FILE = 1_000_000
 # A file that is held as one value is parsed in blocks of so many lines.
 BLOCK_LINES = 4096
 
 _BYTE_ORDER_MARK = "\ufeff"
+_NUMBER_TYPES = ("int", "bigint", "double")
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
+@dataclass(frozen=True)
+class HeadedCsv:
+    """CSV files of any size whose ``fields`` are found by the names in each file's own header.
+
+    ``absent`` lists the ``path`` and the ``absent_columns`` of each file that lacks some; they are
+    read as null. ``texts`` has every record's fields, with null for empty ones and for tokens such
+    as ``NA``, and counts as ``surplus_fields`` those that it has beyond its header. Short records
+    are padded, and empty lines and repeated headers are skipped.
+    """
+
+    absent: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def scan(
+        cls, spark: SparkSession, path: str, fields: Collection[str], split_bytes: int | None = None
+    ) -> HeadedCsv:
+        """Read a file or folder, by default in splits of the session's usual size."""
+        files = CsvRecords.scan(spark, path, split_bytes)
+        layouts = with_layout(files.headers, fields)
+        places = F.arrays_zip(F.lit(list(fields)).alias("name"), "places")
+        lacking = F.filter(places, lambda field: field["places"] < 0)["name"]
+        absent = layouts.select("path", lacking.alias("absent_columns"))
+        headed = files.records.join(lookup_side(layouts.drop("path")), "file")
+        body = headed.where((F.col("record") != "") & (_unmarked("record") != _unmarked("header")))
+        cut = compute_once(body, cells=record_fields("record"))
+        surplus = "greatest(size(cells) - width, 0) AS surplus_fields"
+        return cls(absent.where(F.size("absent_columns") > 0), _picked(cut, fields, [surplus]))
+
+
 def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
-    """Read files whose header is exactly ``fields``; any other header fails the job.
+    """The typed rows of ``HeadedCsv`` files; a file that lacks one of the fields fails the job.
 
-    Empty fields, tokens such as ``NA`` and values that do not have their type become null.
+    A value that does not have its type becomes null.
     """
-    text = (
-        spark.read.schema(ddl(dict.fromkeys(fields, "string")))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False)
-        .csv(path)
-    )
-    typed = {name: missing_to_null(F.col(name)).try_cast(kind) for name, kind in fields.items()}
-    return text.withColumns(typed)
+    files = HeadedCsv.scan(spark, path, fields)
+    if lacking := files.absent.first():
+        raise ValueError(f"The header of {lacking.path} lacks {', '.join(lacking.absent_columns)}")
+    return with_types(files.texts.select(*fields), fields)
 
 
 def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
@@ -73,7 +106,7 @@ def parse_ragged_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def header_columns() -> Column:
     """The names in a ``header`` line."""
     header = _unmarked("header")
-    return F.when(header != "", csv_fields(header)).otherwise(F.array())
+    return F.when(header != "", record_fields(header)).otherwise(F.array())
 
 
 def with_layout(headed: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -91,19 +124,36 @@ def named_fields(lines: DataFrame, fields: Collection[str], kept: Sequence[str])
     lines wider than the header are skipped.
     """
     cut = compute_once(lines.where("line != ''"), cells=csv_fields("line"))
-    picked = cut.where("size(cells) <= width").selectExpr(
-        *kept, *[f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(fields)]
-    )
-    return picked.withColumns({name: missing_to_null(F.col(name)) for name in fields})
+    return _picked(cut.where("size(cells) <= width"), fields, kept)
 
 
 def with_types(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Give text fields their types; a value that does not have its type becomes null."""
-    typed = {
-        name: parse_decimal(F.col(name)) if kind == "double" else F.col(name).try_cast(kind)
-        for name, kind in fields.items()
-    }
-    return compute_once(texts, **typed)
+    return compute_once(texts, **{name: _typed(name, kind) for name, kind in fields.items()})
+
+
+def with_checked_numbers(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """``with_types``, naming as ``bad_columns`` the number fields that held something else."""
+    numbers = sorted(name for name, kind in fields.items() if kind in _NUMBER_TYPES)
+    filled = F.array(*map(F.isnotnull, numbers))
+    typed = with_types(texts.withColumn("bad_columns", filled), fields)
+    lost = [F.when(F.col("bad_columns")[at] & F.isnull(n), n) for at, n in enumerate(numbers)]
+    named = F.array_compact(F.array(*lost).cast("array<string>"))
+    return typed.select(*texts.columns, named.alias("bad_columns"))
+
+
+def _typed(name: str, kind: str) -> Column:
+    text = F.col(name)
+    if kind not in _NUMBER_TYPES:
+        return text.try_cast(kind)
+    return parse_decimal(text) if kind == "double" else parse_whole(text, kind)
+
+
+def _picked(cut: DataFrame, fields: Collection[str], kept: Sequence[str]) -> DataFrame:
+    picked = cut.selectExpr(
+        *kept, *[f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(fields)]
+    )
+    return picked.withColumns({name: missing_to_null(F.col(name)) for name in fields})
 
 
 def _records(lines: DataFrame, fields: Mapping[str, str], kept: Sequence[str]) -> DataFrame:
@@ -123,7 +173,6 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> No
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=ROWS_PER_FILE,
     )
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)

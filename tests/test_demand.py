@@ -63,16 +63,32 @@ def test_weeks_start_on_monday_and_every_frequency_keeps_the_total(spark, tmp_pa
         demand.resample_frequency(spark, folder, ["fortnight"])
 
 
-def test_a_new_month_is_merged_without_the_trips_of_the_others(spark, tmp_path):
-    january, february = (trip(month, source_file=month) for month in ("202401", "202402"))
-    # Were January read again, its second ride would be counted.
-    runs = {"first": [january], "second": [january, january | {"ride_id": "more"}, february]}
-    for name, rows in runs.items():
-        folder = write_tables(tmp_path / name, trips_raw=rows)
-        stored = demand.incremental_demand_merge(spark, folder, f"{tmp_path}/out")
-    assert [hour.bike_undocked for hour in stored.collect()] == [2]
-    corrected = demand.incremental_demand_merge(spark, folder, f"{tmp_path}/out", ["202401"])
-    assert [hour.bike_undocked for hour in corrected.collect()] == [3]
+def test_a_run_merges_the_months_that_are_new_or_have_grown_and_no_other(
+    spark, tmp_path, monkeypatch
+):
+    def rides(month: str, count: int) -> list[dict]:
+        times = {"started_at": f"2024-{month}-10 08:10:00", "ended_at": f"2024-{month}-10 08:20:00"}
+        return [trip(str(number), source_file=f"2024{month}", **times) for number in range(count)]
+
+    merged, merge = [], DemandTable.merge
+    monkeypatch.setattr(DemandTable, "merge", lambda *own: merged.append(own[-1]) or merge(*own))
+    whole = rides("01", 5) + rides("02", 3)
+    runs = [
+        (rides("01", 2), None, ["202401"]),
+        (whole, None, ["202401", "202402"]),
+        (whole + rides("03", 1), None, ["202403"]),
+        (whole + rides("03", 1), None, []),
+        (whole + rides("03", 1), ["202403"], ["202403"]),
+    ]
+    january = []
+    for number, (rows, named, expected) in enumerate(runs):
+        merged.clear()
+        folder = write_tables(tmp_path / str(number), trips_raw=rows)
+        stored = demand.incremental_demand_merge(spark, folder, f"{tmp_path}/out", named)
+        assert merged == expected
+        assert sum(hour.bike_undocked for hour in stored.collect()) == len(rows)
+        january.append({name for name in stored.inputFiles() if "2024-01-01" in name})
+    assert january[0] != january[1] == january[-1]
 
 
 def test_the_stored_table_is_whole_after_each_batch_in_any_order(
