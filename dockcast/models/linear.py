@@ -47,7 +47,7 @@ def fit_linear(
     target = (covariance[:-1, -1] / spread)[live]
     weights = np.zeros(len(features))
     if live.any():
-        weights[live] = _solve_nonnegative(gram, target) if positive else _solve(gram, target)
+        weights[live] = solve_nonnegative(gram, target) if positive else _solve(gram, target)
     figures = (moments.center[:-1].tolist(), spread.tolist(), weights.tolist())
     intercept = float(moments.center[-1]) if fit_intercept else 0.0
     return LinearModel(features, intercept, [Term(*term) for term in zip(features, *figures)])
@@ -85,7 +85,7 @@ def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(gram, rcond=RANK_TOLERANCE, hermitian=True) @ target
 
 
-def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+def solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The active-set method of Lawson and Hanson (1974) on the normal equations.
 
     A faint ridge makes collinear features share their weight, as the smallest norm demands. It only
