@@ -1,51 +1,36 @@
 """A regression tree that is grown until no leaf can be split, however many rows it learns from.
 
-Spark ML stops at 30 levels and tests only binned values, so it cannot do this. As in PLANET (Panda
-et al., 2009), the top nodes are split level by level from aggregated sums, until each fits one task
-and there is one for every core; they form the crown. Each node below becomes a branch that one task
-grows to its end. Both choose their tests by the same rule.
-Such a tree is as large as its data, so it stays a table of nodes, each named by its path.
+Such a tree is as large as its data, so it stays a table of nodes. It is sent to the rows only while
+it is measured to be small; beyond that, rows are sent to the branches that they can reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import broadcast_if_small, constant, lookup_side, materialize, scratch_tables
+from dockcast.frames import constant, materialize, scratch_tables, spread
+from dockcast.models import joint_descent
+from dockcast.models import nodes as node_table
 from dockcast.models.features import NUMBER_FEATURES, FeatureEncoder
-from dockcast.models.shapley import attribute, leaf_payouts
+from dockcast.models.growth import BRANCH_ROWS, grow_trees
+from dockcast.models.nodes import NUMBERS, Nodes, feature_slots, x_matrix
 from dockcast.operators.demand import HOUR_KEY
 from dockcast.sources.store import save_table
 
-# The distinct rows that one task holds. This moves work between crown and branches, nothing else.
-BRANCH_ROWS = 100_000
-EXPLAINED_ROWS = 2_000
-# Running sums are taken in this many buckets per factor of e. Every value is still tested.
-BUCKETS = 256
-# Values this close differ only by the rounding of their sums.
-AGREEMENT = 1e-9
-
-# A row's ``x`` holds its numbers, then its category codes. A node tests one ``slot`` of it: numbers
-# up to ``edge`` go left, and so do all codes but ``edge``.
-_NUMBERS = len(NUMBER_FEATURES)
-_TURN = f"if(if(slot < {_NUMBERS}, x[slot] <= edge, x[slot] != edge), 'L', 'R')"
-_GROWN = "branch string, path string, slot int, edge double, leaf_value double, error double"
+EXPLAINED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class FullTree:
-    """``nodes`` has each node's ``path``, and its ``feature`` and ``threshold`` or ``leaf_value``.
+    """``nodes`` is a node table that also spells out each test's ``feature`` and ``threshold``.
 
-    ``branch`` is the path of the node's branch, and null in the crown. A leaf's ``error`` is the
-    summed squared error of its train rows.
+    A leaf's ``error`` is the summed squared error of its train rows.
     """
 
     encoder: FeatureEncoder
@@ -56,30 +41,14 @@ class FullTree:
         cls, stretches: DataFrame, encoder: FeatureEncoder, branch_rows: int = BRANCH_ROWS
     ) -> FullTree:
         """Split encoded stretches until a node's rows share their label or all their features."""
-        distinct = _with_x(stretches, encoder).groupBy("x", F.expr("double(label) AS y"))
-        rows = distinct.agg(F.sum("hours").alias("weight")).withColumn("path", F.lit(""))
-        idle_cores = stretches.sparkSession.sparkContext.defaultParallelism - 1
+        distinct = stretches.groupBy(feature_slots(encoder), F.expr("double(label) AS y"))
         with scratch_tables(stretches.sparkSession) as store:
-            crown, branches, rows = [], [], store(rows.withColumn("error", F.lit(0.0)))
-            while True:
-                large = store(_large_nodes(rows, 1 if idle_cores > 0 else branch_rows))
-                if large.isEmpty():
-                    break
-                large = broadcast_if_small(large)
-                mixed = rows.join(large.where("mixed"), "path", "semi")
-                crown.append(store(_best_tests(store(_value_sums(mixed)))))
-                idle_cores -= crown[-1].count()
-                tested = rows.join(large, "path", "semi")
-                tested = tested.join(broadcast_if_small(crown[-1]), "path", "left")
-                branches.append(rows.join(large, "path", "anti"))
-                branches.append(_as_leaves(tested.where("slot IS NULL")))
-                moved = tested.dropna(subset="slot").withColumn("path", F.expr(f"path || {_TURN}"))
-                rows = store(moved.select(rows.columns))
-            small = reduce(DataFrame.unionByName, branches, rows)
-            nodes = small.groupBy("path").applyInArrow(_grow_branch, _GROWN)
-            for tests in crown:
-                nodes = nodes.unionByName(tests, allowMissingColumns=True)
-            return cls(encoder, materialize(_with_feature_names(nodes, encoder)))
+            rows = store(distinct.agg(F.sum("hours").alias("weight"))).withColumn("tree", F.lit(0))
+            grown = grow_trees(rows, store, branch_rows=branch_rows)
+            feature = _feature_name(encoder, F.col("edge").try_cast("int"))
+            threshold = F.expr(f"if(slot >= {NUMBERS}, 0.5D, edge)")
+            named = grown.withColumns({"feature": feature, "threshold": threshold})
+            return cls(encoder, materialize(store(named)))
 
     def save(self, path: str) -> None:
         """Store the nodes, and the vocabularies that give all feature names."""
@@ -94,215 +63,52 @@ class FullTree:
 
     def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of encoded rows, with their ``leaf_path`` and ``prediction``."""
-        placed = _with_x(rows, self.encoder).select(*kept, "x", F.lit("").alias("path"))
-        crown = self.nodes.where("branch IS NULL").select("path", "slot", "edge")
-        if levels := crown.selectExpr("max(length(path)) + 1").first()[0]:
-            crown, step = lookup_side(crown), F.expr(f"if(slot IS NULL, path, path || {_TURN})")
-            for _ in range(levels):
-                placed = placed.join(crown, "path", "left").select(*kept, "x", step.alias("path"))
         schema = f"{rows.select(*kept).schema.toDDL()}, leaf_path string, prediction double"
-        placed = materialize(placed.withColumnRenamed("path", "branch"))
-        return _with_branch(placed, self.nodes, BRANCH_ROWS, _route, schema)
+        work = (rows.select(*kept, feature_slots(self.encoder)), self.nodes, _predicted, schema)
+        if node_table.is_small(self.nodes):
+            return node_table.with_all_nodes(*work)
+        return node_table.with_reached_branches(*work, node_table.own_leaves, BRANCH_ROWS)
 
     def explain(self, stretches: DataFrame, background: DataFrame) -> DataFrame:
         """Per encoded stretch, the map of its Shapley ``attributions`` that are not zero.
 
-        Shapley values add up over leaves, so every block of rows meets one branch at a time.
+        Shapley values add up over leaves, so each branch of a large tree gives its own part.
         """
-        base = np.array(sorted(row.x for row in _with_x(background, self.encoder).collect()))
-        roots = self.nodes.where("path = branch").select("branch")
-        prefixes = "explode(transform(sequence(0, length(branch)), n -> left(branch, n))) AS path"
-        crown = self.nodes.where("branch IS NULL").drop("branch")
-        nodes = self.nodes.unionByName(roots.selectExpr("branch", prefixes).join(crown, "path"))
-        # One short path for every BRANCH_ROWS train rows or so.
-        paths = roots.agg(F.collect_list("branch")).scalar()
-        points = materialize(_with_x(stretches, self.encoder).select(*HOUR_KEY, "x"))
-        points = points.withColumn("branch", paths).withColumn("branch", F.explode("branch"))
-
-        def attributed(rows: pa.Table, own: pa.Table) -> pa.Table:
-            return _attributions(rows, own, base)
-
-        schema = f"{points.select(*HOUR_KEY).schema.toDDL()}, feature string, part double"
-        parts = _with_branch(points, nodes, EXPLAINED_ROWS, attributed, schema)
-        sums = parts.groupBy(*HOUR_KEY, "feature").agg(F.sum("part").alias("attribution"))
+        x = feature_slots(self.encoder)
+        base = np.array(sorted(row.x for row in background.select(x).collect()))
+        schema = f"{stretches.select(*HOUR_KEY).schema.toDDL()}, slot long, code long, part double"
+        task = partial(_attributed, background=base)
+        work = (spread(stretches.select(*HOUR_KEY, x)), self.nodes, task, schema)
+        if node_table.is_small(self.nodes):
+            parts = node_table.with_all_nodes(*work)
+        else:
+            reach = partial(joint_descent.blended_leaves, background=base)
+            parts = node_table.with_reached_branches(*work, reach, EXPLAINED_ROWS)
+        feature = _feature_name(self.encoder, F.col("code").cast("int")).alias("feature")
+        sums = parts.groupBy(*HOUR_KEY, feature).agg(F.sum("part").alias("attribution"))
         entries = F.sort_array(F.collect_list(F.struct("feature", "attribution")))
         return sums.groupBy(*HOUR_KEY).agg(F.map_from_entries(entries).alias("attributions"))
 
 
-def _with_x(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    slots = [F.col(name).cast("double") for name in (*NUMBER_FEATURES, *encoder.code_columns)]
-    return rows.withColumn("x", F.array(*slots))
-
-
-def _with_feature_names(nodes: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+def _feature_name(encoder: FeatureEncoder, code: Column) -> Column:
     flags = [[f"{name}_{value}" for value in own] for name, own in encoder.vocabularies.items()]
     names = constant([[name] for name in NUMBER_FEATURES] + flags, "array<array<string>>")
-    place = F.expr(f"if(slot < {_NUMBERS}, 0, int(edge) - 1)")
-    threshold = F.expr(f"if(slot >= {_NUMBERS}, 0.5D, edge)")
-    return nodes.withColumns({"feature": F.get(names, "slot")[place], "threshold": threshold})
-
-
-def _large_nodes(rows: DataFrame, branch_rows: int) -> DataFrame:
-    nodes = rows.groupBy("path").agg(F.expr("min(y) < max(y) AS mixed"), F.count("*").alias("size"))
-    return nodes.where(F.col("size") > branch_rows)
-
-
-def _as_leaves(rows: DataFrame) -> DataFrame:
-    """A large node that cannot be split shrinks to one row."""
-    figures = ("min(x) AS x", "sum(weight * y) / sum(weight) AS y", "sum(weight) AS weight")
-    error = "greatest(sum(weight * y * y) - pow(sum(weight * y), 2) / sum(weight), 0) AS error"
-    return rows.groupBy("path").agg(*map(F.expr, (*figures, error)))
-
-
-def _value_sums(rows: DataFrame) -> DataFrame:
-    """Per node, slot and value: the number of distinct rows, their weight and their label sum."""
-    cells = rows.select("path", "y", "weight", F.posexplode("x").alias("slot", "value"))
-    sums = map(F.expr, ("count(*) AS size", "sum(weight) AS n", "sum(weight * y) AS total"))
-    bucket = F.expr(f"floor(signum(value) * log1p(abs(value)) * {BUCKETS})")
-    return cells.groupBy("path", "slot", "value").agg(*sums).withColumn("bucket", bucket)
-
-
-def _best_tests(values: DataFrame) -> DataFrame:
-    """The test that ``_grow_branch`` would choose for each node, also among equal gains.
-
-    A running sum is that within its bucket plus the buckets before, so no task sorts a whole node.
-    """
-    names, keys = ("size", "n", "total"), ["path", "slot", "bucket"]
-    whole = Window.partitionBy("path", "slot")
-    across, within = whole.orderBy("bucket"), Window.partitionBy(*keys).orderBy("value")
-    sums = [F.sum(name).alias(name) for name in names]
-    buckets = values.groupBy(*keys).agg(F.min("value").alias("least"), *sums)
-    offsets = buckets.select(
-        *keys,
-        F.lead("least").over(across).alias("beyond"),
-        *[(F.sum(name).over(across) - F.col(name)).alias(f"prior_{name}") for name in names],
-        *[F.sum(name).over(whole).alias(f"all_{name}") for name in names],
-    )
-    number = F.col("slot") < _NUMBERS
-    running = {name: F.col(f"prior_{name}") + F.sum(name).over(within) for name in names}
-    sides = values.join(offsets, keys).withColumns(
-        {name: F.when(number, running[name]).otherwise(F.col(name)) for name in names}
-        | {"high": F.nvl(F.lead("value").over(within), "beyond")}
-    )
-    possible = f"if(slot < {_NUMBERS}, high - value > {AGREEMENT}, value > 0 AND n < all_n)"
-    gain = "total * total / n + (all_total - total) * (all_total - total) / (all_n - n)"
-    # A tie goes to the last category and its first code, else to the number with the fewest rows
-    # on the left, then to the first such number.
-    preference = f"if(slot < {_NUMBERS}, array(-size, -slot), array(slot, -bigint(value)))"
-    middle = "value / 2 + high / 2"
-    edge = f"if(slot < {_NUMBERS} AND {middle} < high, {middle}, value) AS edge"
-    splits = sides.where(possible).groupBy("path")
-    best = splits.agg(F.expr(f"max(struct({gain}, {preference}, slot, {edge})) AS best"))
-    return best.select("path", "best.slot", "best.edge")
-
-
-def _grow_branch(rows: pa.Table) -> pa.Table:
-    x, y, weight = _matrix(rows), rows["y"].to_numpy(), rows["weight"].to_numpy()
-    branch, nodes = rows["path"][0].as_py(), []
-    errors = rows["error"].to_numpy()
-    pending = [(branch, np.arange(len(y)))]
-    while pending:
-        path, own = pending.pop()
-        tests = _gains(x[own], y[own], weight[own]) if np.ptp(y[own]) else ()
-        if best := max(tests, default=None):
-            _, slot, edge = best
-            left = _goes_left(x[own, slot], slot, edge)
-            pending += [(f"{path}L", own[left]), (f"{path}R", own[~left])]
-            nodes.append({"branch": branch, "path": path, "slot": slot, "edge": edge})
-        else:
-            mean = np.average(y[own], weights=weight[own])
-            error = weight[own] @ (y[own] - mean) ** 2 + errors[own].sum()
-            nodes.append({"branch": branch, "path": path, "leaf_value": mean, "error": error})
-    numbers = dict.fromkeys(("edge", "leaf_value", "error"), pa.float64())
-    layout = pa.schema({"branch": pa.string(), "path": pa.string(), "slot": pa.int32(), **numbers})
-    return pa.Table.from_pylist(nodes, layout)
-
-
-def _gains(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Iterator[tuple[float, int, float]]:
-    """Gain, slot and edge of the best test on any number, and of the best on each category."""
-    mass = weight * y
-
-    def gain(n: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return total**2 / n + (mass.sum() - total) ** 2 / (weight.sum() - n)
-
-    order = np.argsort(x[:, :_NUMBERS], axis=0)
-    values = np.take_along_axis(x[:, :_NUMBERS], order, axis=0)
-    gains = gain(weight[order[:-1]].cumsum(axis=0), mass[order[:-1]].cumsum(axis=0))
-    gains[np.diff(values, axis=0) <= AGREEMENT] = -1
-    row, slot = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[row, slot] >= 0:
-        low, high = values[row : row + 2, slot]
-        yield gains[row, slot], int(slot), min(low / 2 + high / 2, np.nextafter(high, low))
-    for slot in range(_NUMBERS, x.shape[1]):
-        sizes = np.bincount(x[:, slot].astype(int), weight)
-        codes = np.flatnonzero((sizes[1:] > 0) & (sizes[1:] < weight.sum())) + 1
-        if len(codes):
-            gains = gain(sizes[codes], np.bincount(x[:, slot].astype(int), mass)[codes])
-            yield gains.max(), slot, float(codes[gains.argmax()])
-
-
-def _goes_left(values: np.ndarray, slot: int, edge: float) -> np.ndarray:
-    return values <= edge if slot < _NUMBERS else values != edge
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["x"]).to_numpy().reshape(len(rows), -1)
-
-
-def _with_branch(
-    rows: DataFrame,
-    nodes: DataFrame,
-    block_rows: int,
-    task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``task`` on each block of one branch's rows, together with that branch's nodes."""
-    sizes = rows.groupBy("branch").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sizes = lookup_side(sizes)
-    block = F.pmod(F.xxhash64(*rows.columns), "blocks")
-    dealt = rows.join(sizes, "branch").withColumn("block", block).drop("blocks")
-    every_block = F.expr("explode(sequence(0L, blocks - 1))")
-    copied = nodes.join(sizes, "branch").withColumn("block", every_block)
-    pairs = dealt.groupBy("branch", "block").cogroup(copied.groupBy("branch", "block"))
-    return pairs.applyInArrow(task, schema)
-
-
-def _route(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    x, by_path = _matrix(rows), {node["path"]: node for node in nodes.to_pylist()}
-    paths, values = np.empty(len(x), object), np.empty(len(x))
-    pending = [(rows["branch"][0].as_py(), np.arange(len(x)))]
-    while pending:
-        path, own = pending.pop()
-        node = by_path[path]
-        if node["slot"] is None:
-            paths[own], values[own] = path, node["leaf_value"]
-        elif len(own):
-            left = _goes_left(x[own, node["slot"]], node["slot"], node["edge"])
-            pending += [(f"{path}L", own[left]), (f"{path}R", own[~left])]
-    kept = rows.drop_columns(["branch", "block", "x"])
-    return kept.append_column("leaf_path", [paths]).append_column("prediction", [values])
-
+    return F.get(names, "slot")[F.when(F.col("slot") < NUMBERS, 0).otherwise(code - 1)]
 
-def _attributions(rows: pa.Table, nodes: pa.Table, background: np.ndarray) -> pa.Table:
-    by_path = {node["path"]: node for node in nodes.sort_by("path").to_pylist()}
-    tested = {node["feature"]: node for node in by_path.values() if node["feature"]}
-    places = {name: place for place, name in enumerate(tested)}
 
-    def features(x: np.ndarray) -> np.ndarray:
-        columns = [
-            x[:, node["slot"]] if node["slot"] < _NUMBERS else x[:, node["slot"]] == node["edge"]
-            for node in tested.values()
-        ]
-        return np.array(columns, float).reshape(len(tested), len(x))
+def _predicted(rows: pa.Table, nodes: Nodes) -> pa.Table:
+    leaves = nodes.leaves(x_matrix(rows))[:, 0]
+    placed = rows.drop_columns("x").append_column("leaf_path", nodes.table["path"].take(leaves))
+    return placed.append_column("prediction", [nodes.value[leaves]])
 
-    def tests_to(path: str) -> Iterator[tuple[int, float, str]]:
-        for depth, turn in enumerate(path):
-            node = by_path[path[:depth]]
-            yield places[node["feature"]], node["threshold"], turn
 
-    routes = ((n["leaf_value"], tests_to(path)) for path, n in by_path.items() if not n["feature"])
-    values = attribute(leaf_payouts(routes, features(background)), features(_matrix(rows)).T)
-    row, place = np.nonzero(values)
-    names = pa.array(tested, pa.string()).take(place)
-    found = rows.select(HOUR_KEY).take(row).append_column("feature", names)
-    return found.append_column("part", [values[row, place]])
+def _attributed(rows: pa.Table, nodes: Nodes, background: np.ndarray) -> pa.Table:
+    # The empty stretches of a station are all alike, and need explaining only once.
+    distinct, original = np.unique(x_matrix(rows), axis=0, return_inverse=True)
+    totals = joint_descent.attributions(nodes, distinct, background)
+    values = np.array(list(totals.values())).reshape(len(totals), len(distinct))[:, original]
+    place, row = np.nonzero(values)
+    slots, codes = np.array(list(totals), np.int64).reshape(-1, 2)[place].T
+    keys = rows.drop_columns("x").take(row)
+    names = [*keys.column_names, "slot", "code", "part"]
+    return pa.table([*keys.columns, slots, codes, values[place, row]], names)

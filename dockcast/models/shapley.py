@@ -98,13 +98,18 @@ def leaf_payouts(routes: Iterable[Route], background: np.ndarray) -> Iterator[_L
         kinds = Counter(map(tuple, _fails(background[slots], above, up_to).T.tolist()))
         stake = value * np.array(list(kinds.values()))[:, None] / background.shape[1]
         if len(slots) not in shares:
-            counts = range(len(slots) + 1)
-            shares[len(slots)] = np.array([[_order_share(a, b) for b in counts] for a in counts])
+            shares[len(slots)] = order_shares(len(slots))
         share, failed = shares[len(slots)], [sum(kind) for kind in kinds]
         fails = np.array(list(kinds), float)
         yield _Leaf(slots, above, up_to, fails, stake * share[failed], stake * share.T[failed])
 
 
+def order_shares(features: int) -> np.ndarray:
+    """``_order_share`` for all counts up to a number of features."""
+    counts = range(features + 1)
+    return np.array([[_order_share(own, other) for other in counts] for own in counts])
+
+
 def _order_share(own: int, other: int) -> float:
     """``(own-1)! other! / (own+other)!``, the share of feature orders in which one is decisive."""
     return 1 / (own * math.comb(own + other, own)) if own else 0.0

@@ -9,7 +9,10 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 
+from dockcast import frames
+from dockcast.models import growth
 from dockcast.models import model as model_module
+from dockcast.models import nodes as node_table
 from dockcast.models.dataset import each_hour
 from dockcast.models.features import FeatureEncoder
 from dockcast.models.forest import Forest
@@ -138,7 +141,7 @@ def test_forest_generalizes_and_is_reloaded_whole(spark, filled_dir, tmp_path):
     assert result.prediction.between(train.label.min(), train.label.max()).all()
     assert errors.mean()["train"] <= two_means_error(train)
     assert errors.mean()["test"] <= two_means_error(test)
-    assert Forest.load(spark, f"{tmp_path}/forest").model.getNumTrees == 100
+    assert Forest.load(spark, f"{tmp_path}/forest").tree_count() == 100
 
 
 def test_forest_draws_the_hours_of_one_long_gap_singly(spark, tmp_path):
@@ -168,7 +171,9 @@ def test_the_full_tree_gives_each_train_row_the_mean_of_its_equals(spark, filled
     np.testing.assert_allclose(result.prediction, plain.predict(saved, x))
 
 
-def test_a_tree_too_large_for_one_task_is_grown_out_and_explained_whole(spark):
+def test_a_tree_too_large_for_one_task_is_grown_out_and_explained_whole(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(node_table, "CROWN_NODES", 20)
     rows = spark.range(120_000).selectExpr(
         *[f"0 AS {name}" for name in plain.NUMBER_FEATURES if name not in ("hour", "duration")],
         "string(id) AS start_station_name",
@@ -216,7 +221,10 @@ def test_the_full_tree_is_the_same_however_its_work_is_divided(spark, monkeypatc
 
     alone = grown(cores=1, branch_rows=1000)
     assert set(alone.pop("branch")) == {""}
-    for divided in grown(cores=1, branch_rows=60), grown(cores=4, branch_rows=1000):
+    inline = grown(cores=1, branch_rows=60), grown(cores=4, branch_rows=1000)
+    monkeypatch.setattr(growth, "INLINE_TESTS", 1)
+    monkeypatch.setattr(growth, "LEVELS_PER_WRITE", 2)
+    for divided in *inline, grown(cores=1, branch_rows=60):
         assert divided.pop("branch").nunique() >= 4
         pd.testing.assert_frame_equal(divided, alone, rtol=1e-12)
 
