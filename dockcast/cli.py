@@ -20,6 +20,7 @@ from dockcast.plans import (
     explain,
     features,
     feeds,
+    forecasting,
     ingest,
     profiles,
     promotion,
@@ -28,10 +29,13 @@ from dockcast.plans import (
     stages,
     training,
     trips,
+    usage,
     weather,
 )
 from dockcast.session import build_session
+from dockcast.streaming.alert_events import AlertEventStream
 from dockcast.streaming.availability import AvailabilityStream, CurrentAvailabilityStream
+from dockcast.streaming.closed_periods import ClosedPeriodStream, repair_metric_means
 from dockcast.streaming.demand import HourlyDemandStream
 from dockcast.streaming.drift import DriftMonitorStream
 from dockcast.streaming.job import StreamJob
@@ -48,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stages.stored_demand,
         stages.stored_training_input,
         ingest.load_landed_archives,
+        ingest.republish_months,
         ingest.incremental_month_load,
         ingest.redelivered_archive_upsert,
         ingest.zip_csv_scan,
@@ -83,11 +88,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         demand.station_hour_demand,
         demand.incremental_demand_merge,
         demand.build_training_input,
+        demand.load_trainer_csv,
         demand.union_periods,
         demand.training_station_hours,
         demand.resample_frequency,
         demand.frequency_cohorts,
         demand.cohort_semi_join,
+        usage.weather_usage_report,
+        usage.availability_vs_demand,
         features.demand_features,
         features.forecast_features,
         features.random_split,
@@ -117,9 +125,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.tree_regression,
         training.fully_grown_tree,
         training.forest_regression,
+        training.fully_grown_forest,
         training.linear_grid_search,
         training.tree_grid_search,
         training.train_from_raw_trips,
+        forecasting.demand_forecast,
         bias.slice_bias_audit,
         bias.rare_station_retrain,
         bias.cohort_models,
@@ -138,6 +148,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         serving.batch_score,
         serving.form_predictions,
         serving.model_decay_monitor,
+        repair_metric_means,
     )
 }
 
@@ -149,6 +160,8 @@ STREAMS: dict[str, type[StreamJob]] = {
     "drift_monitor_stream": DriftMonitorStream,
     "metric_window_mean": MetricWindowStream,
     "metric_alert": MetricAlertStream,
+    "metric_alert_events": AlertEventStream,
+    "closed_metric_periods": ClosedPeriodStream,
     "stream_score": ScoringStream,
 }
 
