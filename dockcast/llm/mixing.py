@@ -14,6 +14,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,13 @@ from dockcast.llm.corpus import distinct_documents, text_or_empty
 
 log = logging.getLogger(__name__)
 
-# Rates are stored after this many steps, so that their expression stays short.
-STEPS_PER_CHECKPOINT = 8
+UNIT_STEPS = 6
+# A step of this length ends where a longer one would, up to rounding.
+MAX_LENGTH = 1e9
+# The parts of a Newton step that one aggregation tries.
+SIZES = (0.0, *(2.0**power for power in range(-23, 1)))
+# Targets that cannot be met are given up once the loss is within this share of the least possible.
+OPTIMALITY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -100,8 +106,9 @@ def mixing_plan(
     the size of the corpus, or less if ``max_rate`` would otherwise leave some domain short.
 
     If no known domain has a weight there is nothing to steer by, and every document stays once. A
-    null or empty text has no tokens and the rate of an average document. Rows without an id are
-    left out, rows that share one count once, further columns are ignored, and no rows give no rows.
+    null or empty text has no tokens and the rate of an average document, and a long one counts
+    whole. Rows without an id are left out, rows that share one count once, further columns are
+    ignored, and no rows give no rows.
     """
     if max_rate <= 0 or min(weights.values(), default=0) < 0:
         raise ValueError("Weights must not be negative, and max_rate must be positive")
@@ -142,25 +149,62 @@ def fit_rates(
 
     When a change of rate is weighed by the document's tokens, that loss has a curvature of at most
     one, so a unit step is safe, and is exact for hard memberships. A step is one aggregation, from
-    which only one number per domain returns. Descent ends when no total moves by ``tolerance``.
+    which only one number per domain returns. Soft memberships make the loss nearly flat, and what
+    a few unit steps leave is then done by ``_long_step``.
+
+    Descent ends when the totals are within ``tolerance`` of their targets, or proven to be as close
+    as they can get. If ``max_steps`` do not suffice for either, the job fails.
     """
-    expected = list(available)
-    for step in range(1, max_steps + 1):
-        gradient = sum(
-            F.col("posteriors")[i] * ((expected[i] - targets[i]) / have)
-            for i, have in enumerate(available)
-            if have
-        )
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
-        members = members.withColumn("rate", projected)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            members = materialize(members)
-        before, expected = expected, _expected_tokens(members, len(targets))
-        if math.dist(before, expected) <= tolerance * sum(targets):
-            break
-    if math.dist(expected, targets) > 0.01 * sum(targets):
-        log.warning("The mix cannot reach %s tokens per domain; it has %s", targets, expected)
-    return members
+    targets, expected = np.array(targets), np.array(available)
+    scale = np.maximum(expected, 1e-9 * expected.sum())
+    slack = tolerance * targets.sum() + 1e-9 * expected.sum()
+    for _ in range(UNIT_STEPS):
+        if math.dist(expected, targets) <= slack:
+            return members
+        stepped = F.col("rate") - _weighed((expected - targets) / scale)
+        members = members.withColumn("rate", _projected(stepped, max_rate))
+        expected = np.array(_expected_tokens(members, len(targets)))
+    return _long_step(materialize(members), scale, targets, max_rate, slack, max_steps)
+
+
+def _long_step(
+    members: DataFrame,
+    scale: np.ndarray,
+    targets: np.ndarray,
+    max_rate: float,
+    slack: float,
+    max_steps: int,
+) -> DataFrame:
+    """One projected step along the gradient at its own end, which is stable at any length.
+
+    Such a step is given by one ``shift`` per domain: its length times that domain's scaled miss.
+    Newton's method finds the shifts, and the length grows tenfold until no more can be gained.
+    """
+    shift, length = np.zeros(len(targets)), 10.0
+    for _ in range(max_steps):
+        moved = members.withColumn("free", F.col("rate") - _weighed(shift))
+        moved = moved.withColumn("rate", _projected(F.col("free"), max_rate))
+        expected, response = _totals_and_response(moved, len(targets))
+        miss = expected - targets
+        if math.hypot(*miss) <= slack:
+            return moved.drop("free")
+        while length <= MAX_LENGTH and math.hypot(*(miss - scale * shift / length)) <= slack / 2:
+            length *= 10
+        give = scale / length
+        direction = np.linalg.solve(response + np.diag(give), miss - give * shift)
+
+        tried = moved.withColumns({"along": _weighed(direction), "slope": _weighed(miss / scale)})
+        # The loss is convex, so no rates can lower it by more than its slope promises.
+        promised = F.expr(f"sum(n_tokens * (slope * rate - least(slope * {max_rate!r}, 0)))")
+        rates = (_projected(F.col("free") - size * F.col("along"), max_rate) for size in SIZES)
+        totals = [F.sum(F.col("n_tokens") * F.col("along") * rate) for rate in rates]
+        gain, *reached = tried.agg(promised, *totals).first()
+        if length > MAX_LENGTH or gain <= OPTIMALITY * miss @ (miss / scale) / 2:
+            log.warning("The mix cannot reach %s tokens per domain; it has %s", targets, expected)
+            return moved.drop("free")
+        asked = (targets + give * (shift + np.outer(SIZES, direction))) @ direction
+        shift = shift + direction * np.interp(0, asked - reached, SIZES)
+    raise RuntimeError(f"The mixing rates have not settled after {max_steps} steps")
 
 
 def resample(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -176,6 +220,24 @@ def _expected_tokens(members: DataFrame, domains: int) -> list[float]:
     return [total or 0.0 for total in totals]
 
 
+def _totals_and_response(moved: DataFrame, domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected tokens, and how fast each domain's fall with each shift."""
+    shares = moved.select("*", F.posexplode("posteriors").alias("domain", "share"))
+    unclipped = "n_tokens * share * int(rate = free)"
+    responses = [F.expr(f"sum({unclipped} * posteriors[{i}])") for i in range(domains)]
+    summed = shares.groupBy("domain").agg(F.expr("sum(n_tokens * share * rate)"), *responses)
+    table = np.array(sorted(summed.collect()))
+    return table[:, 1], table[:, 2:]
+
+
+def _weighed(by_domain: np.ndarray) -> Column:
+    return sum(F.col("posteriors")[i] * value for i, value in enumerate(by_domain.tolist()))
+
+
+def _projected(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(max_rate))
+
+
 def _hashed_words(docs: DataFrame, key: Column, features: int) -> DataFrame:
     """One row per word. A text without words keeps a row whose ``feature`` is null."""
     words = docs.select(key, F.explode(F.split(text_or_empty(), r"\s+")).alias("word"))
