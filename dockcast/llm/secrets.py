@@ -3,16 +3,19 @@
 Three patterns find the well-known shapes of credentials. Secrets of any other shape are found by
 their randomness: a window slides over every long run of one character class, and the run is
 reported if the Shannon entropy of some window reaches that class's threshold, unless the allow-list
-explains it. Everything is a column expression, so a scan needs no shuffle.
+explains it. The segments of a path are judged one by one, so a harmless one neither hides a key
+beside it nor is reported with it. Everything is a column expression, so a scan needs no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,15 +58,28 @@ PATTERNS = (
     SecretPattern("hex", "[0-9a-f]{32,}", min_length=32),
 )
 
+# The standard alphabet and the URL-safe one. Paths mix their punctuation, but no key does.
+_BASE64_ALPHABETS = [string.ascii_letters + string.digits + marks for marks in ("+/", "_-")]
+
 # Each threshold lies a little under the entropy that a window of uniformly drawn characters has.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, threshold=3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    *[CharacterClass("entropy_base64", alphabet, 24, 4.0) for alphabet in _BASE64_ALPHABETS],
     CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64_short", string.ascii_letters + string.digits + "+/_-", 16, 3.4),
+    *[CharacterClass("entropy_base64_short", alphabet, 16, 3.4) for alphabet in _BASE64_ALPHABETS],
 )
 
+# A shorter path segment is not judged alone, since the slashes of a key cut off such ones too.
+MIN_SEGMENT = 7
+
+# A word that can be pronounced, with a vowel early and no five consonants in a row, or a short one.
+_WORD = (
+    r"(?=[A-Za-z]{0,3}[aeiouy]|[AEIOU])(?![A-Za-z]?[a-z]*[b-df-hj-np-tv-xz]{5})[A-Za-z][a-z]{2,}+"
+    r"|(?:As|At|By|Id|In|Is|Of|On|Or|To)(?![a-z])"
+)
+_WORDS = rf"(?:(?:{_WORD}|[/_-])[0-9]*+)*+"
+
 # Varied but harmless: numbers, words and paths, identifiers, UUIDs, integrity hashes, placeholders.
 ALLOW_LIST = (
     r"^[0-9+/_-]+$",
@@ -73,6 +89,11 @@ ALLOW_LIST = (
     r"^(?!(?:[a-z]*+[0-9]++){2}[a-z0-9]*+$)[+/_-]*+(?:[A-Z]?[a-z]{2,}+[0-9+/_-]*+)++$",
     # A short identifier with one acronym.
     r"^(?!.{24})(?:[a-z]{3,}+)?(?:[A-Z][a-z]{2,}+)*+[A-Z]{2,5}(?:[A-Z][a-z]{2,}+)*+$",
+    # Words with at most one acronym or abbreviation among them.
+    rf"^(?=.*[A-Z+/_-]){_WORDS}(?:(?:[A-Z]{{1,6}}|[A-Za-z][a-z]?)[0-9]*+{_WORDS})?$",
+    # A title or a path of three or more parts, each an acronym or a name.
+    r"^(?=(?:[^/_-]*+[/_-]){2})"
+    r"(?:(?:[A-Z]++(?![a-z])|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+)?[0-9]*+(?:[/_-]|$))++$",
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(?:256|384|512)-",
     r"(?i)example|placeholder|abcdefgh|123456789",
@@ -94,8 +115,8 @@ def secret_spans(
 
     def all_spans(whole: Column) -> Column:
         found = [_pattern_matches(whole, pattern) for pattern in PATTERNS]
-        found += [_random_runs(whole, character_class, allow_list) for character_class in classes]
-        return F.concat(*[_ranked_spans(matches, rank) for rank, matches in enumerate(found)])
+        ranked = [_ranked_spans(matches, rank) for rank, matches in enumerate(found)]
+        return F.concat(*ranked, *([_random_spans(whole, classes, allow_list)] if classes else []))
 
     def uncovered(spans: Column) -> Column:
         def needed(reach: Column) -> Column:
@@ -149,38 +170,43 @@ def redact_secrets(
     return docs.withColumn("text", _let(secret_spans(text, allow_list=allow_list), masked))
 
 
-def peak_entropy(run: Column, character_class: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of any window of a run of the class's characters.
+def peak_entropy(run: Column, character_class: CharacterClass, enough: float = math.inf) -> Column:
+    """The highest entropy of any window of a run, in bits per character, or the first ``enough``.
 
     A window of w characters with counts c has entropy log2(w) - sum(c log2 c) / w. Sliding by one
-    changes two counts, so the fold updates two terms of that sum and never recounts a window.
+    changes only the counts of the entering and the leaving character, so the fold updates these two
+    terms of the sum, and its cost does not depend on the size of the alphabet.
     """
-    alphabet, window = character_class.alphabet, character_class.window
-
-    def term(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
-
-    def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-    def least_total(codes: Column) -> Column:
-        def slide(last: Column, i: Column) -> Column:
-            entering, leaving = codes[i], F.coalesce(F.get(codes, i - window), F.lit(-1))
-            left = F.coalesce(F.get(last.counts, leaving), F.lit(0))
-            entered = last.counts[entering] + (entering != leaving).cast("int")
-            total = last.total + term(left - 1) - term(left) + term(entered) - term(entered - 1)
-            counts = F.transform(
-                last.counts,
-                lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
-            )
-            least = F.when(i < window, total).otherwise(F.least(last.least, total))
-            return state(counts, total, least)
+    window = character_class.window
+    low_enough = (math.log2(window) - enough) * window
+    # What the sum gains as a count rises from 0, 1, 2 and so on.
+    terms = [count * math.log2(count or 1) for count in range(window + 1)]
+    rises = F.lit([after - before for before, after in pairwise(terms)])
+
+    def state(total: Column, least: Column) -> Column:
+        return F.struct(total.alias("total"), least.alias("least"))
+
+    def least_total(data: Column) -> Column:
+        def slide(last: Column, end: Column) -> Column:
+            def rise(at: Column) -> Column:
+                first = F.greatest(end - window + 1, F.lit(1))
+                staying = F.substr(data, first, end - first).cast("string")
+                others = F.replace(staying, F.substr(data, at, F.lit(1)).cast("string"))
+                return rises[end - first - F.octet_length(others)]
+
+            def moved(total: Column) -> Column:
+                least = F.when(end > window, F.least(last.least, total)).otherwise(total)
+                return state(total, least)
+
+            total = last.total + rise(end) - F.when(end > window, rise(end - window)).otherwise(0)
+            settled = (end > window) & (last.least <= low_enough)
+            return F.when(settled, last).otherwise(_let(total, moved))
 
-        start = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(0.0))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, slide).least
+        ends = F.sequence(F.lit(1), F.length(data))
+        return F.aggregate(ends, state(F.lit(0.0), F.lit(0.0)), slide).least
 
-    codes = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    return F.log2(F.lit(window)) - _let(codes, least_total) / window
+    # Unlike a text, bytes are sliced in constant time. The alphabets are ASCII.
+    return math.log2(window) - _let(run.cast("binary"), least_total) / window
 
 
 def _pattern_matches(text: Column, pattern: SecretPattern) -> Column:
@@ -191,12 +217,44 @@ def _pattern_matches(text: Column, pattern: SecretPattern) -> Column:
     return F.filter(secrets, lambda match: F.length(match.value) >= pattern.min_length)
 
 
-def _random_runs(text: Column, rule: CharacterClass, allow_list: Sequence[str]) -> Column:
-    def is_random(run: Column) -> Column:
-        allowed = run.value.rlike("|".join(f"(?:{regex})" for regex in allow_list) or "(?!)")
-        return ~allowed & (peak_entropy(run.value, rule) >= rule.threshold - 1e-9)
+def _random_spans(
+    text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
+) -> Column:
+    """The random runs of all classes. The text is searched once, for runs of any of them."""
+    allowed = "|".join(f"(?:{regex})" for regex in allow_list) or "(?!)"
+    whole_match = "|".join(
+        f"^(?=.{{{rule.min_length}}})(?:{rule.regex})$" for rule in PATTERNS if not rule.group
+    )
+
+    def runs(within: Column, alphabet: str, shortest: int) -> Column:
+        return _matches(within, f"[{re.escape(alphabet)}]{{{shortest},}}")
+
+    def blanked(segment: Column) -> Column:
+        harmless = (F.length(segment) >= MIN_SEGMENT) & segment.rlike(allowed)
+        return F.when(harmless, F.repeat(F.lit(" "), F.length(segment))).otherwise(segment)
+
+    def random_runs(within: Column, rule: CharacterClass) -> Column:
+        def is_random(run: Column) -> Column:
+            peak = peak_entropy(run.value, rule, enough=rule.threshold)
+            return ~run.value.rlike(allowed) & (peak >= rule.threshold - 1e-9)
+
+        return F.filter(runs(within, rule.alphabet, rule.window), is_random)
+
+    def spans_in(candidate: Column) -> Column:
+        offset = candidate.end - F.octet_length(candidate.value)
+        segments = F.array_join(F.transform(F.split(candidate.value, "/"), blanked), "/")
+
+        def of_all_classes(rest: Column) -> Column:
+            found = enumerate((random_runs(rest, rule) for rule in classes), start=len(PATTERNS))
+            return F.concat(*[_ranked_spans(matches, rank, offset) for rank, matches in found])
+
+        return _let(F.regexp_replace(segments, "(?<= )/|/(?= )", " "), of_all_classes)
 
-    return F.filter(_matches(text, f"[{re.escape(rule.alphabet)}]{{{rule.window},}}"), is_random)
+    any_class = "".join(sorted({char for rule in classes for char in rule.alphabet}))
+    candidates = runs(text, any_class, min(rule.window for rule in classes))
+    # What a pattern reports whole needs no second look.
+    unknown = F.filter(candidates, lambda candidate: ~candidate.value.rlike(whole_match))
+    return F.flatten(F.transform(unknown, spans_in))
 
 
 def _matches(text: Column, regex: str) -> Column:
@@ -215,15 +273,15 @@ def _matches(text: Column, regex: str) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(regex), 0), located)
 
 
-def _ranked_spans(matches: Column, rank: int) -> Column:
+def _ranked_spans(matches: Column, rank: int, offset: Column | int = 0) -> Column:
     """Matches as spans whose natural order puts a span before all that it covers."""
     return F.transform(
         matches,
         lambda match: F.struct(
-            (match.end - F.length(match.value)).alias("start"),
-            (-match.end).alias("longest_first"),
+            (offset + match.end - F.length(match.value)).alias("start"),
+            (-match.end - offset).alias("longest_first"),
             F.lit(rank).alias("rank"),
-            match.end.alias("end"),
+            (offset + match.end).alias("end"),
         ),
     )
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
+import pyspark.ml
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ RANDOM_KEY = "zQ3vR8kLp1Xw7NbT5yHc2MfJ9sGd4Ua6"
 FRAGMENTS = [
     "password=", "Token : '", 'API_KEY"=', "secret=", "passwd:", "hunter2", "longenough1", "AKIA",
     "Q7ZP4M2XW9RT", HEX, HEX[:21].upper(), RANDOM_KEY, " ", " ", "\n", '"', "é😀", "=", "aaaaaaaa",
+    "/", "/example/", "_",
 ]
 
 
@@ -33,12 +37,21 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     found = [(*m.span(2), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+
+    def is_allowed(run: str) -> bool:
+        return any(re.search(allowed, run) for allowed in secrets.ALLOW_LIST)
+
+    chars = list(text)
+    for m in re.finditer(f"[A-Za-z0-9+_-]{{{secrets.MIN_SEGMENT},}}", text):
+        if is_allowed(m[0]):
+            start = m.start() - text.endswith("/", 0, m.start())
+            end = m.end() + text.startswith("/", m.end())
+            chars[start:end] = " " * (end - start)
     runs = [
         (*m.span(), rank)
         for rank, rule in enumerate(secrets.CLASSES, start=3)
-        for m in re.finditer(f"[{re.escape(rule.alphabet)}]{{{rule.window},}}", text)
-        if not any(re.search(allowed, m[0]) for allowed in secrets.ALLOW_LIST)
-        and window_entropy(m[0], rule.window) >= rule.threshold - 1e-9
+        for m in re.finditer(f"[{re.escape(rule.alphabet)}]{{{rule.window},}}", "".join(chars))
+        if not is_allowed(m[0]) and window_entropy(m[0], rule.window) >= rule.threshold - 1e-9
     ]
     for start, end, rank in sorted(runs, key=lambda run: (run[0], -run[1], run[2])):
         if not any(a <= start and end <= b for a, b, _ in found):
@@ -96,6 +109,37 @@ def test_short_identifiers_are_not_keys(spark):
     assert spans_of(spark, names) == [[]]
 
 
+def test_addresses_paths_and_names_stay_but_a_key_among_them_goes(spark):
+    clean = [
+        "https://en.wikipedia.org/wiki/World_War_II_in_Europe",
+        "/usr/lib/x86_64-linux-gnu/libQt5Core",
+        "ISO-8859-1/UTF-16LE",
+        "convertUtf8ToBase64",
+    ]
+    texts = [*clean, f"https://host.test/example/{RANDOM_KEY}/download"]
+    redacted = by_id(secrets.redact_secrets(documents(spark, enumerate(texts))))
+    expected = [*clean, "https://host.test/example/[SECRET]/download"]
+    assert [row.text for _, row in sorted(redacted.items())] == expected
+
+
+def test_few_long_names_of_real_code_are_taken_for_keys(spark):
+    code = " ".join(path.read_text() for path in Path(pyspark.ml.__file__).parent.glob("*.py"))
+    names = sorted(set(re.findall(r"[A-Za-z0-9+/_-]{16,}", code)))
+    assert len(names) > 500 and sum(map(bool, spans_of(spark, *names))) < 0.02 * len(names)
+
+
+def test_long_texts_full_of_candidates_are_scanned_whole(spark):
+    draw = random.Random(9)
+    hashes = [draw.randbytes(20).hex() for _ in range(5_000)]
+    texts = [
+        " ".join(hashes),
+        " ".join(hashes[:1_000]).upper(),
+        base64.b64encode(draw.randbytes(30_000)).decode(),
+        "aB1" * 10_000,
+    ]
+    assert spans_of(spark, *texts) == list(map(plain_spans, texts))
+
+
 def test_the_allow_list_suppresses_random_runs_but_no_pattern(spark):
     uuid = "3f2504e0-4f89-41d3-9a0c-7b05e82c6d1f"
     harmless = f"{uuid} the/quick/brown_fox-jumps QuickBrownFoxJumpsOver2"
