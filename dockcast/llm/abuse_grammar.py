@@ -1,8 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Words are first mapped to the symbols below. Five small transducers then rewrite and weigh that
-stream, each for one concern, and their composition reads a text in a single pass. Weights multiply
-along a clause, and a clause counts only if its end is rewritten to ``MATCH``.
+stream, each for one concern, and their composition reads a text in a single pass. Each insult or
+menace has the weight of its own arcs. A clause counts if its end is rewritten to ``MATCH``, with
+the sum of those weights times that of its end. Insults change no context, so each adds to a clause.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(11)
-WORD, INSULT, THREAT, LATE_THREAT, TARGET, NEGATION, REPORT, QUOTE, UNQUOTE, PAUSE, STOP = SYMBOLS
+SYMBOLS = range(12)
+WORD, INSULT, THREAT, LATE_THREAT, TARGET, POSSESSIVE = SYMBOLS[:6]
+NEGATION, REPORT, QUOTE, UNQUOTE, PAUSE, STOP = SYMBOLS[6:]
 # Symbols that only transducers write: a threat that has met its target, and a matched clause's end.
-MENACE, MATCH = 11, 12
+MENACE, MATCH = 12, 13
 ABUSE = (INSULT, THREAT, LATE_THREAT)
 CLAUSE_ENDS = (PAUSE, STOP, MATCH)
 
@@ -24,8 +26,9 @@ REACH = 3
 
 # The function words of the grammar in English, German, French and Spanish, and its punctuation.
 CUE_WORDS = {
-    TARGET: "you you're your yourself him her them she they they're "
-    "dich dir euch ihr toi vous usted ustedes vosotros eres",
+    TARGET: "you you're yourself him her them she they they're family mother wife husband kids "
+    "du dich dir euch ihr tu te toi vous tú usted ustedes vosotros eres",
+    POSSESSIVE: "your dein deine votre",
     NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
     "nicht kein keine niemals pas jamais nunca",
     REPORT: "said says wrote writes claimed claims called quoted reported alleged shouted "
@@ -82,12 +85,12 @@ class Transducer:
 def reported_speech(voice: str, symbol: int) -> Arc:
     """Abuse weighs less inside quotation marks, or after a reporting verb of its sentence."""
     if symbol == STOP:
-        return "closing" if voice == "quoted" else "own", symbol, 1.0
+        return voice if voice == "quoted" else "own", symbol, 1.0
     if symbol == UNQUOTE:
         return voice if voice == "reported" else "own", symbol, 1.0
     if symbol == QUOTE:
-        return "own" if voice in ("quoted", "closing") else "quoted", symbol, 1.0
-    if voice in ("own", "closing"):
+        return "own" if voice == "quoted" else "quoted", symbol, 1.0
+    if voice == "own":
         return "reported" if symbol == REPORT else "own", symbol, 1.0
     return voice, symbol, REPORTED if symbol in ABUSE else 1.0
 
@@ -97,20 +100,21 @@ def negation(reach: int, symbol: int) -> Arc:
     if symbol == NEGATION:
         return REACH, symbol, 1.0
     weight = NEGATED if reach and symbol in ABUSE else 1.0
-    return 0 if symbol in CLAUSE_ENDS else max(reach - 1, 0), symbol, weight
+    return 0 if symbol in CLAUSE_ENDS else max(reach - (symbol != INSULT), 0), symbol, weight
 
 
 def target(aimed: bool, symbol: int) -> Arc:
     """A clause weighs more if it speaks to or of a person."""
     if symbol in CLAUSE_ENDS:
         return False, symbol, AIMED if aimed else 1.0
-    return aimed or symbol == TARGET, symbol, 1.0
+    return aimed or symbol in (TARGET, POSSESSIVE), symbol, 1.0
 
 
 def threat(reach: int, symbol: int) -> Arc:
     """A verb of violence is a menace only if a person stands close by, where its object may.
 
     ``reach`` is positive after such a verb and negative after a person, and fades towards zero.
+    A possessive begins the verb's object, so only the word after it can still be the person.
     """
     if (reach > 0 and symbol == TARGET) or (reach < 0 and symbol == LATE_THREAT):
         return 0, MENACE, THREATENED
@@ -118,8 +122,10 @@ def threat(reach: int, symbol: int) -> Arc:
         return REACH, symbol, 1.0
     if symbol == TARGET:
         return -REACH, symbol, 1.0
-    if symbol in CLAUSE_ENDS or not reach:
-        return 0, symbol, 1.0
+    if symbol in (POSSESSIVE, *CLAUSE_ENDS) or not reach:
+        return int(symbol == POSSESSIVE and reach > 0), symbol, 1.0
+    if symbol == INSULT:
+        return reach, symbol, 1.0
     return reach - 1 if reach > 0 else reach + 1, symbol, 1.0
 
 

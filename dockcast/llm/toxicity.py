@@ -38,21 +38,15 @@ class ToxicityModel:
     curve: tuple[float, ...] = PRIOR_CURVE
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_documents: int = 20_000,
-        max_terms: int = 10_000,
-    ) -> ToxicityModel:
-        """Learn up to ``max_terms`` insults and the curve from ``max_documents`` labelled rows.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
+        """Learn the insults and the curve from at most ``max_documents`` labelled rows.
 
         ``labels`` has ``doc_id`` and ``label`` (1: toxic). Without labels, the model is the grammar
         with its own word lists.
         """
         sample = labelled_sample(docs, labels, max_documents)
         sample = sample.select("doc_id", "text", (F.col("label") > 0).alias("toxic"))
-        insults = learn_insults(sample, max_terms)
+        insults = learn_insults(sample)
         judged = sample.select("doc_id", "toxic", cls(insults).assess("text").alias("found"))
         rows = sorted(judged.select("doc_id", "toxic", "found.evidence", "found.n_chars").collect())
         toxic, evidence, n_chars = np.array([row[1:] for row in rows], float).reshape(-1, 3).T
@@ -105,9 +99,11 @@ class ToxicityModel:
 class ClauseReader:
     """Runs the composed grammar over texts."""
 
-    TOKEN = re.compile(r"[^\W_]+(?:'(?:t|re)\b)?|[\"“”„«»,;:.!?\n]|\Z")
-    # A quotation mark that clings to what precedes it cannot open a quotation.
-    CLOSING_MARK = re.compile(r"(?<=\S).(?!\w)")
+    # The "no" of "no you ..." is an exclamation that negates nothing, and is passed over.
+    TOKEN = re.compile(r"no (?=you)|[^\W_]+(?:'(?:t|re)\b)?|[\"“”„«»,;:.!?\n]|\Z")
+    # A quotation mark cannot open a quotation if it clings to what precedes it, or if it is the
+    # last one of its line.
+    CLOSING_MARK = re.compile(r"(?<=\S).(?!\w)|.[^\n\"“”„«»]*+(?![^\n])")
 
     def __init__(self, insults: Mapping[str, float]) -> None:
         self._arcs = grammar.clause_grammar().arcs
@@ -125,24 +121,26 @@ class ClauseReader:
         self._terms |= dict.fromkeys(["\n", ""], (grammar.STOP, 1.0))
 
     def matches(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """Start, end and weight of each matched clause: its terms' weights times its path's."""
+        """Start, end and weight of each matched clause."""
         # The dotted capital I is the one letter whose lower case would shift positions.
         text = text.replace("İ", "i").replace("’", "'").lower()
         if next(self._triggers.iter(text), None) is None:
             return
-        state, start, terms, path = 0, 0, 0.0, 1.0
+        state, start, terms, verb = 0, 0, 0.0, 1.0
         for token in self.TOKEN.finditer(text):
             symbol, strength = self._terms.get(token[0]) or self._by_stem(token[0])
             if symbol == grammar.QUOTE and self.CLOSING_MARK.match(text, token.start()):
                 symbol = grammar.UNQUOTE
             state, output, weight = self._arcs[state][symbol]
-            path = min(path * weight, 100.0)
             if output in (grammar.INSULT, grammar.MENACE):
-                terms += strength
+                # A threat that ends at its object also has the weight of its verb.
+                terms += strength * weight * (verb if symbol == grammar.TARGET else 1.0)
+            elif output in grammar.ABUSE:
+                verb = weight
             elif output in grammar.CLAUSE_ENDS:
                 if output == grammar.MATCH:
-                    yield start, token.end(), terms * path
-                start, terms, path = token.end(), 0.0, 1.0
+                    yield start, token.end(), terms * weight
+                start, terms = token.end(), 0.0
 
     def _by_stem(self, word: str) -> tuple[int, float]:
         if word[: STEM_LENGTHS[-1]] in self._stem_starts:
@@ -152,7 +150,7 @@ class ClauseReader:
         return grammar.WORD, 0.0
 
 
-def learn_insults(sample: DataFrame, max_terms: int, passes: int = 2) -> dict[str, float]:
+def learn_insults(sample: DataFrame, passes: int = 2) -> dict[str, float]:
     """The terms that explain why the sample's toxic documents are toxic, with their precision.
 
     Being confined to toxic documents is not enough: so is every rare word of a toxic text that was
@@ -190,8 +188,9 @@ def learn_insults(sample: DataFrame, max_terms: int, passes: int = 2) -> dict[st
     terms = blamed.groupBy("term", "precision").agg(
         F.round(F.sum("share"), 6).alias("blame"), F.round(F.avg("share"), 6).alias("share")
     )
-    guilty = terms.where("blame >= 0.1 AND share >= 0.02").orderBy(F.desc("blame"), "term")
-    return {row.term: row.precision for row in guilty.limit(max_terms).collect()}
+    # A term needs a tenth of one document's blame, so there are at most ten per sampled document.
+    guilty = terms.where("blame >= 0.1 AND share >= 0.02")
+    return dict(sorted(guilty.select("term", "precision").collect()))
 
 
 def _curve_inputs(evidence: np.ndarray, n_chars: np.ndarray) -> np.ndarray:

@@ -67,12 +67,52 @@ def test_the_composition_equals_the_cascade():
         ("I would never hurt you.", grammar.AIMED * grammar.THREATENED * grammar.NEGATED),
         ("Kill the process. You can restart it.", 0),
         ("An idiotic plan", 0),
+        ("I said you are a stupid idiot moron loser.", 4 * grammar.AIMED * grammar.REPORTED),
+        ("Idiots never stay idiots.", 1 + grammar.NEGATED),
+        ("No you stupid idiot.", 2 * grammar.AIMED),
+        ("Te voy a matar.", grammar.AIMED * grammar.THREATENED),
+        ("Je vais te tuer.", grammar.AIMED * grammar.THREATENED),
+        ("Du Trottel!", grammar.AIMED),
+        ("This will kill your process.", 0),
+        ("I will kill your family.", grammar.AIMED * grammar.THREATENED),
+        ("Shut your stupid mouth.", grammar.AIMED),
+        ('"Come in. You idiot." It rained.', grammar.AIMED * grammar.REPORTED),
+        ('"Come in. You idiot.\nIt "rained".', grammar.AIMED),
     ],
 )
 def test_a_clause_is_weighed_by_its_context(text, weight):
     assert weight_of(text) == pytest.approx(weight)
 
 
+def plain_clause_weight(words: list[str]) -> float:
+    """One clause without quotation marks, weighed by looking back from each word."""
+
+    def discount(place: int) -> float:
+        before = [word for word in words[:place] if word != "idiot"]
+        negated = grammar.NEGATED if "not" in before[-grammar.REACH :] else 1
+        return negated * (grammar.REPORTED if "said" in before else 1)
+
+    total = sum(discount(place) for place, word in enumerate(words) if word == "idiot")
+    for place in (place for place, word in enumerate(words) if word == "you"):
+        near = [at for at in range(place) if words[at] != "idiot"][-grammar.REACH :]
+        cues = [at for at in near if words[at] in ("kill", "you")]
+        if cues and words[cues[-1]] == "kill":
+            total += grammar.THREATENED * discount(cues[-1])
+    return total * (grammar.AIMED if "you" in words else 1)
+
+
+def test_weights_equal_a_plain_reading_and_one_more_insult_always_adds():
+    draw, reader = random.Random(6), ClauseReader({})
+    for _ in range(3_000):
+        words = draw.choices("idiot kill you not said so so so".split(), k=draw.randint(1, 9))
+        place = draw.randint(0, len(words))
+        weight, ruder = (
+            sum(match[2] for match in reader.matches(" ".join(own)))
+            for own in (words, [*words[:place], "idiot", *words[place:]])
+        )
+        assert ruder > weight == pytest.approx(plain_clause_weight(words))
+
+
 def test_clauses_are_located_in_the_original_text():
     text = "İyi günler. You moron, go."
     assert [text[a:b] for a, b, _ in ClauseReader({}).matches(text)] == [" You moron,"]
