@@ -99,7 +99,8 @@ class Units:
             longest = max(unit["size"] for unit in run)
             if end - start >= self.min_passage and longest >= self.min_sentence:
                 spans.append((start, end))
-        return [(start, end) for start, end, _ in _touching([(*s, None) for s in sorted(spans)])]
+        merged = _touching([(*span, None) for span in sorted(spans)])
+        return [(start, _before_line_break(text, start, end)) for start, end, _ in merged]
 
 
 def normalize(unit: str) -> str:
@@ -261,6 +262,13 @@ def _touching(spans: list[tuple]) -> list[list]:
     return runs
 
 
+def _before_line_break(text: str, start: int, end: int) -> int:
+    """Where a span ends if a line whose beginning stays is to keep its break."""
+    if start and text[start - 1] != "\n" and text.endswith("\n", start, end):
+        return end - 1 - text.endswith("\r\n", start, end)
+    return end
+
+
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

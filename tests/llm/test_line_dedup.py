@@ -60,6 +60,13 @@ def test_a_long_passage_cut_mid_sentence_at_both_ends_goes_whole(spark):
     assert remaining(spark, *texts) == expected
 
 
+def test_a_line_that_loses_its_end_keeps_its_break(spark):
+    passage, ends = prose(1, 60), ("\n", "\r\n")
+    texts = [f"Own start {len(end)}. {passage}{end}Line{len(end)}" for end in ends]
+    expected = [f"Own start {len(end)}. {end}Line{len(end)}" for end in ends]
+    assert remaining(spark, passage, *texts) == [passage, *expected]
+
+
 def test_windows_equal_a_sequential_pass(spark):
     draw = random.Random(3)
     stock = prose(1, 1500).lower().replace(".", "").split() + ["la"] * 70 + ["tra", "li"] * 40
