@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, with the operators of ``dockcast.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
-``labels`` tables. All but the last return the columns that they were given, whatever these are
-called. A null text counts as empty and is kept. From the second stage on, rows without an id are
-left out and rows that share one count once. No rows give no rows.
+``labels`` tables. Documents need the ``REQUIRED_COLUMNS``, any of which may hold nulls. All stages
+but the last return these and any further columns, whatever they are called.
+
+A null text counts as empty and is kept, and a long one is processed whole. Of equal or nearly equal
+documents the smallest id stays. From the second stage on, rows without an id are left out and rows
+that share one count once. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from dockcast.llm.jaccard import JaccardJoin
 from dockcast.session import build_session, output_folder
 from dockcast.sources.store import save_table
 
+REQUIRED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the toxicity grammar rejects."""
@@ -59,6 +64,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to ``documents``. Each is stored under its name, and the next reads that."""
     folder = output_folder(spark, output_dir)
     docs = queries.read_corpus_table(spark, sf_dir)
+    if absent := [name for name in REQUIRED_COLUMNS if name not in docs.columns]:
+        raise ValueError(f"The documents lack the required columns {', '.join(absent)}")
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

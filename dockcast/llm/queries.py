@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import broadcast_if_small, lookup_side, materialize, small_table
 from dockcast.llm import language_model, line_dedup, mixing, packing, search, secrets, toxicity
+from dockcast.llm.corpus import text_or_empty
+from dockcast.llm.fingerprints import containment, fingerprint, fingerprint_text
 from dockcast.llm.hard_negatives import NegativeMiner
 from dockcast.llm.jaccard import JaccardJoin
 from dockcast.llm.quality import QualityModel
@@ -112,6 +114,29 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_likeness(versions: DataFrame) -> DataFrame:
+    """How much of each ``text`` is found in its ``edited`` version and in another, ``next_text``.
+
+    Every row is answered, repeated or not. A null text is empty, texts of any length count whole,
+    further columns are ignored, and no rows give no rows.
+    """
+    prints = versions.select(
+        "doc_id",
+        F.length(text_or_empty()).cast("long").alias("n_chars"),
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
+        *[fingerprint(name).alias(f"of_{name}") for name in ("text", "edited", "next_text")],
+    )
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprint_text("of_text").alias("fingerprint"),
+        fingerprint_text("of_edited").alias("edited_fingerprint"),
+        containment("of_text", "of_edited").alias("near_edited"),
+        containment("of_text", "of_next_text").alias("near_next"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that an earlier one already has.
 
@@ -147,7 +172,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, linking those whose 4-word shingles agree to 85 percent."""
-    return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, data_dir))
+    join = JaccardJoin(width=4, threshold=0.85)
+    return join.components(read_corpus_table(spark, data_dir), count_links=False)
 
 
 def hard_negatives(embeddings: DataFrame) -> DataFrame:

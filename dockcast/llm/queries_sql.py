@@ -43,8 +43,7 @@ reached AS (
     SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other) FROM reached r WHERE r.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = sets.doc_id) AS n_links
+       (SELECT min(other) FROM reached r WHERE r.doc_id = sets.doc_id) AS component_id
 FROM sets"""
 
 HARD_NEGATIVES = """

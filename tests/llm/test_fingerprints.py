@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from dockcast.llm.corpus import document_texts, with_next_text
 from dockcast.llm.fingerprints import Chunking, containment, fingerprint, fingerprint_documents
-from tests.llm.corpora import ODD_DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
+from dockcast.llm.queries import fingerprint_likeness
+from tests.llm.corpora import ODD_DOCUMENTS, ODD_ROWS, by_id, documents, odd_documents, prose
 
 
 def plain_chunks(data: bytes, sizes: Chunking) -> list[bytes]:
@@ -57,3 +60,18 @@ def test_odd_rows(spark):
 def test_chunks_cannot_be_shorter_than_the_hash_window():
     with pytest.raises(ValueError, match="Chunk sizes"):
         Chunking(smallest=8)
+
+
+def test_likeness_to_an_edit_and_to_the_next_text_equals_that_of_plain_chunk_sets(spark):
+    def plain_likeness(text: str, other: str) -> float:
+        own, others = (set(plain_chunks(each.encode(), Chunking())) for each in (text, other))
+        return sum(map(len, own & others)) / sum(map(len, own)) if own else float(not others)
+
+    paired = with_next_text(document_texts(odd_documents(spark)))
+    versions = paired.withColumns({"edited": F.expr("substr(text, 70)"), "of_text": F.lit("extra")})
+    found, ids = by_id(fingerprint_likeness(versions)), sorted(ODD_DOCUMENTS, reverse=True)
+    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
+        text, row = ODD_DOCUMENTS[doc_id], found[doc_id]
+        expected = [plain_likeness(text, other) for other in (text[69:], ODD_DOCUMENTS[following])]
+        assert (row.n_chars, row.near_edited, row.near_next) == (len(text), *expected)
+    assert fingerprint_likeness(versions.limit(0)).isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -59,3 +60,8 @@ def test_no_rows_give_no_rows(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     stages = run_on(spark, spark.createDataFrame([], schema), tmp_path)
     assert all(stage.isEmpty() for stage in stages)
+
+
+def test_absent_columns_are_named_before_any_stage_runs(spark, tmp_path):
+    with pytest.raises(ValueError, match="lack the required columns lang, n_chars"):
+        run_on(spark, odd_documents(spark), tmp_path)

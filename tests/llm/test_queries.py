@@ -120,6 +120,8 @@ def test_findings_equal_a_plain_scan(spark, sample_dir, texts):
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         kinds = [kind for kind, _, _ in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
+        base = ",".join(span for span in row.spans.split(",") if not span.startswith("entropy"))
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
 
 
 def test_the_mix_meets_its_weights_in_the_true_languages(spark, sample_dir):
