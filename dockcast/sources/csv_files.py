@@ -59,12 +59,17 @@ class HeadedCsv:
 def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
     """The typed rows of ``HeadedCsv`` files; a file that lacks one of the fields fails the job.
 
-    A value that does not have its type becomes null.
+    A value that does not have its type becomes null. Infinities count as doubles, so that all that
+    ``write_csv`` writes comes back.
     """
     files = HeadedCsv.scan(spark, path, fields)
     if lacking := files.absent.first():
         raise ValueError(f"The header of {lacking.path} lacks {', '.join(lacking.absent_columns)}")
-    return with_types(files.texts.select(*fields), fields)
+    typed = {name: _typed(name, kind) for name, kind in fields.items()}
+    for name in (name for name, kind in fields.items() if kind == "double"):
+        infinite = F.col(name).isin("Infinity", "-Infinity")
+        typed[name] = F.when(infinite, F.col(name).try_cast("double")).otherwise(typed[name])
+    return compute_once(files.texts.select(*fields), **typed)
 
 
 def read_ragged_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
