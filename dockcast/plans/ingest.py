@@ -143,6 +143,7 @@ def republish_months(
     store_dir: str | None = None,
     run_date: date | None = None,
     whole_bytes: int = archives.WHOLE_BYTES,
+    retire: bool = False,
 ) -> DataFrame:
     """Publish the months that new or corrected deliveries change, and return the changed rides.
 
@@ -150,6 +151,9 @@ def republish_months(
     not those of the last run, and rewritten only if its rides differ. The result is the stored log
     of this publication: one row for each ride that it added or removed. A publication is named
     after its deliveries, so running it again or after a stop gives the same rides and the same log.
+
+    Old versions stay in place for the scans that are under way, so read the rides through
+    ``clean_trips_table``. With ``retire`` they are hidden at the end, for plain Parquet readers.
     """
     store = output_folder(spark, store_dir)
     landed = archives.read_landed_archives(spark, landing_dir, whole_bytes)
@@ -162,6 +166,8 @@ def republish_months(
             with _cleaned_deliveries(changed, store) as (rides, chosen):
                 revised = table.revise(table.clustered(rides), table.overlap(chosen), publication)
             log.info("Published anew: %s", ", ".join(revised) or "no month")
+    if retire:
+        table.retire()
     return table.changes(publication)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -13,47 +14,57 @@ from dockcast.sources.store import PartitionedTable, subfolders
 
 ADDED, REMOVED = "added", "removed"
 
-_VERSION = "version"
 _CHANGES = "_changes"
+_RETIRED = "_retired"
 
 
 class PublishedTable(PartitionedTable):
-    """A table whose readers get every partition wholly old or wholly new.
+    """A table of which ``read`` gives every partition wholly old or wholly new.
 
     A partition's rows are written aside, and their folder is then renamed to the next free number,
-    as in ``year_month=202401/version=2``. The highest number is the current one. That rename is the
-    only step that changes the table, so a stop before or after it leaves a whole partition.
+    as in ``year_month=202401/v2``. The highest number is the current one. That rename is the only
+    step that changes the table, so a stop before or after it leaves a whole partition.
 
-    Nothing is ever removed, so a reader that began with an older version can finish. ``superseded``
-    lists such folders for the store's retention rule.
+    While an older version stays where it is, scans that began with it can finish. Once it has been
+    retired, any Parquet reader sees just the current rows. No version is ever removed.
     """
 
-    def versions(self, values: Collection[str] | None = None) -> dict[str, dict[int, str]]:
-        """The folder of each version of all stored partitions, or of those among ``values``."""
-        found = {}
-        for value, partition in subfolders(self.spark, self.path, self.column, values).items():
-            if own := subfolders(self.spark, partition, _VERSION):
-                found[value] = {int(number): folder for number, folder in own.items()}
-        return found
+    def versions(self) -> dict[str, dict[int, str]]:
+        """The folder of each version of each partition, retired ones included."""
+        return {
+            value: self._numbered(f"{partition}/{_RETIRED}") | self._numbered(partition)
+            for value, partition in subfolders(self.spark, self.path, self.column).items()
+        }
 
     def partitions(self, values: Collection[str] | None = None) -> dict[str, str]:
-        return {value: own[max(own)] for value, own in self.versions(values).items()}
+        stored = subfolders(self.spark, self.path, self.column, values)
+        numbered = {value: self._numbered(partition) for value, partition in stored.items()}
+        return {value: own[max(own)] for value, own in numbered.items() if own}
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader opens. Each takes its part of ``changes`` with it."""
+        """The folders that ``read`` no longer opens. Each holds its part of ``changes``."""
         return [own[number] for own in self.versions().values() for number in sorted(own)[:-1]]
 
+    def retire(self, values: Collection[str] | None = None) -> None:
+        """Hide the older versions of all partitions, or of some, from plain Parquet readers."""
+        for partition in subfolders(self.spark, self.path, self.column, values).values():
+            self._retire(partition)
+
     def replace(self, rows: DataFrame, values: Collection[str] = ()) -> None:
-        """Publish the partitions that ``rows`` fall in, and the rest of ``values`` as empty."""
+        """Publish the partitions that ``rows`` fall in, and the rest of ``values`` as empty.
+
+        What they supersede is retired at once.
+        """
         with self._draft(rows, values) as draft:
             for folder in draft.partitions().values():
-                self._publish(folder)
+                self._retire(self._publish(folder))
 
     def revise(self, rows: DataFrame, values: Collection[str], publication: str) -> list[str]:
-        """Like ``replace``, but only where rows differ, and logging them. Returns those partitions.
+        """Like ``replace``, but only where rows differ, and logging them. Returns where that was.
 
         A partition's changes lie inside its new version, so one rename commits both. A publication
-        that is repeated or resumed under the same name thus has each change exactly once.
+        that is repeated or resumed under the same name thus has each change exactly once. Nothing
+        is retired.
         """
         with self._draft(rows, values) as draft:
             drafted = draft.partitions()
@@ -101,11 +112,21 @@ class PublishedTable(PartitionedTable):
                 make_folder(self.spark, f"{draft.path}/{partition.rpartition('/')[2]}")
             yield draft
 
-    def _publish(self, drafted: str) -> None:
+    def _publish(self, drafted: str) -> str:
+        """Make a drafted folder the current version, and return the folder of its partition."""
         partition = f"{self.path}/{drafted.rpartition('/')[2]}"
-        number = max(map(int, subfolders(self.spark, partition, _VERSION)), default=0) + 1
-        if not place_folder(self.spark, drafted, f"{partition}/{_VERSION}={number}"):
+        number = max(self._numbered(partition), default=0) + 1
+        if not place_folder(self.spark, drafted, f"{partition}/v{number}"):
             raise RuntimeError(f"Another job is publishing to {partition}")
+        return partition
+
+    def _retire(self, partition: str) -> None:
+        for number, folder in sorted(self._numbered(partition).items())[:-1]:
+            place_folder(self.spark, folder, f"{partition}/{_RETIRED}/v{number}")
+
+    def _numbered(self, folder: str) -> dict[int, str]:
+        names = filter(re.compile(r"v\d+").fullmatch, list_names(self.spark, folder))
+        return {int(name[1:]): f"{folder}/{name}" for name in names}
 
     def _top_folders(self) -> Collection[str]:
         return self.partitions().values()

@@ -33,6 +33,10 @@ def counted(rows) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def plainly_read(table) -> Counter:
+    return counted(table.spark.read.parquet(table.path).select("part", "value"))
+
+
 def assert_each_part_is_old_or_new(table):
     seen = list(counted(table.read()).elements())
     for part in PARTS:
@@ -52,16 +56,23 @@ def table(spark, tmp_path, rows_of):
     return table
 
 
-def test_readers_before_between_and_after_all_steps_get_whole_partitions(
-    table, rows_of, monkeypatch
-):
-    begun, place = table.read(), published.place_folder
+def test_a_reader_between_any_two_steps_gets_whole_partitions(table, rows_of, monkeypatch):
+    place = published.place_folder
     monkeypatch.setattr(
         published, "place_folder", lambda *own: assert_each_part_is_old_or_new(table) or place(*own)
     )
     table.replace(rows_of(NEW), PARTS)
-    assert counted(table.read()) == Counter(NEW) and table.read(["b"]).isEmpty()
+    assert counted(table.read()) == plainly_read(table) == Counter(NEW)
+    assert table.read(["b"]).isEmpty()
+
+
+def test_a_scan_outlives_a_revision_and_the_log_outlives_retirement(table, rows_of):
+    begun = table.read()
+    table.revise(rows_of(NEW), PARTS, "second")
     assert counted(begun) == Counter(OLD)
+    table.retire()
+    assert plainly_read(table) == Counter(NEW)
+    assert counted(table.changes()) == Counter([("added", *row) for row in OLD] + CHANGES)
 
 
 @pytest.mark.parametrize("renames", [1, 2, 4])
@@ -87,7 +98,7 @@ def test_a_stopped_revision_is_whole_and_its_restart_logs_each_change_once(
 def test_unchanged_partitions_keep_their_files_and_the_log_replays_to_the_table(table, rows_of):
     assert table.revise(rows_of(NEW), PARTS, "second") == ["a", "b", "d/:"]
     assert table.revise(rows_of(NEW), PARTS, "third") == []
-    assert table.superseded() == [f"{table.path}/part={part}/version=1" for part in "ab"]
+    assert table.superseded() == [f"{table.path}/part={part}/v1" for part in "ab"]
     log = table.changes()
     added, removed = (log.where(log.change == name).drop("change") for name in ("added", "removed"))
     assert counted(added) - counted(removed) == Counter(NEW)
@@ -137,7 +148,8 @@ def test_corrected_deliveries_republish_only_the_months_that_they_change(
     assert_same_rows(ingest.republish_months(*arguments), expected)
 
     monkeypatch.delattr(ingest.archives, "Unpacked")
-    assert_same_rows(ingest.republish_months(*arguments), expected)
+    assert_same_rows(ingest.republish_months(*arguments, retire=True), expected)
+    assert spark.read.parquet(f"{store}/clean_trips").count() == len(after)
     rides = ingest.clean_trips_table(spark, store)
     assert_same_rows(rides.read(), after)
     versions = {month: max(own) for month, own in rides.versions().items()}

@@ -165,11 +165,15 @@ def test_a_batch_reads_lists_and_rewrites_nothing_stored(
     for part in range(2):
         write_rows(tmp_path / f"landing/{part}.parquet", job_type.source_table, rows[part::2])
     job, stored = job_type(spark, f"{tmp_path}/out"), []
-    apply = job.apply
+    apply, list_names = job.apply, store.list_names
+
+    def list_unpublished(session, folder):
+        assert "/_aside-" in folder
+        return list_names(session, folder)
 
     def apply_blind(batch, batch_id):
         with monkeypatch.context() as patch:
-            patch.delattr(store, "list_names")
+            patch.setattr(store, "list_names", list_unpublished)
             patch.delattr(DataFrameReader, "parquet")
             apply(batch, batch_id)
         stored.append(set(Path(job.output_dir).rglob("*.parquet")))
