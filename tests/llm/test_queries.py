@@ -55,6 +55,15 @@ def test_hard_negatives_are_those_of_their_statement(spark, sample_dir):
     assert_gives_statement(mined, sample_dir, queries_sql.HARD_NEGATIVES)
 
 
+def test_empty_embeddings_and_pages_give_no_rows(spark, sample_dir, tmp_path):
+    for name in ("embeddings.parquet", "pages.parquet"):
+        pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
+    folder = str(tmp_path)
+    assert queries.hard_negatives(queries.read_corpus_table(spark, folder, "embeddings")).isEmpty()
+    assert queries.url_verdicts(spark, folder).isEmpty()
+    assert queries.compressed_embeddings(spark, folder).isEmpty()
+
+
 def test_codes_equal_plain_rounds_over_all_complete_embeddings(spark, sample_dir, tmp_path):
     rows = read_rows(sample_dir, "embeddings")
     for row in rows[::9]:
