@@ -108,10 +108,18 @@ class AppendLog:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         return read_partitions(self._spark, self._path, self._schema, self._column, folders)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to give few files, without leaving a large partition to one task.
+
+        Only adaptive execution can split one by its size, and a stream with state turns that off.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self._column)
+        return rows.repartition(self._spark.sparkContext.defaultParallelism)
+
     def _place(self, rows: DataFrame, span_of: Callable[[str], tuple[int, int]]) -> list[str]:
         with scratch_folder(self._spark, inside=self._path) as aside:
-            clustered = rows.hint("rebalance", self._column)
-            clustered.write.partitionBy(self._column).parquet(f"{aside}/rows")
+            self._clustered(rows).write.partitionBy(self._column).parquet(f"{aside}/rows")
             written = subfolders(self._spark, f"{aside}/rows", self._column)
             for value, folder in written.items():
                 (first, last), partition = span_of(value), folder.rpartition("/")[2]

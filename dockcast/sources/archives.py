@@ -32,6 +32,8 @@ from dockcast.sources.unzip import (
 DELIVERY_COLUMNS = tuple(TABLES["trip_archives"])
 # A landed archive of up to this size is read in one piece, and a larger one member by member.
 WHOLE_BYTES = 16 * 2**20
+# Every task reads the directory anew, so very many members share their tasks.
+TASKS_PER_ARCHIVE = 256
 
 # Rows hold a megabyte of text each, and a reader loads a whole row group of them.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -178,10 +180,12 @@ def _unpack(deliveries: DataFrame, lines: bool) -> DataFrame:
 
 
 def _unpack_by_range(deliveries: DataFrame) -> DataFrame:
-    """Read each archive's directory, then inflate every CSV member in a task of its own."""
+    """Read each archive's directory, then inflate its CSV members side by side."""
     listed = materialize(deliveries.mapInArrow(list_members, _with_part_fields(deliveries)))
     members = listed.dropna(subset="member_no").select(*deliveries.columns, "member_no")
-    tasks = members.repartitionByRange(max(members.count(), 1), "uri", "member_no")
+    count, archives = members.agg(F.count("*"), F.count_if(F.col("member_no") == 1)).first()
+    partitions = max(min(count, archives * TASKS_PER_ARCHIVE), 1)
+    tasks = members.repartitionByRange(partitions, "uri", "member_no")
     inflated = tasks.mapInArrow(inflate_members, _with_part_fields(deliveries.drop("uri")))
     return inflated.unionByName(listed.where(F.isnull("member_no")).drop("uri"))
 

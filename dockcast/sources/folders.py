@@ -23,7 +23,8 @@ def _locate(spark: SparkSession, path: str):
 def _locate_note(spark: SparkSession, path: str):
     """Like ``_locate``, without the second file in which Hadoop keeps a local file's checksum."""
     system, located = _locate(spark, path)
-    return system.getRawFileSystem() if system.getScheme() == "file" else system, located
+    is_local = system.getUri().getScheme() == "file"
+    return system.getRawFileSystem() if is_local else system, located
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

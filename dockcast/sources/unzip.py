@@ -108,12 +108,16 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``uri`` and ``member_no`` by that member's blocks, and by any ``problem`` with it."""
-    opened = lru_cache(maxsize=1)(_open_by_range)
+
+    @lru_cache(maxsize=1)
+    def opened(uri: str) -> tuple[zipfile.ZipFile, dict[int, zipfile.ZipInfo]]:
+        archive = _open_by_range(uri)
+        return archive, _csv_entries(archive)
 
     def inflated(uri: str, member_no: int) -> Iterator[dict]:
         try:
-            archive = opened(uri)
-            yield from _member_parts(archive, member_no, _csv_entries(archive)[member_no])
+            archive, entries = opened(uri)
+            yield from _member_parts(archive, member_no, entries[member_no])
         except _DAMAGE as error:
             yield _problem(error)
 

@@ -23,7 +23,8 @@ def point(point_id: int, second: float, value: float | None, delay: float = 0, *
     """A reading taken so many seconds after ``START``, which arrives ``delay`` seconds later."""
     measured = START + timedelta(seconds=second)
     times = {"ts": measured, "received_at": measured + timedelta(seconds=delay)}
-    return {"point_id": point_id, "deployment": "a", "metric": "r2", "value": value} | times | changes
+    reading = {"point_id": point_id, "deployment": "a", "metric": "r2", "value": value}
+    return reading | times | changes
 
 
 def restless_points(seed: int, count: int) -> list[Record]:

@@ -64,7 +64,7 @@ def test_faults_are_named_and_reported_but_stop_nothing(spark, tmp_path, caplog)
     # Deliberately malformed for the test.
     files = {
         "a.csv": 'id,name,size,share\n1,5" rack,3.0,1d\n\n2,"NA",2.5,Infinity\n3, x ,+7,-.5e1,more',
-        "b.csv": "share,id,other\r\nNaN,4,x\r\nshare,id,other\r\n1e2,99999999999999999999\r\n0.1\r\n",
+        "b.csv": f"share,id,other\r\nNaN,4,x\r\nshare,id,other\r\n1e2,{10**20}\r\n0.1\r\n",
     }
     (tmp_path / "in").mkdir()
     for name, text in files.items():
@@ -79,7 +79,8 @@ def test_faults_are_named_and_reported_but_stop_nothing(spark, tmp_path, caplog)
         (None, None, None, 0.1, []),
         (None, None, None, 100.0, ["id"]),
     ]
-    ((path, absent),) = spark.read.parquet(f"{tmp_path}/reports/files_with_absent_columns").collect()
+    lacking = spark.read.parquet(f"{tmp_path}/reports/files_with_absent_columns")
+    ((path, absent),) = lacking.collect()
     assert path.endswith("b.csv") and absent == ["name", "size"]
     assert spark.read.parquet(f"{tmp_path}/reports/overlong_records").first().id == "3"
     assert "files with absent columns: 1" in caplog.text

@@ -6,11 +6,12 @@ import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from dockcast.plans import ingest
-from dockcast.sources import published
+from dockcast.sources import folders, published
 from dockcast.sources.folders import read_note, write_note
 from dockcast.sources.published import PublishedTable
 from tests.support import assert_same_rows, delivery, numbered, trip
@@ -122,6 +123,18 @@ def test_a_note_is_never_read_empty_or_in_part(spark, tmp_path):
     assert seen.result() == set(texts) and [own.name for own in tmp_path.iterdir()] == ["note"]
 
 
+def test_a_note_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/note"
+    write_note(spark, path, "old")
+    system, located = folders._locate_note(spark, path)
+    calls = {name: getattr(system, name) for name in ("create", "getUri", "getConf")}
+    refusing = SimpleNamespace(rename=lambda *_: False, **calls)
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_locate_note", lambda *_: (refusing, located))
+        write_note(spark, path, "new")
+    assert read_note(spark, path) == "new"
+
+
 def test_corrected_deliveries_republish_only_the_months_that_they_change(
     spark, tmp_path, monkeypatch
 ):
