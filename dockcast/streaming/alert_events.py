@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import concurrently, scratch_tables
+from dockcast.frames import concurrently
 from dockcast.functions.numbers import is_finite
 from dockcast.functions.times import period_label, second_number, time_of_second
 from dockcast.operators import alerting
@@ -73,27 +73,23 @@ class AlertEventStream(ClockedJob):
         ]
         after, days = concurrently(self.spark, steps)
 
-        history = self._sums.read({*days, *clock.waiting})
-        with scratch_tables(self.spark) as store:
-            flips = store(alerting.breach_flips(history, self._policy, clock.now, after.now))
-            standing = self._standing(flips, clock)
-            events = alerting.alert_events(flips, standing, clock.now, after.now)
-            dated = events.withColumn("day", period_label("checked_at", "day"))
-            if fired := self._events.append(dated, batch_id):
-                log.warning("Alerts on %s changed on %s", self._policy.metric, ", ".join(fired))
+        days = {*days, *clock.waiting}
+        flips = alerting.breach_flips(self._sums.read(days), self._policy, clock.now, after.now)
+        events = alerting.alert_events(flips, self._standing(days, clock), clock.now, after.now)
+        dated = events.withColumn("day", period_label("checked_at", "day"))
+        if fired := self._events.append(dated, batch_id):
+            log.warning("Alerts on %s have changed up to %s", self._policy.metric, max(fired))
         return after
 
     def result(self) -> DataFrame:
         return self._events.read().drop("day")
 
-    def _standing(self, flips: DataFrame, clock: Clock) -> DataFrame:
-        """The alerts that were still active, or that reach the earliest flipped period.
+    def _standing(self, days: Collection[str], clock: Clock) -> DataFrame:
+        """At least the alerts that reach into the days with work, or any later day.
 
         No event comes before its alert's end, so older days of the log need not be read.
         """
-        first = F.least(F.min("start"), F.lit(clock.now - self._periods[-1]))
-        first, first_day = flips.agg(first, period_label(time_of_second(first), "day")).first()
-        events = self._events.read([day for day in self._events.values() if day >= first_day])
+        first = min(days, default=None)
+        events = self._events.read([day for day in self._events.values() if first and day >= first])
         earlier = events.where(F.col("checked_at") <= time_of_second(F.lit(clock.now)))
-        standing = alerting.standing_alerts(earlier)
-        return standing.where(F.col("alert_end") >= time_of_second(F.lit(first)))
+        return alerting.standing_alerts(earlier)

@@ -94,8 +94,10 @@ class ClockedJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         progress = Progress.read(self.spark, self.folder)
         clock = progress.before if progress.batch == batch_id else progress.after
+        # A batch comes in one piece per state partition, however few rows it has.
+        gathered = batch.repartition(self.spark.sparkContext.defaultParallelism)
         with scratch_tables(self.spark) as store:
-            after = self.advance(store(batch), batch_id, clock)
+            after = self.advance(store(gathered), batch_id, clock)
         Progress(batch_id, clock, after).write(self.spark, self.folder)
 
     def run(
