@@ -64,13 +64,15 @@ def with_empty_hours(hours: DataFrame) -> DataFrame:
     return fill_gaps(hours, [STATION], HOUR_START, TRAINER_MEASURES)
 
 
-def in_periods(hours: DataFrame, frequencies: Sequence[str]) -> DataFrame:
-    """Busy hours as gap-free series of periods.
+def in_periods(
+    hours: DataFrame, frequencies: Sequence[str], series: Sequence[str] = (STATION,)
+) -> DataFrame:
+    """Busy hours as gap-free periods, for each value of the ``series`` columns.
 
     A frequency is ``hour``, ``day``, ``week`` (from Monday), ``month``, or a number of hours that
     divides a day, such as ``6h``.
     """
-    stretches = as_stretches(with_spans(hours, [STATION], HOUR_START), HOUR_START, HOUR_MEASURES)
+    stretches = as_stretches(with_spans(hours, series, HOUR_START), HOUR_START, HOUR_MEASURES)
     touched = [
         F.struct(F.lit(name).alias("frequency"), _periods_of_stretch(name).alias("periods"))
         for name in dict.fromkeys(frequencies)
@@ -78,7 +80,7 @@ def in_periods(hours: DataFrame, frequencies: Sequence[str]) -> DataFrame:
     # A busy hour lies in one period. An empty stretch only makes sure that its periods exist.
     placed = stretches.select("*", F.inline(F.array(*touched)))
     placed = placed.withColumn("period_start", F.explode("periods"))
-    keys = ["frequency", STATION, "period_start"]
+    keys = ["frequency", *series, "period_start"]
     return HOUR_MEASURES.aggregate(placed, keys, [HOUR_START]).select(*keys, *HOUR_VALUES)
 
 

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import concurrently, constant, materialize
-from dockcast.functions.times import period_label
-from dockcast.operators.demand import HOUR_KEY, with_hour_start
 from dockcast.operators.resample import Measures, fill_gaps
+from dockcast.operators.series_table import CELL, STATION_BUCKETS, SeriesTable, hourly_summaries
 from dockcast.schemas import HOUR_START, STATION, ddl
-from dockcast.sources.folders import read_note, write_note
-from dockcast.sources.store import BATCH, BatchLog, PartitionedTable, partition_values
+from dockcast.sources.store import BATCH
 
 MEASURES = Measures(
     firsts=("condition",),
@@ -21,7 +16,6 @@ MEASURES = Measures(
     means=("temperature_f",),
 )
 
-MONTH = "ride_month"
 HOUR_FIELDS = {
     STATION: "string",
     HOUR_START: "timestamp_ntz",
@@ -30,100 +24,33 @@ HOUR_FIELDS = {
     "distance_km": "double",
     "temperature_f": "double",
     "condition": "string",
-    MONTH: "string",
-}
-SUMMARY_FIELDS = {
-    **HOUR_FIELDS,
-    "condition": "struct<started_at:timestamp_ntz,value:string>",
-    "temperature_f_count": "bigint",
-}
-EXTENT_FIELDS = {
-    STATION: "string",
-    "first_hour": "timestamp_ntz",
-    "last_hour": "timestamp_ntz",
-    BATCH: "string",
 }
 
 
 class DemandTable:
-    """Station-hours divided by the month they lie in.
+    """Station-hours divided by the month they lie in and by a bucket of stations.
 
-    Each batch leaves its hourly summaries, and the first and last hour of each of its stations,
-    under its own name. The months that it affects are then rebuilt from those of all batches. A
-    merge thus never reads what it overwrites, and can be repeated after a stop at any point.
+    A merge rewrites only the cells in which a ride or the end of a station's series has changed.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
-        self._outdated_note = f"{output_dir}/outdated_months"
-        self._hours = PartitionedTable(spark, f"{output_dir}/demand", ddl(HOUR_FIELDS), MONTH)
-        self._summaries = BatchLog(spark, f"{output_dir}/summaries", ddl(SUMMARY_FIELDS), MONTH)
-        self._extents = PartitionedTable(spark, f"{output_dir}/extents", ddl(EXTENT_FIELDS), BATCH)
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = STATION_BUCKETS):
+        self._series = SeriesTable(
+            spark, output_dir, "demand", ddl(HOUR_FIELDS), MEASURES, _with_empty_hours, buckets
+        )
 
     @staticmethod
     def summarize(rides: DataFrame, *keys: str) -> DataFrame:
         """Rides reduced to mergeable figures per station-hour and any further keys."""
-        summaries = MEASURES.partial(with_hour_start(rides), [*keys, *HOUR_KEY], ["started_at"])
-        return summaries.withColumn(MONTH, period_label(HOUR_START, "month"))
+        return hourly_summaries(rides, MEASURES, keys, ["started_at"])
 
-    def merge(self, summaries: DataFrame, batch: str) -> None:
-        """Add one batch of ``summarize`` rows, replacing any earlier batch of the same name."""
-        outdated = set(read_note(self._spark, self._outdated_note).split())
-        if batch in self._extents.partitions():
-            # What the earlier version reached must be remembered before its records are replaced.
-            outdated |= _affected_months(self._series(batch))
-            write_note(self._spark, self._outdated_note, " ".join(outdated))
-        extents = summaries.groupBy(STATION).agg(
-            F.min(HOUR_START).alias("first_hour"), F.max(HOUR_START).alias("last_hour")
-        )
-        records = [
-            lambda: self._summaries.append(summaries, batch, outdated),
-            lambda: self._extents.replace(extents.withColumn(BATCH, F.lit(batch)), [batch]),
-        ]
-        concurrently(self._spark, records)
-        series = materialize(self._series(batch))
-        months = sorted(outdated | _affected_months(series))
-        self._hours.replace(self._rebuild(months, series), months)
-        write_note(self._spark, self._outdated_note, "")
+    def merge(self, summaries: DataFrame, batch: str) -> list[str]:
+        """Add or replace one batch of ``summarize`` rows, and return the cells that changed."""
+        return self._series.merge(summaries.withColumn(BATCH, F.lit(batch)), [batch], ["hour"])
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._hours.read().drop(MONTH)
-
-    def _series(self, batch: str) -> DataFrame:
-        """Per station, its whole extent, and the stretch that this batch adds to or changes."""
-        own = F.col(BATCH) == batch
-        first, last = F.col("first_hour"), F.col("last_hour")
-        own_first, own_last = F.min(F.when(own, first)), F.max(F.when(own, last))
-        # New empty hours lie between the batch's rides and the nearer end of the older series.
-        changed_from = F.least(own_first, F.max(F.when(~own, last)))
-        changed_to = F.greatest(own_last, F.min(F.when(~own, first)))
-        return (
-            self._extents.read()
-            .groupBy(STATION)
-            .agg(
-                F.min(first).alias("first_hour"),
-                F.max(last).alias("last_hour"),
-                F.when(own_first.isNotNull(), changed_from).alias("changed_from"),
-                changed_to.alias("changed_to"),
-            )
-        )
-
-    def _rebuild(self, months: Collection[str], series: DataFrame) -> DataFrame:
-        """Whole months: empty summaries at the ends of each station's part anchor the filling."""
-        start = f"greatest(first_hour, to_timestamp_ntz({MONTH}))"
-        end = f"least(last_hour, to_timestamp_ntz({MONTH}) + INTERVAL 1 MONTH - INTERVAL 1 HOUR)"
-        anchors = (
-            series.withColumn(MONTH, F.explode(constant(list(months), "array<string>")))
-            .where(f"{start} <= {end}")
-            .selectExpr(STATION, MONTH, f"explode(array({start}, {end})) AS {HOUR_START}")
-        )
-        summaries = self._summaries.read(months).unionByName(anchors, allowMissingColumns=True)
-        busy = MEASURES.combine(summaries, [MONTH, *HOUR_KEY])
-        return fill_gaps(busy, [MONTH, STATION], HOUR_START, MEASURES).select(*HOUR_FIELDS)
+        return self._series.read(["hour"])
 
 
-def _affected_months(series: DataFrame) -> set[str]:
-    first, last = (F.trunc(F.to_date(name), "month") for name in ("changed_from", "changed_to"))
-    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).cast("array<string>")
-    return set(partition_values(series.select(F.explode(months).alias(MONTH)), MONTH))
+def _with_empty_hours(hours: DataFrame, frequency: str) -> DataFrame:
+    return fill_gaps(hours, [CELL, STATION], HOUR_START, MEASURES).select(*HOUR_FIELDS, CELL)

@@ -15,6 +15,7 @@ from dockcast.operators import cleaning, demand
 from dockcast.operators.demand import CALENDAR, HOUR_KEY, HOUR_VALUES
 from dockcast.operators.demand_table import DemandTable
 from dockcast.operators.ordering import cohort_members, rank_cohorts, with_position
+from dockcast.operators.series_table import STATION_BUCKETS
 from dockcast.operators.weather import with_nearest_weather
 from dockcast.plans.weather import MAIN_SITE, at_site, trips_with_weather
 from dockcast.schemas import STATION, TABLES, TRAINER_FIELDS, TRIP_FIELDS, YEAR_MONTH, ddl
@@ -48,15 +49,18 @@ def incremental_demand_merge(
     data_dir: str,
     output_dir: str | None = None,
     months: Sequence[str] | None = None,
+    station_buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
     """Keep a stored station-hour table current by merging in one monthly file after another.
 
     A month that is merged again replaces its own earlier contribution. By default, every month is
     merged whose trips are not those of its last merge, so a run that finds nothing new writes
     nothing. Name ``months`` to merge just these in any case, as after a correction of the weather.
+    A late ride rewrites its month for just one of the ``station_buckets``.
     """
     output = output_folder(spark, output_dir)
-    table, trips = DemandTable(spark, output), read_raw_trips(spark, data_dir, months)
+    table = DemandTable(spark, output, station_buckets)
+    trips = read_raw_trips(spark, data_dir, months)
     digests = partition_digests(trips, YEAR_MONTH, *TRIP_FIELDS)
     with outdated(spark, output, "demand", dict.fromkeys(months or (), "") | digests) as changed:
         if months := changed if months is None else months:

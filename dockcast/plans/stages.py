@@ -13,27 +13,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.times import calendar_fields
 from dockcast.operators import demand
-from dockcast.operators.demand import HOUR_KEY, HOUR_VALUES, RIDE_MEASURES
+from dockcast.operators.demand import CALENDAR, HOUR_VALUES, RIDE_MEASURES
+from dockcast.operators.series_table import CELL, STATION_BUCKETS, SeriesTable, hourly_summaries
 from dockcast.plans import ingest, weather
 from dockcast.plans.demand import store_trainer_rides
 from dockcast.plans.promotion import open_registry, run_training
 from dockcast.plans.trips import clean_trips_table
 from dockcast.plans.weather import MAIN_PAGE_SITE, merged_rides_table
-from dockcast.schemas import STATION, TRAINER_FIELDS, YEAR_MONTH, ddl
+from dockcast.schemas import HOUR_START, STATION, TRAINER_FIELDS, YEAR_MONTH, ddl
 from dockcast.session import output_folder
 from dockcast.sources.archives import read_landed_archives
 from dockcast.sources.digests import combined_digest, outdated, partition_digests
-from dockcast.sources.store import PartitionedTable
+from dockcast.sources.store import BATCH
 
 FREQUENCIES = ("hour", "week", "month")
 
 
-def demand_table(spark: SparkSession, store_dir: str) -> PartitionedTable:
-    """The store's demand per station and period, divided by frequency."""
+def demand_table(
+    spark: SparkSession, store_dir: str, buckets: int = STATION_BUCKETS
+) -> SeriesTable:
+    """The store's demand per station and period, divided by frequency, month and station bucket."""
     keys = {"frequency": "string", STATION: "string", "period_start": "timestamp_ntz"}
     fields = keys | {name: TRAINER_FIELDS[name] for name in HOUR_VALUES}
-    return PartitionedTable(spark, f"{store_dir}/station_demand", ddl(fields), "frequency")
+    return SeriesTable(
+        spark, store_dir, "station_demand", ddl(fields), RIDE_MEASURES, _in_periods, buckets
+    )
 
 
 def stored_weather_merge(
@@ -55,22 +61,20 @@ def stored_demand(
     store_dir: str,
     frequencies: Sequence[str] = FREQUENCIES,
     months: Sequence[str] | None = None,
+    station_buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
     """Aggregate the store's rides with weather to gap-free demand per station, and store that.
 
     Each month's rides are first reduced to stored hourly summaries. With ``months``, only those are
-    summarized anew, and the rides of the others are not read.
+    summarized anew, and the rides of the others are not read. Of the stored series, only the months
+    and ``station_buckets`` that a changed ride can reach are written again.
     """
     merged = merged_rides_table(spark, store_dir)
     months = list(merged.partitions(months))
-    rides = demand.with_hour_start(merged.read(months))
-    hourly = RIDE_MEASURES.partial(rides, [YEAR_MONTH, *HOUR_KEY], ["started_at", YEAR_MONTH])
-    summaries = PartitionedTable.shaped_like(hourly, f"{store_dir}/hour_summaries", YEAR_MONTH)
-    summaries.replace(summaries.clustered(hourly), months)
-
-    hours = demand.with_calendar(RIDE_MEASURES.combine(summaries.read(), HOUR_KEY))
-    table = demand_table(spark, store_dir)
-    table.replace(demand.in_periods(hours, frequencies), frequencies)
+    order = ["started_at", YEAR_MONTH]
+    hourly = hourly_summaries(merged.read(months), RIDE_MEASURES, [YEAR_MONTH], order)
+    table = demand_table(spark, store_dir, station_buckets)
+    table.merge(hourly.withColumnRenamed(YEAR_MONTH, BATCH), months, frequencies)
     return table.read(frequencies)
 
 
@@ -87,6 +91,7 @@ def archives_to_demand(
     store_dir: str | None = None,
     run_date: date | None = None,
     frequencies: Sequence[str] = FREQUENCIES,
+    station_buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
     """Keep hourly, weekly and monthly demand current from landed ZIP files and weather pages.
 
@@ -96,11 +101,11 @@ def archives_to_demand(
     """
     store = output_folder(spark, store_dir)
     versions = _refresh_rides(spark, landing_dir, data_dir, store, run_date or date.today())
-    series = dict.fromkeys(frequencies, combined_digest(versions))
+    series = dict.fromkeys(frequencies, f"{combined_digest(versions)} {station_buckets}")
     with outdated(spark, store, "station_demand", series) as stale:
         if stale:
-            with outdated(spark, store, "hour_summaries", versions) as months:
-                stored_demand(spark, store, stale, months)
+            with outdated(spark, store, "station_demand_summaries", versions) as months:
+                stored_demand(spark, store, stale, months, station_buckets)
     return demand_table(spark, store).read(frequencies)
 
 
@@ -132,6 +137,13 @@ def archives_to_model(
     return outcome.select("algorithm", *sizes, *outcome.drop("algorithm").columns)
 
 
+def _in_periods(hours: DataFrame, frequency: str) -> DataFrame:
+    """The periods of each cell. As in every series, only hours with rides have calendar fields."""
+    busy, calendar = F.col("bike_undocked") > 0, calendar_fields(HOUR_START, *CALENDAR)
+    dated = hours.withColumns({name: F.when(busy, field) for name, field in calendar.items()})
+    return demand.in_periods(dated, [frequency], [CELL, STATION])
+
+
 def _refresh_rides(
     spark: SparkSession, landing_dir: str, data_dir: str, store: str, run_date: date
 ) -> dict[str, str]:

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from dockcast.sources.folders import read_note, write_note
 
 
+def row_digest(*identity: str) -> Column:
+    """A row's hash as a number to be summed over many rows. Unlike XOR, a sum also tells copies."""
+    # The hash skips nulls, so their places are hashed too.
+    return F.xxhash64(*identity, *map(F.isnull, identity)).cast("decimal(19)")
+
+
 def partition_digests(rows: DataFrame, column: str, *identity: str) -> dict[str, str]:
     """Per value of ``column``, a digest of its rows' ``identity``, whatever their order."""
-    # The hash skips nulls, so their places are hashed too. Unlike XOR, a sum also tells copies.
-    row_hash = F.xxhash64(*identity, *map(F.isnull, identity)).cast("decimal(19)")
-    return dict(rows.groupBy(column).agg(F.sum(row_hash).cast("string")).collect())
+    return dict(rows.groupBy(column).agg(F.sum(row_digest(*identity)).cast("string")).collect())
 
 
 def combined_digest(digests: Mapping[str, str]) -> str:
