@@ -183,35 +183,6 @@ class PartitionedTable:
         return subfolders(self.spark, self.path, top).values()
 
 
-class BatchLog:
-    """A partitioned table of named batches, any of which may be corrected later.
-
-    Each batch has its own folder inside each partition, so a batch that is written again replaces
-    itself instead of doubling its rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
-        self._table = PartitionedTable(spark, path, f"{schema}, {BATCH} string", column)
-
-    def read(self, values: Collection[str] | None = None) -> DataFrame:
-        """The rows of all batches, in all partitions or in some."""
-        return self._table.read(values).drop(BATCH)
-
-    def append(self, rows: DataFrame, batch: int | str, earlier: Collection[str] = ()) -> None:
-        """Add or replace a batch, without reading or listing any other.
-
-        If the batch has changed since it was last written, ``earlier`` names its former partitions.
-        """
-        table = self._table
-        owned = [
-            folder
-            for partition in table.partitions(earlier).values()
-            for folder in subfolders(table.spark, partition, BATCH, [str(batch)]).values()
-        ]
-        tagged = table.clustered(rows).withColumn(BATCH, F.lit(str(batch)))
-        _overwrite_partitions(tagged, table.path, [table.column, BATCH], owned)
-
-
 class UpsertTable:
     """A table in which each numbered batch of a stream replaces the rows of its own keys.
 
