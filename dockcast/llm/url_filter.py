@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.frames import compute_once, fits_broadcast, lookup_side, materialize
-from dockcast.llm.corpus import most_frequent, text_or_empty
+from dockcast.llm.corpus import text_or_empty
+from dockcast.llm.salting import hot_keys, salted_join, with_salts
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_MAX_HOT_PREFIXES = 100_000
+# User information, the port, and final dots.
+_AROUND_HOST = r"(?s)\A.*@|(?<![.])[.]*+(:[0-9]*+)?\z"
+# A percent sign that does not begin the escape of a letter, a digit or one of - . _ ~
+_LASTING_PERCENT = r"(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 # A page's hashed id keeps the many pages of one address from meeting in one task.
 _ADDRESS = ["page", "host", "path"]
 
@@ -36,6 +40,31 @@ def url_parts(url: Column | str) -> dict[str, Column]:
     return {"host": _lowered(host), "path": path}
 
 
+def canonical_host(host: Column | str) -> Column:
+    """The host without user information, port and final dots."""
+    return F.regexp_replace(host, _AROUND_HOST, "")
+
+
+def canonical_path(path: Column | str, length: int) -> Column:
+    """The first ``length`` characters of a path with needless escapes and segments resolved.
+
+    Empty and ``.`` segments go, ``..`` takes the segment before it along, and no path is ``/``.
+    The whole path is read, from its end, in time proportional to its length.
+    """
+    shielded = F.replace(F.regexp_replace(path, _LASTING_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    closed = F.regexp_replace(F.url_decode(shielded), r"/[.][.]?\z", "$0/")
+
+    def step(after: Column, segment: Column) -> Column:
+        named = ~segment.isin("", ".", "..")
+        stays = (named & (after.ups == 0)) | ((segment == "") & (after.rest == ""))
+        longer = F.left(F.concat(F.lit("/"), segment, after.rest), F.lit(length))
+        ups = F.greatest(after.ups + (segment == "..").cast("int") - named.cast("int"), F.lit(0))
+        return F.struct(ups.alias("ups"), F.when(stays, longer).otherwise(after.rest).alias("rest"))
+
+    start = F.struct(F.lit(0).alias("ups"), F.lit("").alias("rest"))
+    return F.aggregate(F.reverse(F.split(closed, "/")), start, step).rest
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """Judges URLs by ``rules``, a table of ``host``, ``path`` and ``verdict`` (allow or block).
@@ -44,6 +73,10 @@ class UrlFilter:
     empty path fits all. The longest rule wins, then the one with the longer host, and a rule listed
     with both verdicts blocks. A URL that no rule fits gets the ``default``.
 
+    With ``canonical``, a URL is matched by its ``canonical_host`` and ``canonical_path``, so that
+    ``me@example.com.:80/x/../%65n/`` cannot slip past a rule for ``example.com/en/``. Rules are
+    taken, and addresses reported, as they are written.
+
     Rules without a host or a verdict are ignored, as are those that could fit no URL. Digests are
     joined on ``prefix_bytes`` bytes, and a prefix is salted once per ``key_rows`` expressions that
     have it; neither changes the result.
@@ -53,6 +86,7 @@ class UrlFilter:
     default: str = ALLOW
     prefix_bytes: int = 4
     key_rows: int = 1_000_000
+    canonical: bool = False
 
     def __post_init__(self) -> None:
         if self.default not in (ALLOW, BLOCK) or not 1 <= self.prefix_bytes <= 7:
@@ -67,7 +101,7 @@ class UrlFilter:
         addresses = compute_once(pages.select("page_id", "url"), **url_parts("url"))
         addresses = addresses.withColumn("page", F.xxhash64("page_id"))
         rules = self._hashed_rules()
-        expressions = self._hashed(_expand(addresses.select(_ADDRESS), rules))
+        expressions = self._hashed(_expand(addresses.select(_ADDRESS), rules, self.canonical))
         candidates = self._join(expressions.drop("expression"), rules.select("prefix", "rule"))
         confirmed = F.when(F.col("digest") == F.col("rule.digest"), F.col("rule.ranked"))
         winners = candidates.groupBy(_ADDRESS).agg(F.max(confirmed).alias("winner"))
@@ -116,28 +150,22 @@ class UrlFilter:
             return expressions.join(F.broadcast(rules), "prefix")
         if fits_broadcast(prefixes := rules.select("prefix")):
             expressions = expressions.join(F.broadcast(prefixes), "prefix", "semi")
-        salts = F.floor(F.count("*") / self.key_rows).alias("salts")
-        counted = materialize(expressions.groupBy("prefix").agg(salts).where("salts > 0"))
-        hot = F.broadcast(most_frequent(counted, "salts", _MAX_HOT_PREFIXES))
-        last_salt = F.nvl("salts", F.lit(0))
-
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            return rows.join(hot, "prefix", "left").withColumn("salt", salt).drop("salts")
-
-        copies = salted(rules, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
-        return salted(expressions, F.pmod("page", last_salt + 1)).join(copies, ["prefix", "salt"])
+        counted = expressions.groupBy("prefix").count().where(F.col("count") > self.key_rows)
+        hot = hot_keys(materialize(counted), "prefix", "count", self.key_rows)
+        expressions, rules = (with_salts(side, hot, "prefix") for side in (expressions, rules))
+        return salted_join(expressions, rules, "prefix", spread_by="page")
 
 
 def _lowered(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
-def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def _expand(addresses: DataFrame, rules: DataFrame, canonical: bool) -> DataFrame:
     """One row per ``expression`` of each address that has the shape of some rule."""
-    labels, closed = "size(split(host, '[.]'))", "endswith(path, '/')"
+    closed = "endswith(path, '/')"
     # Distinct lengths are few: n of them take rules with n * n / 2 characters.
     shapes = rules.selectExpr(
-        f"collect_set({labels}) AS labels",
+        "collect_set(size(split(host, '[.]'))) AS labels",
         f"collect_set(length(path)) FILTER (WHERE {closed}) AS at_slashes",
         f"collect_set(length(path)) FILTER (WHERE NOT {closed}) AS anywhere",
         f"min(verdict) FILTER (WHERE verdict NOT IN ('{ALLOW}', '{BLOCK}')) AS unknown",
@@ -148,10 +176,15 @@ def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     def fitting(lengths: list[int], test: str) -> str:
         return f"filter(cast(array({', '.join(map(str, lengths))}) AS array<int>), n -> {test})"
 
-    at_slashes = fitting(shapes.at_slashes, "substr(path, n, 1) = '/'")
-    anywhere = fitting(shapes.anywhere, "n <= length(path)")
-    at_dots = fitting(shapes.labels, f"n <= {labels}")
-    suffixes = addresses.selectExpr("*", f"explode({at_dots}) AS k")
+    site, route = F.col("host"), F.col("path")
+    if canonical:
+        longest = max([*shapes.at_slashes, *shapes.anywhere], default=0)
+        site, route = canonical_host(site), canonical_path(route, longest)
+    matched = compute_once(addresses, site=site, route=route)
+    at_slashes = fitting(shapes.at_slashes, "substr(route, n, 1) = '/'")
+    anywhere = fitting(shapes.anywhere, "n <= length(route)")
+    at_dots = fitting(shapes.labels, "n <= size(split(site, '[.]'))")
+    suffixes = matched.selectExpr("*", f"explode({at_dots}) AS k")
     prefixes = suffixes.selectExpr("*", f"explode(array_union({at_slashes}, {anywhere})) AS m")
-    expression = "concat(substring_index(host, '.', -k), left(path, m)) AS expression"
+    expression = "concat(substring_index(site, '.', -k), left(route, m)) AS expression"
     return prefixes.selectExpr(*addresses.columns, expression)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import frames
-from dockcast.llm.url_filter import ALLOW, BLOCK, UrlFilter
+from dockcast.llm.url_filter import ALLOW, BLOCK, UrlFilter, canonical_path
 from tests.llm.corpora import physical_plan
 
 CLASHING = "host path page rule verdict prefix digest expression key salt winner".split()
@@ -119,3 +120,40 @@ def test_empty_tables_and_unknown_verdicts(spark):
     assert_judged(UrlFilter(rules.limit(0)).judge(pages), given, [])
     with pytest.raises(ValueError, match="not 'deny'"):
         UrlFilter(rules.withColumn("verdict", F.lit("deny"))).judge(pages)
+
+
+def test_other_spellings_of_an_address_meet_its_rule(spark):
+    cases = {
+        "http://me:x@EXAMPLE.com.:8080/en/": "example.com/en/",
+        "http://www.example.com@example.com/en/": "example.com/en/",
+        "http://example.com//x/%2E%2e/./%65n/.": "example.com/en/",
+        "http://example.com" + "/a" * 100_000 + "/.." * 100_001 + "/en/": "example.com/en/",
+        "http://example.com/en/..": "com/",
+        "http://example.com/en%2F": "com/",
+        "http://a.com?x": "com/",
+        "http://" + "." * 200_000 + "x": None,
+        "": None,
+        None: None,
+    }
+    pages, rules = tables(spark, enumerate(cases), RULES)
+    judged = UrlFilter(rules, canonical=True).judge(pages).collect()
+    assert {row.url: row.rule for row in judged} == cases
+    assert all((row.host, row.path) == plain_verdict(row.url, [])[:2] for row in judged)
+
+
+def test_canonical_paths_equal_those_of_the_standard_library(spark):
+    def plain(path):
+        def unescaped(escape):
+            character = chr(int(escape[1], 16))
+            return character if re.fullmatch("[A-Za-z0-9._~-]", character) else escape[0]
+
+        path = re.sub("%([0-9a-fA-F]{2})", unescaped, path)
+        resolved = posixpath.normpath("/" + path.lstrip("/"))
+        return resolved + "/" * (resolved != "/" and path.endswith(("/", "/.", "/..")))
+
+    draw, pieces = random.Random(4), ["/", "/", "/.", "/..", "/a", "é+", ".", "%2e", "%", "%25"]
+    paths = ["/" + "".join(draw.choices(pieces, k=draw.randint(0, 8))) for _ in range(2_000)]
+    paths += ["", *(f"/x%{code:02X}" for code in range(256))]
+    rows = spark.createDataFrame([(path,) for path in paths], "path string")
+    found = rows.select(canonical_path("path", 99), canonical_path("path", 3)).collect()
+    assert found == [(plain(path), plain(path)[:3]) for path in paths]
