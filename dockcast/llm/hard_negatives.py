@@ -5,6 +5,9 @@ angles a and b from one reference, the angle between them is at least |a - b| an
 The cosines of the tightest such limits, times both norms and rounded outwards, enclose their inner
 product. A pair is multiplied out only if that interval overlaps a window of wanted scores.
 
+The same limits hold for a ring of rows at like angles from one reference, given the ranges of their
+angles and norms. An anchor therefore passes over whole rings before it bounds any single row.
+
 A window narrows as it fills: once it holds enough rows, its lower end rises to the last of them,
 both within a shard and from one wave of shards to the next.
 """
@@ -18,10 +21,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.frames import empty_table, materialize
+from dockcast.frames import empty_table, materialize, small_table
 from dockcast.llm.batches import as_lists
 from dockcast.llm.vectors import (
     SCORE_LIMIT,
@@ -32,15 +35,59 @@ from dockcast.llm.vectors import (
     row_norms,
     usable_vectors,
 )
+from dockcast.sources.store import save_table
 
 # Radians added to each side of an interval. Angles in single precision err by less than 1e-6.
 ANGLE_MARGIN = 1e-5
 # So many of a shard's most promising rows are scored first, to narrow the windows for the rest.
 LEAD_ROWS = 256
+RING_ROWS = 128
 
 _HITS = "anchor_id long, window int, vec_id long, score long"
 
 
+@dataclass(frozen=True)
+class AngleIndex:
+    """Stored ``rows`` of labelled vectors, each with its norm and its angles to ``directions``.
+
+    One index serves any number of mining runs, whatever their anchors and windows.
+    """
+
+    directions: np.ndarray
+    rows: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, references: int, sample_rows: int) -> AngleIndex:
+        """Index every usable row, with directions chosen among at most ``sample_rows`` of them."""
+        usable = _labelled(vectors)
+        sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+        points = as_matrix(sample.select("vector").toArrow()["vector"])
+        directions = spread_directions(points, references)
+        return cls(directions, materialize(with_angles(usable, directions)))
+
+    def updated(self, vectors: DataFrame) -> AngleIndex:
+        """The index with these rows in place of any with their ids. Only they are measured.
+
+        A row that is no longer usable, such as one whose label is now null, leaves the index.
+        """
+        kept = self.rows.join(vectors.select("vec_id"), "vec_id", "anti")
+        added = with_angles(_labelled(vectors), self.directions)
+        return AngleIndex(self.directions, materialize(kept.unionByName(added)))
+
+    def save(self, path: str) -> None:
+        """Store the index in a folder, which must not be the one that it was loaded from."""
+        listed, schema = [{"units": self.directions.tolist()}], "units array<array<double>>"
+        save_table(self.rows, f"{path}/rows")
+        save_table(small_table(self.rows.sparkSession, listed, schema), f"{path}/directions")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> AngleIndex:
+        """Read back what ``save`` stored."""
+        units = spark.read.parquet(f"{path}/directions").first().units
+        directions = np.array(units) if units else np.empty((0, 0))
+        return cls(directions, spark.read.parquet(f"{path}/rows"))
+
+
 @dataclass(frozen=True)
 class NegativeMiner:
     """Finds rows of another label that score almost as high with an anchor as a positive does.
@@ -79,12 +126,16 @@ class NegativeMiner:
         once, and shorter vectors are padded with zeros. A positive whose window is empty gives no
         row, and neither does an empty table. A positive's score must fit 64 bits.
         """
-        usable = usable_vectors(vectors.where(F.col("label").isNotNull()), "label")
-        sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(self.sample_rows)
-        points = as_matrix(sample.select("vector").toArrow()["vector"])
-        index = materialize(with_angles(usable, spread_directions(points, self.references)))
-        anchors = materialize(index.join(anchor_ids.select("vec_id"), "vec_id", "semi"))
-        fill = partial(_fill_windows, Shards.of(index, self.shard_rows), anchors)
+        return self.mine_index(anchor_ids, self.index(vectors))
+
+    def index(self, vectors: DataFrame) -> AngleIndex:
+        """The index that ``mine`` builds, to be kept for further runs."""
+        return AngleIndex.build(vectors, self.references, self.sample_rows)
+
+    def mine_index(self, anchor_ids: DataFrame, index: AngleIndex) -> DataFrame:
+        """Like ``mine``, for vectors whose angles are already stored."""
+        anchors = materialize(index.rows.join(anchor_ids.select("vec_id"), "vec_id", "semi"))
+        fill = partial(_fill_windows, Shards.of(index.rows, self.shard_rows), anchors)
 
         any_score = anchors.selectExpr(
             "vec_id AS anchor_id", "0 AS window", f"{-SCORE_LIMIT} AS low", f"{SCORE_LIMIT} AS high"
@@ -159,11 +210,45 @@ def score_bounds(
     least = np.abs(angles - own).max(axis=0, initial=0).astype(np.float64)
     # Beyond half a turn, the way round through the opposite direction is the shorter one.
     most = math.pi - np.abs(angles + own - math.pi).max(axis=0, initial=0).astype(np.float64)
-    lower = np.cos(np.minimum(most + ANGLE_MARGIN, math.pi)) - ANGLE_MARGIN**2
-    upper = np.cos(np.maximum(least - ANGLE_MARGIN, 0)) + ANGLE_MARGIN**2
+    lower, upper = _cosine_bounds(least, most)
     return np.floor(reach * lower), np.ceil(reach * upper)
 
 
+@dataclass(frozen=True)
+class Rings:
+    """A shard's rows in groups that have the same nearest direction, and like angles to it.
+
+    ``of_row`` is each row's ring. ``angles`` and ``norms`` hold the rings' least and greatest.
+    """
+
+    of_row: np.ndarray
+    angles: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, angles: np.ndarray, norms: np.ndarray, size: int = RING_ROWS) -> Rings:
+        """Rings of at most ``size`` rows. ``angles`` has one row per direction."""
+        nearest = angles.argmin(axis=0) if len(angles) else np.zeros(len(norms), np.int64)
+        order = np.lexsort((angles.min(axis=0, initial=math.pi), nearest))
+        opens = (np.arange(len(order)) - np.searchsorted(nearest[order], nearest[order])) % size == 0
+
+        def ranges(values: np.ndarray) -> np.ndarray:
+            ordered, starts = values[..., order].astype(np.float64), np.flatnonzero(opens)
+            return np.stack([end.reduceat(ordered, starts, -1) for end in (np.minimum, np.maximum)])
+
+        return cls((opens.cumsum() - 1)[order.argsort()], ranges(angles), ranges(norms))
+
+    def reaching(self, own_angles: np.ndarray, own_norm: float, windows: np.ndarray) -> np.ndarray:
+        """For each row, whether its ring may hold a score in any window of a low and a high."""
+        (near, far), own = self.angles, own_angles[:, None].astype(np.float64)
+        least = np.maximum(near - own, own - far).max(axis=0, initial=0)
+        most = np.minimum(own + far, 2 * math.pi - own - near).min(axis=0, initial=math.pi)
+        lower, upper = (own_norm * self.norms * cosine for cosine in _cosine_bounds(least, most))
+        lows, highs = windows.T[:, :, None]
+        overlaps = (np.ceil(upper.max(axis=0)) >= lows) & (np.floor(lower.min(axis=0)) <= highs)
+        return overlaps.any(axis=0)[self.of_row]
+
+
 def best_in_windows(
     ids: np.ndarray,
     bounds: tuple[np.ndarray, np.ndarray],
@@ -189,6 +274,17 @@ def best_in_windows(
         yield scored[inside][first], scores[inside][first]
 
 
+def _labelled(vectors: DataFrame) -> DataFrame:
+    return usable_vectors(vectors.where(F.col("label").isNotNull()), "label")
+
+
+def _cosine_bounds(least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest cosine of angles within these limits, allowing for rounding."""
+    lower = np.cos(np.minimum(most + ANGLE_MARGIN, math.pi)) - ANGLE_MARGIN**2
+    upper = np.cos(np.maximum(least - ANGLE_MARGIN, 0)) + ANGLE_MARGIN**2
+    return lower, upper
+
+
 def _fill_windows(
     shards: Shards, anchors: DataFrame, windows: DataFrame, size: int, same_label: bool
 ) -> DataFrame:
@@ -215,12 +311,15 @@ def _search_shard(
 ) -> Iterator[pa.RecordBatch]:
     ids, labels, norms = (shard[name].to_numpy() for name in ("vec_id", "label", "norm"))
     points, angles = as_matrix(shard["vector"]), as_matrix(shard["angles"]).T.copy()
+    rings = Rings.of(angles, norms)
 
     def hits_of(anchor: dict, vector: np.ndarray) -> Iterator[np.ndarray]:
-        wanted = (labels == anchor["label"]) == same_label
-        rows = np.flatnonzero(wanted & (ids != anchor["vec_id"]))
-        reach, windows = norms[rows] * anchor["norm"], np.array(anchor["windows"])
-        bounds = score_bounds(np.float32(anchor["angles"]), angles.take(rows, axis=1), reach)
+        own_angles, windows = np.float32(anchor["angles"]), np.array(anchor["windows"])
+        rows = np.flatnonzero(rings.reaching(own_angles, anchor["norm"], windows[:, 1:]))
+        wanted = (labels[rows] == anchor["label"]) == same_label
+        rows = rows[wanted & (ids[rows] != anchor["vec_id"])]
+        reach = norms[rows] * anchor["norm"]
+        bounds = score_bounds(own_angles, angles.take(rows, axis=1), reach)
 
         def score(chosen: np.ndarray) -> np.ndarray:
             return exact_products(vector[None], points[rows[chosen]], reach[None, chosen])[0]

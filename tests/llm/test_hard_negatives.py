@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockcast.llm import hard_negatives as mining
-from dockcast.llm.hard_negatives import NegativeMiner
+from dockcast.llm.hard_negatives import AngleIndex, NegativeMiner, Rings
 from dockcast.llm.vectors import row_norms
 
 CLASHING = "shard tile visits norm angles windows window rank score low high anchor_id".split()
@@ -43,6 +43,12 @@ def bounds_of(points, anchor, references=16):
     return mining.score_bounds(angles[anchor], angles.T, norms * norms[anchor])
 
 
+def rows_in_reach(points, window, references=16, size=mining.RING_ROWS):
+    angles = mining.angles_to(mining.spread_directions(points[::-1], references), points)
+    norms = row_norms(points)
+    return Rings.of(angles.T, norms, size).reaching(angles[0], norms[0], np.array([window]))
+
+
 @pytest.mark.parametrize("spread", [3, 2**29])
 def test_many_shards_with_ties_a_hot_vector_and_a_hot_label(spark, spread):
     draw = np.random.default_rng(11)
@@ -105,3 +111,36 @@ def test_clusters_outside_the_window_are_never_multiplied(low, high, clusters):
     inside = ids[(scores >= window[0]) & (scores <= window[1])]
     assert len(found) == 10 and found.tolist() == sorted(inside, key=lambda i: -scores[i])[:10]
     assert len(asked) <= len(points) * clusters / len(centres)
+
+
+@settings(max_examples=300)
+@given(
+    st.lists(st.tuples(*[st.integers(-3, 3)] * 3), min_size=1, max_size=12),
+    st.sampled_from([1, 1_000_003, 2**28]),
+    st.integers(0, 4),
+    st.integers(1, 5),
+)
+def test_no_ring_is_passed_over_that_holds_a_wanted_score(directions, scale, references, size):
+    rows = [[x * scale + place % 2 for x in own] for place, own in enumerate(directions * 2)]
+    points = np.array(rows)
+    for row, score in enumerate(points @ points[0]):
+        assert rows_in_reach(points, [score, score], references, size)[row]
+
+
+def test_the_rings_of_other_clusters_are_passed_over():
+    draw = np.random.default_rng(3)
+    centres, cluster = draw.normal(0, 100, (12, 32)), np.arange(6_000) % 12
+    points = (centres[cluster] + draw.normal(0, 5, (6_000, 32))).astype(np.int64)
+    best = (points @ points[0]).max()
+    assert set(cluster[rows_in_reach(points, [best * 8 // 10, best])]) == {0}
+
+
+def test_a_saved_index_takes_new_relabelled_and_withdrawn_rows(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    old = [(i, "abc"[i % 3], draw.integers(-9, 9, 4).tolist()) for i in range(60)]
+    new = [(i, "ab"[i % 2], draw.integers(-9, 9, 6).tolist()) for i in range(50, 90)]
+    miner, anchors = NegativeMiner(positives=2, negatives=3), range(1, 90, 7)
+    miner.index(table(spark, old)).save(str(tmp_path))
+    index = AngleIndex.load(spark, str(tmp_path)).updated(table(spark, [*new, (0, None, [1])]))
+    mined = miner.mine_index(index.rows.where(F.col("vec_id").isin(*anchors)), index)
+    assert sorted(mined.collect()) == plain_triples(anchors, old[1:50] + new, miner)
