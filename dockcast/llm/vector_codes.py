@@ -56,22 +56,39 @@ class Codebooks:
         and further columns are ignored. Vectors are padded with zeros to the least length that
         holds them all and divides by ``positions``. Without rows there are no entries.
         """
-        usable = usable_vectors(vectors).withColumn("vector", _whole("vector"))
-        count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-        width = math.ceil((longest or 0) / positions)
+        usable, count, longest = _training_rows(vectors)
+        width = math.ceil(longest / positions)
         seeds = usable.orderBy("vec_id").limit(size).toArrow().sort_by("vec_id")
         books = cls(_parts(as_matrix(seeds["vector"], positions * width), positions))
-        if not width:
-            return books
-        spark = vectors.sparkSession
+        return books._trained(usable, count, rounds)
+
+    def refined(self, vectors: DataFrame, rounds: int) -> Codebooks:
+        """Go on training, on the same rows or on newer ones, by the rules of ``fit``.
+
+        Rounds add up: two after two give what four give at once, so a long training can be saved
+        and resumed. Without rows or entries nothing changes. No vector may outgrow the codebooks.
+        """
+        usable, count, longest = _training_rows(vectors)
+        positions, size, width = self.entries.shape
+        if size and longest > positions * width:
+            raise ValueError(f"The codebooks hold {positions * width} components, not {longest}")
+        return self._trained(usable, count, rounds)
+
+    def _trained(self, usable: DataFrame, count: int, rounds: int) -> Codebooks:
+        """A round that moves no entry would only be repeated, and so is the last."""
+        if not count or not self.entries.size:
+            return self
+        spark, (positions, _, width) = usable.sparkSession, self.entries.shape
         needed = count * positions * width // BUCKET_COMPONENTS
         buckets = max(spark.sparkContext.defaultParallelism, needed)
         owner_rows = math.ceil(count * positions / buckets / OWNERS_PER_BUCKET)
-        members = homeless_parts(usable, positions, width)
+        books, members = self, homeless_parts(usable, positions, width)
         with MemberTable.temporary(spark, buckets, owner_rows) as table:
             for _ in range(rounds):
                 members = table.settle(members.withColumn("nearest", books.nearest_entry()))
-                books = books.moved_to_means(members)
+                before, books = books, books.moved_to_means(members)
+                if np.array_equal(before.entries, books.entries):
+                    break
         return books
 
     def nearest_entry(self) -> Column:
@@ -228,6 +245,13 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left - right) ** 2).sum(axis=1)
 
 
+def _training_rows(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The usable rows, their number, and the length of the longest vector."""
+    usable = usable_vectors(vectors).withColumn("vector", _whole("vector"))
+    count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return usable, count, longest or 0
+
+
 def _whole(vector: Column | str) -> Column:
     failure = F.raise_error(F.lit("A component exceeds 64 bits; scale the vectors down"))
     return F.transform(vector, lambda x: F.nvl(x.try_cast("long"), failure))

@@ -92,3 +92,19 @@ def test_members_are_summed_in_place_and_only_movers_are_shuffled(spark):
         assert moving.agg(F.count("*"), F.max("entry")).first() == (600, 18)
         in_place, shuffled = physical_plan(moving).split("Exchange")
         assert "Filter NOT" in shuffled and "Filter (" in in_place
+
+
+def test_training_resumes_from_saved_codebooks_and_ends_when_nothing_moves(
+    spark, tmp_path, monkeypatch
+):
+    vectors = dict(enumerate([x, -x] for x in (0, 1, 2, 9, 20, 21, 40)))
+    rows, rounds, settle = table(spark, vectors.items()), [], MemberTable.settle
+    Codebooks.fit(rows, positions=2, size=2, rounds=1).save(spark, str(tmp_path))
+    started = Codebooks.load(spark, str(tmp_path))
+    monkeypatch.setattr(MemberTable, "settle", lambda *own: rounds.append(1) or settle(*own))
+    finished = started.refined(rows, rounds=49).entries.tolist()
+    assert started.entries.tolist() != finished == plain_codes(vectors, 2, 2, 50)[0]
+    assert len(rounds) < 5
+    assert started.refined(rows.limit(0), rounds=1) is started
+    with pytest.raises(ValueError, match="not 3"):
+        started.refined(table(spark, [(1, [1, 2, 3])]), rounds=1)
