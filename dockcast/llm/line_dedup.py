@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ WORD = re.compile(r"\S+[^\S\n]*\n?")
 
 # Kinds of units. Anchors and windows are placed in words, the others in code points.
 DOCUMENT, BLOCK, SENTENCE, ANCHOR, WINDOW = range(5)
+UNIT_NAMES = {DOCUMENT: "document", BLOCK: "block", SENTENCE: "sentence", WINDOW: "window"}
 # An occurrence is the only one of its unit, the earliest of several, or a later one.
 ALONE, EARLIEST, LATER = range(3)
 
@@ -43,8 +45,8 @@ ALONE, EARLIEST, LATER = range(3)
 IDENTITY = ["digest", "size"]
 WINDOW_COLUMNS = "doc_id long, rank double, digest long, standing byte, start int"
 UNIT_COLUMNS = f"{WINDOW_COLUMNS}, end int, size int, kind int"
-RESULT = "doc_id long, text string, n_removed long, removed_chars long"
-SPANS = "array<struct<start: int, end: int>>"
+RESULT = "doc_id long, text string, n_removed long, removed_chars long, n_kept_repeats long"
+SPANS = "array<struct<start: int, end: int, unit: string>>"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +58,8 @@ class Units:
     ``min_block`` normalised characters. A run of repeated sentences goes if it has ``min_passage``
     of them and one sentence of ``min_sentence``. Any repeat of ``min_words`` words goes whole,
     wherever it begins and ends, and so does a copy of a document of any length.
+
+    With ``blocks_only``, nothing but whole lines or paragraphs is compared or removed.
     """
 
     block: str = LINE
@@ -63,6 +67,7 @@ class Units:
     min_sentence: int = 40
     min_passage: int = 100
     min_words: int = 50
+    blocks_only: bool = False
 
     def of(self, text: str) -> Iterator[tuple[str, int, int, int]]:
         """Normalised text, start, end and kind of each unit but the windows."""
@@ -76,31 +81,38 @@ class Units:
             if whole:
                 blocks.append(whole)
                 yield whole, first, last, BLOCK
-            if len(spans) > 1:
+            if len(spans) > 1 and not self.blocks_only:
                 for sentence, (start, end) in zip(sentences, spans):
                     yield sentence, start, end, SENTENCE
-        if text:
+        if text and not self.blocks_only:
             # No other unit holds a line break, so a document equals only documents.
             yield " ".join(blocks) + "\n", 0, len(text), DOCUMENT
 
-    def removals(self, text: str, repeats: list[dict]) -> list[tuple[int, int]]:
+    def anchors_of(self, text: str) -> list[tuple[int, int, int]]:
+        """The anchors of a text's windows, each with the range of windows that have it."""
+        return [] if self.blocks_only else anchors(_words(text), self.min_words)
+
+    def removals(self, text: str, repeats: list[dict]) -> list[tuple[int, int, str]]:
         """The disjoint spans to cut from a text, given its repeated units in order of start."""
         placed = [(unit["start"], unit["end"], unit) for unit in repeats if unit["kind"] != WINDOW]
-        spans = [(start, end) for start, end, unit in placed if unit["kind"] == DOCUMENT]
+        spans = [(start, end, DOCUMENT) for start, end, unit in placed if unit["kind"] == DOCUMENT]
         blocks = [unit for unit in repeats if unit["kind"] == BLOCK]
         padded = [(unit["start"], BLANK.match(text, unit["end"]).end(), unit) for unit in blocks]
-        for start, _, run in _touching(padded):
+        for *_, run in _touching(padded):
             if sum(unit["size"] + 1 for unit in run) - 1 >= self.min_block:
-                spans.append((start, run[-1]["end"]))
+                pieces = [[unit] for unit in run] if self.blocks_only else [run]
+                spans += [(own[0]["start"], own[-1]["end"], BLOCK) for own in pieces]
         if passages := [(unit["start"], unit["end"]) for unit in repeats if unit["kind"] == WINDOW]:
             words = [word.span() for word in WORD.finditer(text)]
-            spans += [(words[start][0], words[end - 1][1]) for start, end in passages]
-        for start, end, run in _touching(placed):
+            spans += [(words[start][0], words[end - 1][1], WINDOW) for start, end in passages]
+        for start, end, run in _touching([] if self.blocks_only else placed):
             longest = max(unit["size"] for unit in run)
             if end - start >= self.min_passage and longest >= self.min_sentence:
-                spans.append((start, end))
-        merged = _touching([(*span, None) for span in sorted(spans)])
-        return [(start, _before_line_break(text, start, end)) for start, end, _ in merged]
+                spans.append((start, end, SENTENCE))
+        return [
+            (start, _before_line_break(text, start, end), _finest_needed(text, start, end, pieces))
+            for start, end, pieces in _touching([(*span[:2], span) for span in sorted(spans)])
+        ]
 
 
 def normalize(unit: str) -> str:
@@ -113,11 +125,14 @@ def remove_repeats(
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, and what was ``removed`` from it.
 
-    ``removed`` lists ``(start, end)`` in code points of the original text; ``n_removed`` and
-    ``removed_chars`` sum it up. Of equal units, the one with the lowest ``rank`` (a number per
-    document, null last) stays, then the lowest ``doc_id``, then the first in its text. A later copy
-    of a whole document is thus emptied but keeps its row, and a long loop of the same words shrinks
-    to its first turn.
+    ``removed`` lists ``start`` and ``end`` in code points of the original text, and the finest
+    ``unit`` that the span needs: ``document``, ``block``, ``sentence`` or ``window``. ``n_removed``
+    and ``removed_chars`` sum it up, and ``n_kept_repeats`` counts the repeated lines or paragraphs
+    that were too short to go.
+
+    Of equal units, the one with the lowest ``rank`` (a number per document, null last) stays, then
+    the lowest ``doc_id``, then the first in its text. A later copy of a whole document is thus
+    emptied but keeps its row, and a long loop of the same words shrinks to its first turn.
 
     A null or empty text comes back empty, and texts of any length are read whole. Rows without an
     id are left out, rows that share one count once, further columns matter only to ``rank``, and no
@@ -136,7 +151,7 @@ def remove_repeats(
                     (row, xxh3_64_intdigest(unit.encode()) - 2**63, start, end, len(unit), kind)
                     for unit, start, end, kind in units.of(text)
                 ]
-                found += [(row, *own, 0, ANCHOR) for own in anchors(_words(text), units.min_words)]
+                found += [(row, *own, 0, ANCHOR) for own in units.anchors_of(text)]
             rows, digest, start, end, size, kind = np.array(found, np.int64).reshape(-1, 6).T
             yield _occurrences(batch, rows, digest, start=start, end=end, size=size, kind=kind)
 
@@ -153,17 +168,18 @@ def remove_repeats(
             yield _occurrences(batch, rows, digest, start=start)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+        span_lists = pa.list_(pa.struct({"start": "int32", "end": "int32", "unit": "string"}))
         for batch in text_slices(batches):
-            originals = batch["text"].to_pylist()
-            removed = list(map(units.removals, originals, _listed(batch["repeats"])))
+            originals, repeats = batch["text"].to_pylist(), list(_listed(batch["repeats"]))
+            removed = list(map(units.removals, originals, repeats))
             kept = list(map(_without, originals, removed))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text": pa.array(kept, batch["text"].type),
                     "n_removed": [len(spans) for spans in removed],
-                    "removed_chars": [sum(end - start for start, end in own) for own in removed],
+                    "removed_chars": [len(old) - len(new) for old, new in zip(originals, kept)],
+                    "n_kept_repeats": list(map(_kept_blocks, repeats, removed)),
                     "removed": pa.array(removed, span_lists),
                 }
             )
@@ -171,12 +187,15 @@ def remove_repeats(
     with scratch_tables(docs.sparkSession) as store, _shuffles_released(docs.sparkSession):
         scan = spread(texts)
         repeated = store(_repeated(scan.mapInArrow(digests, UNIT_COLUMNS), IDENTITY))
-        anchored = F.col("kind") == ANCHOR
+        anchored, is_later = F.col("kind") == ANCHOR, F.col("standing") == LATER
+        copy = is_later & (F.col("kind") == DOCUMENT)
         # One document's ranges and repeats are bounded by its text.
         bounds = F.flatten(F.collect_list(F.array("start", "end"))).alias("ranges")
-        ranges = store(repeated.where(anchored).groupBy("doc_id").agg(bounds))
+        by_document = repeated.where(anchored | copy).groupBy("doc_id")
+        ranges = by_document.agg(bounds, F.bool_or(copy).alias("copy"))
+        # A later copy goes whole, and the earliest has all its windows.
+        ranges = store(ranges.where("NOT copy").drop("copy"))
         hashed = scan.join(broadcast_if_small(ranges), "doc_id").mapInArrow(windows, WINDOW_COLUMNS)
-        is_later = F.col("standing") == LATER
         passages = _passages(_repeated(hashed, ["digest"]).where(is_later), units.min_words)
         later = repeated.where(is_later & ~anchored).select(passages.columns).union(passages)
         listed = F.sort_array(F.collect_list(F.struct("start", "end", "size", "kind")))
@@ -269,6 +288,23 @@ def _before_line_break(text: str, start: int, end: int) -> int:
     return end
 
 
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
+def _finest_needed(text: str, start: int, end: int, pieces: list[tuple[int, int, int]]) -> str:
+    """The first kind whose pieces, with those of coarser kinds, leave only blanks of a span."""
+    *coarser, finest = sorted({kind for _, _, kind in pieces})
+    for kind in coarser:
+        own = [(first - start, last - start, None) for first, last, of in pieces if of <= kind]
+        if not _without(text[start:end], _touching(own)).strip():
+            return UNIT_NAMES[kind]
+    return UNIT_NAMES[finest]
+
+
+def _kept_blocks(repeats: list[dict], spans: list[tuple]) -> int:
+    """How many of the repeated blocks start outside all spans."""
+    edges = [edge for span in spans for edge in span[:2]]
+    starts = (unit["start"] for unit in repeats if unit["kind"] == BLOCK)
+    return sum(bisect_right(edges, start) % 2 == 0 for start in starts)
+
+
+def _without(text: str, spans: list) -> str:
+    edges = [0, *(edge for span in spans for edge in span[:2]), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
+from dockcast import frames
 from dockcast.llm.line_dedup import PARAGRAPH, Units, remove_repeats
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, odd_documents, prose
 
@@ -37,7 +39,7 @@ def test_lines_equal_a_sequential_pass_and_offsets_restore_the_rest(spark):
         kept = "" if words in seen else kept
         seen.add(words)
         row = found[doc_id]
-        gone = {place for start, end in row.removed for place in range(start, end)}
+        gone = {place for start, end, _ in row.removed for place in range(start, end)}
         assert row.text == kept == "".join(c for i, c in enumerate(text) if i not in gone)
         assert (row.n_removed, row.removed_chars) == (len(row.removed), len(gone))
 
@@ -67,7 +69,9 @@ def test_a_line_that_loses_its_end_keeps_its_break(spark):
     assert remaining(spark, passage, *texts) == [passage, *expected]
 
 
-def test_windows_equal_a_sequential_pass(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 0], ids=["broadcast", "shuffled"])
+def test_windows_equal_a_sequential_pass(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(3)
     stock = prose(1, 1500).lower().replace(".", "").split() + ["la"] * 70 + ["tra", "li"] * 40
     texts, expected, seen = [], [], set()
@@ -114,6 +118,32 @@ def test_rank_decides_which_copy_stays(spark):
     assert remaining(spark, *[line] * 4, rank=rank) == ["", "", line, ""]
 
 
+def test_spans_name_their_unit_and_short_repeats_are_counted(spark):
+    lines, passage = f"{prose(1, 40)}\n{prose(2, 40)}\n", prose(3, 60)
+    words = prose(4, 80).lower().replace(".", "").split()
+    first = f"{lines}Menu\nOne. {passage} Two.\n{' '.join(words)}"
+    pasted = f"Menu\nThree. {passage} Four.", f"five {' '.join(words[10:70])} six"
+    texts = first, first, f"{lines}Own", *pasted
+    found = by_id(remove_repeats(documents(spark, enumerate(texts))))
+    units = [[span.unit for span in found[doc_id].removed] for doc_id in range(5)]
+    assert units == [[], ["document"], ["block"], ["sentence"], ["window"]]
+    assert [found[doc_id].n_kept_repeats for doc_id in range(5)] == [0, 0, 0, 1, 0]
+
+
+def test_blocks_alone_equal_a_sequential_pass_and_spare_pasted_passages(spark):
+    draw = random.Random(1)
+    stock = [f"Start {n}. {prose(n % 3, 60)}" for n in range(40)] + ["Hi", "HI ", "", " "]
+    texts = ["\n".join(draw.choices(stock, k=draw.randint(1, 5))) for _ in range(60)]
+    expected, seen = [], set()
+    for text in texts:
+        expected.append("")
+        for line in text.splitlines(keepends=True):
+            key = tuple(line.lower().split())
+            expected[-1] += "" if key and key in seen else line
+            seen.add(key)
+    assert remaining(spark, *texts, units=Units(min_block=0, blocks_only=True)) == expected
+
+
 def test_odd_rows(spark):
     found = by_id(remove_repeats(odd_documents(spark)))
     assert {doc_id: row.text for doc_id, row in found.items()} == ODD_DOCUMENTS | {7: ""}
