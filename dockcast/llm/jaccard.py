@@ -35,6 +35,7 @@ from dockcast.frames import Store, broadcast_if_small, lookup_side, materialize,
 from dockcast.llm.batches import as_lists, text_slices
 from dockcast.llm.components import component_roots
 from dockcast.llm.corpus import distinct_documents, document_texts, most_frequent
+from dockcast.llm.salting import SALTS, hot_keys, salted_join, with_salts
 from dockcast.llm.shingles import overlap_counts, shingle_sets
 
 # A task looks for frequent shingles among this many at a time.
@@ -50,7 +51,8 @@ class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a similarity of ``threshold``.
 
     The other settings bound memory and never change a result: the documents and shingles that a
-    block holds on average, and the number of frequent shingles that are broadcast.
+    block holds on average, the number of frequent shingles that are broadcast, and the documents
+    that one task joins on a single shingle.
     """
 
     width: int = 5
@@ -58,6 +60,7 @@ class JaccardJoin:
     block_rows: int = 512
     block_entries: int = 500_000
     frequent_shingles: int = 2**19
+    key_rows: int = 8_192
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -175,7 +178,10 @@ class JaccardJoin:
         count = F.count("*").alias("n")
         entries = rows.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
         columns = entries.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), count)
-        entries = store(entries.join(store(columns.where("n > 1").drop("n")), "shingle"))
+        shared = store(columns.where("n > 1"))
+        hot = hot_keys(shared, "shingle", "n", self.key_rows)
+        entries, shared = (with_salts(side, hot, "shingle") for side in (entries, shared.drop("n")))
+        entries = store(salted_join(entries, shared, "shingle", spread_by="doc_id"))
         anchored = entries.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), count)
         described = anchored.join(rows.select("doc_id", "size", "copies", "quorum"), "doc_id")
         return entries.drop("anchor"), store(described.where("n >= quorum").drop("n"))
@@ -229,11 +235,11 @@ class JaccardJoin:
         most_shared = f"least(size - at + {LEAST_QUORUM - 1} + size div {SHINGLES_PER_VOTE}, size)"
         reach = F.expr(f"{most_shared} * {above + below} div {above} - size")
         entries = entries.join(broadcast_if_small(rows), "doc_id").withColumn("reach", reach)
-        others = entries.groupBy("shingle", F.col("block").alias("other")).agg(
+        others = entries.groupBy("shingle", SALTS, F.col("block").alias("other")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), count
         )
         return (
-            entries.join(store(others), "shingle")
+            salted_join(entries, store(others), "shingle", spread_by="doc_id")
             .where("least_size <= reach AND size <= most_reach AND (other != block OR n > 1)")
             .groupBy("doc_id", "copies", "quorum", "block", "other")
             .agg(count)

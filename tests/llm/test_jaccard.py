@@ -49,7 +49,10 @@ def drifting_copies() -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("width", "percent", "limits"),
-    [(4, 85, {}), (2, 60, {"block_rows": 9, "block_entries": 300, "frequent_shingles": 20})],
+    [
+        (4, 85, {}),
+        (2, 60, {"block_rows": 9, "block_entries": 300, "frequent_shingles": 20, "key_rows": 5}),
+    ],
 )
 def test_components_and_links_equal_all_pairs(spark, monkeypatch, width, percent, limits):
     if limits:
@@ -74,7 +77,7 @@ def test_a_large_group_is_connected_without_multiplying_all_its_tiles(spark, mon
         return multiply(join, whole, tiles, store)
 
     monkeypatch.setattr(JaccardJoin, "_multiply", counted)
-    join = JaccardJoin(width=3, threshold=0.8, block_rows=8)
+    join = JaccardJoin(width=3, threshold=0.8, block_rows=8, key_rows=50)
     found = join.components(documents(spark, texts.items()), count_links=False)
     expected = [row[:3] for row in plain_components(texts, 3, 80)]
     assert sorted(map(tuple, found.collect())) == expected
