@@ -22,6 +22,8 @@ from dockcast.streaming.clock import Clock, ClockedJob
 
 log = logging.getLogger(__name__)
 
+_ID_FIELDS = {"point_id": "bigint", "arrived": "bigint", "batch": "bigint"}
+
 
 class AlertEventStream(ClockedJob):
     """Log when each alert on a metric opens, is extended or shortened, closes or is cancelled.
@@ -30,8 +32,9 @@ class AlertEventStream(ClockedJob):
     later point has arrived. Events are appended to ``alert_events/events``, by the day of their
     check, and never change. A point counts however late it is: it causes new events.
 
-    Spark's state holds only the ids of the points. A batch reads the stored sums of the days that
-    its points were measured on, and takes the alerts that it may change from the log itself.
+    The stream has no Spark state, so it can run without end. A batch reads the stored sums of the
+    days that its points were measured on, and takes the alerts that it may change from the log
+    itself. The ids of earlier points are opened only for a point that may be a redelivery.
     """
 
     def __init__(
@@ -47,20 +50,27 @@ class AlertEventStream(ClockedJob):
         self._periods = sorted(set(periods))
         settings = {"policy": asdict(self._policy), "periods": self._periods}
         super().__init__(spark, output_dir, "alert_events", **settings)
-        self._sums, self._events = (
+        layouts = {"point_ids": _ID_FIELDS, "sums": SUM_FIELDS, "events": EVENT_FIELDS}
+        self._ids, self._sums, self._events = (
             AppendLog(spark, f"{self.folder}/{name}", ddl({**fields, "day": "string"}), "day")
-            for name, fields in (("sums", SUM_FIELDS), ("events", EVENT_FIELDS))
+            for name, fields in layouts.items()
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        timed = arrivals.withColumn("arrived", second_number("received_at"))
-        watched = timed.where((F.col("metric") == self._policy.metric) & is_finite("value"))
-        points = watched.dropDuplicates(["point_id"]).select("deployment", "ts", "value", "arrived")
-        return points.unionByName(timed.select("arrived"), allowMissingColumns=True)
+        watched = (F.col("metric") == self._policy.metric) & is_finite("value")
+        # Other rows lose their time of measuring, and only move the clock.
+        times = {"ts": F.when(watched, F.col("ts")), "arrived": second_number("received_at")}
+        return arrivals.withColumns(times).select("point_id", "deployment", "value", *times)
 
     def advance(self, batch: DataFrame, batch_id: int, clock: Clock) -> Clock:
-        batch = batch.withColumn("arrived", F.greatest("arrived", F.lit(clock.now)))
-        sums = alerting.check_sums(batch.dropna(subset="ts"), self._periods)
+        arrival_day = period_label(time_of_second(F.col("arrived")), "day")
+        filed = {"batch": F.lit(batch_id).cast("bigint"), "day": arrival_day}
+        points = batch.dropna(subset="ts").withColumns(filed)
+        fresh, batch = (
+            rows.withColumn("arrived", F.greatest("arrived", F.lit(clock.now)))
+            for rows in (self._unseen(points, batch_id, clock), batch)
+        )
+        sums = alerting.check_sums(fresh, self._periods)
         sums = sums.withColumn("day", period_label(time_of_second(F.col("start")), "day"))
         # A point is known within one period, and the alert that it prolongs closes in the next.
         settles = F.greatest("arrived", second_number("ts")) + 2 * self._periods[-1]
@@ -70,8 +80,9 @@ class AlertEventStream(ClockedJob):
         steps = [
             partial(clock.advanced, work, due="settles"),
             partial(self._sums.append, sums, batch_id),
+            partial(self._ids.append, points.select(*_ID_FIELDS, "day"), batch_id),
         ]
-        after, days = concurrently(self.spark, steps)
+        after, days, _ = concurrently(self.spark, steps)
 
         days = {*days, *clock.waiting}
         flips = alerting.breach_flips(self._sums.read(days), self._policy, clock.now, after.now)
@@ -84,6 +95,19 @@ class AlertEventStream(ClockedJob):
     def result(self) -> DataFrame:
         return self._events.read().drop("day")
 
+    def _unseen(self, points: DataFrame, batch_id: int, clock: Clock) -> DataFrame:
+        """Each point once, unless an earlier batch had it.
+
+        A redelivery repeats the time of its first arrival, which the clock must then have reached.
+        """
+        behind = points.where(F.col("arrived") <= clock.now)
+        reach = behind.agg(F.collect_set("day"), F.min("arrived"), F.max("arrived"))
+        days, first, last = reach.first()
+        if days:
+            earlier = F.col("arrived").between(first, last) & (F.col("batch") < batch_id)
+            points = points.join(self._ids.read(days).where(earlier), "point_id", "anti")
+        return points.select("point_id", "deployment", "ts", "value", "arrived").distinct()
+
     def _standing(self, days: Collection[str], clock: Clock) -> DataFrame:
         """At least the alerts that reach into the days with work, or any later day.
 

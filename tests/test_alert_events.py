@@ -94,9 +94,10 @@ def test_events_are_stored_once_as_time_passes_despite_stops(spark, tmp_path):
     due = [event for event in expected if event["checked_at"] <= points[399]["received_at"]]
     assert_same_rows(job.result(), due)
 
-    land(tmp_path / "landing", points[400:])
+    land(tmp_path / "landing", points[400:] + points[20:400:3])
     assert_same_rows(job.run(landing, files_per_batch=1, final=True), expected)
     assert written and all(path.exists() for path in written)
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))
 
 
 def test_overtaken_files_still_replay_to_the_right_alerts(spark, tmp_path):
