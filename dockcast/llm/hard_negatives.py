@@ -230,7 +230,8 @@ class Rings:
         """Rings of at most ``size`` rows. ``angles`` has one row per direction."""
         nearest = angles.argmin(axis=0) if len(angles) else np.zeros(len(norms), np.int64)
         order = np.lexsort((angles.min(axis=0, initial=math.pi), nearest))
-        opens = (np.arange(len(order)) - np.searchsorted(nearest[order], nearest[order])) % size == 0
+        places = np.arange(len(order)) - np.searchsorted(nearest[order], nearest[order])
+        opens = places % size == 0
 
         def ranges(values: np.ndarray) -> np.ndarray:
             ordered, starts = values[..., order].astype(np.float64), np.flatnonzero(opens)
