@@ -27,6 +27,8 @@ from dockcast.sources.store import BATCH, PartitionedTable
 
 CELL = "cell"
 STATION_BUCKETS = 8
+# A cell of up to so many stations, or about three million hours, is built by one task.
+TASK_STATIONS = 4_096
 
 _MONTH = "ride_month"
 _DIGEST = "ride_digest"
@@ -101,7 +103,7 @@ class SeriesTable:
     def _record(
         self, summaries: DataFrame, batches: Collection[str]
     ) -> tuple[PartitionedTable, DataFrame]:
-        """Store the summaries, and bring the ledger in line with them and with any stopped merge."""
+        """Store the summaries, and enter them and those of any stopped merge in the ledger."""
         path = self._cells.path
         note = f"{path}_unrecorded"
         pending = {*read_note(self.spark, note).splitlines(), *batches}
@@ -123,16 +125,17 @@ class SeriesTable:
         return stored, ledger.read()
 
     def _sources(self, ledger: DataFrame, frequencies: Sequence[str]) -> list[Row]:
-        """Per cell, a digest of all that it depends on, and the batches and months of its rides."""
+        """Per cell, a digest of all that it depends on, its size, and where its rides lie."""
         parts = []
         for name in frequencies:
             rides = _in_cell_months(ledger, name).withColumn(CELL, self._cell(name, "cell_month"))
             ends = self._ends(ledger, name).withColumn(_DIGEST, row_digest(*HOUR_KEY))
             parts.append(rides.unionByName(ends, allowMissingColumns=True))
         cells = reduce(DataFrame.unionByName, parts).groupBy(CELL)
-        # One row per folder of the table.
+        # One row per folder of the table. The rows without a batch are each station's two ends.
         return cells.agg(
             F.sum(_DIGEST).cast("string").alias("digest"),
+            F.expr(f"count_if({BATCH} IS NULL) div 2").alias("stations"),
             F.collect_set(BATCH).alias("batches"),
             F.collect_set(_MONTH).alias("months"),
         ).collect()
@@ -149,6 +152,9 @@ class SeriesTable:
             .unionByName(self._ends(ledger, frequency), allowMissingColumns=True)
             .where(F.col(CELL).isin([row[CELL] for row in own]))
         )
+        if own and max(row.stations for row in own) <= TASK_STATIONS:
+            # This one shuffle then serves every later step, and gives one file per cell.
+            summaries = summaries.repartition(len(own), CELL)
         return self.fill(self.measures.combine(summaries, [CELL, *HOUR_KEY]), frequency)
 
     def _ends(self, ledger: DataFrame, frequency: str) -> DataFrame:

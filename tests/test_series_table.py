@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from dockcast.frames import small_table
+from dockcast.operators import series_table
 from dockcast.operators.demand import RIDE_MEASURES, busy_hours, in_periods
 from dockcast.operators.series_table import hourly_summaries
 from dockcast.plans.stages import demand_table
@@ -89,5 +90,6 @@ def test_the_next_merge_finishes_a_stopped_one_even_with_other_buckets(
         merge(table, rows, ["a"])
     rows.append(departure("A", "2024-02-01 03:00", "b"))
     table = demand_table(spark, str(tmp_path), buckets=1)
+    monkeypatch.setattr(series_table, "TASK_STATIONS", 2)
     merge(table, rows, ["b"])
     assert_as_if_built_at_once(table, rows)
