@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.resample import Measures, fill_gaps
-from dockcast.operators.series_table import CELL, STATION_BUCKETS, SeriesTable, hourly_summaries
+from dockcast.operators.series_table import CELL, SeriesTable, hourly_summaries
 from dockcast.schemas import HOUR_START, STATION, ddl
 from dockcast.sources.store import BATCH
 
@@ -33,7 +33,7 @@ class DemandTable:
     A merge rewrites only the cells in which a ride or the end of a station's series has changed.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = STATION_BUCKETS):
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None):
         self._series = SeriesTable(
             spark, output_dir, "demand", ddl(HOUR_FIELDS), MEASURES, _with_empty_hours, buckets
         )

@@ -26,7 +26,7 @@ from dockcast.sources.folders import read_note, write_note
 from dockcast.sources.store import BATCH, PartitionedTable
 
 CELL = "cell"
-STATION_BUCKETS = 8
+BUCKET_STATIONS, MAX_BUCKETS = 512, 256
 # A cell of up to so many stations, or about three million hours, is built by one task.
 TASK_STATIONS = 4_096
 
@@ -53,8 +53,9 @@ def hourly_summaries(
 class SeriesTable:
     """The table ``name`` in a store's folder, with the columns of ``schema``.
 
-    More ``buckets`` make a late ride cheaper and the files smaller. Their number may change between
-    merges; the next one then deals the stations anew.
+    More ``buckets`` make a late ride cheaper and the files smaller. Unless it is given, their
+    number doubles whenever they hold over ``BUCKET_STATIONS`` each. A merge with another number
+    than the one before deals the stations anew.
     """
 
     spark: SparkSession
@@ -63,10 +64,10 @@ class SeriesTable:
     schema: str
     measures: Measures
     fill: Fill
-    buckets: int = STATION_BUCKETS
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
-        if self.buckets < 1:
+        if self.buckets is not None and self.buckets < 1:
             raise ValueError("The stations need at least one bucket")
 
     def merge(
@@ -77,7 +78,16 @@ class SeriesTable:
         Each summary names its batch in ``BATCH``. A batch without any is withdrawn.
         """
         stored, ledger = self._record(summaries, batches)
-        frequencies = list(dict.fromkeys(frequencies))
+        sized = replace(self, buckets=self.buckets or _enough_buckets(ledger))
+        return sized._refresh(stored, ledger, list(dict.fromkeys(frequencies)))
+
+    def read(self, frequencies: Collection[str]) -> DataFrame:
+        """All periods of these frequencies."""
+        return self._cells.read(self._stored_cells(frequencies)).drop(CELL)
+
+    def _refresh(
+        self, stored: PartitionedTable, ledger: DataFrame, frequencies: Sequence[str]
+    ) -> list[str]:
         sources = {row[CELL]: row for row in self._sources(ledger, frequencies)}
         digests = dict.fromkeys(self._stored_cells(frequencies), "")
         digests |= {cell: row.digest for cell, row in sources.items()}
@@ -88,10 +98,6 @@ class SeriesTable:
                 self._cells.replace(reduce(DataFrame.unionByName, built), stale)
         return stale
 
-    def read(self, frequencies: Collection[str]) -> DataFrame:
-        """All periods of these frequencies."""
-        return self._cells.read(self._stored_cells(frequencies)).drop(CELL)
-
     @property
     def _cells(self) -> PartitionedTable:
         path = f"{self.store_dir}/{self.name}"
@@ -176,6 +182,11 @@ class SeriesTable:
         return F.concat(F.lit(frequency), F.expr(f"concat('_', {month}, '_', {bucket})"))
 
 
+def _enough_buckets(ledger: DataFrame) -> int:
+    stations = ledger.agg(F.approx_count_distinct(STATION)).first()[0]
+    return min(2 ** (stations // BUCKET_STATIONS).bit_length(), MAX_BUCKETS)
+
+
 def _frequency_of(cell: str) -> str:
     return cell.partition("_")[0]
 

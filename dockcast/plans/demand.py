@@ -15,7 +15,6 @@ from dockcast.operators import cleaning, demand
 from dockcast.operators.demand import CALENDAR, HOUR_KEY, HOUR_VALUES
 from dockcast.operators.demand_table import DemandTable
 from dockcast.operators.ordering import cohort_members, rank_cohorts, with_position
-from dockcast.operators.series_table import STATION_BUCKETS
 from dockcast.operators.weather import with_nearest_weather
 from dockcast.plans.weather import MAIN_SITE, at_site, trips_with_weather
 from dockcast.schemas import STATION, TABLES, TRAINER_FIELDS, TRIP_FIELDS, YEAR_MONTH, ddl
@@ -49,7 +48,7 @@ def incremental_demand_merge(
     data_dir: str,
     output_dir: str | None = None,
     months: Sequence[str] | None = None,
-    station_buckets: int = STATION_BUCKETS,
+    station_buckets: int | None = None,
 ) -> DataFrame:
     """Keep a stored station-hour table current by merging in one monthly file after another.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast.functions.times import calendar_fields
 from dockcast.operators import demand
 from dockcast.operators.demand import CALENDAR, HOUR_VALUES, RIDE_MEASURES
-from dockcast.operators.series_table import CELL, STATION_BUCKETS, SeriesTable, hourly_summaries
+from dockcast.operators.series_table import CELL, SeriesTable, hourly_summaries
 from dockcast.plans import ingest, weather
 from dockcast.plans.demand import store_trainer_rides
 from dockcast.plans.promotion import open_registry, run_training
@@ -31,9 +31,7 @@ from dockcast.sources.store import BATCH
 FREQUENCIES = ("hour", "week", "month")
 
 
-def demand_table(
-    spark: SparkSession, store_dir: str, buckets: int = STATION_BUCKETS
-) -> SeriesTable:
+def demand_table(spark: SparkSession, store_dir: str, buckets: int | None = None) -> SeriesTable:
     """The store's demand per station and period, divided by frequency, month and station bucket."""
     keys = {"frequency": "string", STATION: "string", "period_start": "timestamp_ntz"}
     fields = keys | {name: TRAINER_FIELDS[name] for name in HOUR_VALUES}
@@ -61,7 +59,7 @@ def stored_demand(
     store_dir: str,
     frequencies: Sequence[str] = FREQUENCIES,
     months: Sequence[str] | None = None,
-    station_buckets: int = STATION_BUCKETS,
+    station_buckets: int | None = None,
 ) -> DataFrame:
     """Aggregate the store's rides with weather to gap-free demand per station, and store that.
 
@@ -91,7 +89,7 @@ def archives_to_demand(
     store_dir: str | None = None,
     run_date: date | None = None,
     frequencies: Sequence[str] = FREQUENCIES,
-    station_buckets: int = STATION_BUCKETS,
+    station_buckets: int | None = None,
 ) -> DataFrame:
     """Keep hourly, weekly and monthly demand current from landed ZIP files and weather pages.
 

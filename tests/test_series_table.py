@@ -89,7 +89,8 @@ def test_the_next_merge_finishes_a_stopped_one_even_with_other_buckets(
         patch.setattr(PartitionedTable, "replace", stop_before_the_ledger)
         merge(table, rows, ["a"])
     rows.append(departure("A", "2024-02-01 03:00", "b"))
-    table = demand_table(spark, str(tmp_path), buckets=1)
-    monkeypatch.setattr(series_table, "TASK_STATIONS", 2)
+    table = demand_table(spark, str(tmp_path))
+    monkeypatch.setattr(series_table, "BUCKET_STATIONS", 2)
+    monkeypatch.setattr(series_table, "TASK_STATIONS", 1)
     merge(table, rows, ["b"])
     assert_as_if_built_at_once(table, rows)
