@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from dockcast.session import shared_folder
+from dockcast.session import session_with, shared_folder
 from dockcast.sources.folders import scratch_folder
 
 BROADCAST_BYTES = 64 * 2**20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
@@ -30,17 +31,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession, release_shuffles: bool = False) -> Iterator[Store]:
     """Yield a function that writes rows to the shared folder as Parquet and reads them back.
 
     Unlike a checkpoint, such a table is compact and can be read by column. All tables are removed
     on leaving, so a result that must last longer is passed through ``materialize``.
+
+    With ``release_shuffles``, Spark frees a table's shuffle files as soon as it is written, so that
+    the next pass can have their disk space.
     """
+    releasing = release_shuffles and session_with(spark, {SHUFFLE_CLEANUP_SETTING: True})
     with scratch_folder(spark) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path, compression="zstd")
+            written = run_in(releasing, rows) if releasing else rows
+            written.write.parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
@@ -122,6 +128,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(typed).select("row.*").limit(0)
 
 
+def run_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session of the same application, to be computed with this one's settings."""
+    return empty_table(spark, rows.schema).union(rows)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +25,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor and its Python worker each hold several copies of a batch of texts or archives.
+    BATCH_BYTES_SETTING: str(4 * 2**20),
     # Jobs that work batch by batch run the same generated code many times.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -42,6 +45,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which the jobs of ``spark`` never see."""
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        own.conf.set(key, value)
+    return own
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for ``DataFrame.checkpoint``.
 

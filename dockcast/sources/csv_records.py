@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.batches import key_runs
-from dockcast.frames import empty_table, materialize
+from dockcast.frames import materialize, run_in
+from dockcast.session import session_with
 
 # A quote opens only at the start of a field, so a stray one such as an inch mark does no harm.
 _INSIDE = r'(?:[^"]|"")*'
@@ -91,10 +92,8 @@ def _lines(spark: SparkSession, path: str, split_bytes: int | None) -> DataFrame
     Spark sizes splits by the cores that it has at the moment. Both passes need the same splits even
     if executors come or go, so the scan belongs to a session of its own in which they are fixed.
     """
-    fixed = spark.newSession()
-    for key, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
-        fixed.conf.set(key, value)
-    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    fixed = session_with(spark, {"spark.sql.files.minPartitionNum": cores})
     if split_bytes:
         fixed.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     lines = fixed.read.text(path, lineSep="\n").selectExpr(
@@ -103,7 +102,7 @@ def _lines(spark: SparkSession, path: str, split_bytes: int | None) -> DataFrame
         "if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS path",
         "binary(value) AS line",
     )
-    return empty_table(spark, lines.schema).union(lines)
+    return run_in(spark, lines)
 
 
 def _without_return(record: Column) -> Column:
