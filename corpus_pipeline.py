@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import mixing, packing, queries, secrets
+from dockcast.llm.corpus import bound_batches
 from dockcast.llm.jaccard import JaccardJoin
 from dockcast.session import build_session, output_folder
 from dockcast.sources.store import save_table
@@ -31,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles agree to 80 percent."""
+    bound_batches(spark)
     return JaccardJoin(width=5, threshold=0.8).drop_near_duplicates(docs)
 
 
@@ -48,6 +50,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its token ids and its place in a 2,048-token sequence."""
+    bound_batches(spark)
     return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
