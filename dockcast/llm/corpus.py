@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast.frames import materialize, small_table, spread
+from dockcast.session import BATCH_BYTES_SETTING, DEFAULT_SETTINGS
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 RANGES_PER_PARTITION = 8
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python 4 MB at a time, unless the session has chosen a size itself.
+    """Give a session the Arrow batch size of ``build_session``, unless it has chosen one itself.
 
-    Spark's default is 64 MB, and both the executor and its worker hold several copies of a batch.
+    Whole jobs do so for the session that they run in. The operators never change a session.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 4 * 2**20)
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_SETTINGS[BATCH_BYTES_SETTING])
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -44,7 +44,6 @@ def distinct_documents(rows: DataFrame, key: str = "doc_id", content: str = "tex
 
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a non-null ``text`` of the distinct documents, ready to be read many times."""
-    bound_batches(docs.sparkSession)
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
     return spread(texts).select("doc_id", text_or_empty().alias("text"))
 
@@ -78,7 +77,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     ``labels`` has ``doc_id`` and ``label``. Null labels are ignored, and a document with several
     labels has the greatest.
     """
-    bound_batches(docs.sparkSession)
     known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "semi")
     known = materialize(known.groupBy("doc_id").agg(F.max("label").alias("label")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))

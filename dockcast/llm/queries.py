@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockcast.frames import broadcast_if_small, lookup_side, materialize, small_table
 from dockcast.llm import language_model, line_dedup, mixing, packing, search, secrets, toxicity
-from dockcast.llm.corpus import text_or_empty
+from dockcast.llm.corpus import bound_batches, text_or_empty
 from dockcast.llm.fingerprints import containment, fingerprint, fingerprint_text
 from dockcast.llm.hard_negatives import NegativeMiner
 from dockcast.llm.jaccard import JaccardJoin
@@ -39,7 +39,9 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. A job that reads the documents gets ``bound_batches``."""
+    if name == "documents":
+        bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
