@@ -5,7 +5,7 @@ often pasted into the middle of a line. So is every window of 50 words, because
 end in the middle of a sentence; windows are hashed in a second pass, wherever an anchor repeats.
 Digests are grouped over the whole corpus, the occurrence with the earliest rank stays, and the
 others are cut out. Only the first occurrence in each batch joins its digest's group, so a very
-common line piles up in no task.
+common line piles up in no task. The texts are shuffled once, by id, at any size of the corpus.
 """
 
 from __future__ import annotations
@@ -14,19 +14,18 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dockcast.frames import broadcast_if_small, materialize, scratch_tables, spread
+from dockcast.frames import materialize, scratch_tables, spread
 from dockcast.llm.batches import text_slices
-from dockcast.llm.corpus import bound_batches, distinct_documents, text_or_empty
+from dockcast.llm.corpus import distinct_documents, text_or_empty
 from dockcast.llm.word_windows import anchors, window_digests
 
 LINE = r"[^\n]+\n?"
@@ -47,7 +46,7 @@ WINDOW_COLUMNS = "doc_id long, rank double, digest long, standing byte, start in
 UNIT_COLUMNS = f"{WINDOW_COLUMNS}, end int, size int, kind int"
 RESULT = "doc_id long, text string, n_removed long, removed_chars long, n_kept_repeats long"
 SPANS = "array<struct<start: int, end: int, unit: string>>"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+REPEAT_FIELDS = ("start", "end", "size", "kind")
 
 
 @dataclass(frozen=True)
@@ -138,7 +137,7 @@ def remove_repeats(
     id are left out, rows that share one count once, further columns matter only to ``rank``, and no
     rows give no rows.
     """
-    bound_batches(docs.sparkSession)
+    spark = docs.sparkSession
     priority = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     ranked = docs.select(F.col("doc_id").cast("long"), priority.alias("rank"), "text")
     texts = distinct_documents(ranked).withColumn("text", text_or_empty())
@@ -184,35 +183,36 @@ def remove_repeats(
                 }
             )
 
-    with scratch_tables(docs.sparkSession) as store, _shuffles_released(docs.sparkSession):
-        scan = spread(texts)
-        repeated = store(_repeated(scan.mapInArrow(digests, UNIT_COLUMNS), IDENTITY))
-        anchored, is_later = F.col("kind") == ANCHOR, F.col("standing") == LATER
-        copy = is_later & (F.col("kind") == DOCUMENT)
-        # One document's ranges and repeats are bounded by its text.
-        bounds = F.flatten(F.collect_list(F.array("start", "end"))).alias("ranges")
-        by_document = repeated.where(anchored | copy).groupBy("doc_id")
-        ranges = by_document.agg(bounds, F.bool_or(copy).alias("copy"))
-        # A later copy goes whole, and the earliest has all its windows.
-        ranges = store(ranges.where("NOT copy").drop("copy"))
-        hashed = scan.join(broadcast_if_small(ranges), "doc_id").mapInArrow(windows, WINDOW_COLUMNS)
-        passages = _passages(_repeated(hashed, ["digest"]).where(is_later), units.min_words)
-        later = repeated.where(is_later & ~anchored).select(passages.columns).union(passages)
-        listed = F.sort_array(F.collect_list(F.struct("start", "end", "size", "kind")))
-        repeats = materialize(later.groupBy("doc_id").agg(listed.alias("repeats")))
-    marked = texts.drop("rank").join(repeats, "doc_id", "left")
+    with scratch_tables(spark, release_shuffles=True) as store:
+        repeated = store(_repeated(spread(texts).mapInArrow(digests, UNIT_COLUMNS), IDENTITY))
+        marks = materialize(_marks(repeated))
+    # Both joins need the same rows and columns of this shuffle, so Spark writes it only once.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_id = texts.where("doc_id IS NOT NULL").drop("rank").repartition(partitions, "doc_id")
+    suspects = by_id.join(marks.where("size(ranges) > 0").drop("units"), "doc_id")
+    hashed = _repeated(suspects.mapInArrow(windows, WINDOW_COLUMNS), ["digest"])
+    passages = _passages(hashed.where(F.col("standing") == LATER), units.min_words)
+    found = marks.select("doc_id", "units").join(passages, "doc_id", "left")
+    repeats = F.sort_array(F.concat("units", F.nvl("passages", F.array()))).alias("repeats")
+    marked = by_id.join(found.select("doc_id", repeats), "doc_id", "left")
     return marked.mapInArrow(cut, f"{RESULT}, removed {SPANS}")
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle once its result is stored, so the passes share the disk."""
-    chosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, chosen)
+def _marks(repeated: DataFrame) -> DataFrame:
+    """Per document, its later ``units`` and the ``ranges`` of the windows whose anchor repeats.
+
+    Both lists are bounded by the document's text.
+    """
+    anchored, later = F.col("kind") == ANCHOR, F.col("standing") == LATER
+    ranges = F.flatten(F.collect_list(F.when(anchored, F.array("start", "end"))))
+    # A later copy goes whole, and the earliest has all its windows.
+    is_copy = F.bool_or(later & (F.col("kind") == DOCUMENT))
+    needed = repeated.where(anchored | later)
+    return needed.groupBy("doc_id").agg(
+        F.min("rank").alias("rank"),
+        F.when(~is_copy, ranges).alias("ranges"),
+        F.collect_list(F.when(~anchored, F.struct(*REPEAT_FIELDS))).alias("units"),
+    )
 
 
 def _words(text: str) -> np.ndarray:
@@ -251,13 +251,14 @@ def _repeated(occurrences: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def _passages(windows: DataFrame, width: int) -> DataFrame:
-    """Each document's windows, joined into one unit where they meet."""
+    """Per document, its windows as a list of ``passages``, joined where they meet."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     stepped = windows.withColumn("step", F.col("start") - F.lag("start").over(in_order))
     numbered = stepped.withColumn("passage", F.count_if(F.col("step") > width).over(in_order))
     edges = F.min("start").alias("start"), (F.max("start") + width).alias("end")
-    joined = numbered.groupBy("doc_id", "passage").agg(*edges).drop("passage")
-    return joined.withColumns({"size": F.lit(0), "kind": F.lit(WINDOW)})
+    joined = numbered.groupBy("doc_id", "passage").agg(*edges)
+    units = joined.withColumns({"size": F.lit(0), "kind": F.lit(WINDOW)})
+    return units.groupBy("doc_id").agg(F.collect_list(F.struct(*REPEAT_FIELDS)).alias("passages"))
 
 
 def _listed(repeats: pa.ListArray) -> Iterator[list[dict]]:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast import frames
 from dockcast.llm.line_dedup import PARAGRAPH, Units, remove_repeats
+from dockcast.session import BATCH_BYTES_SETTING, session_with
+from dockcast.sources.store import save_table
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, odd_documents, prose
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def remaining(spark, *texts, **options):
     found = by_id(remove_repeats(documents(spark, enumerate(texts)), **options))
@@ -69,9 +73,9 @@ def test_a_line_that_loses_its_end_keeps_its_break(spark):
     assert remaining(spark, passage, *texts) == [passage, *expected]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 0], ids=["broadcast", "shuffled"])
-def test_windows_equal_a_sequential_pass(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [2**26, -1], ids=["broadcast", "shuffled"])
+def test_windows_equal_a_sequential_pass(spark, broadcast_bytes):
+    spark = session_with(spark, {BROADCAST_SETTING: broadcast_bytes})
     draw = random.Random(3)
     stock = prose(1, 1500).lower().replace(".", "").split() + ["la"] * 70 + ["tra", "li"] * 40
     texts, expected, seen = [], [], set()
@@ -144,6 +148,25 @@ def test_blocks_alone_equal_a_sequential_pass_and_spare_pasted_passages(spark):
     assert remaining(spark, *texts, units=Units(min_block=0, blocks_only=True)) == expected
 
 
+@pytest.mark.parametrize("copies", [1, 2], ids=["unique ids", "repeated rows"])
+def test_texts_are_shuffled_once_for_both_passes(spark, tmp_path, copies):
+    spark = session_with(spark, {BROADCAST_SETTING: -1})
+    rows = [(doc_id, f"Own{doc_id} {prose(1, 80)} end{doc_id}") for doc_id in range(20)]
+    cleaned = remove_repeats(save_table(documents(spark, rows * copies), str(tmp_path)))
+    assert sum(row.n_removed for row in cleaned.collect()) == 19
+    final = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#\w+\]", final)) == 1
+    assert "Broadcast" not in final
+
+
+def test_the_session_keeps_its_settings(spark):
+    spark = session_with(spark, {})
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    before = spark.conf.getAll
+    assert remaining(spark, "Hi.", "Hi.") == ["Hi.", ""]
+    assert spark.conf.getAll == before
+
+
 def test_odd_rows(spark):
     found = by_id(remove_repeats(odd_documents(spark)))
     assert {doc_id: row.text for doc_id, row in found.items()} == ODD_DOCUMENTS | {7: ""}
