@@ -7,7 +7,9 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,8 +50,11 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
     """A session like ``spark`` but for some settings, which the jobs of ``spark`` never see."""
     own = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Joining a running session leaves application settings in it, which no session may set.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in settings.items():
         own.conf.set(key, value)
     return own
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from dockcast.frames import SHUFFLE_CLEANUP_SETTING, run_in, scratch_tables
 from dockcast.session import session_with
+from dockcast.sources.csv_records import CsvRecords
 from tests.support import configured
 
 PARTITIONS, ADAPTIVE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"
@@ -29,6 +31,16 @@ def test_a_session_inherits_all_settings_but_its_own(spark):
     assert sorted(counted.collect()) == [(key, 10) for key in range(5)]
 
 
+def test_csv_is_read_in_a_session_that_was_joined_with_application_settings(spark, tmp_path):
+    # This is how getOrCreate hands a builder's options to a session that is already running.
+    options = {"spark.executor.memory": "3g", "fs.example.region": "north"}
+    joined = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+    assert session_with(joined, {}).conf.get("fs.example.region") == "north"
+    (tmp_path / "rides.csv").write_text('name\n"two\nlines"\n')
+    records = CsvRecords.scan(joined, str(tmp_path)).records.collect()
+    assert {row.record for row in records} == {"name", '"two\nlines"'}
+
+
 @pytest.mark.parametrize("release", [False, True])
 def test_shuffle_files_are_released_only_on_request(spark, release):
     before, chosen = shuffle_files(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
