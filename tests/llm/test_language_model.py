@@ -8,8 +8,17 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.llm import language_model
 from dockcast.llm.language_model import score_texts
-from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, odd_documents, plain_words, prose
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    by_id,
+    documents,
+    odd_documents,
+    physical_plan,
+    plain_words,
+    prose,
+)
 
 
 def decisions(text: str, depth: int):
@@ -72,3 +81,17 @@ def test_without_training_rows_a_byte_costs_eight_bits(spark):
     (row,) = score_texts(documents(spark, [(1, "abc")]), never, depth=1).collect()
     assert (row.bits_per_byte, row.base_score, row.n_known) == pytest.approx((8, 0, 0))
     assert score_texts(documents(spark, []), never, depth=1).isEmpty()
+
+
+def test_no_join_broadcasts_a_table_that_grows_with_the_corpus(spark, monkeypatch):
+    plans, probabilities = [], language_model.gram_probabilities
+
+    def planned(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(language_model, "gram_probabilities", lambda *a: planned(probabilities(*a)))
+    monkeypatch.setattr(language_model, "materialize", planned)
+    score_texts(documents(spark, [(1, "abab ab"), (2, "ba")]), F.lit(True), depth=1)
+    assert len(plans) == 2
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
