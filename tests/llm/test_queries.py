@@ -125,7 +125,7 @@ def test_pieces_have_the_checksums_of_their_ids_and_waste_little(spark, sample_d
 def test_findings_equal_a_plain_scan(spark, sample_dir, texts):
     rows = by_id(queries.secret_findings(spark, sample_dir))
     for doc_id, text in texts.items():
-        spans, row = plain_spans(text), rows[doc_id]
+        spans, row = plain_spans(text, group=0), rows[doc_id]
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         kinds = [kind for kind, _, _ in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))

@@ -32,9 +32,9 @@ def window_entropy(run: str, window: int) -> float:
     return max(-sum(n / window * math.log2(n / window) for n in w.values()) for w in windows)
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*m.span(2), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [(*m.span(group), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
 
@@ -74,6 +74,15 @@ def test_spans_equal_a_plain_scan(spark):
     assert spans_of(spark, *texts) == expected
 
 
+def test_whole_matches_begin_at_the_name_and_are_judged_by_the_value(spark):
+    texts = [f'😀 Token = "{HEX}"', "password = hunter2", "my_api_key:longenough1"]
+    assert spans_of(spark, *texts, whole_matches=True) == [
+        [("assign", 2, 51), ("hex", 11, 51)],
+        [],
+        [("assign", 3, 22)],
+    ]
+
+
 @pytest.mark.parametrize("rule", secrets.CLASSES, ids=lambda rule: rule.kind)
 def test_incremental_entropy_equals_recounting(spark, rule):
     draw = random.Random(1)
