@@ -19,6 +19,7 @@ from dockcast.models import joint_descent
 from dockcast.models import nodes as node_table
 from dockcast.models.features import NUMBER_FEATURES, FeatureEncoder
 from dockcast.models.growth import BRANCH_ROWS, grow_trees
+from dockcast.models.leaf_sums import Sums, with_leaf_sums
 from dockcast.models.nodes import NUMBERS, Nodes, feature_slots, x_matrix
 from dockcast.operators.demand import HOUR_KEY
 from dockcast.sources.store import save_table
@@ -43,7 +44,7 @@ class FullTree:
         """Split encoded stretches until a node's rows share their label or all their features."""
         distinct = stretches.groupBy(feature_slots(encoder), F.expr("double(label) AS y"))
         with scratch_tables(stretches.sparkSession) as store:
-            rows = store(distinct.agg(F.sum("hours").alias("weight"))).withColumn("tree", F.lit(0))
+            rows = store(distinct.agg(F.array(F.sum("hours")).alias("weights")))
             grown = grow_trees(rows, store, branch_rows=branch_rows)
             feature = _feature_name(encoder, F.col("edge").try_cast("int"))
             threshold = F.expr(f"if(slot >= {NUMBERS}, 0.5D, edge)")
@@ -67,7 +68,7 @@ class FullTree:
         work = (rows.select(*kept, feature_slots(self.encoder)), self.nodes, _predicted, schema)
         if node_table.is_small(self.nodes):
             return node_table.with_all_nodes(*work)
-        return node_table.with_reached_branches(*work, node_table.own_leaves, BRANCH_ROWS)
+        return node_table.with_reached_branches(*work, BRANCH_ROWS)
 
     def explain(self, stretches: DataFrame, background: DataFrame) -> DataFrame:
         """Per encoded stretch, the map of its Shapley ``attributions`` that are not zero.
@@ -76,23 +77,24 @@ class FullTree:
         """
         x = feature_slots(self.encoder)
         base = np.array(sorted(row.x for row in background.select(x).collect()))
-        schema = f"{stretches.select(*HOUR_KEY).schema.toDDL()}, slot long, code long, part double"
-        task = partial(_attributed, background=base)
-        work = (spread(stretches.select(*HOUR_KEY, x)), self.nodes, task, schema)
-        if node_table.is_small(self.nodes):
-            parts = node_table.with_all_nodes(*work)
-        else:
-            reach = partial(joint_descent.blended_leaves, background=base)
-            parts = node_table.with_reached_branches(*work, reach, EXPLAINED_ROWS)
-        feature = _feature_name(self.encoder, F.col("code").cast("int")).alias("feature")
-        sums = parts.groupBy(*HOUR_KEY, feature).agg(F.sum("part").alias("attribution"))
-        entries = F.sort_array(F.collect_list(F.struct("feature", "attribution")))
-        return sums.groupBy(*HOUR_KEY).agg(F.map_from_entries(entries).alias("attributions"))
+        return with_leaf_sums(
+            spread(stretches.select(*HOUR_KEY, x)),
+            self.nodes,
+            partial(joint_descent.attributions, background=base),
+            partial(joint_descent.rows_by_leaf, background=base),
+            partial(_attributed, names=_names_by_slot(self.encoder)),
+            f"{stretches.select(*HOUR_KEY).schema.toDDL()}, attributions map<string, double>",
+            EXPLAINED_ROWS,
+        )
+
+
+def _names_by_slot(encoder: FeatureEncoder) -> list[list[str]]:
+    flags = [[f"{name}_{value}" for value in own] for name, own in encoder.vocabularies.items()]
+    return [[name] for name in NUMBER_FEATURES] + flags
 
 
 def _feature_name(encoder: FeatureEncoder, code: Column) -> Column:
-    flags = [[f"{name}_{value}" for value in own] for name, own in encoder.vocabularies.items()]
-    names = constant([[name] for name in NUMBER_FEATURES] + flags, "array<array<string>>")
+    names = constant(_names_by_slot(encoder), "array<array<string>>")
     return F.get(names, "slot")[F.when(F.col("slot") < NUMBERS, 0).otherwise(code - 1)]
 
 
@@ -102,13 +104,12 @@ def _predicted(rows: pa.Table, nodes: Nodes) -> pa.Table:
     return placed.append_column("prediction", [nodes.value[leaves]])
 
 
-def _attributed(rows: pa.Table, nodes: Nodes, background: np.ndarray) -> pa.Table:
-    # The empty stretches of a station are all alike, and need explaining only once.
-    distinct, original = np.unique(x_matrix(rows), axis=0, return_inverse=True)
-    totals = joint_descent.attributions(nodes, distinct, background)
-    values = np.array(list(totals.values())).reshape(len(totals), len(distinct))[:, original]
-    place, row = np.nonzero(values)
-    slots, codes = np.array(list(totals), np.int64).reshape(-1, 2)[place].T
-    keys = rows.drop_columns("x").take(row)
-    names = [*keys.column_names, "slot", "code", "part"]
-    return pa.table([*keys.columns, slots, codes, values[place, row]], names)
+def _attributed(rows: pa.Table, totals: Sums, names: list[list[str]]) -> pa.Table:
+    by_name = {names[slot][max(code - 1, 0)]: own for (slot, code), own in totals.items()}
+    features = sorted(by_name)
+    values = np.array([by_name[name] for name in features]).reshape(-1, len(rows)).T
+    row, place = np.nonzero(values)
+    offsets = row.searchsorted(np.arange(len(rows) + 1)).astype(np.int32)
+    keys = pa.array(features, pa.string()).take(place)
+    maps = pa.MapArray.from_arrays(offsets, keys, values[row, place])
+    return rows.append_column("attributions", maps).filter(np.diff(offsets) > 0)

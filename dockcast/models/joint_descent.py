@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dockcast.models.nodes import NUMBERS, Nodes, goes_left
+from dockcast.models.nodes import NUMBERS, Groups, Nodes, goes_left
 from dockcast.models.shapley import order_shares
 
 # A slot, with the code that is tested if the slot holds a category, and else with 0.
@@ -69,6 +69,13 @@ def blended_leaves(
     return tuple(np.hstack([np.empty((2, 0), np.int64), *pairs]))
 
 
+def rows_by_leaf(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> Groups:
+    """``blended_leaves`` as each leaf with its rows."""
+    rows, leaves = blended_leaves(x, nodes, background)
+    starts = np.flatnonzero(np.diff(leaves, prepend=-1))
+    return zip(leaves[starts], np.split(rows, starts[1:]))
+
+
 def attributions(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> dict[Feature, np.ndarray]:
     """Per feature, what the leaves among ``nodes`` add to the Shapley value of each row."""
     totals, shares = defaultdict(lambda: np.zeros(len(x))), {}
