@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.frames import constant, materialize, scratch_tables, spread
+from dockcast.frames import constant, materialize, scratch_tables
 from dockcast.models import joint_descent
 from dockcast.models import nodes as node_table
 from dockcast.models.features import NUMBER_FEATURES, FeatureEncoder
@@ -77,8 +77,11 @@ class FullTree:
         """
         x = feature_slots(self.encoder)
         base = np.array(sorted(row.x for row in background.select(x).collect()))
+        rows = stretches.select(*HOUR_KEY, x)
+        # A row costs far more to explain than to shuffle, so every core gets an equal share.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         return with_leaf_sums(
-            spread(stretches.select(*HOUR_KEY, x)),
+            rows.repartition(cores * max(1, rows.rdd.getNumPartitions() // cores)),
             self.nodes,
             partial(joint_descent.attributions, background=base),
             partial(joint_descent.rows_by_leaf, background=base),

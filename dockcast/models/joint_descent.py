@@ -1,9 +1,10 @@
 """Shapley values of large trees, visiting only the leaves that matter to each row.
 
-An explained row and a background row descend together, each noting the features whose tests it has
-failed on the way. Some blend of the two reaches a node exactly if no feature is failed by both. A
-row is therefore dropped as soon as it clashes with every background row, and with the last row the
-whole subtree goes. The payouts at a leaf are those described in ``shapley``.
+An explained row descends together with the background rows. Where a test parts it from some of
+them, the walk forks: one blend takes that feature from the row from then on, and one from the
+background. Background rows that have taken the same turns share a walk, and all walks of a level
+advance in one step. The payouts at a leaf are those described in ``shapley``, and are handed back
+up to the forks.
 """
 
 from __future__ import annotations
@@ -20,53 +21,101 @@ from dockcast.models.shapley import order_shares
 # A slot, with the code that is tested if the slot holds a category, and else with 0.
 Feature = tuple[int, int]
 
+# Rows descend in runs that take about this many steps in all, and have at most this many rows.
+RUN_STEPS, RUN_ROWS = 2**19, 2**11
 
-class Arrival(NamedTuple):
-    """The rows that reach a node. Bit i of a mask says that ``features[i]`` has been failed."""
 
-    node: int
-    features: tuple[Feature, ...]
+class Level(NamedTuple):
+    """The walks at one depth, with a bit in ``members`` for each background row that takes part.
+
+    ``own`` and ``other`` mark the features taken from the row and from the background. The next
+    level's walks come from ``parents``, and end with the ``forks`` twice: first as own, then other.
+    """
+
     rows: np.ndarray
-    row_masks: np.ndarray
-    background_masks: np.ndarray
-
-
-def descend(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> Iterator[Arrival]:
-    """The leaves of one tree that a blend of some row with some background row reaches."""
-    masks = (np.zeros(len(own), np.int64) for own in (x, background))
-    pending = [Arrival(nodes.roots[0], (), np.arange(len(x)), *masks)]
-    while pending:
-        node, features, rows, row_masks, background_masks = arrival = pending.pop()
-        slot, edge = int(nodes.slot[node]), nodes.edge[node]
-        if slot < 0:
-            yield arrival
-            continue
-        feature = (slot, 0 if slot < NUMBERS else int(edge))
-        if feature not in features:
-            features += (feature,)
-            if len(features) == 64:
-                # From here on the masks are Python integers, which have any number of bits.
-                row_masks = row_masks.astype(object)
-                background_masks = background_masks.astype(object)
-        bit = 1 << features.index(feature)
-        own = goes_left(x[rows, slot], slot, edge)
-        others = goes_left(background[:, slot], slot, edge)
-        for child, left in (nodes.left[node], True), (nodes.right[node], False):
-            if child < 0:
-                continue
-            failed = np.where(own == left, row_masks, row_masks | bit)
-            kinds = np.where(others == left, background_masks, background_masks | bit)
-            alive = (np.unique(kinds)[:, None] & failed == 0).any(axis=0)
-            if alive.any():
-                pending.append(Arrival(child, features, rows[alive], failed[alive], kinds))
+    at: np.ndarray
+    members: np.ndarray
+    own: np.ndarray
+    other: np.ndarray
+    parents: np.ndarray
+    forks: np.ndarray
+
+
+def descend(
+    nodes: Nodes, x: np.ndarray, background: np.ndarray
+) -> Iterator[tuple[slice, list[Level]]]:
+    """Runs of rows, with their walks through one tree beside up to 64 background rows at a time."""
+    # A row and a background row can only part on the flags of their own two codes, and the row's
+    # turn tells which is tested. So two bits per slot serve a vocabulary of any size.
+    slot = np.append(nodes.slot, 0).clip(0)
+    bits = np.column_stack([4**slot, 4**slot << (slot >= NUMBERS)]).ravel()
+    x, bits = np.ascontiguousarray(x), bits.astype(np.min_scalar_type(bits.max()))
+    for first in range(0, len(background), 64):
+        group = background[first : first + 64]
+        everyone = np.uint64(2 ** len(group) - 1)
+        takers, start, size = _takers(nodes, group, everyone), 0, 16
+        while start < len(x):
+            run = slice(start, min(start + size, len(x)))
+            levels = list(_levels(nodes, x[run], everyone, takers, bits))
+            yield run, levels
+            fitting = size * RUN_STEPS // sum(len(level.at) for level in levels)
+            start, size = run.stop, max(1, min(fitting, 4 * size, RUN_ROWS))
+
+
+def _takers(nodes: Nodes, group: np.ndarray, everyone: np.uint64) -> np.ndarray:
+    """For each of the nodes' ``turns``, the background rows that take it. At a leaf none do."""
+    takers = np.zeros((len(nodes.slot) + 1, 2), np.uint64)
+    for slot, values in enumerate(group.T):
+        tests = np.flatnonzero(nodes.slot == slot)
+        edges, edge_of = np.unique(nodes.edge[tests], return_inverse=True)
+        flags = np.zeros((len(edges), 64), bool)
+        flags[:, : len(group)] = goes_left(values, slot, edges[:, None])
+        left = np.packbits(flags, bitorder="little").view("<u8")[edge_of]
+        takers[tests] = np.column_stack([left ^ everyone, left])
+    return takers.ravel()
+
+
+def _levels(
+    nodes: Nodes, x: np.ndarray, everyone: np.uint64, takers: np.ndarray, bits: np.ndarray
+) -> Iterator[Level]:
+    rows, at = np.arange(len(x)), np.full(len(x), nodes.roots[0])
+    members, (own, other) = np.full(len(x), everyone), np.zeros((2, len(x)), bits.dtype)
+    while len(rows):
+        turn = nodes.turns(x, rows, at)
+        bit = bits.take(turn)
+        # A feature that is taken from the row carries all members along.
+        against = (members & takers.take(turn ^ 1)) * (own & bit == 0)
+        along, onward = members ^ against, nodes.children.take(turn)
+        stay, parted = np.flatnonzero((along != 0) & (onward >= 0)), np.flatnonzero(against != 0)
+        is_new = other.take(parted) & bit.take(parted) == 0
+        follow, forks = parted.compress(~is_new), parted.compress(is_new)
+        parents = np.concatenate([stay, follow, forks, forks])
+        yield Level(rows, at, members, own, other, parents, forks)
+        away = [nodes.children.take(turn.take(walks) ^ 1) for walks in (follow, forks)]
+        at = np.concatenate([onward.take(stay), away[0], onward.take(forks), away[1]])
+        members = np.concatenate([along.take(stay), against.take(parents[len(stay) :])])
+        rows, own, other = rows.take(parents), own.take(parents), other.take(parents)
+        as_own, as_other = _fork_children(parents, forks)
+        own[as_own] |= bit.take(forks)
+        other[as_other] |= bit.take(forks)
+
+
+def _fork_children(parents: np.ndarray, forks: np.ndarray) -> tuple[slice, slice]:
+    middle = len(parents) - len(forks)
+    return slice(middle - len(forks), middle), slice(middle, None)
 
 
 def blended_leaves(
     x: np.ndarray, nodes: Nodes, background: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row's number and a leaf that ``descend`` brings it to."""
-    pairs = [np.broadcast_arrays(own.rows, own.node) for own in descend(nodes, x, background)]
-    return tuple(np.hstack([np.empty((2, 0), np.int64), *pairs]))
+    """Pairs of a row's number and a leaf that ``descend`` brings it to, by leaf and then row."""
+    is_leaf, pairs = np.append(nodes.slot < 0, False), []
+    for run, levels in descend(nodes, x, background):
+        met = [(own.at * len(x) + own.rows)[is_leaf.take(own.at)] for own in levels]
+        pairs.append(np.concatenate(met) + run.start)
+    pairs = np.sort(np.concatenate(pairs))
+    leaves, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(x))
+    return rows, leaves
 
 
 def rows_by_leaf(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> Groups:
@@ -78,20 +127,27 @@ def rows_by_leaf(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> Groups:
 
 def attributions(nodes: Nodes, x: np.ndarray, background: np.ndarray) -> dict[Feature, np.ndarray]:
     """Per feature, what the leaves among ``nodes`` add to the Shapley value of each row."""
-    totals, shares = defaultdict(lambda: np.zeros(len(x))), {}
-    for node, features, rows, row_masks, background_masks in descend(nodes, x, background):
-        if not (features and nodes.value[node]):
-            continue
-        size = len(features)
-        if size not in shares:
-            shares[size] = order_shares(size)
-        patterns, pattern_of = np.unique(row_masks, return_inverse=True)
-        kinds, counts = np.unique(background_masks, return_counts=True)
-        own, others = ((m[:, None] >> np.arange(size) & 1).astype(int) for m in (patterns, kinds))
-        stakes = (patterns[:, None] & kinds == 0) * counts * (nodes.value[node] / len(background))
-        a, b = others.sum(axis=1), own.sum(axis=1, keepdims=True)
-        gains = (stakes * shares[size][a, b]) @ others
-        losses = own * (stakes * shares[size][b, a]).sum(axis=1, keepdims=True)
-        for feature, parts in zip(features, (gains - losses).T):
-            totals[feature][rows] += parts[pattern_of]
-    return totals
+    width = x.shape[1]
+    codes = np.where(nodes.slot < NUMBERS, 0, nodes.edge).astype(np.int64)
+    features, feature_of = np.unique(codes * width + nodes.slot, return_inverse=True)
+    payout = np.append(np.where(nodes.slot < 0, nodes.value, 0) / len(background), 0)
+    totals, shares = defaultdict(lambda: np.zeros(len(x))), order_shares(2 * width)
+    for run, levels in descend(nodes, x, background):
+        size, cells, parts = run.stop - run.start, [], []
+        gain = loss = np.zeros(0)
+        for rows, at, members, own, other, parents, forks in reversed(levels):
+            as_own, as_other = _fork_children(parents, forks)
+            cells.append(feature_of.take(at.take(forks)) * size + rows.take(forks))
+            parts.append(gain[as_own] - loss[as_other])
+            gain, loss = (np.bincount(parents, v, len(at)).astype(float) for v in (gain, loss))
+            value = payout.take(at)
+            paid = np.flatnonzero(value != 0)
+            count, a, b = (np.bitwise_count(mask.take(paid)) for mask in (members, own, other))
+            stake = value.take(paid) * count
+            gain[paid], loss[paid] = stake * shares[a, b], stake * shares[b, a]
+        sums = np.bincount(np.concatenate(cells), np.concatenate(parts), len(features) * size)
+        sums = sums.reshape(-1, size)
+        for place in np.flatnonzero(sums.any(axis=1)):
+            code, slot = divmod(int(features[place]), width)
+            totals[slot, code][run] += sums[place]
+    return dict(totals)
