@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.resample import Measures, fill_gaps
-from dockcast.operators.series_table import CELL, SeriesTable, hourly_summaries
+from dockcast.operators.series_table import CELL, SERIES, SeriesTable, hourly_summaries
 from dockcast.schemas import HOUR_START, STATION, ddl
 from dockcast.sources.store import BATCH
 
@@ -53,4 +53,4 @@ class DemandTable:
 
 
 def _with_empty_hours(hours: DataFrame, frequency: str) -> DataFrame:
-    return fill_gaps(hours, [CELL, STATION], HOUR_START, MEASURES).select(*HOUR_FIELDS, CELL)
+    return fill_gaps(hours, SERIES, HOUR_START, MEASURES).select(*HOUR_FIELDS, CELL)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast.functions.times import calendar_fields
 from dockcast.operators import demand
 from dockcast.operators.demand import CALENDAR, HOUR_VALUES, RIDE_MEASURES
-from dockcast.operators.series_table import CELL, SeriesTable, hourly_summaries
+from dockcast.operators.series_table import SERIES, SeriesTable, hourly_summaries
 from dockcast.plans import ingest, weather
 from dockcast.plans.demand import store_trainer_rides
 from dockcast.plans.promotion import open_registry, run_training
@@ -139,7 +139,7 @@ def _in_periods(hours: DataFrame, frequency: str) -> DataFrame:
     """The periods of each cell. As in every series, only hours with rides have calendar fields."""
     busy, calendar = F.col("bike_undocked") > 0, calendar_fields(HOUR_START, *CALENDAR)
     dated = hours.withColumns({name: F.when(busy, field) for name, field in calendar.items()})
-    return demand.in_periods(dated, [frequency], [CELL, STATION])
+    return demand.in_periods(dated, [frequency], SERIES)
 
 
 def _refresh_rides(

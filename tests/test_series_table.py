@@ -10,6 +10,7 @@ import pytest
 from dockcast.frames import small_table
 from dockcast.operators import series_table
 from dockcast.operators.demand import RIDE_MEASURES, busy_hours, in_periods
+from dockcast.operators.demand_table import DemandTable
 from dockcast.operators.series_table import hourly_summaries
 from dockcast.plans.stages import demand_table
 from dockcast.schemas import STATION, TRAINER_FIELDS, ddl
@@ -94,3 +95,15 @@ def test_the_next_merge_finishes_a_stopped_one_even_with_other_buckets(
     monkeypatch.setattr(series_table, "TASK_STATIONS", 1)
     merge(table, rows, ["b"])
     assert_as_if_built_at_once(table, rows)
+
+
+def test_filled_hours_are_written_without_being_sorted_again(spark, tmp_path):
+    table = DemandTable(spark, str(tmp_path), buckets=2)
+    ends = "2024-01-30 08:00", "2024-02-02 08:00"
+    rides = as_rides(spark, [departure(station, start, "a") for station in "ABC" for start in ends])
+    table.merge(table.summarize(rides), "a")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    after_filling, filling, _ = write.physicalPlanDescription().partition("Generate")
+    assert filling and "WriteFiles" in after_filling and "Sort " not in after_filling
+    assert table.read().count() == 3 * 73
